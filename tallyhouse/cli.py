@@ -1,0 +1,215 @@
+"""The command line. Each command is one job, so that any scheduler can run it and act on its exit status."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from tallyhouse.errors import DataError
+from tallyhouse.plans import backfill, customer_load, inbox_intake, rescoring
+from tallyhouse.plans.campaigns import export_campaign_lists
+from tallyhouse.plans.dashboard import run_dashboard
+from tallyhouse.plans.end_to_end import DASHBOARD_FOLDER, run_all
+from tallyhouse.plans.segmentation import run_segmentation
+from tallyhouse.plans.transaction_etl import run_transaction_etl
+from tallyhouse.queries.catalog import all_queries
+from tallyhouse.rules import DEFAULT_RULES, Rules
+from tallyhouse.session import build_session
+from tallyhouse.sources.csv_files import read_customer_file, read_lines
+from tallyhouse.sources.feeds import FileFeed
+from tallyhouse.sources.inputs import SCHEMAS, read_stream
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.versions import VersionedFolder
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming import ingest, settlement, totals
+
+log = logging.getLogger("tallyhouse")
+
+Arguments = argparse.Namespace
+
+# Each stream's starter, and the input table whose layout its source has.
+_STREAMS = {
+    "load": (ingest.start_transaction_load, "raw_transactions"),
+    "load-and-rescore": (ingest.start_rescoring_load, "raw_transactions"),
+    "large-alerts": (ingest.start_large_alerts, "raw_transactions"),
+    "settlement": (settlement.start_pending_settlement, "raw_transactions"),
+    "daily-totals": (totals.start_daily_totals, "stored_transactions"),
+    "account-state": (totals.start_account_state, "stored_transactions"),
+}
+
+
+def _warehouse(args: Arguments) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse, Rules.from_json(args.rules) if args.rules else DEFAULT_RULES)
+
+
+def _load(args: Arguments) -> None:
+    """Clean and load delivered transaction CSV files, each whole or not at all."""
+    warehouse = _warehouse(args)
+    report = run_transaction_etl(FileFeed(args.source, warehouse, not args.single_line), warehouse, args.max_files)
+    print(report)
+    if refused := report.files.get("REFUSED"):
+        raise DataError(f"{refused} files were refused; table delivery_ledger says which")
+
+
+def _segment(args: Arguments) -> None:
+    """Score and segment all accounts, and replace the customer and score tables."""
+    print(run_segmentation(args.customer_file, _warehouse(args), args.as_of, args.require_profiles))
+
+
+def _dashboard(args: Arguments) -> None:
+    """Publish the datasets behind the dashboard, and warn if too many accounts are at risk."""
+    warehouse = _warehouse(args)
+    scores, customers = (
+        Table(warehouse.spark, location, table.spec) if location else table
+        for location, table in ((args.scores, warehouse.scores), (args.customers, warehouse.customers))
+    )
+    print(run_dashboard(scores, customers, args.output or warehouse.path(DASHBOARD_FOLDER), warehouse.rules))
+
+
+def _run_all(args: Arguments) -> None:
+    """Load, segment and publish the dashboard as one audited run."""
+    warehouse = _warehouse(args)
+    print(run_all(FileFeed(args.source, warehouse, not args.single_line), args.customer_file, warehouse))
+
+
+def _backfill(args: Arguments) -> None:
+    """Load a whole Parquet feed as one input, setting bad rows aside."""
+    warehouse = _warehouse(args)
+    records = warehouse.spark.read.schema(SCHEMAS["raw_transactions"]).parquet(args.source)
+    job = backfill.upsert_statuses if args.update_status else backfill.append_feed
+    job(records, warehouse)
+
+
+def _customers(args: Arguments) -> None:
+    """Replace the customer table from a CSV file, or merge the file into it."""
+    warehouse = _warehouse(args)
+    job = customer_load.upsert_customers if args.merge else customer_load.replace_customers
+    job(read_customer_file(warehouse.spark, args.customer_file), warehouse)
+
+
+def _inbox(args: Arguments) -> None:
+    """Check agency files for layout drift, then read those with the right header."""
+    warehouse = _warehouse(args)
+    lines = read_lines(warehouse.spark, args.source)
+    inbox_intake.check_schema_drift(lines, warehouse, args.strict)
+    inbox_intake.read_inbox(lines, warehouse)
+
+
+def _rescore_weeks(args: Arguments) -> None:
+    """Add the missing weekly snapshots to the score history."""
+    print(*rescoring.rescore_weeks(_warehouse(args), args.first, args.last, args.redo), sep="\n")
+
+
+def _segment_changes(args: Arguments) -> None:
+    """Score again and add the accounts whose segment changed to the change feed."""
+    print(rescoring.publish_segment_changes(_warehouse(args)).count(), "accounts changed segment")
+
+
+def _campaigns(args: Arguments) -> None:
+    """Export ranked contact lists per campaign and province, and print where they are."""
+    warehouse = _warehouse(args)
+    export_campaign_lists(warehouse, args.output)
+    print(VersionedFolder(warehouse.spark, args.output).latest_path())
+
+
+def _stream(args: Arguments) -> None:
+    """Process the Parquet files that appear in a folder, resuming where the stream last stopped."""
+    warehouse = _warehouse(args)
+    start, layout = _STREAMS[args.name]
+    start(read_stream(warehouse.spark, args.source, layout, args.max_files), warehouse, args.interval).awaitTermination()
+
+
+def _sql(args: Arguments) -> None:
+    """Run Spark SQL over the tables transactions, customers and rfm_scores."""
+    warehouse = _warehouse(args)
+    warehouse.register_views()
+    warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
+
+
+def _query(args: Arguments) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    result = all_queries()[args.name](build_session(), args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows)
+
+
+def _list_queries(_: Arguments) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[Arguments], None], in_warehouse: bool = True) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        if in_warehouse:
+            options.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+            options.add_argument("--rules", help="a JSON file with thresholds that differ from the defaults")
+        return options
+
+    load, everything, segment = command("load", _load), command("run-all", _run_all), command("segment", _segment)
+    customers = command("customers", _customers)
+    for options in (load, everything):
+        options.add_argument("source", help="a transaction CSV file, or a folder or pattern of them")
+        options.add_argument("--single-line", action="store_true", help="no field holds a line break; split big files")
+    for options in (everything, segment, customers):
+        options.add_argument("customer_file", help="the customer CSV file, or a folder of its parts")
+    load.add_argument("--max-files", type=int, help="leave further files to a later run")
+    segment.add_argument("--as-of", type=date.fromisoformat, help="the day from which recency is counted")
+    segment.add_argument("--require-profiles", action="store_true", help="fail if a scored account has no profile")
+    customers.add_argument("--merge", action="store_true", help="keep accounts that are missing or invalid in the file")
+
+    options = command("dashboard", _dashboard)
+    for location in ("scores", "customers", "output"):
+        options.add_argument(f"--{location}", help="a location other than the warehouse's own")
+
+    options = command("backfill", _backfill)
+    options.add_argument("source", help="Parquet in the layout of raw_transactions")
+    options.add_argument("--update-status", action="store_true", help="let a redelivery change the stored status")
+
+    options = command("inbox", _inbox)
+    options.add_argument("source", help="a folder or pattern of CSV files")
+    options.add_argument("--strict", action="store_true", help="fail unless every file is OK")
+
+    options = command("rescore-weeks", _rescore_weeks)
+    options.add_argument("first", type=date.fromisoformat)
+    options.add_argument("last", type=date.fromisoformat)
+    options.add_argument("--redo", action="store_true", help="replace existing snapshots too")
+
+    command("segment-changes", _segment_changes)
+    command("campaigns", _campaigns).add_argument("output", help="the folder for the export")
+
+    options = command("stream", _stream)
+    options.add_argument("name", choices=_STREAMS)
+    options.add_argument("source", help="the folder in which Parquet files appear")
+    options.add_argument("--interval", help='keep polling, as in "1 minute", instead of stopping when caught up')
+    options.add_argument("--max-files", type=int, help="files per batch")
+
+    statement, query = command("sql", _sql), command("query", _query, in_warehouse=False)
+    statement.add_argument("statement")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("data_dir", help="the folder that holds the input tables")
+    query.add_argument("--output", help="write the whole result to this new Parquet folder")
+    for options in (statement, query):
+        options.add_argument("--rows", type=int, default=20, help="rows to show")
+    command("queries", _list_queries, in_warehouse=False)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The status is 1 if a source is missing or the data stopped the job."""
+    args = _build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        args.run(args)
+    except (DataError, FileNotFoundError) as failure:
+        log.error("%s", failure)
+        return 1
+    return 0

@@ -30,4 +30,4 @@ def without_carriage_return(line: Column) -> Column:
 
 def without_byte_order_mark(line: Column) -> Column:
     """``line`` without a leading byte-order mark."""
-    return F.regexp_replace(line, "^﻿", "")
+    return F.regexp_replace(line, "^\N{BYTE ORDER MARK}", "")

@@ -12,14 +12,19 @@ _INTEGER = r"^ *+[+-]?\d++ *+\z"
 _EVERYDAY_AMOUNT = r"^-?\d{1,15}+\.\d\d\z"
 
 
+def _may_be_number(text: Column) -> Column:
+    """A cheap test that spares words the pattern: space, signs, point and digits all sort before the colon."""
+    return text < ":"
+
+
 def is_number(text: Column) -> Column:
     """Whether ``text`` is a decimal number of any size, with optional sign, point, exponent and outer spaces."""
-    return text.rlike(_DECIMAL_NUMBER)
+    return _may_be_number(text) & text.rlike(_DECIMAL_NUMBER)
 
 
 def is_integer(text: Column) -> Column:
     """Whether ``text`` is a number without point or exponent."""
-    return text.rlike(_INTEGER)
+    return _may_be_number(text) & text.rlike(_INTEGER)
 
 
 def parse_amount(text: Column) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import TRANSACTION_TYPES
+
 # Words that senders write in place of a missing value, and the empty field.
 MISSING_WORDS = (
     "",
@@ -32,9 +34,9 @@ MISSING_WORDS = (
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def normalize_code(text: Column) -> Column:
+def normalize_type(text: Column) -> Column:
     """Upper-case ``text`` and strip every kind of white space from both ends. ``trim`` alone strips only spaces."""
-    return F.btrim(F.upper(text), F.lit(WHITE_SPACE))
+    return F.when(text.isin(*TRANSACTION_TYPES), text).otherwise(F.btrim(F.upper(text), F.lit(WHITE_SPACE)))
 
 
 def is_one_of(value: Column, allowed: Iterable) -> Column:

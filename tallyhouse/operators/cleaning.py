@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import REJECTION_REASONS, STATUSES, TRANSACTION_FIELDS
 from tallyhouse.functions.dates import day_first_date, month_first_date, parse_date, utc_date, year_first_date
 from tallyhouse.functions.numbers import is_large, parse_amount
-from tallyhouse.functions.text import is_one_of, normalize_code
-from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.functions.text import is_one_of, normalize_type
+from tallyhouse.operators.dedup import first_if, first_per_key
 from tallyhouse.rules import DEFAULT_RULES, Rules
 
 # The column of a judged record that holds the cleaned value of a field.
@@ -25,7 +25,9 @@ def _with_computed(records: DataFrame, **columns: Column) -> DataFrame:
 
     Spark copies a projection's expressions into every later filter on them, but not those of a generator.
     """
-    return records.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    for name, value in columns.items():
+        records = records.withColumn(name, F.explode(F.array(value)))
+    return records
 
 
 def _rejection_reason(rules: Rules) -> Column:
@@ -54,7 +56,7 @@ def judge(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     parsed = _with_computed(
         records,
-        parsed_type=normalize_code(F.col("transaction_type")),
+        parsed_type=normalize_type(F.col("transaction_type")),
         parsed_date=parse_date(F.col("transaction_date"), rules.month_first),
         parsed_amount=parse_amount(F.col("amount")),
     )
@@ -87,6 +89,11 @@ def rejected_rows(judged: DataFrame, *carried: str) -> DataFrame:
     return judged.where("rejection_reason IS NOT NULL").select(*carried, *TRANSACTION_FIELDS, "rejection_reason")
 
 
+def first_copy_rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rejects of :func:`judge_first_copies` with their ``ingest_seq``, without shuffling the clean records' text."""
+    return rejected_rows(first_if(judge(records, rules), F.isnotnull("rejection_reason")), "ingest_seq")
+
+
 def quarantined_rows(judged: DataFrame) -> DataFrame:
     """The records that are rejected or cannot be loaded, as delivered, with the reason."""
     reason = F.coalesce("rejection_reason", _refusal_reason()).alias("quarantine_reason")
@@ -130,7 +137,7 @@ def quality_report(judged: DataFrame) -> DataFrame:
 def type_readings(records: DataFrame) -> DataFrame:
     """Each record's transaction type as delivered and in its normal form."""
     text = F.col("transaction_type")
-    return records.select("ingest_seq", text.alias("raw_type"), normalize_code(text).alias("transaction_type"))
+    return records.select("ingest_seq", text.alias("raw_type"), normalize_type(text).alias("transaction_type"))
 
 
 def amount_readings(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -158,7 +165,7 @@ def compare_cleaning_rules(records: DataFrame, rule_sets: Mapping[int, Rules]) -
     text = F.col("transaction_date")
     parsed = _with_computed(
         first_per_key(records),
-        parsed_type=normalize_code(F.col("transaction_type")),
+        parsed_type=normalize_type(F.col("transaction_type")),
         parsed_date=parse_date(text),
         month_first_date=month_first_date(text),
         parsed_amount=parse_amount(F.col("amount")),

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.errors import ConstraintError
 
@@ -49,7 +50,8 @@ class TableSpec:
 def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Bring ``rows`` into the table's columns and types. A default fills an omitted column, never a supplied null."""
     omitted = {name: value for name, value in spec.defaults.items() if name not in rows.columns}
-    return rows.selectExpr(*[f"CAST({omitted.get(name, name)} AS {kind}) AS {name}" for name, kind in spec.columns.items()])
+    typed = [f"CAST({omitted.get(name, name)} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
+    return rows.selectExpr(*typed)
 
 
 def _outside_domain(column: str, allowed: Sequence) -> Column:
@@ -67,6 +69,12 @@ def _range_problem(column: str, low: int, high: int) -> Column:
     )
 
 
+def _outside_range(rows: DataFrame, column: str, low: int, high: int) -> Column:
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        return ~F.col(column).between(low, high)
+    return F.isnotnull(_range_problem(column, low, high))
+
+
 def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with the number of nulls in it, from a single pass."""
     checks = [
@@ -128,21 +136,22 @@ def orphans(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(parents.select(*key), list(key), "left_anti")
 
 
-def enforce(rows: DataFrame, spec: TableSpec, parents: DataFrame | None = None) -> None:
+def enforce(rows: DataFrame, spec: TableSpec, check_key: bool = True, parents: DataFrame | None = None) -> None:
     """Raise :class:`ConstraintError` unless ``rows`` meet every constraint of ``spec``.
 
-    A row counts under the first rule that it breaks. With ``parents``, every key must also occur there.
+    A row counts under the first rule that it breaks. Without ``check_key``, keys are taken not to repeat. With
+    ``parents``, every key must also occur there.
     """
     rules = {f"{name} is null": F.isnull(name) for name in spec.not_null}
     rules |= {f"{name} is not an allowed value": _outside_domain(name, values) for name, values in spec.domains.items()}
-    rules |= {f"{name} is out of range": _range_problem(name, *ends).isNotNull() for name, ends in spec.ranges.items()}
+    rules |= {f"{name} is out of range": _outside_range(rows, name, *ends) for name, ends in spec.ranges.items()}
     if not rules:
         return
 
     names = [*rules, "key is repeated"]
     first_broken = F.coalesce(*[F.when(broken, number) for number, broken in enumerate(rules.values())])
     findings = rows.select(*spec.key, first_broken.alias("_rule"), F.lit(1).alias("_rows"))
-    if spec.key:
+    if spec.key and check_key:
         rule = F.coalesce(F.min("_rule"), F.when(F.count("*") > 1, len(rules)))
         findings = findings.groupBy(*spec.key).agg(rule.alias("_rule"), F.count("*").alias("_rows"))
     per_rule = findings.where("_rule IS NOT NULL").groupBy("_rule").sum("_rows")

@@ -1,50 +1,46 @@
 """Validation of the customer file. Nothing is trimmed or changed in case: a row is right as it stands, or invalid."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import ACCOUNT_TYPES, AGE_RANGE, CUSTOMER_FIELDS
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.text import is_one_of
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.scratch import materialize
 
 
-def _age() -> Column:
-    years = F.when(F.col("age").rlike(r"^\d+\z"), F.col("age").try_cast("int"))
-    return F.when(years.between(*AGE_RANGE), years)
+def judge_customers(records: DataFrame) -> DataFrame:
+    """The distinct rows of the file, with ``parsed_age``, ``parsed_since`` and, unless valid, a ``quarantine_reason``.
 
-
-def _field_problem() -> Column:
-    return (
+    If an account has different rows, none of them is trusted. One account, or the null id, may have very many, so they
+    are counted by an aggregation rather than a window.
+    """
+    rows = materialize(records.select(*CUSTOMER_FIELDS).distinct())
+    conflicts = materialize(rows.groupBy("account_id").agg(F.count("*").alias("versions")).where("versions > 1"))
+    reason = (
         F.when(F.isnull("account_id"), "null_account_id")
         .when(F.isnull("full_name"), "null_full_name")
-        .when(F.isnull(_age()), "invalid_age")
+        .when(F.isnull("parsed_age") | ~F.col("parsed_age").between(*AGE_RANGE), "invalid_age")
         .when(F.isnull("province"), "null_province")
-        .when(F.isnull(iso_date(F.col("customer_since"))), "invalid_customer_since")
+        .when(F.isnull("parsed_since"), "invalid_customer_since")
         .when(~is_one_of(F.col("account_type"), ACCOUNT_TYPES), "invalid_account_type")
+        .when(F.isnotnull("versions"), "conflicting_rows")
     )
-
-
-def _valid_text(records: DataFrame) -> DataFrame:
-    """The valid rows, still as text. An account's rows all agree exactly if its smallest equals its largest."""
-    record = F.struct(*CUSTOMER_FIELDS)
+    age = F.when(F.col("age").rlike(r"^\d+\z"), F.col("age").try_cast("int"))
     return (
-        records.groupBy("account_id")
-        .agg(F.min(record).alias("smallest"), F.max(record).alias("largest"))
-        .where("smallest = largest")
-        .select("smallest.*")
-        .where(F.isnull(_field_problem()))
+        lookup_join(rows, conflicts, ["account_id"], row_id=F.struct(*CUSTOMER_FIELDS), how="left")
+        .withColumns({"parsed_age": age, "parsed_since": iso_date(F.col("customer_since"))})
+        .withColumn("quarantine_reason", reason)
     )
 
 
-def valid_customers(records: DataFrame) -> DataFrame:
-    """One typed profile for each account whose rows are well formed and all agree."""
-    return _valid_text(records).withColumns({"age": _age(), "customer_since": iso_date(F.col("customer_since"))})
-
+def valid_customers(judged: DataFrame) -> DataFrame:
+    """One typed profile for each account with a valid row."""
+    typed = judged.withColumns({"age": F.col("parsed_age"), "customer_since": F.col("parsed_since")})
+    return typed.where("quarantine_reason IS NULL").select(*CUSTOMER_FIELDS)
 
-def invalid_customers(records: DataFrame) -> DataFrame:
-    """Every other distinct row, as delivered, with the reason.
 
-    Subtracting on the whole row, not on the account, stays even when one account has very many different rows.
-    """
-    others = records.select(*CUSTOMER_FIELDS).distinct().subtract(_valid_text(records))
-    return others.withColumn("quarantine_reason", F.coalesce(_field_problem(), F.lit("conflicting_rows")))
+def invalid_customers(judged: DataFrame) -> DataFrame:
+    """Every other distinct row, as delivered, with the reason."""
+    return judged.where("quarantine_reason IS NOT NULL").select(*CUSTOMER_FIELDS, "quarantine_reason")

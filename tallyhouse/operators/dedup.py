@@ -18,7 +18,20 @@ def first_per_key(
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def first_with_copies(rows: DataFrame, key: Sequence[str] = ("transaction_id",), order: str = "ingest_seq") -> DataFrame:
+def first_if(rows: DataFrame, condition: Column) -> DataFrame:
+    """The first row of each transaction id, with ``is_match`` telling whether it meets a rare ``condition``.
+
+    Only matching rows keep their other columns. The rest are needed just to tell which row is first, so they cross the
+    shuffle as id and position alone.
+    """
+    marked = rows.withColumn("is_match", F.coalesce(condition, F.lit(False)))
+    payload = [name for name in rows.columns if name not in ("transaction_id", "ingest_seq")]
+    return first_per_key(marked.withColumns({name: F.expr(f"if(is_match, {name}, NULL)") for name in payload}))
+
+
+def first_with_copies(
+    rows: DataFrame, key: Sequence[str] = ("transaction_id",), order: str = "ingest_seq"
+) -> DataFrame:
     """Like :func:`first_per_key`, adding ``copies``, the number of rows with the key. Combined before the shuffle."""
     others = [name for name in rows.columns if name not in key]
     return (
@@ -27,3 +40,12 @@ def first_with_copies(rows: DataFrame, key: Sequence[str] = ("transaction_id",),
         .select(*key, "_first.*", "copies")
         .select(*rows.columns, "copies")
     )
+
+
+def mark_known(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether the row's transaction id is among the distinct ids of ``known``.
+
+    Straight after deduplication the rows are partitioned by id already, so only the known ids are shuffled.
+    """
+    ids = known.select("transaction_id", F.lit(True).alias(flag))
+    return rows.join(ids, "transaction_id", "left").withColumn(flag, F.isnotnull(flag))

@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.numbers import exceeds_share, percent
 from tallyhouse.functions.text import differing_fields
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.dedup import first_with_copies
+from tallyhouse.operators.dedup import first_per_key, first_with_copies
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.scratch import materialize
@@ -93,16 +93,16 @@ def conflicting_duplicates(records: DataFrame) -> DataFrame:
 
 def recoverable_rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each id whose first record was rejected, the earliest later copy that passes, cleaned and ready to replay."""
-    judged = cleaning.judge(records.where("transaction_id IS NOT NULL"), rules)
-    passing_seq = F.when(F.isnull("rejection_reason"), F.col("ingest_seq"))
-    return (
-        judged.groupBy("transaction_id")
-        .agg(
-            F.min_by(F.struct(*cleaning.cleaned_fields(), "is_flagged"), passing_seq).alias("corrected"),
-            F.min("ingest_seq").alias("rejected_seq"),
-            F.min_by("rejection_reason", "ingest_seq").alias("rejection_reason"),
-            F.min(passing_seq).alias("recovered_seq"),
-        )
-        .where("rejected_seq < recovered_seq")
-        .select("corrected.*", "rejected_seq", "rejection_reason", "recovered_seq")
+    identified = records.where("transaction_id IS NOT NULL")
+    rejected = cleaning.first_copy_rejects(identified, rules).selectExpr(
+        "transaction_id", "ingest_seq AS rejected_seq", "rejection_reason AS first_failure"
+    )
+    later = lookup_join(identified, materialize(rejected), ["transaction_id"], row_id="ingest_seq")
+    passing = cleaning.clean_rows(cleaning.judge(later, rules), "ingest_seq", "rejected_seq", "first_failure")
+    return first_per_key(passing).selectExpr(
+        *TRANSACTION_FIELDS,
+        "is_flagged",
+        "rejected_seq",
+        "first_failure AS rejection_reason",
+        "ingest_seq AS recovered_seq",
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -23,7 +23,7 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
-    row_id: str,
+    row_id: Column | str,
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
     hot_key_rows: int = HOT_KEY_ROWS,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_integer, is_number
-from tallyhouse.functions.text import is_missing, is_one_of, normalize_code
+from tallyhouse.functions.text import is_missing, is_one_of, normalize_type
 from tallyhouse.rules import DEFAULT_RULES, Rules
 
 
@@ -45,7 +45,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def type_spellings(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every spelling of the transaction type, null included, with its normal form, validity and frequency."""
     spellings = records.groupBy(F.col("transaction_type").alias("raw_type")).agg(F.count("*").alias("row_count"))
-    normal = normalize_code(F.col("raw_type"))
+    normal = normalize_type(F.col("raw_type"))
     return spellings.select(
         "raw_type", normal.alias("normalized_type"), is_one_of(normal, rules.allowed_types).alias("is_valid"), "row_count"
     )

@@ -166,18 +166,28 @@ def compare_scoring_rules(metrics: DataFrame, rule_sets: Mapping[int, Rules]) ->
         metrics, METRICS, lambda size: [position for bins in bin_counts for position in cut_positions(size, bins)]
     )
 
-    def verdict(rule_set_id: int, rules: Rules) -> Column:
-        cuts = {metric: cuts_of(distribution, rules.score_bins) for (_, metric), distribution in found.items()}
-        scores = score_columns(cuts, rules)
-        return F.struct(F.lit(rule_set_id), F.lit(rules.alert_pct), scores["segment"], scores["rfm_total"])
+    def scored_with(bins: int) -> Column:
+        cuts = {metric: cuts_of(distribution, bins) for (_, metric), distribution in found.items()}
+        scores = score_columns(cuts, Rules(score_bins=bins))
+        return F.struct(F.lit(bins), scores["r_score"], scores["rfm_total"])
 
-    verdicts = F.array(*[verdict(*rule_set) for rule_set in rule_sets.items()]).cast(
-        "array<struct<rule_set_id bigint, alert_pct int, segment string, rfm_total int>>"
+    def verdict(rule_set_id: int, rules: Rules) -> Column:
+        segment = F.when(F.col("bins") == rules.score_bins, segment_of(F.col("rfm_total"), F.col("r_score"), rules))
+        return F.struct(F.lit(rule_set_id), F.lit(rules.alert_pct), segment)
+
+    # A segment depends only on these two scores, so accounts are counted by them before any rule set is applied.
+    score_counts = (
+        metrics.select(F.array(*map(scored_with, bin_counts)).alias("scores"))
+        .selectExpr("inline(CAST(scores AS array<struct<bins int, r_score int, rfm_total int>>))")
+        .groupBy("bins", "r_score", "rfm_total")
+        .count()
     )
+    verdicts = F.array(*[verdict(*rule_set) for rule_set in rule_sets.items()])
     mix = (
-        metrics.select(F.inline(verdicts))
+        score_counts.select("*", F.inline(verdicts.cast("array<struct<rule_set_id long, alert_pct int, segment string>>")))
+        .where("segment IS NOT NULL")
         .groupBy("rule_set_id", "alert_pct", "segment")
-        .agg(F.count("*").alias("customers"), F.avg("rfm_total").alias("avg_total"))
+        .agg(F.expr("sum(count) AS customers"), F.expr("sum(count * rfm_total) / sum(count) AS avg_total"))
     )
     rule_set = Window.partitionBy("rule_set_id")
     accounts = F.sum("customers").over(rule_set)

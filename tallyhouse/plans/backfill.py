@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from tallyhouse.domain import REJECTION_REASONS, TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec, apply_defaults
-from tallyhouse.operators.dedup import first_with_copies
+from tallyhouse.operators.dedup import first_with_copies, mark_known
 from tallyhouse.operators.merges import count_actions, merge_statuses
 from tallyhouse.plans.audit import AuditTrail
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import staged
+from tallyhouse.sources.feeds import FEED_COLUMNS
 from tallyhouse.sources.tables import CsvTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -23,8 +24,7 @@ def write_rejects(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     It is replaced even when there are none, so that old rejects are never taken for new ones.
     """
-    rejects = cleaning.rejected_rows(cleaning.judge_first_copies(records, warehouse.rules))
-    return warehouse.table(REJECTS, CsvTable).replace(rejects)
+    return warehouse.table(REJECTS, CsvTable).replace(cleaning.first_copy_rejects(records, warehouse.rules))
 
 
 def append_feed(records: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> dict[str, int]:
@@ -33,16 +33,20 @@ def append_feed(records: DataFrame, warehouse: Warehouse, run_id: str | None = N
     Returns the rows that were ``unloadable``, ``already_stored`` and ``inserted``, and the new ``total_rows``. A second
     run inserts nothing.
     """
-    with AuditTrail(warehouse, "append_feed", run_id) as audit:
-        judged = materialize(cleaning.judge(first_with_copies(records), warehouse.rules))
+    table = warehouse.transactions
+    first_copies = mark_known(first_with_copies(records.select(*FEED_COLUMNS)), table.read_or_empty(), "is_stored")
+    with (
+        AuditTrail(warehouse, "append_feed", run_id) as audit,
+        staged(cleaning.judge(first_copies, warehouse.rules)) as judged,
+    ):
         counts = judged.agg(*cleaning.outcome_counts()).first()
         audit.record("extract", rows_read=counts.rows_read)
         verdicts = {name: counts[name] for name in (*REJECTION_REASONS, "clean", "flagged")}
         audit.record("transform", duplicates_removed=counts.duplicates, **verdicts)
 
         warehouse.table(QUARANTINE).replace(cleaning.quarantined_rows(judged))
-        table = warehouse.transactions
-        inserted = table.insert_new(cleaning.loadable_rows(judged, "delivery_id", "ingest_seq")).count()
+        new = cleaning.loadable_rows(judged.where("NOT is_stored"), "delivery_id", "ingest_seq")
+        inserted = table.append(new, check_key=False).count()
         outcome = {
             "unloadable": counts.unloadable,
             "already_stored": counts.clean - counts.unloadable - inserted,
@@ -65,6 +69,6 @@ def upsert_statuses(records: DataFrame, warehouse: Warehouse, run_id: str | None
         spec = warehouse.transactions.spec
         delivered = apply_defaults(cleaning.loadable_rows(judged, "delivery_id", "ingest_seq"), spec)
         merged = merge_statuses(warehouse.transactions.read_or_empty(), delivered)
-        written = warehouse.table(spec.with_columns(merge_action="string")).replace(merged)
+        written = warehouse.table(spec.with_columns(merge_action="string")).replace(merged, check_key=False)
         audit.record("merge", **count_actions(written))
         return written

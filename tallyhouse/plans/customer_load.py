@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.domain import CUSTOMER_FIELDS
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.customers import invalid_customers, valid_customers
+from tallyhouse.operators.customers import invalid_customers, judge_customers, valid_customers
 from tallyhouse.operators.merges import count_actions, merge_profiles
 from tallyhouse.plans.audit import AuditTrail
 from tallyhouse.sources.warehouse import CUSTOMERS, Warehouse
@@ -19,15 +19,20 @@ def replace_customers(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     An account that is absent from the file, or invalid in it, vanishes.
     """
-    warehouse.table(QUARANTINE).replace(invalid_customers(records))
-    return warehouse.customers.replace(valid_customers(records))
+    return warehouse.customers.replace(_sift(records, warehouse))
 
 
 def upsert_customers(records: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Like :func:`replace_customers`, but such an account keeps its stored profile. Adds each row's ``merge_action``."""
+    """Like :func:`replace_customers`, but such an account keeps its stored profile. Adds a ``merge_action``."""
     with AuditTrail(warehouse, "upsert_customers", run_id) as audit:
-        warehouse.table(QUARANTINE).replace(invalid_customers(records))
-        merged = merge_profiles(warehouse.customers.read_or_empty(), valid_customers(records))
+        merged = merge_profiles(warehouse.customers.read_or_empty(), _sift(records, warehouse))
         written = warehouse.table(CUSTOMERS.with_columns(merge_action="string")).replace(merged)
         audit.record("merge", **count_actions(written))
         return written
+
+
+def _sift(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the quarantine with the file's invalid rows, and return the valid ones."""
+    judged = judge_customers(records)
+    warehouse.table(QUARANTINE).replace(invalid_customers(judged))
+    return valid_customers(judged)

@@ -61,7 +61,7 @@ def rescore_weeks(
     transactions = warehouse.transactions.read()
     for start in range(0, len(weeks), weeks_per_step):
         step = weeks[start : start + weeks_per_step]
-        table.replace_partitions(history.score_snapshots(transactions, step, warehouse.rules))
+        table.replace_partitions(history.score_snapshots(transactions, step, warehouse.rules), check_key=False)
     return weeks
 
 

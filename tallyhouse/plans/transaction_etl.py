@@ -7,10 +7,10 @@ its profile and rejects replace those of the first try, its rows are skipped whe
 """
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from tallyhouse.operators.constraints import TableSpec, orphans
 from tallyhouse.operators.dedup import first_per_key, first_with_copies
 from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.plans.audit import AuditTrail
-from tallyhouse.scratch import materialize, small_frame
-from tallyhouse.sources.feeds import Feed
+from tallyhouse.scratch import materialize, small_frame, staged
+from tallyhouse.sources.feeds import Feed, in_deliveries
 from tallyhouse.sources.tables import CsvTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -87,9 +87,10 @@ def run_transaction_etl(
         rows_before = warehouse.transactions.read().count()
         files, inserted = Counter(), 0
         for delivery_ids in _pending_steps(feed, warehouse, max_files, files_per_step):
-            outcomes, new_rows = _load_step(feed.read(delivery_ids), delivery_ids, warehouse, audit)
-            files += outcomes
-            inserted += new_rows
+            entries, written = _load_step(feed.read(delivery_ids), delivery_ids, warehouse, audit.run_id)
+            audit.record("load", **{name: sum(entry[name] for entry in entries) for name in _COUNTS})
+            files.update(entry["outcome"] for entry in entries)
+            inserted += written
 
         # One row per allowed type.
         types = counts_by_type(warehouse.transactions.read()).collect()
@@ -102,56 +103,40 @@ def run_transaction_etl(
 
 
 def _pending_steps(feed: Feed, warehouse: Warehouse, max_files: int | None, files_per_step: int) -> Iterator[list[int]]:
-    """The ids of the unfinished deliveries in ascending order, ``files_per_step`` at a time."""
+    """The ids of the unfinished deliveries in ascending order, at most ``files_per_step`` at a time."""
     pending = materialize(orphans(feed.deliveries(), warehouse.table(LEDGER).read_or_empty(), ["delivery_id"]))
-
-    def in_order() -> Iterator[int]:
-        remaining = pending
-        while page := [row.delivery_id for row in remaining.orderBy("delivery_id").take(files_per_step)]:
-            yield from page
-            remaining = pending.where(F.col("delivery_id") > page[-1])
-
-    ids = islice(in_order(), max_files)
-    while step := list(islice(ids, files_per_step)):
+    remaining, allowance = pending, math.inf if max_files is None else max_files
+    while step := [row.delivery_id for row in remaining.orderBy("delivery_id").take(min(files_per_step, allowance))]:
         yield step
+        remaining, allowance = pending.where(F.col("delivery_id") > step[-1]), allowance - len(step)
 
 
-def _load_step(
-    records: DataFrame, delivery_ids: list[int], warehouse: Warehouse, audit: AuditTrail
-) -> tuple[Counter, int]:
-    """Load some deliveries and record them. Returns the number of files per outcome and of rows written."""
+def _load_step(records: DataFrame, delivery_ids: list[int], warehouse: Warehouse, run_id: str) -> tuple[list[dict], int]:
+    """Load some deliveries and record them. Returns their ledger entries and the number of rows written now.
+
+    What is collected here has one row per delivery of the step.
+    """
     ledger = warehouse.table(LEDGER)
     step = f"step-{ledger.folder.version() + 1}"
     warehouse.table(PROFILES).append(profile_columns(records, TRANSACTION_FIELDS, by=["delivery_id"]), step)
 
-    judged = materialize(cleaning.judge(first_with_copies(records, ["delivery_id", "transaction_id"]), warehouse.rules))
-    warehouse.table(REJECTS, CsvTable).append(cleaning.rejected_rows(judged, "delivery_id"), step)
-
-    # Both aggregations below give at most one row per delivery of this step.
-    counts = {delivery_id: dict.fromkeys(_COUNTS, 0) for delivery_id in delivery_ids}
-    for row in judged.groupBy("delivery_id").agg(*cleaning.outcome_counts()).collect():
-        counts[row.delivery_id].update(row.asDict())
-    outcomes = {delivery_id: _outcome(file) for delivery_id, file in counts.items()}
-    refused = [delivery_id for delivery_id, outcome in outcomes.items() if outcome == "REFUSED"]
-    if refused:
-        log.warning("deliveries refused for a null id, a null account or an unknown status: %s", refused)
-
-    accepted = cleaning.clean_rows(judged, "delivery_id", "ingest_seq").where(~F.col("delivery_id").isin(refused))
-    new_rows = warehouse.transactions.insert_new(first_per_key(accepted, order="delivery_id")).count()
-    stored = warehouse.transactions.read().where(F.col("delivery_id").isin(delivery_ids))
+    empty_file = {"outcome": "EMPTY", **dict.fromkeys(_COUNTS, 0), "run_id": run_id}
+    entries = {delivery_id: {"delivery_id": delivery_id, **empty_file} for delivery_id in delivery_ids}
+    first_copies = first_with_copies(records, ["delivery_id", "transaction_id"])
+    with staged(cleaning.judge(first_copies, warehouse.rules)) as judged:
+        warehouse.table(REJECTS, CsvTable).append(cleaning.rejected_rows(judged, "delivery_id"), step)
+        for counts in judged.groupBy("delivery_id").agg(*cleaning.outcome_counts()).collect():
+            entries[counts.delivery_id].update(counts.asDict(), outcome="REFUSED" if counts.unloadable else "LOADED")
+
+        refused = [delivery_id for delivery_id, entry in entries.items() if entry["outcome"] == "REFUSED"]
+        if refused:
+            log.warning("deliveries refused for a null id, a null account or an unknown status: %s", refused)
+        accepted = cleaning.clean_rows(judged.where(~in_deliveries(refused)), "delivery_id", "ingest_seq")
+        written = warehouse.transactions.insert_new(first_per_key(accepted, order="delivery_id"), check_key=False)
+
+    stored = warehouse.transactions.read().where(in_deliveries(delivery_ids))
     for delivery_id, rows in stored.groupBy("delivery_id").count().collect():
-        counts[delivery_id]["inserted"] = rows
-
-    entries = [
-        (delivery_id, outcomes[delivery_id], *[file[name] for name in _COUNTS], audit.run_id)
-        for delivery_id, file in counts.items()
-    ]
-    ledger.append(small_frame(warehouse.spark, entries, LEDGER.schema).coalesce(1))
-    audit.record("load", **{name: sum(file[name] for file in counts.values()) for name in _COUNTS})
-    return Counter(outcomes.values()), new_rows
-
-
-def _outcome(counts: dict[str, int]) -> str:
-    if counts["rows_read"] == 0:
-        return "EMPTY"
-    return "REFUSED" if counts["unloadable"] else "LOADED"
+        entries[delivery_id]["inserted"] = rows
+    lines = [[entry[name] for name in LEDGER.columns] for entry in entries.values()]
+    ledger.append(small_frame(warehouse.spark, lines, LEDGER.schema).coalesce(1))
+    return list(entries.values()), written.count()

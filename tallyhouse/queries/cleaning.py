@@ -6,7 +6,7 @@ from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.dedup import first_with_copies
 from tallyhouse.queries import sql
-from tallyhouse.queries.shared import judged_feed, raw_feed
+from tallyhouse.queries.shared import raw_feed
 from tallyhouse.sources.inputs import read_rule_sets
 
 
@@ -52,7 +52,7 @@ FLAG_LARGE_SQL = f"WITH {sql.JUDGED} SELECT ingest_seq, parsed_amount AS amount,
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed and flagged rows that remain after repeats and rejects are dropped."""
-    return cleaning.clean_rows(judged_feed(spark, data_dir), "ingest_seq")
+    return cleaning.clean_rows(cleaning.judge_first_copies(raw_feed(spark, data_dir)), "ingest_seq")
 
 
 CLEAN_TRANSACTIONS_SQL = f"""
@@ -61,7 +61,7 @@ WITH {sql.JUDGED} SELECT ingest_seq, {sql.CLEANED_FIELDS}, is_flagged FROM kept
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record as delivered, with the first rule that it breaks."""
-    return cleaning.rejected_rows(judged_feed(spark, data_dir), "ingest_seq")
+    return cleaning.first_copy_rejects(raw_feed(spark, data_dir))
 
 
 REJECTED_TRANSACTIONS_SQL = f"""

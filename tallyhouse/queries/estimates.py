@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning, rfm, sketches
-from tallyhouse.queries.shared import judged_feed, raw_feed, stored_transactions
+from tallyhouse.queries.shared import raw_feed, stored_transactions
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +41,4 @@ GROUP BY column_name, key_value, total_rows HAVING count(*) >= greatest(5, total
 
 def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 100 rejected records for each reason, small enough to audit by hand."""
-    return sketches.sample_rejects(cleaning.rejected_rows(judged_feed(spark, data_dir), "ingest_seq"))
+    return sketches.sample_rejects(cleaning.first_copy_rejects(raw_feed(spark, data_dir)))

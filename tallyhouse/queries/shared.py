@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import activity, cleaning, rfm
+from tallyhouse.operators import activity, rfm
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.csv_files import write_csv
@@ -21,11 +21,6 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_transactions")
 
 
-def judged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first record of each id in the raw feed, judged by the cleaning rules."""
-    return cleaning.judge_first_copies(raw_feed(spark, data_dir))
-
-
 def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions with their flag, which the input table lacks."""
     return activity.with_flag(read_input(spark, data_dir, "stored_transactions"))

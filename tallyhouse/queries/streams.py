@@ -4,7 +4,6 @@ Streams that depend on the order of arrival get the feed in two arrivals, and ar
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +40,7 @@ WITH {sql.JUDGED} SELECT {sql.CLEANED_FIELDS}, is_flagged, ingest_seq FROM kept
 def stream_rescore_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed on top of the stored history as it arrives, and refresh all scores after every batch."""
     warehouse = new_warehouse(spark, data_dir, "transactions")
-    _run_in_order(data_dir, warehouse, partial(ingest.start_transaction_load, rescore=True))
+    _run_in_order(data_dir, warehouse, ingest.start_rescoring_load)
     return warehouse.scores.read().select(*rfm.SCORE_COLUMNS)
 
 

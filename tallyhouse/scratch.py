@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.filesystem import temporary_folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -38,6 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for wide rows that are needed only inside the ``with`` block.
+
+    They are written as Parquet, so each later step reads only its own columns, and removed when the block ends.
+    """
+    spark = rows.sparkSession
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow spares starting Python workers to read them."""
     struct = StructType.fromDDL(schema)

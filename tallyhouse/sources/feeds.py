@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import TRANSACTION_FIELDS
@@ -24,6 +24,11 @@ DELIVERED_FILES = TableSpec(
 )
 
 
+def in_deliveries(delivery_ids: Sequence[int]) -> Column:
+    """Whether a row is from one of the deliveries. Parsing one list is far quicker than ``isin`` on many values."""
+    return F.expr(f"delivery_id IN ({', '.join(map(str, delivery_ids))})") if delivery_ids else F.lit(False)
+
+
 class Feed(Protocol):
     """What the load job needs of a source."""
 
@@ -46,7 +51,7 @@ class TableFeed:
         return (ids if self.listed is None else ids.union(self.listed.select("delivery_id"))).distinct()
 
     def read(self, delivery_ids: Sequence[int]) -> DataFrame:
-        return self.records.where(F.col("delivery_id").isin(*delivery_ids)).select(*FEED_COLUMNS)
+        return self.records.where(in_deliveries(delivery_ids)).select(*FEED_COLUMNS)
 
 
 class FileFeed:
@@ -80,7 +85,7 @@ class FileFeed:
 
     def read(self, delivery_ids: Sequence[int]) -> DataFrame:
         # One row per delivery asked for.
-        files = self._register.read().where(F.col("delivery_id").isin(*delivery_ids)).collect()
+        files = self._register.read().where(in_deliveries(delivery_ids)).collect()
         ids = small_frame(
             self._spark, [(file.file_uri, file.delivery_id) for file in files], "file_uri string, delivery_id bigint"
         )

@@ -1,6 +1,9 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +35,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     filesystem, location = _resolve(spark, path)
     filesystem.create(location, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new, randomly named path under ``parent``, and afterwards remove that folder and nothing else."""
+    path = f"{parent.rstrip('/')}/staged-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        filesystem, location = _resolve(spark, path)
+        filesystem.delete(location, True)

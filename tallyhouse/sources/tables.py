@@ -20,6 +20,9 @@ class Table:
     """A Parquet table. Every write returns the rows that it wrote, read back from their files.
 
     With ``initial_rows``, the table starts out as those rows, which stay where they are and are never changed.
+
+    Proving that keys do not repeat takes a shuffle. A writer that has just grouped its rows by the key may pass
+    ``check_key=False``; every other constraint is still checked.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial_rows: DataFrame | None = None):
@@ -60,30 +63,34 @@ class Table:
             return None
         return self._load([write.path for write in later])
 
-    def replace(self, rows: DataFrame, label: str = "", parents: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, label: str = "", check_key: bool = True, parents: DataFrame | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table. With ``parents``, refuse rows whose key does not occur there."""
-        return self._write(rows, True, label, parents)
+        return self._write(rows, True, label, check_key, parents)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, label: str = "", check_key: bool = True) -> DataFrame:
         """Add ``rows``, refusing them all if a key is stored already.
 
         Appending under a ``label`` again replaces what it added before, which makes a retried step harmless.
         """
-        if self.spec.key and self.exists():
+        if check_key and self.spec.key:
             clashes = rows.join(self.read_or_empty(without=label), list(self.spec.key), "left_semi").count()
             if clashes:
                 raise ConstraintError(self.spec.name, {"key is stored already": clashes})
-        return self._write(rows, False, label)
+        return self._write(rows, False, label, check_key)
 
-    def insert_new(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def insert_new(self, rows: DataFrame, label: str = "", check_key: bool = True) -> DataFrame:
         """Like :meth:`append`, but skip the rows whose key is stored: the stored row wins."""
-        return self._write(orphans(rows, self.read_or_empty(without=label), self.spec.key), False, label)
+        return self._write(orphans(rows, self.read_or_empty(without=label), self.spec.key), False, label, check_key)
 
-    def _write(self, rows: DataFrame, is_full: bool, label: str, parents: DataFrame | None = None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, is_full: bool, label: str, check_key: bool, parents: DataFrame | None = None
+    ) -> DataFrame:
         with self.folder.writing(is_full, label) as path:
             self._save(apply_defaults(rows, self.spec), path)
             staged = self._load([path])
-            enforce(staged, self.spec, parents)
+            enforce(staged, self.spec, check_key, parents)
         return staged
 
     def _load(self, paths: list[str]) -> DataFrame:
@@ -109,9 +116,9 @@ class CsvTable(Table):
 class PartitionedTable(Table):
     """A table with one folder per value of its first key column, so that a filter on it reads only those folders."""
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, check_key: bool = True) -> DataFrame:
         """Replace the partitions that occur in ``rows`` and leave the others alone."""
-        return self._write(rows, False, "")
+        return self._write(rows, False, "", check_key)
 
     def partitions(self) -> set[str]:
         """The values that have a partition, as text."""

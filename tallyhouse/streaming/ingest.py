@@ -8,17 +8,18 @@ which would also keep an arbitrary copy of a batch instead of the first.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.domain import MONEY
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.constraints import TableSpec, orphans
-from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.constraints import TableSpec
+from tallyhouse.operators.dedup import first_if, first_with_copies, mark_known
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans import backfill
 from tallyhouse.plans.audit import AuditTrail
 from tallyhouse.plans.rescoring import scores_from_totals
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import staged
 from tallyhouse.sources.feeds import FEED_COLUMNS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
@@ -37,55 +38,68 @@ LARGE_ALERTS = TableSpec(
         "province": "string",
     },
 )
+_LOAD_SEEN = TableSpec("transaction_load_seen_ids", {"transaction_id": "string"})
+_ALERTS_SEEN = replace(_LOAD_SEEN, name="large_alerts_seen_ids")
 
 
-def start_transaction_load(
-    records: DataFrame, warehouse: Warehouse, interval: str | None = None, rescore: bool = False
-) -> StreamingQuery:
-    """Insert each batch's new loadable rows, quarantine its bad ones and audit its counts.
+def start_transaction_load(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Insert each batch's new loadable rows, quarantine its bad ones and audit its counts."""
+    return _start_load(records, warehouse, interval, rescore=False)
 
-    With ``rescore``, each batch ends by replacing the score table. That reads the account totals and the new rows, not
-    the whole history.
-    """
+
+def start_rescoring_load(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """The same stream, replacing the score table after each batch from the account totals and the new rows alone."""
+    return _start_load(records, warehouse, interval, rescore=True)
+
+
+def _start_load(records: DataFrame, warehouse: Warehouse, interval: str | None, rescore: bool) -> StreamingQuery:
     name = "transaction_load"
 
     def load(batch: DataFrame, label: str) -> None:
         with AuditTrail(warehouse, name, run_id=label, label=label) as audit:
-            judged = _judge_unseen(batch, name, label, warehouse)
-            warehouse.table(QUARANTINE).append(cleaning.quarantined_rows(judged), label)
-            loadable = cleaning.loadable_rows(judged, "delivery_id", "ingest_seq")
-            inserted = warehouse.transactions.insert_new(loadable, label).count()
-
-            rows_read, counts = batch.count(), judged.agg(*cleaning.verdict_counts()).first()
-            duplicates = rows_read - counts.rejected - counts.clean
-            audit.record("batch", rows_read=rows_read, duplicates=duplicates, **counts.asDict(), inserted=inserted)
+            audit.record("batch", **_load_batch(batch, label, warehouse))
             if rescore:
-                warehouse.scores.replace(scores_from_totals(warehouse))
+                warehouse.scores.replace(scores_from_totals(warehouse), check_key=False)
 
     return start_stream(records.select(*FEED_COLUMNS), name, warehouse, load, interval)
 
 
+def _load_batch(batch: DataFrame, label: str, warehouse: Warehouse) -> dict[str, int]:
+    seen, table = warehouse.table(_LOAD_SEEN), warehouse.transactions
+    first_copies = _mark_repeats(first_with_copies(batch), seen.read_or_empty(without=label))
+    first_copies = mark_known(first_copies, table.read_or_empty(without=label), "is_stored")
+    with staged(cleaning.judge(first_copies, warehouse.rules)) as judged:
+        unseen = judged.where("NOT is_repeat")
+        seen.append(unseen, label)
+        warehouse.table(QUARANTINE).append(cleaning.quarantined_rows(unseen), label)
+        new = cleaning.loadable_rows(unseen.where("NOT is_stored"), "delivery_id", "ingest_seq")
+        inserted = table.append(new, label, check_key=False).count()
+        rows_read = judged.agg(F.sum("copies")).first()[0] or 0
+        counts = unseen.agg(*cleaning.verdict_counts()).first()
+    duplicates = rows_read - counts.rejected - counts.clean
+    return {"rows_read": rows_read, "duplicates": duplicates, **counts.asDict(), "inserted": inserted}
+
+
 def start_large_alerts(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Add one alert for each clean large transaction, with the customer's profile as it is at that moment."""
-    name = "large_alerts"
 
     def alert(batch: DataFrame, label: str) -> None:
-        large = cleaning.clean_rows(_judge_unseen(batch, name, label, warehouse), "ingest_seq").where("is_flagged = 1")
-        profiles = warehouse.customers.read().select("account_id", "full_name", "province")
-        alerts = lookup_join(large, profiles, ["account_id"], row_id="ingest_seq", how="left")
-        warehouse.table(LARGE_ALERTS).append(alerts, label)
+        seen = warehouse.table(_ALERTS_SEEN)
+        first_copies = first_if(cleaning.judge(batch, warehouse.rules), F.col("is_flagged") == 1)
+        with staged(_mark_repeats(first_copies, seen.read_or_empty(without=label)).where("NOT is_repeat")) as unseen:
+            seen.append(unseen, label)
+            large = cleaning.clean_rows(unseen.where("is_match"), "ingest_seq")
+            profiles = warehouse.customers.read().select("account_id", "full_name", "province")
+            alerts = lookup_join(large, profiles, ["account_id"], row_id="ingest_seq", how="left")
+            warehouse.table(LARGE_ALERTS).append(alerts, label)
 
-    return start_stream(records.select(*FEED_COLUMNS), name, warehouse, alert, interval)
+    return start_stream(records.select(*FEED_COLUMNS), LARGE_ALERTS.name, warehouse, alert, interval)
 
 
-def _judge_unseen(batch: DataFrame, stream: str, label: str, warehouse: Warehouse) -> DataFrame:
-    """Judge the batch's first copy of each id that no earlier batch had, and remember those ids."""
-    seen = warehouse.table(TableSpec(f"{stream}_seen_ids", {"transaction_id": "string"}))
-    earlier = seen.read_or_empty(without=label)
-    unseen = orphans(first_per_key(batch), earlier, ["transaction_id"])
+def _mark_repeats(first_copies: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add ``is_repeat``: whether an earlier batch had the id."""
+    marked = mark_known(first_copies, seen, "is_repeat")
     # Null ids count as one id. A null-safe join would cover them, but at the cost of shuffling the batch again.
-    if not earlier.where("transaction_id IS NULL").isEmpty():
-        unseen = unseen.where("transaction_id IS NOT NULL")
-    judged = materialize(cleaning.judge(unseen, warehouse.rules))
-    seen.append(judged, label)
-    return judged
+    if seen.where("transaction_id IS NULL").isEmpty():
+        return marked
+    return marked.withColumn("is_repeat", F.expr("is_repeat OR transaction_id IS NULL"))
