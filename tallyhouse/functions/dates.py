@@ -3,35 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"((?!0000)\d{4})"
-_MONTH = r"(0?[1-9]|1[0-2])"
-_DAY = r"(0?[1-9]|[12]\d|3[01])"
-
-# The accepted forms of a transaction date. Each must match the whole text.
-_YEAR_MONTH_DAY = rf"^{_YEAR}-{_MONTH}-{_DAY}\z"
-_DAY_MONTH_YEAR = rf"^{_DAY}/{_MONTH}/{_YEAR}\z"
-_MONTH_DAY_YEAR = rf"^{_MONTH}/{_DAY}/{_YEAR}\z"
+# The accepted shapes of a date. Spark's cast, which then checks the calendar, would alone also take padding and times.
+_DASHED = r"^(?!0000)\d{4}-\d\d?+-\d\d?+\z"
+_SLASHED = r"^(\d\d?+)/(\d\d?+)/(?!0000)(\d{4})\z"
 
 _SECONDS_PER_DAY = 86_400
 
 
 def year_first_date(text: Column) -> Column:
     """The date written as ``2024-3-5`` or ``2024-03-05``, else null."""
-    return F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
+    return F.when(text.rlike(_DASHED), text.try_cast("date"))
 
 
 def day_first_date(text: Column) -> Column:
     """The date written as ``5/3/2024`` for 5 March, else null."""
-    return _rearranged(text, _DAY_MONTH_YEAR, "$3-$2-$1")
+    return _rearranged(text, "$3-$2-$1")
 
 
 def month_first_date(text: Column) -> Column:
     """The date written as ``3/5/2024`` for 5 March, else null."""
-    return _rearranged(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    return _rearranged(text, "$3-$1-$2")
 
 
-def _rearranged(text: Column, pattern: str, year_first: str) -> Column:
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, year_first).try_cast("date"))
+def _rearranged(text: Column, year_first: str) -> Column:
+    return F.when(text.rlike(_SLASHED), F.regexp_replace(text, _SLASHED, year_first).try_cast("date"))
 
 
 def parse_date(text: Column, month_first: bool = False) -> Column:

@@ -8,23 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import MONEY, MONEY_TOTAL
 
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_INTEGER = r"^ *+[+-]?\d++ *+\z"
 _EVERYDAY_AMOUNT = r"^-?\d{1,15}+\.\d\d\z"
 
 
-def _may_be_number(text: Column) -> Column:
-    """A cheap test that spares words the pattern: space, signs, point and digits all sort before the colon."""
-    return text < ":"
-
-
 def is_number(text: Column) -> Column:
     """Whether ``text`` is a decimal number of any size, with optional sign, point, exponent and outer spaces."""
-    return _may_be_number(text) & text.rlike(_DECIMAL_NUMBER)
+    # Space, signs, point and digits all sort before the colon, so one comparison spares words the pattern.
+    return (text < ":") & text.rlike(_DECIMAL_NUMBER)
 
 
-def is_integer(text: Column) -> Column:
-    """Whether ``text`` is a number without point or exponent."""
-    return _may_be_number(text) & text.rlike(_INTEGER)
+def has_point_or_exponent(number: Column) -> Column:
+    """Whether the text of a number is written other than as a plain integer."""
+    return number.contains(".") | number.contains("e") | number.contains("E")
 
 
 def parse_amount(text: Column) -> Column:

@@ -1,11 +1,13 @@
 """Two ways to find unusual amounts that one flat reporting threshold misses: per category, and per account."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_large
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import broadcast_join, fits_broadcast, lookup_join, salted_join
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -44,25 +46,27 @@ def adaptive_thresholds(transactions: DataFrame, rules: Rules = DEFAULT_RULES, m
     sizes = materialize(
         transactions.groupBy("merchant_category", F.abs("amount").alias("amount"))
         .count()
-        # As a struct, the null category joins like any other.
-        .selectExpr("struct(merchant_category) AS category", "amount", "count", f"{_SIZE} AS x")
+        .withColumn("x", F.expr(_SIZE))
     )
-    untrimmed = sizes.groupBy("category").agg(
+    untrimmed = sizes.groupBy("merchant_category").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(is_large("amount", rules.flag_threshold), F.col("count")).otherwise(0)).alias("flat_flagged"),
         F.expr("sum(count * x) / sum(count) AS mean"),
         F.max("x").alias("ceiling"),
     )
     open_groups, finished = materialize(untrimmed), None
+    # The groups only get fewer, so one measurement holds for every trim.
+    join = broadcast_join if fits_broadcast(open_groups) else partial(salted_join, row_id="amount")
     for trims in range(max_trims + 1):
-        measured = materialize(_measure_kept(sizes, open_groups)).withColumn("rounds", F.lit(trims))
+        kept = join(sizes, open_groups, ["merchant_category"]).where("x <= ceiling")
+        measured = materialize(_measure(kept, untrimmed.columns)).withColumn("rounds", F.lit(trims))
         is_open = F.col("has_outlier") & F.lit(trims < max_trims)
         open_groups, done = measured.where(is_open).select(*untrimmed.columns), measured.where(~is_open)
         finished = done if finished is None else finished.unionByName(done)
         if open_groups.isEmpty():
             break
     return finished.selectExpr(
-        "category.merchant_category",
+        "merchant_category",
         "row_count",
         "rounds",
         "row_count - kept AS removed_rows",
@@ -71,15 +75,13 @@ def adaptive_thresholds(transactions: DataFrame, rules: Rules = DEFAULT_RULES, m
     )
 
 
-def _measure_kept(sizes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group's limit over its rows up to ``ceiling``, and the ceiling for the next trim.
+def _measure(kept: DataFrame, group: list[str]) -> DataFrame:
+    """Each group's limit over the amounts that it has kept, and the ``ceiling`` for its next trim.
 
     Moments are taken around the previous mean, which avoids cancellation in the variance.
     """
     moments = (
-        lookup_join(sizes, groups, ["category"], row_id="amount")
-        .where("x <= ceiling")
-        .groupBy(*groups.columns)
+        kept.groupBy(*group)
         .agg(
             F.expr("sum(count) AS kept"),
             F.expr("sum(count * (x - mean)) / sum(count) AS shift"),

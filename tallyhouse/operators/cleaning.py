@@ -13,7 +13,7 @@ from tallyhouse.domain import REJECTION_REASONS, STATUSES, TRANSACTION_FIELDS
 from tallyhouse.functions.dates import day_first_date, month_first_date, parse_date, utc_date, year_first_date
 from tallyhouse.functions.numbers import is_large, parse_amount
 from tallyhouse.functions.text import is_one_of, normalize_type
-from tallyhouse.operators.dedup import first_if, first_per_key
+from tallyhouse.operators.dedup import at_positions, first_per_key, first_positions, first_values
 from tallyhouse.rules import DEFAULT_RULES, Rules
 
 # The column of a judged record that holds the cleaned value of a field.
@@ -30,10 +30,10 @@ def _with_computed(records: DataFrame, **columns: Column) -> DataFrame:
     return records
 
 
-def _rejection_reason(rules: Rules) -> Column:
+def _rejection_reason(has_allowed_type: Column) -> Column:
     bad_type, bad_date, bad_amount = REJECTION_REASONS
     return (
-        F.when(~is_one_of(F.col("parsed_type"), rules.allowed_types), bad_type)
+        F.when(~has_allowed_type, bad_type)
         .when(F.isnull("parsed_date"), bad_date)
         .when(F.isnull("parsed_amount"), bad_amount)
     )
@@ -61,7 +61,8 @@ def judge(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         parsed_amount=parse_amount(F.col("amount")),
     )
     is_flagged = is_large("parsed_amount", rules.flag_threshold).cast("int")
-    return parsed.withColumns({"is_flagged": is_flagged, "rejection_reason": _rejection_reason(rules)})
+    reason = _rejection_reason(is_one_of(F.col("parsed_type"), rules.allowed_types))
+    return parsed.withColumns({"is_flagged": is_flagged, "rejection_reason": reason})
 
 
 def judge_first_copies(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -79,9 +80,14 @@ def clean_rows(judged: DataFrame, *carried: str) -> DataFrame:
     return judged.where("rejection_reason IS NULL").select(*carried, *cleaned_fields(), "is_flagged")
 
 
+def is_loadable() -> Column:
+    """Whether a judged record is clean, and the transactions table would accept it."""
+    return F.isnull("rejection_reason") & F.isnull(_refusal_reason())
+
+
 def loadable_rows(judged: DataFrame, *carried: str) -> DataFrame:
     """The clean rows that the transactions table accepts."""
-    return clean_rows(judged.where(F.isnull(_refusal_reason())), *carried)
+    return clean_rows(judged.where(is_loadable()), *carried)
 
 
 def rejected_rows(judged: DataFrame, *carried: str) -> DataFrame:
@@ -90,8 +96,22 @@ def rejected_rows(judged: DataFrame, *carried: str) -> DataFrame:
 
 
 def first_copy_rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rejects of :func:`judge_first_copies` with their ``ingest_seq``, without shuffling the clean records' text."""
-    return rejected_rows(first_if(judge(records, rules), F.isnotnull("rejection_reason")), "ingest_seq")
+    """The rejects of :func:`judge_first_copies` with their ``ingest_seq``, without shuffling any clean text."""
+    return at_positions(rejected_rows(judge(records, rules), "ingest_seq"), first_positions(records))
+
+
+def first_copy_verdicts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like :func:`judge_first_copies`, adding ``is_clean`` and ``copies``, for reports that only count.
+
+    Here the records are judged first, so that only a few numbers per id are shuffled and nothing is sorted.
+    """
+    return first_values(judge(records, rules).withColumn("is_clean", F.isnull("rejection_reason")))
+
+
+def unloadable_rows(judged: DataFrame, *carried: str) -> DataFrame:
+    """The clean records that the transactions table would refuse, as delivered, with the ``refusal_reason``."""
+    clean = judged.where("rejection_reason IS NULL").withColumn("refusal_reason", _refusal_reason())
+    return clean.where("refusal_reason IS NOT NULL").select(*carried, *TRANSACTION_FIELDS, "refusal_reason")
 
 
 def quarantined_rows(judged: DataFrame) -> DataFrame:
@@ -120,9 +140,9 @@ def outcome_counts() -> list[Column]:
     ]
 
 
-def quality_report(judged: DataFrame) -> DataFrame:
-    """One row with the counts of a cleaning run and the dates that its clean rows span. Needs ``copies``."""
-    return judged.withColumn("is_clean", F.isnull("rejection_reason")).selectExpr(
+def quality_report(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row with the counts of a cleaning run and the dates that its clean rows span."""
+    return first_copy_verdicts(records, rules).selectExpr(
         "coalesce(sum(copies), 0) AS input_rows",
         "coalesce(sum(copies - 1), 0) AS duplicate_rows",
         "count_if(NOT is_clean) AS rejected_rows",
@@ -134,6 +154,11 @@ def quality_report(judged: DataFrame) -> DataFrame:
     )
 
 
+def flag_counts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The number of clean rows for each value of ``is_flagged`` that occurs."""
+    return first_copy_verdicts(records, rules).where("is_clean").groupBy("is_flagged").count()
+
+
 def type_readings(records: DataFrame) -> DataFrame:
     """Each record's transaction type as delivered and in its normal form."""
     text = F.col("transaction_type")
@@ -163,9 +188,10 @@ def date_readings(records: DataFrame) -> DataFrame:
 def compare_cleaning_rules(records: DataFrame, rule_sets: Mapping[int, Rules]) -> DataFrame:
     """What cleaning would reject, keep and flag under each rule set. The records are read and parsed once for all."""
     text = F.col("transaction_date")
+    types = sorted({name for rules in rule_sets.values() for name in rules.allowed_types})
     parsed = _with_computed(
-        first_per_key(records),
-        parsed_type=normalize_type(F.col("transaction_type")),
+        records,
+        type_no=F.array_position(F.lit(types).cast("array<string>"), normalize_type(F.col("transaction_type"))) - 1,
         parsed_date=parse_date(text),
         month_first_date=month_first_date(text),
         parsed_amount=parse_amount(F.col("amount")),
@@ -173,7 +199,7 @@ def compare_cleaning_rules(records: DataFrame, rule_sets: Mapping[int, Rules]) -
     )
 
     def outcome(rule_set_id: int, rules: Rules) -> Column:
-        reason = _rejection_reason(rules)
+        reason = _rejection_reason(is_one_of(F.col("type_no"), map(types.index, rules.allowed_types)))
         day = F.coalesce("month_first_date", "parsed_date") if rules.month_first else F.col("parsed_date")
         return F.struct(
             F.lit(rule_set_id),
@@ -186,4 +212,4 @@ def compare_cleaning_rules(records: DataFrame, rule_sets: Mapping[int, Rules]) -
     layout = """array<struct<rule_set_id bigint, invalid_type bigint, bad_date bigint, bad_amount bigint,
                              clean_rows bigint, flagged_rows bigint, future_rows bigint>>"""
     outcomes = F.array(*[outcome(*rule_set) for rule_set in rule_sets.items()]).cast(layout)
-    return parsed.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    return first_values(parsed).agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))

@@ -1,46 +1,50 @@
-"""Validation of the customer file. Nothing is trimmed or changed in case: a row is right as it stands, or invalid."""
+"""Validation of the customer file. Nothing is trimmed or changed in case: a row is right as it stands, or invalid.
 
-from pyspark.sql import DataFrame
+Copies of a row count once. If an account has different rows, none of them is trusted.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import ACCOUNT_TYPES, AGE_RANGE, CUSTOMER_FIELDS
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.text import is_one_of
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.scratch import materialize
 
 
-def judge_customers(records: DataFrame) -> DataFrame:
-    """The distinct rows of the file, with ``parsed_age``, ``parsed_since`` and, unless valid, a ``quarantine_reason``.
+def valid_customers(records: DataFrame) -> DataFrame:
+    """One typed profile for each account with a valid row."""
+    return _valid_rows(records).withColumns(_typed_fields())
+
 
-    If an account has different rows, none of them is trusted. One account, or the null id, may have very many, so they
-    are counted by an aggregation rather than a window.
+def invalid_customers(records: DataFrame) -> DataFrame:
+    """Every other distinct row, as delivered, with its ``quarantine_reason``.
+
+    Rows are matched by their whole text, which spreads evenly even if one account, or the null id, has most of them.
     """
-    rows = materialize(records.select(*CUSTOMER_FIELDS).distinct())
-    conflicts = materialize(rows.groupBy("account_id").agg(F.count("*").alias("versions")).where("versions > 1"))
-    reason = (
+    others = records.select(*CUSTOMER_FIELDS).distinct().exceptAll(_valid_rows(records))
+    return others.withColumn("quarantine_reason", F.coalesce(_fault(), F.lit("conflicting_rows")))
+
+
+def _valid_rows(records: DataFrame) -> DataFrame:
+    """An account's rows all agree if the least of them equals the greatest, which combines before the shuffle."""
+    row = F.struct(*CUSTOMER_FIELDS)
+    extremes = records.groupBy("account_id").agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+    return extremes.where("least = greatest").select("least.*").where(F.isnull(_fault()))
+
+
+def _typed_fields() -> dict[str, Column]:
+    age = F.col("age")
+    return {"age": F.when(age.rlike(r"^\d+\z"), age.try_cast("int")), "customer_since": iso_date(F.col("customer_since"))}
+
+
+def _fault() -> Column:
+    """The first thing that is wrong with a row taken alone; null if nothing is."""
+    typed = _typed_fields()
+    return (
         F.when(F.isnull("account_id"), "null_account_id")
         .when(F.isnull("full_name"), "null_full_name")
-        .when(F.isnull("parsed_age") | ~F.col("parsed_age").between(*AGE_RANGE), "invalid_age")
+        .when(typed["age"].isNull() | ~typed["age"].between(*AGE_RANGE), "invalid_age")
         .when(F.isnull("province"), "null_province")
-        .when(F.isnull("parsed_since"), "invalid_customer_since")
+        .when(typed["customer_since"].isNull(), "invalid_customer_since")
         .when(~is_one_of(F.col("account_type"), ACCOUNT_TYPES), "invalid_account_type")
-        .when(F.isnotnull("versions"), "conflicting_rows")
     )
-    age = F.when(F.col("age").rlike(r"^\d+\z"), F.col("age").try_cast("int"))
-    return (
-        lookup_join(rows, conflicts, ["account_id"], row_id=F.struct(*CUSTOMER_FIELDS), how="left")
-        .withColumns({"parsed_age": age, "parsed_since": iso_date(F.col("customer_since"))})
-        .withColumn("quarantine_reason", reason)
-    )
-
-
-def valid_customers(judged: DataFrame) -> DataFrame:
-    """One typed profile for each account with a valid row."""
-    typed = judged.withColumns({"age": F.col("parsed_age"), "customer_since": F.col("parsed_since")})
-    return typed.where("quarantine_reason IS NULL").select(*CUSTOMER_FIELDS)
-
-
-def invalid_customers(judged: DataFrame) -> DataFrame:
-    """Every other distinct row, as delivered, with the reason."""
-    return judged.where("quarantine_reason IS NOT NULL").select(*CUSTOMER_FIELDS, "quarantine_reason")

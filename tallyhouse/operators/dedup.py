@@ -1,15 +1,24 @@
-"""Keep-first deduplication. ``dropDuplicates`` would keep an arbitrary row."""
+"""Keep-first deduplication, in which null keys count as one key. ``dropDuplicates`` would keep an arbitrary row.
+
+A result that is read once is best taken with one shuffle, by the ``first_`` functions. A job that writes several
+outputs uses :func:`find_repeats` and :func:`drop_repeats` instead, which spare it a stored copy of the whole feed.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.scratch import materialize
+
+TRANSACTION_KEY = ("transaction_id",)
+
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str] = ("transaction_id",), order: Column | str = "ingest_seq"
+    rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Column | str = "ingest_seq"
 ) -> DataFrame:
-    """The first row of each key by ``order``. Null keys count as one key.
+    """The first row of each key by ``order``.
 
     Spark plans a filter on ``row_number`` as a group limit on both sides of the shuffle, so each input task sends at
     most one row per key, however often the key is repeated.
@@ -18,34 +27,65 @@ def first_per_key(
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def first_if(rows: DataFrame, condition: Column) -> DataFrame:
-    """The first row of each transaction id, with ``is_match`` telling whether it meets a rare ``condition``.
+def first_with_copies(records: DataFrame) -> DataFrame:
+    """The first record of each transaction id and its number of ``copies``, combined before the shuffle."""
+    packed = records.select("transaction_id", "ingest_seq", F.struct(*_details(records)).alias("details"))
+    return first_values(packed).select("*", "details.*").select(*records.columns, "copies")
+
+
+def first_values(records: DataFrame) -> DataFrame:
+    """The same result as :func:`first_with_copies`, taken column by column.
 
-    Only matching rows keep their other columns. The rest are needed just to tell which row is first, so they cross the
-    shuffle as id and position alone.
+    Spark then leaves out the columns that nothing uses afterwards, and needs no sort unless one of the rest is text.
     """
-    marked = rows.withColumn("is_match", F.coalesce(condition, F.lit(False)))
-    payload = [name for name in rows.columns if name not in ("transaction_id", "ingest_seq")]
-    return first_per_key(marked.withColumns({name: F.expr(f"if(is_match, {name}, NULL)") for name in payload}))
+    firsts = [F.expr(f"min_by({name}, ingest_seq) AS {name}") for name in _details(records)]
+    return records.groupBy("transaction_id").agg(
+        F.expr("min(ingest_seq) AS ingest_seq"), *firsts, F.expr("count(*) AS copies")
+    )
 
 
-def first_with_copies(
-    rows: DataFrame, key: Sequence[str] = ("transaction_id",), order: str = "ingest_seq"
-) -> DataFrame:
-    """Like :func:`first_per_key`, adding ``copies``, the number of rows with the key. Combined before the shuffle."""
-    others = [name for name in rows.columns if name not in key]
-    return (
-        rows.groupBy(*key)
-        .agg(F.min_by(F.struct(*others), order).alias("_first"), F.count("*").alias("copies"))
-        .select(*key, "_first.*", "copies")
-        .select(*rows.columns, "copies")
+def _details(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name not in ("transaction_id", "ingest_seq")]
+
+
+def first_positions(records: DataFrame) -> DataFrame:
+    """Each ``transaction_id`` and the ``ingest_seq`` of its first record."""
+    return first_values(records.select("transaction_id", "ingest_seq")).drop("copies")
+
+
+def at_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows whose ``ingest_seq`` is among ``positions``. That key never repeats, so the join cannot be skewed."""
+    # Sequence numbers compress so well that Spark takes millions of them for a small table and would broadcast them.
+    return rows.join(positions.select("ingest_seq").hint("merge"), "ingest_seq", "left_semi")
+
+
+def find_repeats(records: DataFrame, key: Sequence[str] = TRANSACTION_KEY, **known: DataFrame) -> DataFrame:
+    """The few keys of ``records`` that are not simply new, materialised with their ``first_seq`` and ``copies``.
+
+    Those are the keys that occur more than once, or in one of the ``known`` tables. Each such table adds a column of
+    its name that tells whether it has the key. Only keys and positions are shuffled.
+    """
+    sightings = records.select(*key, "ingest_seq")
+    for flag, table in known.items():
+        sightings = sightings.unionByName(table.select(*key, F.lit(True).alias(flag)), allowMissingColumns=True)
+    keys = sightings.groupBy(*key).agg(
+        F.expr("min(ingest_seq) AS first_seq"),
+        F.expr("count(ingest_seq) AS copies"),
+        F.expr("count(*) AS sightings"),
+        *[F.expr(f"count({flag}) > 0 AS {flag}") for flag in known],
     )
+    return materialize(keys.where("copies > 0 AND sightings > 1").drop("sightings"))
 
 
-def mark_known(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether the row's transaction id is among the distinct ids of ``known``.
+def drop_repeats(records: DataFrame, repeats: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> DataFrame:
+    """The first record of each key, with the ``copies`` and flags that :func:`find_repeats` found.
 
-    Straight after deduplication the rows are partitioned by id already, so only the known ids are shuffled.
+    A later filter on the records' own columns is applied before the join, so small outputs stay cheap.
     """
-    ids = known.select("transaction_id", F.lit(True).alias(flag))
-    return rows.join(ids, "transaction_id", "left").withColumn(flag, F.isnotnull(flag))
+    flags = [name for name in repeats.columns if name not in (*key, "first_seq", "copies")]
+    return (
+        lookup_join(records, repeats, key, row_id="ingest_seq", how="left")
+        .where("first_seq IS NULL OR first_seq = ingest_seq")
+        .fillna({"copies": 1, **dict.fromkeys(flags, False)})
+        .drop("first_seq")
+    )

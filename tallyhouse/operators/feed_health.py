@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.numbers import exceeds_share, percent
 from tallyhouse.functions.text import differing_fields
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.dedup import first_per_key, first_with_copies
+from tallyhouse.operators.dedup import TRANSACTION_KEY, find_repeats, first_per_key, first_positions
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.scratch import materialize
@@ -38,8 +38,8 @@ def volume_drops(records: DataFrame, deliveries: DataFrame, max_drop_pct: int =
 
 def arrival_lags(records: DataFrame, deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per sender, how many clean rows arrive how many days after their date, and the share that has come by then."""
-    clean = cleaning.clean_rows(cleaning.judge_first_copies(records, rules), "delivery_id", "received_at")
-    lag_days = F.datediff(utc_date(F.col("received_at")), "transaction_date").alias("lag_days")
+    clean = cleaning.first_copy_verdicts(records, rules).where("is_clean")
+    lag_days = F.datediff(utc_date(F.col("received_at")), "parsed_date").alias("lag_days")
     lags = (
         with_source_system(clean.groupBy("delivery_id", lag_days).count(), deliveries)
         .groupBy("source_system", "lag_days")
@@ -52,10 +52,10 @@ def arrival_lags(records: DataFrame, deliveries: DataFrame, rules: Rules = DEFAU
 
 def reconcile_with_stored(records: DataFrame, stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Compare each redelivered clean row with the stored one, which an insert-only load would leave as it is."""
-    clean = cleaning.clean_rows(cleaning.judge_first_copies(records, rules))
-    pairs = clean.select("transaction_id", F.struct(*_COMPARED_FIELDS).alias("delivered")).join(
-        stored.select("transaction_id", F.struct(*_COMPARED_FIELDS).alias("stored")), "transaction_id"
-    )
+    stored_values = stored.select("transaction_id", F.struct(*_COMPARED_FIELDS).alias("stored"))
+    known = materialize(first_positions(records).join(stored_values, "transaction_id").drop("transaction_id"))
+    redelivered = cleaning.judge(lookup_join(records, known, ["ingest_seq"], row_id="ingest_seq"), rules)
+    pairs = cleaning.clean_rows(redelivered, "stored").withColumn("delivered", F.struct(*_COMPARED_FIELDS))
     differing = differing_fields(F.col("delivered"), F.col("stored"), _COMPARED_FIELDS)
     return pairs.withColumn("differing_columns", differing).selectExpr(
         "transaction_id",
@@ -69,16 +69,15 @@ def reconcile_with_stored(records: DataFrame, stored: DataFrame, rules: Rules =
 
 def conflicting_duplicates(records: DataFrame) -> DataFrame:
     """The dropped repeats whose text differs from the record that was kept, and in which fields."""
-    copies = records.where("transaction_id IS NOT NULL").select(
+    identified = records.where("transaction_id IS NOT NULL").select(
         "transaction_id", "ingest_seq", "delivery_id", F.struct(*_COMPARED_FIELDS).alias("text")
     )
-    kept = (
-        first_with_copies(copies)
-        .where("copies > 1")
-        .selectExpr("transaction_id", "ingest_seq AS kept_seq", "delivery_id AS kept_delivery", "text AS kept_text")
+    copies = materialize(lookup_join(identified, find_repeats(identified), TRANSACTION_KEY, row_id="ingest_seq"))
+    kept = copies.where("ingest_seq = first_seq").selectExpr(
+        "transaction_id", "ingest_seq AS kept_seq", "delivery_id AS kept_delivery", "text AS kept_text"
     )
     return (
-        lookup_join(copies, materialize(kept), ["transaction_id"], row_id="ingest_seq")
+        lookup_join(copies, kept, TRANSACTION_KEY, row_id="ingest_seq")
         .where("text <> kept_text")
         .select(
             "ingest_seq",
@@ -97,7 +96,7 @@ def recoverable_rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     rejected = cleaning.first_copy_rejects(identified, rules).selectExpr(
         "transaction_id", "ingest_seq AS rejected_seq", "rejection_reason AS first_failure"
     )
-    later = lookup_join(identified, materialize(rejected), ["transaction_id"], row_id="ingest_seq")
+    later = lookup_join(identified, materialize(rejected), TRANSACTION_KEY, row_id="ingest_seq")
     passing = cleaning.clean_rows(cleaning.judge(later, rules), "ingest_seq", "rejected_seq", "first_failure")
     return first_per_key(passing).selectExpr(
         *TRANSACTION_FIELDS,

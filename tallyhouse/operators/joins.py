@@ -1,57 +1,84 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what they have measured, and stay balanced when one key holds a large share of the rows.
+
+Keys compare as in a ``groupBy``: null equals null.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
 
-# A key outside the heaviest 1,000 holds under a thousandth of the rows, which needs no special care.
+# A key outside the heaviest 1,000 holds under a thousandth of the rows, and is joined like any other.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether every executor can hold a copy."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    unsized = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    row_bytes = [str(8 * (len(rows.columns) + 1)), *[f"coalesce(octet_length(string({name})), 0)" for name in unsized]]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0] <= BROADCAST_BYTES
+
+
+def narrow_to_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of ``history`` whose ``key`` occurs in ``batch``, ready to be shuffled with that batch.
+
+    The keys of a batch that is measured to be small are broadcast and drop all other rows during the scan, so that a
+    small load does not shuffle years of history. A large batch gets the whole history.
+    """
+    keys = batch.select(*key)
+    return broadcast_join(history, keys, key, "left_semi") if fits_broadcast(keys) else history
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    row_id: Column | str,
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per ``key``; ``how`` is ``inner`` or ``left``.
 
-    A lookup that is measured to be small is broadcast. Otherwise the rows of each hot key are spread over all shuffle
-    partitions by a hash of ``row_id``, and only the lookup rows of those keys are repeated to meet them. The key of
+    A lookup that is measured to be small is broadcast, and any other goes through :func:`salted_join`. The key of
     ``rows`` and all of ``lookup`` are read twice, so both should be tables or materialised results.
     """
-    if fits_broadcast(lookup, broadcast_bytes):
-        return rows.join(F.broadcast(lookup), list(key), how)
+    if fits_broadcast(lookup):
+        return broadcast_join(rows, lookup, key, how)
+    return salted_join(rows, lookup, key, row_id, how)
+
+
+def broadcast_join(rows: DataFrame, small: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join without shuffling ``rows``. The caller must have checked ``small`` with :func:`fits_broadcast`."""
+    return _join(rows, F.broadcast(small), key, how)
 
-    hot = _hot_key_hashes(rows, key, hot_key_rows)
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join by a shuffle in which the rows of each hot key are spread over all partitions by a hash of ``row_id``.
+
+    Only the lookup rows of those keys are repeated to meet them.
+    """
+    hot = _hot_key_hashes(rows, key)
     if not hot:
-        return rows.join(lookup, list(key), how)
+        return _join(rows, lookup.hint("merge"), key, how)
 
     is_hot = F.xxhash64(*key).isin(hot)
     # Salts land on partitions by hash, so several per partition even out the collisions.
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
+    return _join(spread, repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    theirs = {name: f"_their_{name}" for name in key}
+    same_key = F.expr(" AND ".join(f"{name} <=> {their_name}" for name, their_name in theirs.items()))
+    return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str], hot_key_rows: int) -> list[int]:
-    """Hashes of the keys with about ``hot_key_rows`` rows or more. The sample steers the layout, never the result."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
+def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """Hashes of the keys with about :data:`HOT_KEY_ROWS` rows or more. The sample steers the layout, not the result."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    heaviest = counts.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    heaviest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return [row.key_hash for row in heaviest]

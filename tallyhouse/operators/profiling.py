@@ -5,25 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import is_integer, is_number
+from tallyhouse.functions.numbers import has_point_or_exponent, is_number
 from tallyhouse.functions.text import is_missing, is_one_of, normalize_type
 from tallyhouse.rules import DEFAULT_RULES, Rules
 
+_MISSING, _TEXT, _DECIMAL, _INTEGER = range(4)
+
+
+def _kind(text: Column) -> Column:
+    number = F.when(has_point_or_exponent(text), _DECIMAL).otherwise(_INTEGER)
+    return F.when(is_number(text), number).when(is_missing(text), _MISSING).otherwise(_TEXT)
+
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Shape, missing values and inferred type of each text column, overall or per ``by``, from a single pass."""
 
     def counts(name: str) -> Column:
-        text = F.col(name)
+        kind = F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(is_missing(text)).alias("missing_count"),
-            F.count_if(is_number(text)).alias("numeric_count"),
-            F.count_if(is_integer(text)).alias("integer_count"),
+            F.count_if(kind == _MISSING).alias("missing_count"),
+            F.count_if(kind.isin(_DECIMAL, _INTEGER)).alias("numeric_count"),
+            F.count_if(kind == _INTEGER).alias("integer_count"),
         )
 
     return (
-        rows.groupBy(*by)
+        rows.withColumns({name: _kind(F.col(name)) for name in columns})
+        .groupBy(*by)
         .agg(F.count("*").alias("row_count"), F.array(*map(counts, columns)).alias("counts"))
         .select(*by, "row_count", F.inline("counts"))
         .selectExpr(

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import REJECTION_REASONS, TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec, apply_defaults
-from tallyhouse.operators.dedup import first_with_copies, mark_known
+from tallyhouse.operators.dedup import drop_repeats, find_repeats
 from tallyhouse.operators.merges import count_actions, merge_statuses
 from tallyhouse.plans.audit import AuditTrail
-from tallyhouse.scratch import staged
-from tallyhouse.sources.feeds import FEED_COLUMNS
+from tallyhouse.plans.insertion import insert_first_copies
 from tallyhouse.sources.tables import CsvTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,25 +34,21 @@ def append_feed(records: DataFrame, warehouse: Warehouse, run_id: str | None = N
     run inserts nothing.
     """
     table = warehouse.transactions
-    first_copies = mark_known(first_with_copies(records.select(*FEED_COLUMNS)), table.read_or_empty(), "is_stored")
-    with (
-        AuditTrail(warehouse, "append_feed", run_id) as audit,
-        staged(cleaning.judge(first_copies, warehouse.rules)) as judged,
-    ):
-        counts = judged.agg(*cleaning.outcome_counts()).first()
-        audit.record("extract", rows_read=counts.rows_read)
+    with AuditTrail(warehouse, "append_feed", run_id) as audit:
+        repeats = find_repeats(records, is_stored=table.read_or_empty())
+        load = insert_first_copies(drop_repeats(records, repeats), warehouse)
+        counts, rows_read, total_rows, _ = in_parallel(
+            warehouse.spark,
+            load.counts,
+            records.count,
+            table.read().count,
+            lambda: warehouse.table(QUARANTINE).replace(load.quarantined()),
+        )
         verdicts = {name: counts[name] for name in (*REJECTION_REASONS, "clean", "flagged")}
-        audit.record("transform", duplicates_removed=counts.duplicates, **verdicts)
-
-        warehouse.table(QUARANTINE).replace(cleaning.quarantined_rows(judged))
-        new = cleaning.loadable_rows(judged.where("NOT is_stored"), "delivery_id", "ingest_seq")
-        inserted = table.append(new, check_key=False).count()
-        outcome = {
-            "unloadable": counts.unloadable,
-            "already_stored": counts.clean - counts.unloadable - inserted,
-            "inserted": inserted,
-            "total_rows": table.read().count(),
-        }
+        outcome = {name: counts[name] for name in ("unloadable", "already_stored", "inserted")}
+        outcome["total_rows"] = total_rows
+        audit.record("extract", rows_read=rows_read)
+        audit.record("transform", duplicates_removed=rows_read - counts["rejected"] - counts["clean"], **verdicts)
         audit.record("load", **outcome)
         return outcome
 
@@ -64,11 +60,13 @@ def upsert_statuses(records: DataFrame, warehouse: Warehouse, run_id: str | None
     """
     with AuditTrail(warehouse, "upsert_statuses", run_id) as audit:
         judged = cleaning.judge(records, warehouse.rules)
-        warehouse.table(QUARANTINE).replace(cleaning.quarantined_rows(judged))
-
         spec = warehouse.transactions.spec
         delivered = apply_defaults(cleaning.loadable_rows(judged, "delivery_id", "ingest_seq"), spec)
         merged = merge_statuses(warehouse.transactions.read_or_empty(), delivered)
-        written = warehouse.table(spec.with_columns(merge_action="string")).replace(merged, check_key=False)
+        written, _ = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.table(spec.with_columns(merge_action="string")).replace(merged, check_key=False),
+            lambda: warehouse.table(QUARANTINE).replace(cleaning.quarantined_rows(judged)),
+        )
         audit.record("merge", **count_actions(written))
         return written

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import rfm
 from tallyhouse.operators.segment_reports import campaign_lists
+from tallyhouse.plans.account_totals import scores_from_totals
 from tallyhouse.sources.csv_files import read_written_csv, write_csv
 from tallyhouse.sources.versions import VersionedFolder
 from tallyhouse.sources.warehouse import Warehouse
@@ -16,8 +16,7 @@ def export_campaign_lists(warehouse: Warehouse, output: str) -> DataFrame:
     Each export is a whole new version of ``output``, so it never contains a list left over from an earlier one. The
     files repeat campaign and province, so that a list still says what it is when it is passed on alone.
     """
-    scores = rfm.score_accounts(warehouse.transactions.read(), warehouse.rules)
-    contacts = campaign_lists(scores, warehouse.customers.read())
+    contacts = campaign_lists(scores_from_totals(warehouse), warehouse.customers.read())
     folders = {"for_campaign": F.col("campaign"), "in_province": F.url_encode("province")}
     with VersionedFolder(warehouse.spark, output).writing() as export:
         write_csv(contacts.withColumns(folders), export, list(folders))

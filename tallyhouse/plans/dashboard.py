@@ -1,10 +1,11 @@
 """The dashboard job: publish the data behind every chart from one version of the scores. Drawing is left to a BI tool."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.operators import segment_reports
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.sources.tables import Table
@@ -28,7 +29,7 @@ def run_dashboard(score_table: Table, customer_table: Table, output: str, rules:
 
     The datasets replace the earlier ones together, so a reader never sees charts from different scores.
     """
-    scores, customers = score_table.read(), customer_table.read()
+    spark, scores, customers = score_table.spark, score_table.read(), customer_table.read()
     datasets = {
         "segments": segment_reports.segment_share(scores),
         "spend": segment_reports.segment_spend(scores),
@@ -37,11 +38,10 @@ def run_dashboard(score_table: Table, customer_table: Table, output: str, rules:
         "histogram": segment_reports.total_histogram(scores, rules),
         "summary": segment_reports.portfolio_summary(scores, rules),
     }
-    with VersionedFolder(score_table.spark, output).writing() as folder:
-        for name, dataset in datasets.items():
-            dataset.write.parquet(f"{folder}/{name}")
+    with VersionedFolder(spark, output).writing() as folder:
+        in_parallel(spark, *[partial(dataset.write.parquet, f"{folder}/{name}") for name, dataset in datasets.items()])
 
-    summary = read_dashboard(score_table.spark, output)["summary"].first()
+    summary = read_dashboard(spark, output)["summary"].first()
     if summary.alert:
         log.warning("%s%% of accounts are AT_RISK, above the limit of %s%%", summary.at_risk_pct, rules.alert_pct)
     return summary

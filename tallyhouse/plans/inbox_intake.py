@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.errors import EmptySourceError, SchemaDriftError
 from tallyhouse.operators import inbox
@@ -50,10 +51,14 @@ def read_inbox(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     blocks = materialize(inbox.index_blocks(lines))
     if blocks.where("data_lines > 0").isEmpty():
         raise EmptySourceError("no file in the inbox has a data line")
-    files = warehouse.table(FILES).replace(inbox.file_outcomes(blocks))
+    files, records = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.table(FILES).replace(inbox.file_outcomes(blocks)),
+        lambda: warehouse.table(RECORDS).replace(inbox.parse_records(lines, blocks)),
+    )
     if unread := _describe(files.where("outcome <> 'READ'").select("file_name", "outcome"), FILES):
         log.warning("files that gave no records: %s", unread)
-    return warehouse.table(RECORDS).replace(inbox.parse_records(lines, blocks))
+    return records
 
 
 def check_schema_drift(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:

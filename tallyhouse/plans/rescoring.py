@@ -1,28 +1,16 @@
-"""Jobs that keep scores up to date: the weekly history, running account totals and the feed of segment changes."""
+"""Jobs that follow scores through time: the weekly history and the feed of segment changes."""
 
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.domain import MONEY_TOTAL
 from tallyhouse.operators import history, rfm
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.merges import merge_totals
+from tallyhouse.plans.account_totals import scores_from_totals
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
-TOTALS = TableSpec(
-    "account_totals",
-    {
-        "account_id": "string",
-        "last_date": "date",
-        "frequency": "bigint",
-        "total_spend": MONEY_TOTAL,
-        "merge_action": "string",
-    },
-)
 SEGMENT_CHANGES = TableSpec(
     "segment_changes",
     {
@@ -37,8 +25,6 @@ SEGMENT_CHANGES = TableSpec(
     defaults={"changed_at": "current_timestamp()"},
 )
 
-_COVERS = "covers-"
-
 
 def score_history(warehouse: Warehouse) -> PartitionedTable:
     """The table of weekly snapshots: the score table's columns and constraints, per ``as_of_date``."""
@@ -65,34 +51,6 @@ def rescore_weeks(
     return weeks
 
 
-def refresh_totals(warehouse: Warehouse) -> DataFrame:
-    """Bring the per-account totals up to date with the transactions table, and return them.
-
-    The totals are labelled with the version of the transactions that they cover, and only rows added after it are
-    read, so nothing is counted twice or missed wherever a run stops. If stored transactions have been rewritten, as by
-    a status merge, the totals are computed anew.
-    """
-    transactions, table = warehouse.transactions, warehouse.table(TOTALS)
-    version = transactions.folder.version()
-    added = None
-    if writes := table.folder.current():
-        covered = int(writes[-1].label.removeprefix(_COVERS))
-        if covered == version:
-            return table.read()
-        added = transactions.added_since(covered)
-
-    if added is None:
-        totals = rfm.account_totals(transactions.read()).withColumn("merge_action", F.lit("INSERTED"))
-    else:
-        totals = merge_totals(table.read(), added)
-    return table.replace(totals, f"{_COVERS}{version}")
-
-
-def scores_from_totals(warehouse: Warehouse) -> DataFrame:
-    """Current scores of all accounts, from refreshed totals. Cuts are global, so even idle accounts are scored anew."""
-    return rfm.score_metrics(rfm.with_metrics(refresh_totals(warehouse), warehouse.rules.as_of), warehouse.rules)
-
-
 def publish_segment_changes(warehouse: Warehouse) -> DataFrame:
     """Score again, add the accounts whose segment changed to the feed, replace the scores, and return the changes.
 
@@ -100,7 +58,7 @@ def publish_segment_changes(warehouse: Warehouse) -> DataFrame:
     writes, the next run therefore replaces them instead of adding them a second time.
     """
     scores = warehouse.scores
-    new = rfm.score_accounts(warehouse.transactions.read(), warehouse.rules)
+    new = scores_from_totals(warehouse)
     changes = history.segment_changes(scores.read_or_empty(), new)
     published = warehouse.table(SEGMENT_CHANGES).append(changes, f"after-{scores.folder.version()}")
     scores.replace(new)

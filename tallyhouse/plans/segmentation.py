@@ -5,11 +5,12 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.errors import VerificationError
-from tallyhouse.operators import rfm, segment_reports
+from tallyhouse.operators import segment_reports
 from tallyhouse.operators.constraints import TableSpec, orphans
+from tallyhouse.plans.account_totals import scores_from_totals
 from tallyhouse.plans.audit import AuditTrail
 from tallyhouse.plans.customer_load import replace_customers
 from tallyhouse.sources.csv_files import read_customer_file
@@ -21,13 +22,20 @@ ORPHANS = TableSpec("scores_without_customer", {"account_id": "string", "rfm_tot
 
 
 @dataclass(frozen=True)
-class SegmentationReport:
-    """The figures checked before the scores were written, and those read back from the tables afterwards."""
+class ScorePreview:
+    """The new scores at a glance, before they replace the stored ones."""
 
-    run_id: str
     segment_counts: dict[str, int]
     total_summary: dict[str, float | None]
     top_accounts: list[dict]
+
+
+@dataclass(frozen=True)
+class SegmentationReport:
+    """The preview of a run's scores, and the figures that it read back from the tables afterwards."""
+
+    run_id: str
+    preview: ScorePreview
     average_scores: dict[str, float]
     high_value_customers: int
     scores_without_customer: int
@@ -45,42 +53,61 @@ def run_segmentation(
     Accounts without a profile are scored and listed in ``scores_without_customer``; with ``require_profiles`` they fail
     the job instead and the old scores stay.
     """
-    rules = replace(warehouse.rules, as_of=as_of or warehouse.rules.as_of)
+    if as_of is not None:
+        warehouse = replace(warehouse, rules=replace(warehouse.rules, as_of=as_of))
     with AuditTrail(warehouse, "segmentation", run_id) as audit:
         customer_records = read_customer_file(warehouse.spark, customer_file)
-        scores = rfm.score_accounts(warehouse.transactions.read(), rules)
-
-        counts = dict(segment_reports.segment_counts(scores).collect())
-        summary = segment_reports.total_summary(scores).first().asDict()
-        top = [row.asDict() for row in segment_reports.top_accounts(scores).collect()]
-        log.info("segments: %s; score totals: %s; top accounts: %s", counts, summary, top)
+        scores = scores_from_totals(warehouse)
+        preview = _preview(scores)
+        log.info("about to store: %s", preview)
 
         warehouse.create_tables()
         customers = replace_customers(customer_records, warehouse)
-        stored = warehouse.scores.replace(scores, parents=customers if require_profiles else None)
-        unmatched = warehouse.table(ORPHANS).replace(orphans(stored, customers, ["account_id"])).count()
-        if unmatched:
-            log.warning("%d scored accounts have no customer profile; see table %s", unmatched, ORPHANS.name)
-
-        averages = segment_reports.segment_average_score(stored).collect()
-        high_value = segment_reports.high_value_customers(stored, customers).count()
-        _record_scores(audit, stored)
-        audit.record("segments", **counts)
-        audit.record("customers", loaded=customers.count(), high_value=high_value, scores_without_customer=unmatched)
-        if {row.segment: row["count"] for row in averages} != counts:
-            raise VerificationError(f"the score table holds {averages} instead of {counts}")
-        average_scores = {row.segment: row.avg_score for row in averages}
-        return SegmentationReport(audit.run_id, counts, summary, top, average_scores, high_value, unmatched)
+        warehouse.scores.replace(scores, parents=customers if require_profiles else None)
+        return _verify(warehouse, preview, audit)
 
 
 def refresh_scores(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Replace only the score table, from the current transactions, and return it."""
     with AuditTrail(warehouse, "refresh_scores", run_id) as audit:
-        stored = warehouse.scores.replace(rfm.score_accounts(warehouse.transactions.read(), warehouse.rules))
-        _record_scores(audit, stored)
+        stored = warehouse.scores.replace(scores_from_totals(warehouse))
+        audit.record("score", **_score_counts(stored))
         return stored
 
 
-def _record_scores(audit: AuditTrail, stored: DataFrame) -> None:
-    completed_rows, accounts = stored.agg(F.sum("frequency"), F.count("*")).first()
-    audit.record("score", completed_rows=completed_rows or 0, accounts_scored=accounts)
+def _preview(scores: DataFrame) -> ScorePreview:
+    counts, summary, top = in_parallel(
+        scores.sparkSession,
+        segment_reports.segment_counts(scores).collect,
+        segment_reports.total_summary(scores).first,
+        segment_reports.top_accounts(scores).collect,
+    )
+    return ScorePreview(dict(counts), summary.asDict(), [account.asDict() for account in top])
+
+
+def _verify(warehouse: Warehouse, preview: ScorePreview, audit: AuditTrail) -> SegmentationReport:
+    """Read both tables back, audit what they hold, and raise unless the segments are those of the preview."""
+    scores, customers = warehouse.scores.read(), warehouse.customers.read()
+    averages, score_counts, loaded, high_value, unmatched = in_parallel(
+        warehouse.spark,
+        segment_reports.segment_average_score(scores).collect,
+        lambda: _score_counts(scores),
+        customers.count,
+        segment_reports.high_value_customers(scores, customers).count,
+        lambda: warehouse.table(ORPHANS).replace(orphans(scores, customers, ["account_id"])).count(),
+    )
+    segment_counts = {row.segment: row["count"] for row in averages}
+    audit.record("score", **score_counts)
+    audit.record("segments", **segment_counts)
+    audit.record("customers", loaded=loaded, high_value=high_value, scores_without_customer=unmatched)
+    if unmatched:
+        log.warning("%d scored accounts have no customer profile; see table %s", unmatched, ORPHANS.name)
+    if segment_counts != preview.segment_counts:
+        raise VerificationError(f"the score table holds {segment_counts} instead of {preview.segment_counts}")
+    average_scores = {row.segment: row.avg_score for row in averages}
+    return SegmentationReport(audit.run_id, preview, average_scores, high_value, unmatched)
+
+
+def _score_counts(scores: DataFrame) -> dict[str, int]:
+    counts = scores.selectExpr("coalesce(sum(frequency), 0) AS completed_rows", "count(*) AS accounts_scored")
+    return counts.first().asDict()

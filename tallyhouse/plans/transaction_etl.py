@@ -12,24 +12,26 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.errors import VerificationError
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.activity import counts_by_type
 from tallyhouse.operators.constraints import TableSpec, orphans
-from tallyhouse.operators.dedup import first_per_key, first_with_copies
+from tallyhouse.operators.dedup import drop_repeats, find_repeats, first_per_key
 from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.plans.audit import AuditTrail
-from tallyhouse.scratch import materialize, small_frame, staged
+from tallyhouse.scratch import small_frame, staged
 from tallyhouse.sources.feeds import Feed, in_deliveries
 from tallyhouse.sources.tables import CsvTable
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ID_IN_FILE = ("delivery_id", "transaction_id")
 _COUNTS = ("rows_read", "duplicates", "rejected", "clean", "flagged", "unloadable", "inserted")
 
 LEDGER = TableSpec(
@@ -56,6 +58,10 @@ REJECTS = TableSpec(
     "delivery_rejects",
     {"delivery_id": "bigint", **dict.fromkeys(TRANSACTION_FIELDS, "string"), "rejection_reason": "string"},
 )
+REFUSALS = TableSpec(
+    "delivery_refusals",
+    {"delivery_id": "bigint", **dict.fromkeys(TRANSACTION_FIELDS, "string"), "refusal_reason": "string"},
+)
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,9 @@ def run_transaction_etl(
         rows_before = warehouse.transactions.read().count()
         files, inserted = Counter(), 0
         for delivery_ids in _pending_steps(feed, warehouse, max_files, files_per_step):
-            entries, written = _load_step(feed.read(delivery_ids), delivery_ids, warehouse, audit.run_id)
+            label = f"step-{warehouse.table(LEDGER).folder.version() + 1}"
+            counts, written = _load_step(feed.read(delivery_ids), warehouse, label)
+            entries = _record_step(delivery_ids, counts, warehouse, audit.run_id)
             audit.record("load", **{name: sum(entry[name] for entry in entries) for name in _COUNTS})
             files.update(entry["outcome"] for entry in entries)
             inserted += written
@@ -104,39 +112,48 @@ def run_transaction_etl(
 
 def _pending_steps(feed: Feed, warehouse: Warehouse, max_files: int | None, files_per_step: int) -> Iterator[list[int]]:
     """The ids of the unfinished deliveries in ascending order, at most ``files_per_step`` at a time."""
-    pending = materialize(orphans(feed.deliveries(), warehouse.table(LEDGER).read_or_empty(), ["delivery_id"]))
+    pending = orphans(feed.deliveries(), warehouse.table(LEDGER).read_or_empty(), ["delivery_id"])
     remaining, allowance = pending, math.inf if max_files is None else max_files
     while step := [row.delivery_id for row in remaining.orderBy("delivery_id").take(min(files_per_step, allowance))]:
         yield step
+        if len(step) < files_per_step:
+            return
         remaining, allowance = pending.where(F.col("delivery_id") > step[-1]), allowance - len(step)
 
 
-def _load_step(records: DataFrame, delivery_ids: list[int], warehouse: Warehouse, run_id: str) -> tuple[list[dict], int]:
-    """Load some deliveries and record them. Returns their ledger entries and the number of rows written now.
+def _load_step(records: DataFrame, warehouse: Warehouse, label: str) -> tuple[list[Row], int]:
+    """Profile, clean and load some deliveries. Returns a row of counts for each, and the number of rows written."""
+    spark = warehouse.spark
+    with staged(cleaning.judge(records, warehouse.rules)) as all_copies:
+        profile = profile_columns(all_copies, TRANSACTION_FIELDS, by=["delivery_id"])
+        _, judged = in_parallel(
+            spark,
+            lambda: warehouse.table(PROFILES).append(profile, label),
+            lambda: drop_repeats(all_copies, find_repeats(all_copies, _ID_IN_FILE), _ID_IN_FILE),
+        )
+        files, *_ = in_parallel(
+            spark,
+            judged.groupBy("delivery_id").agg(*cleaning.outcome_counts()).collect,
+            lambda: warehouse.table(REJECTS, CsvTable).append(cleaning.rejected_rows(judged, "delivery_id"), label),
+            lambda: warehouse.table(REFUSALS, CsvTable).append(cleaning.unloadable_rows(judged, "delivery_id"), label),
+        )
+        refused = sorted(file.delivery_id for file in files if file.unloadable)
+        if refused:
+            log.warning("deliveries refused for the records in table %s: %s", REFUSALS.name, refused)
+        accepted = cleaning.clean_rows(judged.where(~in_deliveries(refused)), "delivery_id", "ingest_seq")
+        earliest = first_per_key(accepted, order="delivery_id")
+        return files, warehouse.transactions.insert_new(earliest, candidates=all_copies, check_key=False).count()
 
-    What is collected here has one row per delivery of the step.
-    """
-    ledger = warehouse.table(LEDGER)
-    step = f"step-{ledger.folder.version() + 1}"
-    warehouse.table(PROFILES).append(profile_columns(records, TRANSACTION_FIELDS, by=["delivery_id"]), step)
 
+def _record_step(delivery_ids: list[int], files: list[Row], warehouse: Warehouse, run_id: str) -> list[dict]:
+    """Add the deliveries of a step to the ledger, and return their entries. Those without counts were empty."""
     empty_file = {"outcome": "EMPTY", **dict.fromkeys(_COUNTS, 0), "run_id": run_id}
     entries = {delivery_id: {"delivery_id": delivery_id, **empty_file} for delivery_id in delivery_ids}
-    first_copies = first_with_copies(records, ["delivery_id", "transaction_id"])
-    with staged(cleaning.judge(first_copies, warehouse.rules)) as judged:
-        warehouse.table(REJECTS, CsvTable).append(cleaning.rejected_rows(judged, "delivery_id"), step)
-        for counts in judged.groupBy("delivery_id").agg(*cleaning.outcome_counts()).collect():
-            entries[counts.delivery_id].update(counts.asDict(), outcome="REFUSED" if counts.unloadable else "LOADED")
-
-        refused = [delivery_id for delivery_id, entry in entries.items() if entry["outcome"] == "REFUSED"]
-        if refused:
-            log.warning("deliveries refused for a null id, a null account or an unknown status: %s", refused)
-        accepted = cleaning.clean_rows(judged.where(~in_deliveries(refused)), "delivery_id", "ingest_seq")
-        written = warehouse.transactions.insert_new(first_per_key(accepted, order="delivery_id"), check_key=False)
-
+    for file in files:
+        entries[file.delivery_id].update(file.asDict(), outcome="REFUSED" if file.unloadable else "LOADED")
     stored = warehouse.transactions.read().where(in_deliveries(delivery_ids))
     for delivery_id, rows in stored.groupBy("delivery_id").count().collect():
         entries[delivery_id]["inserted"] = rows
     lines = [[entry[name] for name in LEDGER.columns] for entry in entries.values()]
-    ledger.append(small_frame(warehouse.spark, lines, LEDGER.schema).coalesce(1))
-    return list(entries.values()), written.count()
+    warehouse.table(LEDGER).append(small_frame(warehouse.spark, lines, LEDGER.schema).coalesce(1))
+    return list(entries.values())

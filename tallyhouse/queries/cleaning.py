@@ -103,8 +103,7 @@ WITH {sql.JUDGED} SELECT rejection_reason, count(*) AS count FROM kept WHERE NOT
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report of a cleaning run, which accounts for every input row."""
-    needed = ("ingest_seq", "transaction_id", "transaction_type", "transaction_date", "amount")
-    return cleaning.quality_report(cleaning.judge(first_with_copies(raw_feed(spark, data_dir).select(*needed))))
+    return cleaning.quality_report(raw_feed(spark, data_dir))
 
 
 CLEANING_COUNTS_SQL = f"""
@@ -122,7 +121,7 @@ FROM kept"""
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of clean rows with and without the large-amount flag."""
-    return clean_transactions(spark, data_dir).groupBy("is_flagged").count()
+    return cleaning.flag_counts(raw_feed(spark, data_dir))
 
 
 FLAG_COUNTS_SQL = f"WITH {sql.JUDGED} SELECT is_flagged, count(*) AS count FROM kept WHERE is_clean GROUP BY ALL"
@@ -130,8 +129,7 @@ FLAG_COUNTS_SQL = f"WITH {sql.JUDGED} SELECT is_flagged, count(*) AS count FROM
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and the latest date among the clean rows."""
-    clean = clean_transactions(spark, data_dir)
-    return clean.selectExpr("min(transaction_date) AS min_date", "max(transaction_date) AS max_date")
+    return cleaning_counts(spark, data_dir).select("min_date", "max_date")
 
 
 DATE_RANGE_SQL = f"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import rfm
-from tallyhouse.plans import rescoring
+from tallyhouse.plans.account_totals import refresh_totals
 from tallyhouse.plans.backfill import append_feed
+from tallyhouse.plans.rescoring import publish_segment_changes
 from tallyhouse.plans.segmentation import refresh_scores, run_segmentation
 from tallyhouse.queries import sql
 from tallyhouse.queries.shared import customers_as_csv, new_warehouse, raw_feed, stored_scores, stored_transactions
@@ -118,7 +119,7 @@ def segment_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, "transactions")
     refresh_scores(warehouse)
     append_feed(raw_feed(spark, data_dir), warehouse)
-    return rescoring.publish_segment_changes(warehouse).drop("changed_at")
+    return publish_segment_changes(warehouse).drop("changed_at")
 
 
 SEGMENT_CHANGE_FEED_SQL = f"""
@@ -135,9 +136,9 @@ WHERE earlier.segment IS DISTINCT FROM later.segment"""
 def incremental_rfm_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stored transactions per account, then merge in only what the feed adds; returns the totals."""
     warehouse = new_warehouse(spark, data_dir, "transactions")
-    rescoring.refresh_totals(warehouse)
+    refresh_totals(warehouse)
     append_feed(raw_feed(spark, data_dir), warehouse)
-    return rfm.with_metrics(rescoring.refresh_totals(warehouse), warehouse.rules.as_of).select(
+    return rfm.with_metrics(refresh_totals(warehouse), warehouse.rules.as_of).select(
         "account_id", "last_date", "frequency", "total_spend", "monetary_avg", "recency_days", "merge_action"
     )
 

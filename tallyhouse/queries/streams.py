@@ -1,35 +1,30 @@
-"""The streaming jobs, run over the input tables until they have caught up. Each returns its final table.
-
-Streams that depend on the order of arrival get the feed in two arrivals, and are stopped and restarted in between.
-"""
-
-from collections.abc import Callable
+"""The streaming jobs, run over the files of the input tables until they have caught up. Each returns its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import rfm
 from tallyhouse.queries import sql
-from tallyhouse.queries.shared import new_warehouse, raw_feed
-from tallyhouse.sources.feeds import replay
-from tallyhouse.sources.inputs import read_input, read_stream, stream_input
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.queries.shared import new_warehouse
+from tallyhouse.sources.inputs import read_input, stream_input
 from tallyhouse.streaming import ingest, settlement, totals
 
-_ARRIVALS = 2
+_FILES_PER_BATCH = 10_000
+
+
+def _feed_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed for a stream that depends on its order. A table's files have none, so they form one batch."""
+    return stream_input(spark, data_dir, "raw_transactions")
 
 
-def _run_in_order(data_dir: str, warehouse: Warehouse, start: Callable[[DataFrame, Warehouse], StreamingQuery]) -> None:
-    spark, landing = warehouse.spark, warehouse.path("landing")
-    for _ in replay(raw_feed(spark, data_dir), landing, _ARRIVALS):
-        start(read_stream(spark, landing, "raw_transactions"), warehouse).awaitTermination()
+def _in_any_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return stream_input(spark, data_dir, table, _FILES_PER_BATCH)
 
 
 def stream_transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and load the feed as it arrives, each transaction exactly once."""
     warehouse = new_warehouse(spark, data_dir)
-    _run_in_order(data_dir, warehouse, ingest.start_transaction_load)
+    ingest.start_transaction_load(_feed_in_order(spark, data_dir), warehouse).awaitTermination()
     return warehouse.transactions.read().select(*TRANSACTION_FIELDS, "is_flagged", "ingest_seq")
 
 
@@ -40,7 +35,7 @@ WITH {sql.JUDGED} SELECT {sql.CLEANED_FIELDS}, is_flagged, ingest_seq FROM kept
 def stream_rescore_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed on top of the stored history as it arrives, and refresh all scores after every batch."""
     warehouse = new_warehouse(spark, data_dir, "transactions")
-    _run_in_order(data_dir, warehouse, ingest.start_rescoring_load)
+    ingest.start_rescoring_load(_feed_in_order(spark, data_dir), warehouse).awaitTermination()
     return warehouse.scores.read().select(*rfm.SCORE_COLUMNS)
 
 
@@ -50,7 +45,7 @@ STREAM_RESCORE_SEGMENTS_SQL = f"WITH {sql.APPENDED}, {sql.scored('appended')} SE
 def stream_large_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert, with the customer's profile, for each large transaction as it arrives."""
     warehouse = new_warehouse(spark, data_dir, "customers")
-    _run_in_order(data_dir, warehouse, ingest.start_large_alerts)
+    ingest.start_large_alerts(_feed_in_order(spark, data_dir), warehouse).awaitTermination()
     return warehouse.table(ingest.LARGE_ALERTS).read()
 
 
@@ -64,7 +59,7 @@ FROM kept LEFT JOIN stored_customers USING (account_id) WHERE is_clean AND is_fl
 def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match pending transactions with their outcome as records arrive, exposing those unresolved after seven days."""
     warehouse = new_warehouse(spark, data_dir)
-    _run_in_order(data_dir, warehouse, settlement.start_pending_settlement)
+    settlement.start_pending_settlement(_feed_in_order(spark, data_dir), warehouse).awaitTermination()
     return warehouse.change_log(settlement.SETTLEMENTS).read().drop("pending_seq")
 
 
@@ -84,7 +79,7 @@ QUALIFY row_number() OVER (PARTITION BY p.transaction_id ORDER BY f.ingest_seq)
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live daily counts of arriving and of unreadable records for each sender."""
     warehouse = new_warehouse(spark, data_dir)
-    records = stream_input(spark, data_dir, "raw_transactions")
+    records = _in_any_order(spark, data_dir, "raw_transactions")
     totals.start_quality_monitor(records, read_input(spark, data_dir, "deliveries"), warehouse).awaitTermination()
     return warehouse.table(totals.FEED_QUALITY).read()
 
@@ -102,7 +97,7 @@ FROM judged LEFT JOIN deliveries USING (delivery_id) GROUP BY ALL"""
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the totals per transaction day and type current, correcting past days when late rows come."""
     warehouse = new_warehouse(spark, data_dir)
-    totals.start_daily_totals(stream_input(spark, data_dir, "stored_transactions"), warehouse).awaitTermination()
+    totals.start_daily_totals(_in_any_order(spark, data_dir, "stored_transactions"), warehouse).awaitTermination()
     return warehouse.change_log(totals.DAILY_TOTALS).read()
 
 
@@ -115,7 +110,7 @@ FROM stored_transactions WHERE status = 'COMPLETED' GROUP BY ALL"""
 def stream_rfm_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain every account's recency, frequency and monetary value from the stream of loaded transactions."""
     warehouse = new_warehouse(spark, data_dir)
-    totals.start_account_state(stream_input(spark, data_dir, "stored_transactions"), warehouse).awaitTermination()
+    totals.start_account_state(_in_any_order(spark, data_dir, "stored_transactions"), warehouse).awaitTermination()
     return totals.read_account_state(warehouse).select(*totals.ACCOUNT_STATE.columns, "monetary_avg", "recency_days")
 
 

@@ -45,7 +45,7 @@ class Rules:
     def from_mapping(cls, settings: Mapping[str, Any]) -> "Rules":
         """Build rules from plain values. Omitted settings keep their defaults; unknown ones are an error."""
         converters = {
-            "allowed_types": tuple,
+            "allowed_types": lambda names: tuple(name for name in names if name is not None),
             "flag_threshold": lambda value: Decimal(str(value)),
             "as_of": lambda value: date.fromisoformat(str(value)),
         }

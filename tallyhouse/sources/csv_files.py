@@ -1,18 +1,34 @@
 """CSV files: those that senders deliver, and those that the jobs write for people and other systems."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import CUSTOMER_FIELDS, TRANSACTION_FIELDS
-from tallyhouse.errors import EmptySourceError
+from tallyhouse.errors import EmptySourceError, SchemaDriftError
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.sources import filesystem
 
-# Headed RFC 4180. Left to its defaults, Spark escapes quotes with a backslash and trims values on writing.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Headed RFC 4180. Left to its defaults, Spark escapes quotes with a backslash, trims values on writing, and takes a NUL
+# character inside quotes for an escape.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# With a null word that never occurs, an empty field is null but a quoted empty field stays empty text.
+_NO_NULL_WORD = uuid.uuid4().hex
+
+# A file whose fields may hold line breaks is read by a single task, so none is left to grow large.
+_ROWS_PER_FILE = 100_000
 
 # ``monotonically_increasing_id`` keeps the row's number within its task in this many low bits.
 _ROW_NUMBER_BITS = 33
@@ -26,27 +42,13 @@ def text_schema(fields: Sequence[str]) -> str:
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write headed CSV to the new folder ``path``, with every value exactly as it is."""
-    rows.write.options(**_DIALECT, lineSep="\n").partitionBy(*folders).csv(path)
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).partitionBy(*folders).csv(path)
 
 
 def read_written_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:
     """Read back what :func:`write_csv` wrote, with padding, line breaks, empty text and nulls intact."""
-    return spark.read.options(
-        **_DIALECT,
-        lineSep="\n",
-        multiLine=True,
-        enforceSchema=False,
-        recursiveFileLookup=True,
-        # With a null word that never occurs, an empty field is null but a quoted empty field stays empty text.
-        nullValue=uuid.uuid4().hex,
-    ).csv(paths, schema)
-
-
-def require_records(records: DataFrame, source: str) -> DataFrame:
-    """Return ``records``, or raise :class:`EmptySourceError` if there are none."""
-    if records.isEmpty():
-        raise EmptySourceError(f"source holds no records: {source}")
-    return records
+    reader = spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, nullValue=_NO_NULL_WORD)
+    return reader.csv(paths, schema, recursiveFileLookup=True)
 
 
 def _position_in_file() -> Column:
@@ -55,25 +57,46 @@ def _position_in_file() -> Column:
     return F.shiftleft(split, _ROW_NUMBER_BITS) + F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1)
 
 
-def read_transaction_files(spark: SparkSession, paths: str | list[str], multiline: bool = True) -> DataFrame:
+def _layout(spark: SparkSession, path: str, fields: Sequence[str]) -> str:
+    """A text schema of ``fields`` in the order of the file's header, which must name exactly those."""
+    names = spark.read.options(**_DIALECT).csv(path).columns or fields
+    if sorted(names) != sorted(fields):
+        raise SchemaDriftError(f"{path} has the columns {', '.join(names)} instead of {', '.join(fields)}")
+    return text_schema(names)
+
+
+def read_transaction_files(spark: SparkSession, files: Sequence[str], multiline: bool = True) -> DataFrame:
     """Delivered transaction files as text, with ``file_uri`` and the line order ``ingest_seq``.
 
-    Words for a missing value become null. A header other than the seven fields in order fails the read. ``multiline``
-    allows line breaks inside quotes, at the price of one task per file; turn it off for huge files that have none.
+    Each file may order the seven fields in its own way. Words for a missing value become null. ``multiline`` allows
+    line breaks inside quotes, at the price of one task per file; turn it off for huge files that have none.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(paths, text_schema(TRANSACTION_FIELDS)).select(
+    layouts = in_parallel(spark, *[partial(_layout, spark, file, TRANSACTION_FIELDS) for file in files])
+    files_by_layout = defaultdict(list)
+    for file, layout in zip(files, layouts, strict=True):
+        files_by_layout[layout].append(file)
+    columns = [
         F.col("_metadata.file_path").alias("file_uri"),
         _position_in_file().alias("ingest_seq"),
         *[null_if_missing(F.col(name)).alias(name) for name in TRANSACTION_FIELDS],
-    )
+    ]
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    parts = [reader.csv(alike, layout).select(*columns) for layout, alike in files_by_layout.items()]
+    return reduce(DataFrame.union, parts)
+
+
+def require_csv_records(spark: SparkSession, source: str) -> None:
+    """Raise unless ``source`` exists and one of its files has a line after the header."""
+    filesystem.require_source(spark, source)
+    if spark.read.options(**_DIALECT).csv(source, "first_field string").isEmpty():
+        raise EmptySourceError(f"source holds no records: {source}")
 
 
 def read_customer_file(spark: SparkSession, source: str) -> DataFrame:
     """The customer file, or a folder of its parts, as text. Fails if it is missing or has no records."""
-    filesystem.require_source(spark, source)
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
-    return require_records(reader.csv(source, text_schema(CUSTOMER_FIELDS)), source)
+    require_csv_records(spark, source)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NO_NULL_WORD)
+    return reader.csv(source, _layout(spark, source, CUSTOMER_FIELDS)).select(*CUSTOMER_FIELDS)
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Feeds: transaction records that arrive as numbered deliveries, one per file."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,8 +65,7 @@ class FileFeed:
         self._source = source
         self._multiline = multiline
         self._register = warehouse.table(DELIVERED_FILES)
-        filesystem.require_source(self._spark, source)
-        csv_files.require_records(csv_files.read_transaction_files(self._spark, source, multiline), source)
+        csv_files.require_csv_records(self._spark, source)
 
     def deliveries(self) -> DataFrame:
         identity = ["file_uri", "received_at", "bytes"]
@@ -101,19 +99,5 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> TableFeed:
     """The feed that :func:`write_archive` wrote. Fails if it is missing or has no records."""
-    filesystem.require_source(spark, path)
-    return TableFeed(csv_files.require_records(csv_files.read_written_csv(spark, path, _ARCHIVE_SCHEMA), path))
-
-
-def replay(records: DataFrame, folder: str, arrivals: int) -> Iterator[int]:
-    """Hand a stored feed to a stream: add it to ``folder`` in ``ingest_seq`` order, pausing after each arrival.
-
-    The files of a table are in no order, so a stream that depends on the order cannot read them where they are.
-    """
-    fractions = [arrival / arrivals for arrival in range(1, arrivals + 1)]
-    ends = records.agg(F.percentile_approx("ingest_seq", fractions, accuracy=100)).first()[0] or []
-    for number, (after, up_to) in enumerate(pairwise([None, *ends[:-1], None])):
-        arrival = records if after is None else records.where(F.col("ingest_seq") > after)
-        arrival = arrival if up_to is None else arrival.where(F.col("ingest_seq") <= up_to)
-        arrival.write.mode("append").parquet(folder)
-        yield number
+    csv_files.require_csv_records(spark, path)
+    return TableFeed(csv_files.read_written_csv(spark, path, _ARCHIVE_SCHEMA))

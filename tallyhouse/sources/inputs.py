@@ -38,7 +38,7 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_batc
     return reader.parquet(source)
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, max_files_per_batch: int = 10_000) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream over its own files, in no particular row order."""
     # A stream refuses the path of a single file, but accepts a pattern that matches either a file or a folder.
     return read_stream(spark, f"{data_dir}/{{{table}}}.parquet", table, max_files_per_batch)

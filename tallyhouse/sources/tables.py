@@ -4,12 +4,15 @@ A write stages the rows in a new folder, checks the constraints on exactly those
 the table. The rows are computed once, and a violation or a crash leaves the table as it was.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
 from tallyhouse.operators.constraints import TableSpec, apply_defaults, enforce, orphans
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.joins import narrow_to_keys
 from tallyhouse.scratch import small_frame
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.csv_files import read_written_csv, write_csv
@@ -63,6 +66,11 @@ class Table:
             return None
         return self._load([write.path for write in later])
 
+    def read_for(self, batch: DataFrame, key: Sequence[str], without: str = "") -> DataFrame:
+        """Like :meth:`read_or_empty`, but free to leave out the rows whose ``key`` does not occur in ``batch``."""
+        rows = self.read_or_empty(without)
+        return rows if rows.isEmpty() else narrow_to_keys(rows, batch, key)
+
     def replace(
         self, rows: DataFrame, label: str = "", check_key: bool = True, parents: DataFrame | None = None
     ) -> DataFrame:
@@ -80,9 +88,13 @@ class Table:
                 raise ConstraintError(self.spec.name, {"key is stored already": clashes})
         return self._write(rows, False, label, check_key)
 
-    def insert_new(self, rows: DataFrame, label: str = "", check_key: bool = True) -> DataFrame:
-        """Like :meth:`append`, but skip the rows whose key is stored: the stored row wins."""
-        return self._write(orphans(rows, self.read_or_empty(without=label), self.spec.key), False, label, check_key)
+    def insert_new(self, rows: DataFrame, candidates: DataFrame | None = None, check_key: bool = True) -> DataFrame:
+        """Like :meth:`append`, but skip the rows whose key is stored: the stored row wins.
+
+        The keys of ``rows`` are looked at beforehand. If that is costly, pass ``candidates`` that hold them all.
+        """
+        stored = self.read_for(rows if candidates is None else candidates, self.spec.key)
+        return self._write(orphans(rows, stored.hint("merge"), self.spec.key), False, "", check_key)
 
     def _write(
         self, rows: DataFrame, is_full: bool, label: str, check_key: bool, parents: DataFrame | None = None
@@ -150,9 +162,10 @@ class ChangeLog:
         """Insert or update ``rows``, which hold each key at most once. ``label`` works as in :meth:`Table.append`."""
         self._log.append(rows.withColumn("revision", F.lit(self._log.folder.version() + 1)), label)
 
-    def read(self, without: str = "") -> DataFrame:
-        """The latest row of every key."""
-        return first_per_key(self._log.read_or_empty(without), self.spec.key, F.desc("revision")).drop("revision")
+    def read(self, without: str = "", pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The latest row of every key. ``pick_keys`` may drop whole keys from the log before it is shuffled."""
+        log = self._log.read_or_empty(without)
+        return first_per_key(pick_keys(log) if pick_keys else log, self.spec.key, F.desc("revision")).drop("revision")
 
     def compact(self) -> None:
         """Rewrite the log as one row per key, to keep reading cheap. Call it while its writer is stopped cleanly."""

@@ -49,16 +49,14 @@ class VersionedFolder:
 
     def current(self, at_version: int | None = None) -> list[Write]:
         """The writes that make up the content now, or as it was ``at_version``, oldest first."""
-        live: list[Write] = []
+        live: dict[str | int, Write] = {}
         for write in self.published():
             if at_version is not None and write.version > at_version:
                 break
             if write.is_full:
-                live = []
-            elif write.label:
-                live = [earlier for earlier in live if earlier.label != write.label]
-            live.append(write)
-        return live
+                live.clear()
+            live[write.label or write.version] = write
+        return sorted(live.values())
 
     def latest_path(self) -> str:
         """The subfolder of the latest finished write."""

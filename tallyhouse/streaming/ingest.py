@@ -1,8 +1,8 @@
 """Streams over delivered records that act on the first copy of each transaction id.
 
 Records must arrive in ``ingest_seq`` order from batch to batch; within a batch the order is free. A repeat may come
-months later, so ids are never forgotten. They are kept in a one-column table rather than in ``dropDuplicates`` state,
-which would also keep an arbitrary copy of a batch instead of the first.
+months later, so ids are never forgotten. They are kept in a narrow table, which a small batch scans but does not
+shuffle. ``dropDuplicates`` would hold them all on the executors, and keep an arbitrary copy instead of the first.
 """
 
 from dataclasses import replace
@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import MONEY
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.dedup import first_if, first_with_copies, mark_known
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.dedup import TRANSACTION_KEY, at_positions, drop_repeats, find_repeats
+from tallyhouse.operators.joins import lookup_join, narrow_to_keys
 from tallyhouse.plans import backfill
+from tallyhouse.plans.account_totals import scores_from_totals
 from tallyhouse.plans.audit import AuditTrail
-from tallyhouse.plans.rescoring import scores_from_totals
-from tallyhouse.scratch import staged
+from tallyhouse.plans.insertion import insert_first_copies
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.feeds import FEED_COLUMNS
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
 
@@ -39,7 +42,7 @@ LARGE_ALERTS = TableSpec(
     },
 )
 _LOAD_SEEN = TableSpec("transaction_load_seen_ids", {"transaction_id": "string"})
-_ALERTS_SEEN = replace(_LOAD_SEEN, name="large_alerts_seen_ids")
+_ALERTS_SEEN = TableSpec("large_alerts_seen_ids", {"transaction_id": "string", "ingest_seq": "bigint"})
 
 
 def start_transaction_load(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -65,41 +68,51 @@ def _start_load(records: DataFrame, warehouse: Warehouse, interval: str | None,
 
 
 def _load_batch(batch: DataFrame, label: str, warehouse: Warehouse) -> dict[str, int]:
-    seen, table = warehouse.table(_LOAD_SEEN), warehouse.transactions
-    first_copies = _mark_repeats(first_with_copies(batch), seen.read_or_empty(without=label))
-    first_copies = mark_known(first_copies, table.read_or_empty(without=label), "is_stored")
-    with staged(cleaning.judge(first_copies, warehouse.rules)) as judged:
-        unseen = judged.where("NOT is_repeat")
-        seen.append(unseen, label)
-        warehouse.table(QUARANTINE).append(cleaning.quarantined_rows(unseen), label)
-        new = cleaning.loadable_rows(unseen.where("NOT is_stored"), "delivery_id", "ingest_seq")
-        inserted = table.append(new, label, check_key=False).count()
-        rows_read = judged.agg(F.sum("copies")).first()[0] or 0
-        counts = unseen.agg(*cleaning.verdict_counts()).first()
-    duplicates = rows_read - counts.rejected - counts.clean
-    return {"rows_read": rows_read, "duplicates": duplicates, **counts.asDict(), "inserted": inserted}
+    seen = warehouse.table(_LOAD_SEEN)
+    repeats = find_repeats(
+        batch,
+        is_seen=seen.read_for(batch, TRANSACTION_KEY, without=label),
+        is_stored=warehouse.transactions.read_for(batch, TRANSACTION_KEY, without=label),
+    )
+    load = insert_first_copies(drop_repeats(batch, repeats).where("NOT is_seen"), warehouse, label)
+    counts, rows_read, *_ = in_parallel(
+        warehouse.spark,
+        load.counts,
+        batch.count,
+        lambda: warehouse.table(QUARANTINE).append(load.quarantined(), label),
+        lambda: seen.append(load.verdicts(), label),
+    )
+    return {"rows_read": rows_read, "duplicates": rows_read - counts["rejected"] - counts["clean"], **counts}
 
 
 def start_large_alerts(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Add one alert for each clean large transaction, with the customer's profile as it is at that moment."""
 
     def alert(batch: DataFrame, label: str) -> None:
-        seen = warehouse.table(_ALERTS_SEEN)
-        first_copies = first_if(cleaning.judge(batch, warehouse.rules), F.col("is_flagged") == 1)
-        with staged(_mark_repeats(first_copies, seen.read_or_empty(without=label)).where("NOT is_repeat")) as unseen:
-            seen.append(unseen, label)
-            large = cleaning.clean_rows(unseen.where("is_match"), "ingest_seq")
-            profiles = warehouse.customers.read().select("account_id", "full_name", "province")
-            alerts = lookup_join(large, profiles, ["account_id"], row_id="ingest_seq", how="left")
-            warehouse.table(LARGE_ALERTS).append(alerts, label)
+        large, positions = in_parallel(
+            warehouse.spark,
+            lambda: _large_with_profiles(batch, warehouse),
+            lambda: _remember_new_ids(batch, warehouse.table(_ALERTS_SEEN), label),
+        )
+        warehouse.table(LARGE_ALERTS).append(at_positions(large, positions), label)
 
     return start_stream(records.select(*FEED_COLUMNS), LARGE_ALERTS.name, warehouse, alert, interval)
 
 
-def _mark_repeats(first_copies: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add ``is_repeat``: whether an earlier batch had the id."""
-    marked = mark_known(first_copies, seen, "is_repeat")
-    # Null ids count as one id. A null-safe join would cover them, but at the cost of shuffling the batch again.
-    if seen.where("transaction_id IS NULL").isEmpty():
-        return marked
-    return marked.withColumn("is_repeat", F.expr("is_repeat OR transaction_id IS NULL"))
+def _large_with_profiles(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Every clean large record of the batch, repeats included, with its account's name and province if known."""
+    clean = cleaning.clean_rows(cleaning.judge(batch, warehouse.rules), "ingest_seq")
+    large = materialize(clean.where("is_flagged = 1"))
+    profiles = warehouse.customers.read().select("account_id", "full_name", "province")
+    key = ["account_id"]
+    return lookup_join(large, narrow_to_keys(profiles, large, key), key, row_id="ingest_seq", how="left")
+
+
+def _remember_new_ids(batch: DataFrame, seen: Table, label: str) -> DataFrame:
+    """Add the ids that no earlier batch had to ``seen``, and return them with the position of their first record."""
+    earlier = seen.read_for(batch, TRANSACTION_KEY, without=label).withColumn("is_new", F.lit(False))
+    sightings = earlier.union(batch.select(*seen.spec.columns, F.lit(True)))
+    ids = sightings.groupBy("transaction_id").agg(
+        F.expr("min(ingest_seq) AS ingest_seq"), F.expr("bool_and(is_new) AS is_new")
+    )
+    return seen.append(ids.where("is_new"), label)

@@ -1,7 +1,8 @@
 """Starting a stream whose batches are written to warehouse tables exactly once.
 
 After a failure Spark runs the unfinished batch again under the same id. Each batch therefore writes under a label made
-from that id, so that its second try replaces the first, and reads its state without that label.
+from that id, so that its second try replaces the first, and reads its state without that label. Batch ids start again
+from 0 if the stream's progress is lost, so the label also holds the id that Spark keeps with that progress.
 """
 
 from collections.abc import Callable
@@ -24,11 +25,16 @@ def start_stream(
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps polling; without, it stops when it has caught up.
     """
+
+    def write_labelled(batch: DataFrame, batch_id: int) -> None:
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write_batch(batch, f"{name}-{stream_id}-{batch_id}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"stream_progress/{name}"))
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{name}-{batch_id}"))
+        .foreachBatch(write_labelled)
         .trigger(**trigger)
         .start()
     )

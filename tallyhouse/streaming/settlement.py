@@ -1,10 +1,12 @@
 """Matching of pending transactions with their later outcome, as records arrive in ``ingest_seq`` order.
 
 A stream-stream join would need a watermark, which drops late records, and would keep every copy of an endlessly resent
-id in one task. The settlements table is the state instead: each batch reads it and writes back the rows that changed.
+id in one task. The settlements table is the state instead: each batch picks out the rows that it can affect, and
+writes back those that changed.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.constraints import TableSpec
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrow_to_keys
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
@@ -31,7 +33,7 @@ SETTLEMENTS = TableSpec(
     },
     key=("transaction_id",),
 )
-_CLOCK = TableSpec("settlement_clock", {"latest_micros": "bigint"})
+_CLOCK = TableSpec("settlement_clock", {"before_micros": "bigint", "after_micros": "bigint"})
 
 
 def start_pending_settlement(
@@ -45,8 +47,10 @@ def start_pending_settlement(
 
     def settle(batch: DataFrame, label: str) -> None:
         settlements = warehouse.change_log(SETTLEMENTS)
-        waiting = materialize(_waiting(batch, settlements.read(without=label)))
-        waited = F.lit(_advance_clock(batch, warehouse)) - F.unix_micros("pending_at")
+        before, now = _advance_clock(batch, label, warehouse)
+        in_play = None if before is None else partial(_in_play, batch=batch, open_since=before - patience_micros)
+        waiting = materialize(_waiting(batch, settlements.read(without=label, pick_keys=in_play)))
+        waited = F.lit(now) - F.unix_micros("pending_at")
         outcome = F.coalesce("final_status", F.when(waited > patience_micros, "OVERDUE").otherwise("OPEN"))
         updated = waiting.join(_resolutions(batch, waiting, patience_micros), "transaction_id", "left")
         settlements.upsert(updated.where(~outcome.eqNullSafe(F.col("outcome"))).withColumn("outcome", outcome), label)
@@ -55,6 +59,12 @@ def start_pending_settlement(
     return start_stream(needed, SETTLEMENTS.name, warehouse, settle, interval)
 
 
+def _in_play(settlements: DataFrame, batch: DataFrame, open_since: int) -> DataFrame:
+    """The settlements that a batch can change: those that may still fall overdue, and those that it mentions."""
+    is_recent = F.unix_micros("pending_at") >= open_since
+    return settlements.where(is_recent).union(narrow_to_keys(settlements.where(~is_recent), batch, SETTLEMENTS.key))
+
+
 def _waiting(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The unresolved ids: those known before, and those that this batch makes pending, which have no outcome yet."""
     pending = batch.where("status = 'PENDING' AND transaction_id IS NOT NULL").selectExpr(
@@ -75,8 +85,10 @@ def _resolutions(batch: DataFrame, waiting: DataFrame, patience_micros: int) ->
     )
 
 
-def _advance_clock(batch: DataFrame, warehouse: Warehouse) -> int | None:
-    """The latest arrival time that the stream has seen, in microseconds. Seeing a batch twice does not change it."""
+def _advance_clock(batch: DataFrame, label: str, warehouse: Warehouse) -> tuple[int | None, int | None]:
+    """The latest arrival time that the stream had seen before this batch and has seen with it, in microseconds."""
     clock = warehouse.table(_CLOCK)
-    times = clock.read_or_empty().union(batch.select(F.unix_micros("received_at")))
-    return clock.replace(times.selectExpr("max(latest_micros) AS latest_micros")).first()[0]
+    earlier = clock.read_or_empty(without=label).selectExpr("after_micros AS before_micros", "after_micros")
+    times = earlier.union(batch.selectExpr("NULL", "unix_micros(received_at)"))
+    reading = times.agg(*[F.max(name).alias(name) for name in _CLOCK.columns])
+    return tuple(clock.append(reading, label).first())

@@ -5,9 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.operators import cleaning
-from tallyhouse.operators.customers import invalid_customers, judge_customers, valid_customers
-from tallyhouse.operators.dedup import first_per_key, first_with_copies
+from tallyhouse.operators import cleaning, dedup
+from tallyhouse.operators.customers import invalid_customers, valid_customers
 from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.rules import Rules
 from tallyhouse.scratch import small_frame
@@ -17,9 +16,21 @@ from tests.builders import frame, raw, raw_profile, rows_of
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_the_first_copy_is_kept_however_the_rows_are_stored(spark, partitions):
     copies = [("T", 9), ("T", 2), ("t", 5), ("T ", 6), (None, 8), (None, 3), ("T", 4)]
-    records = frame(spark, "raw_transactions", [raw(key, ingest_seq=seq) for key, seq in copies]).repartition(partitions)
-    assert rows_of(first_per_key(records), "ingest_seq") == [(2,), (3,), (5,), (6,)]
-    assert rows_of(first_with_copies(records), "ingest_seq", "copies") == [(2, 3), (3, 2), (5, 1), (6, 1)]
+    records = frame(spark, "raw_transactions", [raw(key, ingest_seq=seq, amount=str(seq)) for key, seq in copies])
+    records = records.repartition(partitions)
+    for firsts in (dedup.first_per_key(records), dedup.at_positions(records, dedup.first_positions(records))):
+        assert rows_of(firsts, "ingest_seq") == [(2,), (3,), (5,), (6,)]
+    indexed = dedup.drop_repeats(records, dedup.find_repeats(records))
+    for firsts in (dedup.first_with_copies(records), dedup.first_values(records), indexed):
+        assert rows_of(firsts, "ingest_seq", "amount", "copies") == [(2, "2", 3), (3, "3", 2), (5, "5", 1), (6, "6", 1)]
+
+
+def test_only_repeated_and_known_ids_are_remembered(spark):
+    records = frame(spark, "raw_transactions", [raw(key) for key in ("new", "twice", "twice", "old", None)])
+    known = small_frame(spark, [("old",), ("absent",), ("absent",), (None,)], "transaction_id string")
+    repeats = dedup.find_repeats(records, is_known=known)
+    assert rows_of(repeats) == [(None, 4, 1, True), ("old", 3, 1, True), ("twice", 1, 2, False)]
+    assert rows_of(dedup.drop_repeats(records, repeats).where("NOT is_known"), "ingest_seq") == [(0,), (1,)]
 
 
 def test_only_the_first_copy_is_judged(spark):
@@ -95,9 +106,9 @@ def test_every_distinct_customer_row_is_valid_or_has_a_reason(spark):
         raw_profile("lower", account_type="savings"),
         raw_profile(None),
     ]
-    judged = judge_customers(frame(spark, "raw_customers", records))
-    assert rows_of(valid_customers(judged), "account_id", "age") == [("twice", 40), ("youngest", 18)]
-    assert rows_of(invalid_customers(judged), "account_id", "quarantine_reason") == [
+    file = frame(spark, "raw_customers", records)
+    assert rows_of(valid_customers(file), "account_id", "age") == [("twice", 40), ("youngest", 18)]
+    assert rows_of(invalid_customers(file), "account_id", "quarantine_reason") == [
         (None, "null_account_id"),
         ("disputed", "conflicting_rows"),
         ("disputed", "invalid_age"),

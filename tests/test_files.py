@@ -35,7 +35,7 @@ def test_a_missing_or_empty_source_is_an_error(spark, warehouse, tmp_path):
 def test_quotes_line_breaks_and_missing_words_are_understood(spark, tmp_path):
     path = tmp_path / "day.csv"
     path.write_bytes(f'\N{BYTE ORDER MARK}{HEADER}\r\nT1, A ,d,N/A,t,"x, ""y""\nz\\",s\r\nT2,""\r\n'.encode())
-    assert rows_of(read_transaction_files(spark, str(path)).drop("file_uri", "ingest_seq")) == [
+    assert rows_of(read_transaction_files(spark, [str(path)]).drop("file_uri", "ingest_seq")) == [
         ("T1", " A ", "d", None, "t", 'x, "y"\nz\\', "s"),
         ("T2", *[None] * 6),
     ]
@@ -43,15 +43,30 @@ def test_quotes_line_breaks_and_missing_words_are_understood(spark, tmp_path):
 
 def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
     (tmp_path / "day.csv").write_text(numbered_lines(1).replace("amount", "amount_usd"))
-    with pytest.raises(Exception, match="day.csv"):
-        read_transaction_files(spark, str(tmp_path)).collect()
+    with pytest.raises(SchemaDriftError, match="day.csv has the columns .*amount_usd"):
+        read_transaction_files(spark, [str(tmp_path / "day.csv")])
+
+
+def test_each_file_may_order_its_columns_in_its_own_way(spark, tmp_path):
+    def backwards(line):
+        return ",".join(reversed(line.split(",")))
+
+    record, customer = "T1,A,d,1,t,m,s", "A,Ada,40,ON,2020-01-15,SAVINGS"
+    contents = {"usual.csv": f"{HEADER}\n{record}", "own.csv": f"{backwards(HEADER)}\n{backwards(record)}", "void.csv": ""}
+    for name, text in contents.items():
+        (tmp_path / name).write_text(text)
+    records = read_transaction_files(spark, [str(tmp_path / name) for name in contents])
+    assert rows_of(records, *HEADER.split(",")) == [tuple(record.split(","))] * 2
+
+    (tmp_path / "customers.csv").write_text(f"{backwards(CUSTOMER_HEADER)}\n{backwards(customer)}")
+    assert rows_of(read_customer_file(spark, str(tmp_path / "customers.csv"))) == [tuple(customer.split(","))]
 
 
 def test_line_order_survives_when_many_tasks_read_one_file(spark, warehouse, tmp_path):
     path = tmp_path / "big.csv"
     path.write_text(numbered_lines(3000))
     with spark_settings(spark, SMALL_SPLITS):
-        records = read_transaction_files(spark, str(path), multiline=False)
+        records = read_transaction_files(spark, [str(path)], multiline=False)
         assert records.rdd.getNumPartitions() > 5
         assert [int(key) for _, key in rows_of(records, "ingest_seq", "transaction_id")] == list(range(1, 3001))
         parsed = inbox_intake.read_inbox(read_lines(spark, str(path)), warehouse)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_fields import split_fields
 from tallyhouse.functions.dates import iso_date, parse_date
-from tallyhouse.functions.numbers import is_integer, is_number, parse_amount, rounded_mean
+from tallyhouse.functions.numbers import has_point_or_exponent, is_number, parse_amount, rounded_mean
 from tallyhouse.functions.text import WHITE_SPACE, normalize_type, null_if_missing
 from tallyhouse.scratch import small_frame
 
@@ -80,7 +80,11 @@ def test_amounts_are_rounded_half_away_from_zero_in_any_notation(spark, values):
 
 def test_numbers_of_any_size_are_recognised(spark):
     expected = {"9" * 99: [True, True], " -1 ": [True, True], "1e999": [True, False], "NaN": [False, False]}
-    assert applied(spark, lambda text: F.array(is_number(text), is_integer(text)), expected) == expected
+
+    def number_and_integer(text):
+        return F.array(is_number(text), is_number(text) & ~has_point_or_exponent(text))
+
+    assert applied(spark, number_and_integer, expected) == expected
 
 
 @given(st.lists(st.text(alphabet=WHITE_SPACE + "debitFEéßıſ-\N{ZERO WIDTH SPACE}", max_size=9), min_size=50))

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.errors import ConstraintError
 from tallyhouse.operators import rfm
 from tallyhouse.plans import backfill, customer_load, rescoring, segmentation, transaction_etl
+from tallyhouse.plans.account_totals import refresh_totals
 from tallyhouse.plans.audit import AUDIT, audit_of
 from tallyhouse.plans.campaigns import export_campaign_lists
 from tallyhouse.plans.dashboard import read_dashboard, run_dashboard
@@ -69,6 +70,8 @@ def assert_backlog_is_loaded(warehouse):
     assert rows_of(warehouse.transactions.read(), "transaction_id", "delivery_id") == [("T1", 1), ("T2", 4), ("T3", 4)]
     rejects = warehouse.table(transaction_etl.REJECTS, CsvTable).read()
     assert rows_of(rejects, "delivery_id", "transaction_id", "rejection_reason") == [(1, "T2", "null_amount")]
+    refusals = warehouse.table(transaction_etl.REFUSALS, CsvTable).read()
+    assert rows_of(refusals, "delivery_id", "status", "refusal_reason") == [(2, "SETTLED", "invalid_status")]
     profiles = warehouse.table(transaction_etl.PROFILES).read().where("column_name = 'amount'")
     assert rows_of(profiles, "delivery_id", "missing_count") == [(1, 1), (2, 0), (4, 0)]
 
@@ -84,7 +87,7 @@ def test_the_load_verifies_the_table_and_does_not_load_a_file_twice(feed, wareho
     assert_backlog_is_loaded(warehouse)
 
 
-@pytest.mark.parametrize("table", ["transactions", "delivery_ledger"])
+@pytest.mark.parametrize("table", ["delivery_rejects", "transactions", "delivery_ledger"])
 def test_a_load_that_dies_is_finished_by_a_restart_with_other_steps(feed, warehouse, table):
     warehouse.transactions.create_if_absent()
     with crash_when_publishing(table):
@@ -134,10 +137,10 @@ def test_a_customer_merge_keeps_the_accounts_that_a_replacement_drops(spark, sto
 
 def test_segmentation_reports_before_and_after_writing(stocked, customer_file):
     report = segmentation.run_segmentation(customer_file, stocked, as_of=date(2024, 7, 10))
-    assert report.segment_counts == {"AT_RISK": 2, "DORMANT": 1, "HIGH_VALUE": 1}
+    assert report.preview.segment_counts == {"AT_RISK": 2, "DORMANT": 1, "HIGH_VALUE": 1}
     assert report.average_scores == {"AT_RISK": 5.0, "DORMANT": 3.0, "HIGH_VALUE": 9.0}
-    assert report.total_summary["dormant_accounts"] == report.high_value_customers == 1
-    assert [account["account_id"] for account in report.top_accounts] == ["D", "B", "C", "A"]
+    assert report.preview.total_summary["dormant_accounts"] == report.high_value_customers == 1
+    assert [account["account_id"] for account in report.preview.top_accounts] == ["D", "B", "C", "A"]
     assert rows_of(stocked.table(segmentation.ORPHANS).read(), "account_id") == [("B",), ("C",)]
 
     with pytest.raises(ConstraintError, match="no parent"):
@@ -189,17 +192,17 @@ def test_totals_equal_a_recomputation_after_crashes_repeats_and_rewrites(spark,
     def assert_current(totals):
         assert rows_of(totals.drop("merge_action")) == rows_of(rfm.account_totals(stocked.transactions.read()))
 
-    rescoring.refresh_totals(stocked)
+    refresh_totals(stocked)
     backfill.append_feed(records, stocked)
     with crash_when_publishing("account_totals"):
-        rescoring.refresh_totals(stocked)
+        refresh_totals(stocked)
     backfill.append_feed(records, stocked)
-    merged = rescoring.refresh_totals(stocked)
+    merged = refresh_totals(stocked)
     assert rows_of(merged.where("merge_action <> 'UNCHANGED'"), "account_id", "merge_action") == [("A", "UPDATED")]
     assert_current(merged)
-    assert_current(rescoring.refresh_totals(stocked))
+    assert_current(refresh_totals(stocked))
     backfill.upsert_statuses(frame(spark, "raw_transactions", [raw("S1", status="REVERSED")]), stocked)
-    assert_current(rescoring.refresh_totals(stocked))
+    assert_current(refresh_totals(stocked))
 
 
 def test_a_segment_change_is_fed_once_even_across_a_crash(spark, stocked):

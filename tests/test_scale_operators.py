@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.concurrency import in_parallel
+from tallyhouse.operators import joins
 from tallyhouse.operators.quantiles import order_statistics
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.queries import cleaning, scoring
@@ -63,25 +64,50 @@ def test_running_totals_equal_a_window_when_a_group_spans_many_slices(spark, gro
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0}, {"broadcast_bytes": 0, "hot_key_rows": 500}])
-def test_every_way_of_looking_up_equals_a_plain_join(spark, how, limits):
+@pytest.mark.parametrize("limits", [{}, {"BROADCAST_BYTES": 0}, {"BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 500}])
+def test_every_way_of_looking_up_equals_a_plain_join(spark, monkeypatch, how, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(joins, name, limit)
     rows = spark.range(6000).selectExpr("id", "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN 7 WHEN 2 THEN id % 99 END AS k")
-    lookup = spark.range(0, 200, 2).selectExpr("id AS k", "id * 10 AS v")
+    lookup = spark.range(0, 200, 2).selectExpr("nullif(id, 198) AS k", "id * 10 AS v")
+    plain = rows.join(lookup, rows.k.eqNullSafe(lookup.k), how).drop(lookup.k)
     with spark_settings(spark, AS_ON_LARGE_DATA):
-        assert rows_of(lookup_join(rows, lookup, ["k"], "id", how, **limits)) == rows_of(rows.join(lookup, "k", how))
+        assert rows_of(joins.lookup_join(rows, lookup, ["k"], "id", how)) == rows_of(plain)
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    rows = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS k")
     with spark_settings(spark, AS_ON_LARGE_DATA):
-        joined = lookup_join(rows, spark.range(30_000).toDF("k"), ["k"], "id", broadcast_bytes=0, hot_key_rows=1000)
+        joined = joins.salted_join(rows, spark.range(30_000).selectExpr("id AS k", "id AS v"), ["k"], "id", "left")
         per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert max(per_task.values()) < 30_000 / 5
 
 
-def test_the_broadcast_check_weighs_bytes_not_rows(spark):
-    assert fits_broadcast(spark.range(100), max_bytes=10_000)
-    assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 10000) AS note"), max_bytes=10_000)
+def test_the_broadcast_check_weighs_bytes_not_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    assert joins.fits_broadcast(spark.range(100))
+    for note in ("repeat('x', 10000)", "struct(repeat('x', 10000))"):
+        assert not joins.fits_broadcast(spark.range(2).selectExpr(f"{note} AS note"))
+
+
+def test_history_is_narrowed_only_for_a_small_batch(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert joins.narrow_to_keys(spark.range(1000), spark.range(995, 1005), ["id"]).count() == 5
+    assert joins.narrow_to_keys(spark.range(1000), spark.range(995, 2000), ["id"]).count() == 1000
+
+
+def test_parallel_steps_share_the_job_group_and_all_end_before_a_failure_is_raised(spark):
+    context, ended = spark.sparkContext, []
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        results = in_parallel(spark, spark.range(3).count, lambda: context.getLocalProperty("spark.jobGroup.id"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with pytest.raises(ZeroDivisionError):
+        in_parallel(spark, lambda: 1 / 0, lambda: ended.append(spark.range(2).count()))
+    assert (results, ended) == ([3, "nightly"], [2])
 
 
 def test_repeats_are_dropped_before_the_shuffle(spark, small_tables, capsys):

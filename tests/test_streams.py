@@ -1,6 +1,8 @@
 """Streams give the batch answer across several batches and a crash in the middle of one."""
 
 from dataclasses import replace
+from itertools import batched
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +11,6 @@ from tallyhouse.operators import cleaning, rfm
 from tallyhouse.plans.audit import AUDIT
 from tallyhouse.queries import streams
 from tallyhouse.queries.shared import raw_feed, stored_customers, stored_transactions
-from tallyhouse.sources.feeds import replay
 from tallyhouse.sources.inputs import read_input, read_stream
 from tallyhouse.streaming import ingest, settlement, totals
 from tests.awkward_tables import WEEK
@@ -24,7 +25,9 @@ def run_with_a_crash(start, warehouse, records, table):
     def catch_up():
         start(read_stream(warehouse.spark, landing, "raw_transactions"), warehouse).awaitTermination()
 
-    for arrival in replay(records, landing, arrivals=3):
+    positions = [seq for (seq,) in rows_of(records, "ingest_seq")]
+    for arrival, part in enumerate(batched(positions, len(positions) // 3 + 1)):
+        records.where(records.ingest_seq.between(part[0], part[-1])).write.mode("append").parquet(landing)
         if arrival == 1:
             with crash_when_publishing(table):
                 catch_up()
@@ -52,6 +55,31 @@ def test_the_load_writes_rows_quarantine_and_audit_once(spark, warehouse, small_
     assert counts["inserted"] == loaded.count()
 
 
+def test_a_repeat_is_dropped_in_a_later_batch_even_if_its_id_is_null_or_was_rejected(spark, warehouse):
+    warehouse.create_tables()
+    large = {"amount": "9000"}
+    first = [raw(None), raw("rejected", amount=None)]
+    second = [raw(key, ingest_seq=seq, **large) for seq, key in enumerate([None, "rejected", "new"], start=2)]
+    for records in (first, second):
+        deliver(ingest.start_transaction_load, warehouse, "raw_transactions", records)
+        deliver(ingest.start_large_alerts, warehouse, "raw_transactions", [])
+    for table in (warehouse.transactions, warehouse.table(ingest.LARGE_ALERTS)):
+        assert rows_of(table.read(), "transaction_id") == [("new",)]
+    assert rows_of(warehouse.table(ingest.QUARANTINE).read(), "ingest_seq") == [(0,), (1,)]
+
+
+def test_a_stream_that_starts_afresh_keeps_what_its_predecessor_loaded(spark, warehouse, monkeypatch):
+    deliver(ingest.start_transaction_load, warehouse, "raw_transactions", [raw("T1")])
+
+    def fresh_path(self, name):
+        is_new = name.startswith(("stream_progress", "landing"))
+        return str(Path(self.root, "afresh" if is_new else "", name))
+
+    monkeypatch.setattr(type(warehouse), "path", fresh_path)
+    deliver(ingest.start_transaction_load, warehouse, "raw_transactions", [raw("T2", ingest_seq=1)])
+    assert rows_of(warehouse.transactions.read(), "transaction_id") == [("T1",), ("T2",)]
+
+
 def test_rescoring_counts_a_repeated_batch_once(spark, warehouse, small_tables):
     warehouse = replace(warehouse, initial_rows={"transactions": stored_transactions(spark, small_tables)})
     run_with_a_crash(ingest.start_rescoring_load, warehouse, raw_feed(spark, small_tables), "rfm_scores")
