@@ -12,6 +12,10 @@ TRANSACTION_FIELDS = (
 )
 CUSTOMER_FIELDS = ("account_id", "full_name", "age", "province", "customer_since", "account_type")
 
+# What makes two records copies of one transaction: in the whole feed, and when each file is cleaned on its own.
+TRANSACTION_KEY = ("transaction_id",)
+KEY_WITHIN_FILE = ("delivery_id", "transaction_id")
+
 # Allowed values of the coded fields.
 TRANSACTION_TYPES = ("DEBIT", "CREDIT", "TRANSFER", "FEE")
 STATUSES = ("COMPLETED", "PENDING", "FAILED", "REVERSED")

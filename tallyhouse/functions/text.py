@@ -34,9 +34,14 @@ MISSING_WORDS = (
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def normalize_type(text: Column) -> Column:
+def upper_and_stripped(text: Column) -> Column:
     """Upper-case ``text`` and strip every kind of white space from both ends. ``trim`` alone strips only spaces."""
-    return F.when(text.isin(*TRANSACTION_TYPES), text).otherwise(F.btrim(F.upper(text), F.lit(WHITE_SPACE)))
+    return F.upper(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def normalize_type(text: Column) -> Column:
+    """A transaction type in its normal form. Nearly all are written that way already, and are passed through."""
+    return F.when(text.isin(*TRANSACTION_TYPES), text).otherwise(upper_and_stripped(text))
 
 
 def is_one_of(value: Column, allowed: Iterable) -> Column:

@@ -1,17 +1,19 @@
 """What each account will do in the 30 days after a cutoff: whether it goes silent, and how much it spends.
 
-Both models learn from the period before: how accounts looked 30 days before the cutoff, and what they did next. Nothing
-dated after the cutoff reaches training, so the days after it are a fair test.
+The one is a logistic regression, the other a linear one on the logarithm of spend. Both learn from the period before:
+how accounts looked 30 days before the cutoff, and what they did next. Nothing dated after the cutoff reaches training,
+so the days after it are a fair test.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.models.quality import areas_under_roc, report_quality
 from tallyhouse.operators import rfm
@@ -39,6 +41,37 @@ _FEATURES = (
     "int(account_type <=> 'SAVINGS')",
 )
 _RIDGE = 1e-4
+_TOLERANCE = 1e-4
+
+
+@dataclass(frozen=True)
+class _Target:
+    """What a model learns and what it gives. ``without_history`` stands in for it if no account is old enough."""
+
+    name: str
+    family: str
+    label: str
+    column: str
+    from_prediction: str
+    without_history: str
+
+
+_CHURN = _Target(
+    name="churn_risk",
+    family="binomial",
+    label="double(went_silent)",
+    column="churn_probability",
+    from_prediction="prediction",
+    without_history="0.5",
+)
+_SPEND = _Target(
+    name="spend",
+    family="gaussian",
+    label="log1p(actual_spend)",
+    column="predicted_spend",
+    from_prediction="expm1(greatest(prediction, 0))",
+    without_history="previous_spend",
+)
 
 
 def account_snapshots(transactions: DataFrame, customers: DataFrame, cutoffs: list[date]) -> DataFrame:
@@ -77,53 +110,64 @@ def account_snapshots(transactions: DataFrame, customers: DataFrame, cutoffs: li
 
 
 def predict_churn(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Each account's chance of no completed transaction in the next period, by logistic regression.
+    """Each account's chance of no completed transaction in the next period, beside whether it had none.
 
     The baselines are ranking by recency alone, and the best constant prediction.
     """
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
-    predictions = _fit_and_predict(warehouse, "churn_risk", cutoff, estimator, "double(went_silent)", "0.5").select(
-        "account_id", "recency_days", "went_silent", F.col("prediction").alias("churn_probability")
+    training, current = _training_and_current(warehouse, cutoff)
+    predictions = _fit_and_predict(warehouse, _CHURN, training, current).select(
+        "account_id", "recency_days", "went_silent", "churn_probability"
+    )
+    areas, errors = in_parallel(
+        warehouse.spark,
+        lambda: areas_under_roc(predictions, "went_silent", F.round("churn_probability", 4), F.col("recency_days")),
+        predictions.selectExpr("avg(pow(churn_probability - int(went_silent), 2))", "var_pop(int(went_silent))").first,
     )
-    areas = areas_under_roc(predictions, "went_silent", F.round("churn_probability", 4), F.col("recency_days"))
-    errors = predictions.selectExpr("avg(pow(churn_probability - int(went_silent), 2))", "var_pop(int(went_silent))")
-    report_quality(warehouse, "churn_risk", area_under_roc=areas, mean_squared_error=tuple(errors.first()))
+    report_quality(warehouse, _CHURN.name, area_under_roc=areas, mean_squared_error=tuple(errors))
     return predictions
 
 
 def predict_spend(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Each account's typical spend in the next period, by linear regression on the logarithm of spend.
+    """Each account's typical spend in the next period, beside what it did spend.
 
     The baseline is that it spends as much as in the period before.
     """
-    estimator = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE)
-    fitted = _fit_and_predict(warehouse, "spend", cutoff, estimator, "log1p(actual_spend)", "log1p(previous_spend)")
-    predictions = fitted.selectExpr(
-        "account_id", "previous_spend", "actual_spend", "expm1(greatest(prediction, 0)) AS predicted_spend"
+    training, current = _training_and_current(warehouse, cutoff)
+    predictions = _fit_and_predict(warehouse, _SPEND, training, current).select(
+        "account_id", "previous_spend", "actual_spend", "predicted_spend"
     )
     errors = predictions.selectExpr(
         *[f"sqrt(avg(pow(log1p({guess}) - log1p(actual_spend), 2)))" for guess in ("predicted_spend", "previous_spend")]
     )
-    report_quality(warehouse, "spend", root_mean_squared_log_error=tuple(errors.first()))
+    report_quality(warehouse, _SPEND.name, root_mean_squared_log_error=tuple(errors.first()))
     return predictions
 
 
-def _fit_and_predict(
-    warehouse: Warehouse, name: str, cutoff: date, estimator: Estimator, label: str, without_history: str
-) -> DataFrame:
-    """Fit on the period before ``cutoff``, save the model, and add the saved model's ``prediction`` as of ``cutoff``.
+def forecast_next_month(warehouse: Warehouse) -> DataFrame:
+    """Both predictions for the period after the warehouse's as-of date, whose outcome nobody knows yet."""
+    training, accounts = _training_and_current(warehouse, warehouse.rules.as_of)
+    for target in (_CHURN, _SPEND):
+        accounts = _fit_and_predict(warehouse, target, training, accounts)
+    return accounts.select("account_id", "recency_days", "previous_spend", "churn_probability", "predicted_spend")
 
-    If no account is old enough to learn from, the expression ``without_history`` stands in for the model.
-    """
+
+def _training_and_current(warehouse: Warehouse, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The accounts as they were one period before ``cutoff``, and as they are on it."""
     earlier = cutoff - timedelta(days=PERIOD_DAYS)
     snapshots = materialize(
         account_snapshots(warehouse.transactions.read(), warehouse.customers.read(), [earlier, cutoff])
     )
-    training, current = (snapshots.where(F.col("cutoff") == day) for day in (earlier, cutoff))
+    return snapshots.where(F.col("cutoff") == earlier), snapshots.where(F.col("cutoff") == cutoff)
+
+
+def _fit_and_predict(warehouse: Warehouse, target: _Target, training: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Fit a model of ``target``, save it, and add the saved model's prediction to ``accounts``."""
     if training.isEmpty():
-        return current.withColumn("prediction", F.expr(without_history).cast("double"))
+        return accounts.withColumn(target.column, F.expr(target.without_history).cast("double"))
 
-    model = estimator.fit(training.select("features", F.expr(label).alias("label")))
-    with VersionedFolder(warehouse.spark, warehouse.path(f"models/{name}")).writing() as folder:
+    estimator = GeneralizedLinearRegression(family=target.family, regParam=_RIDGE, tol=_TOLERANCE)
+    model = estimator.fit(training.select("features", F.expr(target.label).alias("label")))
+    with VersionedFolder(warehouse.spark, warehouse.path(f"models/{target.name}")).writing() as folder:
         model.save(folder)
-    return type(model).load(folder).transform(current)
+    predicted = GeneralizedLinearRegressionModel.load(folder).transform(accounts)
+    return predicted.withColumn(target.column, F.expr(target.from_prediction)).drop("prediction")

@@ -156,6 +156,21 @@ def split_amount_alerts(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -
     )
 
 
+def duplicate_charges(transactions: DataFrame) -> DataFrame:
+    """Completed charges that are alike in all but their id, which deduplication by id cannot catch.
+
+    ``excess_amount`` is what the account would get back if only one of them were meant.
+    """
+    return (
+        rfm.completed(transactions)
+        .where("amount < 0")
+        .groupBy("account_id", "transaction_date", "transaction_type", "merchant_category", "amount")
+        .agg(F.count("*").alias("charges"))
+        .where("charges > 1")
+        .withColumn("excess_amount", money_total(F.expr("amount * (1 - charges)")))
+    )
+
+
 def segment_category_mix(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Where each segment spends. A ``lift`` above 1 marks a category that it favours more than the portfolio does."""
     per_category = materialize(
@@ -176,7 +191,8 @@ def segment_category_mix(transactions: DataFrame, rules: Rules = DEFAULT_RULES)
         F.sum("total_spend").over(Window.partitionBy(*scope)) for scope in (["segment"], ["merchant_category"], [])
     )
     segment_pct = percent(F.col("total_spend"), in_segment)
-    return mix.withColumns({"segment_pct": segment_pct, "lift": F.try_divide(segment_pct, percent(in_category, overall))})
+    lift = F.try_divide(segment_pct, percent(in_category, overall))
+    return mix.withColumns({"segment_pct": segment_pct, "lift": lift})
 
 
 def cohort_activity(transactions: DataFrame, customers: DataFrame, first_month: date, last_month: date) -> DataFrame:
@@ -231,7 +247,7 @@ def daily_flow(transactions: DataFrame) -> DataFrame:
     days = (
         rfm.completed(transactions)
         .groupBy("account_id", "transaction_date")
-        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("net_amount"), F.sum(F.abs("amount")).alias("spend"))
+        .agg(F.expr("count(*) AS row_count"), F.expr("sum(amount) AS net_amount"), F.expr("sum(abs(amount)) AS spend"))
         .withColumn("day_no", F.unix_date("transaction_date"))
     )
     timeline = Window.partitionBy("account_id").orderBy("day_no")

@@ -33,8 +33,8 @@ def _valid_rows(records: DataFrame) -> DataFrame:
 
 
 def _typed_fields() -> dict[str, Column]:
-    age = F.col("age")
-    return {"age": F.when(age.rlike(r"^\d+\z"), age.try_cast("int")), "customer_since": iso_date(F.col("customer_since"))}
+    age = F.when(F.col("age").rlike(r"^\d+\z"), F.col("age").try_cast("int"))
+    return {"age": age, "customer_since": iso_date(F.col("customer_since"))}
 
 
 def _fault() -> Column:

@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import TRANSACTION_KEY
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
 
-TRANSACTION_KEY = ("transaction_id",)
-
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Column | str = "ingest_seq"

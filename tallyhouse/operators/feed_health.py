@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import TRANSACTION_FIELDS
+from tallyhouse.domain import KEY_WITHIN_FILE, TRANSACTION_FIELDS, TRANSACTION_KEY
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.numbers import exceeds_share, percent
-from tallyhouse.functions.text import differing_fields
+from tallyhouse.functions.text import differing_fields, upper_and_stripped
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.dedup import TRANSACTION_KEY, find_repeats, first_per_key, first_positions
+from tallyhouse.operators.constraints import orphans
+from tallyhouse.operators.dedup import drop_repeats, find_repeats, first_per_key, first_positions
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.scratch import materialize
@@ -105,3 +106,26 @@ def recoverable_rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         "first_failure AS rejection_reason",
         "ingest_seq AS recovered_seq",
     )
+
+
+def refusal_causes(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Why the nightly load would refuse each file that it would: the records per reason, and where the first one is."""
+    unloadable = cleaning.unloadable_rows(cleaning.judge(records, rules), "delivery_id", "ingest_seq")
+    first_copies = drop_repeats(unloadable, find_repeats(records, KEY_WITHIN_FILE), KEY_WITHIN_FILE)
+    return first_copies.groupBy("delivery_id", "refusal_reason").agg(
+        F.count("*").alias("row_count"), F.min("ingest_seq").alias("first_seq")
+    )
+
+
+def misspelt_accounts(records: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered account ids that have no profile as written, but have one once upper-cased and stripped.
+
+    Ids compare exactly everywhere else, so each of these would be scored as an account of its own.
+    """
+    spellings = records.groupBy("account_id").agg(F.count("*").alias("row_count"))
+    unknown = orphans(spellings, customers, ["account_id"])
+    return (
+        unknown.withColumn("likely_account_id", upper_and_stripped(F.col("account_id")))
+        .join(customers.selectExpr("account_id AS likely_account_id"), "likely_account_id", "left_semi")
+        .select("account_id", "likely_account_id", "row_count")
+    )

@@ -12,6 +12,8 @@ from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.functions.csv_fields import split_fields, without_byte_order_mark, without_carriage_return
 from tallyhouse.functions.numbers import is_number
 from tallyhouse.functions.text import is_missing, null_if_missing
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ranking import running_totals
 
 _BLOCK_BITS = 16
 _BLOCK = ["file_name", "block"]
@@ -96,6 +98,15 @@ def parse_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def as_feed(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The well-formed parsed records as one feed, whose ``ingest_seq`` runs through the files in name order."""
+    sizes = files.where("outcome = 'READ'").select("file_name", "data_lines")
+    ends = running_totals(sizes, [F.asc("file_name")], {"lines_so_far": F.col("data_lines")})
+    return lookup_join(records.where("NOT is_malformed"), ends, ["file_name"], row_id="record_no").selectExpr(
+        "lines_so_far - data_lines + record_no AS ingest_seq", "bigint(NULL) AS delivery_id", *TRANSACTION_FIELDS
+    )
+
+
 def schema_drift(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per file, how its column names and its amounts depart from the transaction layout. Column order is free."""
     layouts = blocks.select(*_BLOCK, "header_seq", F.size("names").alias("width"), _place_of("amount").alias("place"))

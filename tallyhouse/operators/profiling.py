@@ -54,6 +54,5 @@ def type_spellings(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """Every spelling of the transaction type, null included, with its normal form, validity and frequency."""
     spellings = records.groupBy(F.col("transaction_type").alias("raw_type")).agg(F.count("*").alias("row_count"))
     normal = normalize_type(F.col("raw_type"))
-    return spellings.select(
-        "raw_type", normal.alias("normalized_type"), is_one_of(normal, rules.allowed_types).alias("is_valid"), "row_count"
-    )
+    is_valid = is_one_of(normal, rules.allowed_types)
+    return spellings.select("raw_type", normal.alias("normalized_type"), is_valid.alias("is_valid"), "row_count")

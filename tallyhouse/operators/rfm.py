@@ -182,9 +182,11 @@ def compare_scoring_rules(metrics: DataFrame, rule_sets: Mapping[int, Rules]) ->
         .groupBy("bins", "r_score", "rfm_total")
         .count()
     )
-    verdicts = F.array(*[verdict(*rule_set) for rule_set in rule_sets.items()])
+    verdicts = F.array(*[verdict(*rule_set) for rule_set in rule_sets.items()]).cast(
+        "array<struct<rule_set_id bigint, alert_pct int, segment string>>"
+    )
     mix = (
-        score_counts.select("*", F.inline(verdicts.cast("array<struct<rule_set_id long, alert_pct int, segment string>>")))
+        score_counts.select("*", F.inline(verdicts))
         .where("segment IS NOT NULL")
         .groupBy("rule_set_id", "alert_pct", "segment")
         .agg(F.expr("sum(count) AS customers"), F.expr("sum(count * rfm_total) / sum(count) AS avg_total"))

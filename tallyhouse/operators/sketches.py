@@ -21,7 +21,7 @@ def _distinct_sketch(name: str) -> Column:
 
 
 def amount_quantiles(transactions: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median, 90th and 99th percentile of the absolute amounts per type and category, within ``1 / accuracy`` in rank."""
+    """Median, 90th and 99th percentile of amount size per type and category, within ``1 / accuracy`` in rank."""
     size = F.abs("amount")
     groups = transactions.groupBy("transaction_type", "merchant_category").agg(
         F.count("*").alias("row_count"),
@@ -61,7 +61,9 @@ def active_accounts(transactions: DataFrame, periods: Sequence[int] = (1, 7, 30)
 def column_cardinality(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Non-null rows and estimated distinct values of each column, per delivery and (with a null id) overall."""
     summaries = [
-        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("filled"), _distinct_sketch(name).alias("sketch"))
+        F.struct(
+            F.lit(name).alias("column_name"), F.count(name).alias("filled"), _distinct_sketch(name).alias("sketch")
+        )
         for name in columns
     ]
     return (

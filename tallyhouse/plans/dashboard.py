@@ -1,4 +1,4 @@
-"""The dashboard job: publish the data behind every chart from one version of the scores. Drawing is left to a BI tool."""
+"""The dashboard job: publish the data behind every chart from one version of the scores, for a BI tool to draw."""
 
 import logging
 from functools import partial, reduce
@@ -54,7 +54,7 @@ def read_dashboard(spark: SparkSession, output: str) -> dict[str, DataFrame]:
 
 
 def dashboard_figures(datasets: dict[str, DataFrame]) -> DataFrame:
-    """Every aggregated figure as a row of ``panel``, ``segment``, ``label`` and ``value``, for tools that want one table."""
+    """Every aggregated figure as a row of ``panel``, ``segment``, ``label`` and ``value``, in a single table."""
 
     def figures(panel: str, segment: str, values: str) -> DataFrame:
         labelled = f"explode(CAST(map({values}) AS map<string, double>)) AS (label, value)"

@@ -20,6 +20,7 @@ def run_all(feed: Feed, customer_file: str, warehouse: Warehouse) -> str:
     run_transaction_etl(feed, warehouse, run_id=run_id)
     run_segmentation(customer_file, warehouse, run_id=run_id)
     with AuditTrail(warehouse, "dashboard", run_id) as audit:
-        summary = run_dashboard(warehouse.scores, warehouse.customers, warehouse.path(DASHBOARD_FOLDER), warehouse.rules)
+        output = warehouse.path(DASHBOARD_FOLDER)
+        summary = run_dashboard(warehouse.scores, warehouse.customers, output, warehouse.rules)
         audit.record("dashboard", accounts=summary.total, at_risk=summary.at_risk, alert=int(summary.alert))
     return run_id

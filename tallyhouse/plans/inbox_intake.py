@@ -9,6 +9,7 @@ from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.errors import EmptySourceError, SchemaDriftError
 from tallyhouse.operators import inbox
 from tallyhouse.operators.constraints import TableSpec
+from tallyhouse.plans.backfill import append_feed
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -61,6 +62,12 @@ def read_inbox(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return records
 
 
+def load_inbox(lines: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> dict[str, int]:
+    """Read the inbox, then clean and insert its records as :func:`append_feed` does, and return the same counts."""
+    records = read_inbox(lines, warehouse)
+    return append_feed(materialize(inbox.as_feed(records, warehouse.table(FILES).read())), warehouse, run_id)
+
+
 def check_schema_drift(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Store and return every file's verdict, and report those that are not OK as failures.
 

@@ -41,7 +41,7 @@ class Insertion:
 
 
 def insert_first_copies(records: DataFrame, warehouse: Warehouse, label: str = "") -> Insertion:
-    """Clean ``records``, which hold each id once and tell whether it ``is_stored``, and insert the new loadable ones."""
+    """Clean ``records``, which hold each id once and say if it ``is_stored``, and insert the new loadable ones."""
     judged = cleaning.judge(records, warehouse.rules)
     is_new = cleaning.is_loadable() & ~F.col("is_stored")
     new = cleaning.clean_rows(judged.where(is_new), "delivery_id", "ingest_seq")

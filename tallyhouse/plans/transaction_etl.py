@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
-from tallyhouse.domain import TRANSACTION_FIELDS
+from tallyhouse.domain import KEY_WITHIN_FILE, TRANSACTION_FIELDS
 from tallyhouse.errors import VerificationError
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.activity import counts_by_type
@@ -31,7 +31,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_ID_IN_FILE = ("delivery_id", "transaction_id")
 _COUNTS = ("rows_read", "duplicates", "rejected", "clean", "flagged", "unloadable", "inserted")
 
 LEDGER = TableSpec(
@@ -129,7 +128,7 @@ def _load_step(records: DataFrame, warehouse: Warehouse, label: str) -> tuple[li
         _, judged = in_parallel(
             spark,
             lambda: warehouse.table(PROFILES).append(profile, label),
-            lambda: drop_repeats(all_copies, find_repeats(all_copies, _ID_IN_FILE), _ID_IN_FILE),
+            lambda: drop_repeats(all_copies, find_repeats(all_copies, KEY_WITHIN_FILE), KEY_WITHIN_FILE),
         )
         files, *_ = in_parallel(
             spark,

@@ -64,6 +64,17 @@ SELECT account_id, transaction_date, if(amount > 0, 'IN', 'OUT') AS direction, c
 FROM {_COMPLETED} WHERE amount <> 0 AND abs(amount) < 5000 GROUP BY ALL HAVING total_amount >= 5000"""
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges that were booked more than once under different ids, as candidates for a refund."""
+    return activity.duplicate_charges(stored_transactions(spark, data_dir))
+
+
+DUPLICATE_CHARGES_SQL = f"""
+SELECT account_id, transaction_date, transaction_type, merchant_category, amount, count(*) AS charges,
+       (max(amount) - sum(amount))::DECIMAL(28, 2) AS excess_amount
+FROM {_COMPLETED} WHERE amount < 0 GROUP BY ALL HAVING charges > 1"""
+
+
 def unscored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that segmentation misses because they have no completed transaction."""
     return activity.unscored_customers(stored_transactions(spark, data_dir), stored_customers(spark, data_dir))

@@ -6,7 +6,7 @@ from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import feed_health
 from tallyhouse.plans import inbox_intake
 from tallyhouse.queries import sql
-from tallyhouse.queries.shared import new_warehouse, raw_feed, stored_transactions
+from tallyhouse.queries.shared import new_warehouse, raw_feed, stored_customers, stored_transactions
 from tallyhouse.sources.inputs import read_input
 
 _EXPECTED_NAMES = str(list(TRANSACTION_FIELDS))
@@ -51,6 +51,21 @@ SELECT line_seq, file_name, row_number() OVER (PARTITION BY file_name ORDER BY l
 FROM data_lines WHERE list_sort(names) = list_sort({_EXPECTED_NAMES})"""
 
 
+def inbox_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the records of the inbox files and add them to the stored transactions; returns the rows that were new."""
+    warehouse = new_warehouse(spark, data_dir, "transactions")
+    inbox_intake.load_inbox(read_input(spark, data_dir, "inbox_lines"), warehouse)
+    return warehouse.transactions.read().where("ingest_seq IS NOT NULL").select(*TRANSACTION_FIELDS, "is_flagged")
+
+
+INBOX_LOAD_JOB_SQL = f"""
+WITH raw_transactions AS (
+    SELECT *, row_number() OVER (ORDER BY file_name, line_seq) AS ingest_seq, NULL::TIMESTAMPTZ AS received_at
+    FROM ({READ_TRANSACTIONS_CSV_SQL}) WHERE NOT is_malformed),
+{sql.APPENDED}
+SELECT {sql.FIELDS}, (abs(amount) >= 5000)::INT AS is_flagged FROM appended WHERE is_new"""
+
+
 def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inbox file, whether its column names and amounts still follow the transaction layout."""
     return inbox_intake.check_schema_drift(read_input(spark, data_dir, "inbox_lines"), new_warehouse(spark, data_dir))
@@ -144,3 +159,29 @@ first_clean AS (
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_seq) = 1)
 SELECT c.* EXCLUDE (ingest_seq), k.ingest_seq AS rejected_seq, k.rejection_reason, c.ingest_seq AS recovered_seq
 FROM first_clean c JOIN kept k USING (transaction_id) WHERE NOT k.is_clean"""
+
+
+def refusal_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deliveries the nightly load would refuse and why, so that their senders can correct them."""
+    return feed_health.refusal_causes(raw_feed(spark, data_dir))
+
+
+REFUSAL_CAUSES_SQL = f"""
+WITH {sql.loaded_file_by_file()}
+SELECT delivery_id,
+       CASE WHEN transaction_id IS NULL THEN 'null_transaction_id'
+            WHEN account_id IS NULL THEN 'null_account_id'
+            ELSE 'invalid_status' END AS refusal_reason,
+       count(*) AS row_count, min(ingest_seq) AS first_seq
+FROM file_rows WHERE is_clean AND NOT is_loadable GROUP BY ALL"""
+
+
+def misspelt_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered account ids that miss their customer only by case or padding."""
+    return feed_health.misspelt_accounts(raw_feed(spark, data_dir), stored_customers(spark, data_dir))
+
+
+MISSPELT_ACCOUNT_IDS_SQL = f"""
+SELECT account_id, {sql.upper_and_stripped("account_id")} AS likely_account_id, count(*) AS row_count
+FROM raw_transactions ANTI JOIN stored_customers USING (account_id)
+WHERE likely_account_id IN (SELECT account_id FROM stored_customers) GROUP BY ALL"""

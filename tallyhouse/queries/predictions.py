@@ -1,20 +1,14 @@
 """The models, fitted to the stored transactions. Predictive ones are tested on the last month of the period."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import categories, clusters, lifetime_value, next_month, outliers
-from tallyhouse.operators import rfm
-from tallyhouse.queries.shared import new_warehouse, stored_customers, stored_transactions
-from tallyhouse.rules import DEFAULT_RULES
-
-_LAST_TRAINING_DAY = DEFAULT_RULES.as_of - timedelta(days=next_month.PERIOD_DAYS)
+from tallyhouse.models import clusters, jobs, next_month, outliers
+from tallyhouse.queries.shared import new_warehouse
 
 
 def rfm_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four customer groups that k-means finds in recency, frequency and monetary value."""
-    return clusters.rfm_clusters(rfm.account_metrics(stored_transactions(spark, data_dir)))
+    return jobs.rfm_clusters(new_warehouse(spark, data_dir, "transactions"))
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +18,7 @@ def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_flag_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A large-amount threshold for each merchant category, to compare with the flat one."""
-    return outliers.adaptive_thresholds(stored_transactions(spark, data_dir))
+    return jobs.flag_thresholds(new_warehouse(spark, data_dir, "transactions"))
 
 
 def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,21 +28,24 @@ def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's predicted chance of going silent in the last month, beside whether it did."""
-    return next_month.predict_churn(new_warehouse(spark, data_dir, "transactions", "customers"), _LAST_TRAINING_DAY)
+    return jobs.churn_backtest(new_warehouse(spark, data_dir, "transactions", "customers"))
 
 
 def next_month_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's predicted spend in the last month, beside its actual spend then and in the month before."""
-    return next_month.predict_spend(new_warehouse(spark, data_dir, "transactions", "customers"), _LAST_TRAINING_DAY)
+    return jobs.spend_backtest(new_warehouse(spark, data_dir, "transactions", "customers"))
+
+
+def next_month_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's chance of going silent and its likely spend in the month after the period, to act on now."""
+    return next_month.forecast_next_month(new_warehouse(spark, data_dir, "transactions", "customers"))
 
 
 def merchant_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest merchant category of each transaction that lacks one or dates from the last month."""
-    warehouse = new_warehouse(spark, data_dir, "transactions")
-    return categories.fill_categories(warehouse, holdout_from=_LAST_TRAINING_DAY + timedelta(days=1))
+    return jobs.merchant_categories(new_warehouse(spark, data_dir, "transactions"))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's chance of still being a customer and its expected, discounted spend over the next year."""
-    transactions, customers = stored_transactions(spark, data_dir), stored_customers(spark, data_dir)
-    return lifetime_value.lifetime_values(transactions, customers, DEFAULT_RULES.as_of)
+    return jobs.lifetime_values(new_warehouse(spark, data_dir, "transactions", "customers"))

@@ -8,12 +8,17 @@ MISSING_WORDS = """('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan'
                     '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
 NUMBER_PATTERN = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
+
+def upper_and_stripped(text: str) -> str:
+    """``text`` in upper case, without white space of any kind at its ends."""
+    return rf"regexp_replace(upper({text}), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')"
+
+
 # ``judged``: every raw record with its parsed values and verdict. ``kept``: the first record of each id.
 JUDGED = rf"""
 readings AS (
     SELECT *,
-           regexp_replace(upper(transaction_type), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
-               AS parsed_type,
+           {upper_and_stripped("transaction_type")} AS parsed_type,
            CASE WHEN transaction_date SIMILAR TO '\d{{4}}-\d\d?-\d\d?' AND transaction_date NOT LIKE '0000%'
                 THEN try_strptime(transaction_date, '%Y-%m-%d')::DATE END AS ymd,
            CASE WHEN transaction_date SIMILAR TO '\d\d?/\d\d?/\d{{4}}' AND transaction_date NOT LIKE '%0000'

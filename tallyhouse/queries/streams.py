@@ -1,4 +1,6 @@
-"""The streaming jobs, run over the files of the input tables until they have caught up. Each returns its final table."""
+"""The streaming jobs, run over the input tables until they have caught up. Each returns its final table."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,7 +82,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live daily counts of arriving and of unreadable records for each sender."""
     warehouse = new_warehouse(spark, data_dir)
     records = _in_any_order(spark, data_dir, "raw_transactions")
-    totals.start_quality_monitor(records, read_input(spark, data_dir, "deliveries"), warehouse).awaitTermination()
+    read_deliveries = partial(read_input, spark, data_dir, "deliveries")
+    totals.start_quality_monitor(records, read_deliveries, warehouse).awaitTermination()
     return warehouse.table(totals.FEED_QUALITY).read()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import CUSTOMER_FIELDS, TRANSACTION_FIELDS
 from tallyhouse.rules import Rules
+from tallyhouse.sources import filesystem
 from tallyhouse.sources.csv_files import text_schema
 
 SCHEMAS = {
@@ -25,9 +26,15 @@ SCHEMAS = {
 MAX_RULE_SETS = 1_000
 
 
+def read_parquet(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Parquet in the layout of the input ``table``. Declaring the schema spares Spark a job to discover it."""
+    filesystem.require_source(spark, source)
+    return spark.read.schema(SCHEMAS[table]).parquet(source)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table. Declaring its schema spares Spark a job to discover it."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """One input table."""
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:

@@ -96,6 +96,10 @@ class Table:
         stored = self.read_for(rows if candidates is None else candidates, self.spec.key)
         return self._write(orphans(rows, stored.hint("merge"), self.spec.key), False, "", check_key)
 
+    def compact(self) -> None:
+        """Rewrite the table as one write, to keep reading cheap. Call it while its writer is stopped cleanly."""
+        self.replace(self.read(), check_key=False)
+
     def _write(
         self, rows: DataFrame, is_full: bool, label: str, check_key: bool, parents: DataFrame | None = None
     ) -> DataFrame:
@@ -157,10 +161,11 @@ class ChangeLog:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spec = spec
         self._log = Table(spark, path, TableSpec(spec.name, {**spec.columns, "revision": "bigint"}))
+        self.folder = self._log.folder
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update ``rows``, which hold each key at most once. ``label`` works as in :meth:`Table.append`."""
-        self._log.append(rows.withColumn("revision", F.lit(self._log.folder.version() + 1)), label)
+        self._log.append(rows.withColumn("revision", F.lit(self.folder.version() + 1)), label)
 
     def read(self, without: str = "", pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The latest row of every key. ``pick_keys`` may drop whole keys from the log before it is shuffled."""

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import in_parallel
-from tallyhouse.domain import MONEY
+from tallyhouse.domain import MONEY, TRANSACTION_KEY
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.dedup import TRANSACTION_KEY, at_positions, drop_repeats, find_repeats
+from tallyhouse.operators.dedup import at_positions, drop_repeats, find_repeats
 from tallyhouse.operators.joins import lookup_join, narrow_to_keys
 from tallyhouse.plans import backfill
 from tallyhouse.plans.account_totals import scores_from_totals
@@ -41,8 +41,8 @@ LARGE_ALERTS = TableSpec(
         "province": "string",
     },
 )
-_LOAD_SEEN = TableSpec("transaction_load_seen_ids", {"transaction_id": "string"})
-_ALERTS_SEEN = TableSpec("large_alerts_seen_ids", {"transaction_id": "string", "ingest_seq": "bigint"})
+LOAD_SEEN = TableSpec("transaction_load_seen_ids", {"transaction_id": "string"})
+ALERTS_SEEN = TableSpec("large_alerts_seen_ids", {"transaction_id": "string", "ingest_seq": "bigint"})
 
 
 def start_transaction_load(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -68,7 +68,7 @@ def _start_load(records: DataFrame, warehouse: Warehouse, interval: str | None,
 
 
 def _load_batch(batch: DataFrame, label: str, warehouse: Warehouse) -> dict[str, int]:
-    seen = warehouse.table(_LOAD_SEEN)
+    seen = warehouse.table(LOAD_SEEN)
     repeats = find_repeats(
         batch,
         is_seen=seen.read_for(batch, TRANSACTION_KEY, without=label),
@@ -92,7 +92,7 @@ def start_large_alerts(records: DataFrame, warehouse: Warehouse, interval: str |
         large, positions = in_parallel(
             warehouse.spark,
             lambda: _large_with_profiles(batch, warehouse),
-            lambda: _remember_new_ids(batch, warehouse.table(_ALERTS_SEEN), label),
+            lambda: _remember_new_ids(batch, warehouse.table(ALERTS_SEEN), label),
         )
         warehouse.table(LARGE_ALERTS).append(at_positions(large, positions), label)
 

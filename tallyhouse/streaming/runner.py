@@ -21,7 +21,7 @@ def start_stream(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``write_batch(batch, label)`` for each batch, resuming from the progress that the warehouse has for ``name``.
+    """Call ``write_batch(batch, label)`` for each batch, resuming from the progress stored under ``name``.
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps polling; without, it stops when it has caught up.
     """

@@ -33,7 +33,7 @@ SETTLEMENTS = TableSpec(
     },
     key=("transaction_id",),
 )
-_CLOCK = TableSpec("settlement_clock", {"before_micros": "bigint", "after_micros": "bigint"})
+CLOCK = TableSpec("settlement_clock", {"before_micros": "bigint", "after_micros": "bigint"})
 
 
 def start_pending_settlement(
@@ -87,8 +87,8 @@ def _resolutions(batch: DataFrame, waiting: DataFrame, patience_micros: int) ->
 
 def _advance_clock(batch: DataFrame, label: str, warehouse: Warehouse) -> tuple[int | None, int | None]:
     """The latest arrival time that the stream had seen before this batch and has seen with it, in microseconds."""
-    clock = warehouse.table(_CLOCK)
+    clock = warehouse.table(CLOCK)
     earlier = clock.read_or_empty(without=label).selectExpr("after_micros AS before_micros", "after_micros")
     times = earlier.union(batch.selectExpr("NULL", "unix_micros(received_at)"))
-    reading = times.agg(*[F.max(name).alias(name) for name in _CLOCK.columns])
+    reading = times.agg(*[F.max(name).alias(name) for name in CLOCK.columns])
     return tuple(clock.append(reading, label).first())

@@ -3,6 +3,8 @@
 Spark keeps the running sums in its state store and combines each batch before the shuffle, so a hot key is harmless.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,11 +56,12 @@ ACCOUNT_STATE = TableSpec(
 
 
 def start_quality_monitor(
-    records: DataFrame, deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
+    records: DataFrame, read_deliveries: Callable[[], DataFrame], warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the numbers of arriving and of unreadable records per sender and day. Repeats count.
 
-    The state is per delivery, and senders are joined to those few sums rather than to every record.
+    The state is per delivery, and senders are joined to those few sums rather than to every record. The list of
+    deliveries is read anew for each batch, because it grows while the stream runs.
     """
     failures = [F.count_if(F.col("rejection_reason") == reason).alias(name) for name, reason in _FAILURES.items()]
     per_delivery = (
@@ -69,7 +72,7 @@ def start_quality_monitor(
 
     def publish(counts: DataFrame, label: str) -> None:
         per_sender = (
-            with_source_system(counts, deliveries)
+            with_source_system(counts, read_deliveries())
             .groupBy("source_system", "arrival_date")
             .agg(*[F.sum(name).alias(name) for name in ("row_count", *_FAILURES)])
             .withColumn("reject_pct", percent(sum(map(F.col, _FAILURES)), F.col("row_count")))

@@ -9,6 +9,7 @@ from tests.builders import HEADER, NOON, file_lines, frame, profile, raw, raw_pr
 
 WEEK = timedelta(days=7)
 NOTE = 'a, "quoted" \\ note\r\nover\ntwo lines\r'
+ODD_LINES = ['T1,"a,""b""",NA,"",x\r', "\r", "", ",,,,,,", ",,,,,,,", 'a"b', '"a"b', " "]
 
 RAW_TRANSACTIONS = [
     raw("rejected-first", amount=None),
@@ -22,6 +23,7 @@ RAW_TRANSACTIONS = [
     raw("ambiguous", account_id="B", transaction_date="03/07/2024", amount="1e2", merchant_category=NOTE),
     raw("ancient", account_id="C", transaction_date="1/1/0001", amount="+.5"),
     raw("far", account_id="D", transaction_date="12/31/9999", amount="9999999999999999.99"),
+    raw("misspelt", account_id=" b\t"),
     raw("S0", account_id="other", merchant_category=None, status="REVERSED"),
     raw("settled", delivery_id=2, status="PENDING"),
     raw("too-late", delivery_id=2, status="PENDING"),
@@ -81,8 +83,10 @@ TABLES = {
     ],
     "inbox_lines": file_lines(
         {
-            "good.csv": [f"\ufeff{HEADER}\r", 'T1,"a,""b""",NA,"",x\r', "\r", "", ",,,,,,", ",,,,,,,", 'a"b', '"a"b', " "],
+            "good.csv": [f"\ufeff{HEADER}\r", *ODD_LINES],
             "shuffled.csv": [",".join(reversed(HEADER.split(","))), "s,m,t,$5,d,a,id", "s,m,t, 1e3 "],
+            "agency-b.csv": [HEADER, "I1,A,2024-06-01,2,FEE,,FAILED", "S0,A,2024-06-01,3,FEE,,FAILED"],
+            "agency-a.csv": [HEADER, 'I1,"x', "I1,A,1/6/2024,-5e3,fee,NA,PENDING", "I2,A,2024-06-01,NaN,FEE,,FAILED"],
             "header-only.csv": [HEADER],
             "repeated-name.csv": [f"{HEADER},amount,NA", "1,2,3,4,5,6,7,text"],
             "no-amount.csv": ["status,total", "x,y", '"x'],

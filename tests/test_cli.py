@@ -5,7 +5,9 @@ import json
 import pytest
 
 from tallyhouse.cli import main
-from tests.builders import CUSTOMER_HEADER, HEADER, frame, raw, rows_of
+from tallyhouse.plans.audit import AUDIT
+from tallyhouse.streaming.totals import FEED_QUALITY
+from tests.builders import CUSTOMER_HEADER, HEADER, NOON, frame, raw, rows_of
 
 
 @pytest.fixture
@@ -21,7 +23,8 @@ def run(warehouse, capsys):
 
 def test_from_files_to_reports(run, tmp_path):
     source, customers, rules = (tmp_path / name for name in ("day.csv", "customers.csv", "rules.json"))
-    source.write_text(f"{HEADER}\nT1,A,15/06/2024,-150,debit,,COMPLETED\nT2,B,2024-01-02,-5,FEE,,COMPLETED\nT3,B,,,,,\n")
+    records = "T1,A,15/06/2024,-150,debit,,COMPLETED\nT2,B,2024-01-02,-5,FEE,,COMPLETED\nT3,B,,,,,\n"
+    source.write_text(f"{HEADER}\n{records}")
     customers.write_text(f"{CUSTOMER_HEADER}\nA,Ada Example,40,ON,2020-01-15,SAVINGS\n")
     rules.write_text(json.dumps({"flag_threshold": 100, "as_of": "2024-06-20"}))
 
@@ -36,7 +39,20 @@ def test_from_files_to_reports(run, tmp_path):
     assert run("segment-changes") == "0 accounts changed segment\n"
     assert "/lists/write=" in run("campaigns", tmp_path / "lists")
     run("customers", customers, "--merge")
-    run("inbox", source, "--strict")
+    assert "Ada Example" not in run("report", "high_value_profiles")
+    assert "/flag_thresholds/write=" in run("model", "flag_thresholds")
+
+
+def test_agency_files_are_checked_and_loaded(run, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, amount in (("b.csv", 2), ("a.csv", 1)):
+        records = f"T1,A,2024-01-02,{amount},FEE,,FAILED\n{name},A,2024-01-02,5,FEE,,FAILED\n"
+        (inbox / name).write_text(f"{HEADER}\n{records}")
+    run("inbox", inbox, "--strict")
+    run("report", "counts_by_type", status=1)
+    run("inbox", inbox, "--load")
+    assert rows_of(warehouse.transactions.read(), "transaction_id", "amount") == [("T1", 1), ("a.csv", 5), ("b.csv", 5)]
 
 
 def test_bad_data_gives_a_failing_status(run, tmp_path):
@@ -53,6 +69,20 @@ def test_parquet_feeds_are_streamed_and_merged(spark, run, warehouse, tmp_path):
     run("backfill", tmp_path / "second", "--update-status")
     assert rows_of(warehouse.transactions.read(), "transaction_id", "status") == [("T", "COMPLETED")]
 
+    trail = rows_of(warehouse.table(AUDIT).read())
+    assert run("compact").count("/audit/write=") == 2
+    assert rows_of(warehouse.table(AUDIT).read()) == trail
+
+
+def test_the_monitor_names_a_sender_as_soon_as_its_delivery_is_listed(spark, run, warehouse, tmp_path):
+    landing, deliveries = str(tmp_path / "landing"), str(tmp_path / "deliveries")
+    listing = {"delivery_id": 1, "source_system": "cards", "file_name": "1.csv", "received_at": NOON}
+    for listed, expected in (([], ("UNKNOWN", 1)), ([listing], ("cards", 2))):
+        frame(spark, "raw_transactions", [raw("T")]).write.mode("append").parquet(landing)
+        frame(spark, "deliveries", listed).write.mode("append").parquet(deliveries)
+        run("monitor", landing, deliveries)
+        assert rows_of(warehouse.table(FEED_QUALITY).read(), "source_system", "row_count") == [expected]
+
 
 def test_ready_made_queries_are_listed_and_run(spark, small_tables, tmp_path, capsys):
     assert main(["queries"]) == 0

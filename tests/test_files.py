@@ -52,7 +52,11 @@ def test_each_file_may_order_its_columns_in_its_own_way(spark, tmp_path):
         return ",".join(reversed(line.split(",")))
 
     record, customer = "T1,A,d,1,t,m,s", "A,Ada,40,ON,2020-01-15,SAVINGS"
-    contents = {"usual.csv": f"{HEADER}\n{record}", "own.csv": f"{backwards(HEADER)}\n{backwards(record)}", "void.csv": ""}
+    contents = {
+        "usual.csv": f"{HEADER}\n{record}",
+        "own.csv": f"{backwards(HEADER)}\n{backwards(record)}",
+        "void.csv": "",
+    }
     for name, text in contents.items():
         (tmp_path / name).write_text(text)
     records = read_transaction_files(spark, [str(tmp_path / name) for name in contents])

@@ -66,7 +66,8 @@ def test_amounts(spark):
         "0e99999999999": "0",
     }
     too_large = ["9999999999999999.995", "1e16", "1e999999999", "9" * 400]
-    no_number = ["NaN", "Infinity", "1,000", "$5", "(5)", "1d", "0x10", "1e", ".", "-", "1 2", "\t5", "5\n", "５", "", None]
+    no_number = ["NaN", "Infinity", "1,000", "$5", "(5)", "1d", "0x10", "1e", ".", "-", "1 2"]
+    no_number += ["\t5", "5\n", "５", "", None]
     expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(too_large + no_number)
     assert applied(spark, parse_amount, expected) == expected
 

@@ -12,6 +12,7 @@ from tallyhouse.models import categories, clusters, lifetime_value, next_month,
 from tallyhouse.models.quality import MODEL_QUALITY
 from tallyhouse.operators import rfm
 from tallyhouse.queries.shared import stored_customers, stored_transactions
+from tallyhouse.rules import Rules
 from tests.awkward_tables import STORED_TRANSACTIONS
 from tests.builders import frame, profile, rows_of, stored
 
@@ -97,7 +98,8 @@ def test_adaptive_thresholds_equal_trimming_row_by_row(any_transactions, max_tri
         while trims < max_trims and kept.min() < kept.max() > kept.mean() + 3 * kept.std():
             kept, trims = kept[kept <= kept.mean() + 3 * kept.std()], trims + 1
         threshold = np.expm1(kept.mean() + 3 * kept.std())
-        assert row[1:] == pytest.approx((len(sizes), trims, len(sizes) - len(kept), threshold, sum(sizes >= 5000)), 1e-9)
+        expected = (len(sizes), trims, len(sizes) - len(kept), threshold, sum(sizes >= 5000))
+        assert row[1:] == pytest.approx(expected, 1e-9)
     assert not amounts
 
 
@@ -126,6 +128,14 @@ def test_predicted_spend_beats_last_month_and_any_constant(holding, transactions
     assert reported(warehouse, "root_mean_squared_log_error") == pytest.approx(expected)
 
 
+def test_the_outlook_is_what_a_backtest_from_the_same_day_predicts(holding, any_transactions):
+    known_by_then = holding(any_transactions.where(F.col("transaction_date") <= CUTOFF))
+    outlook = indexed(next_month.forecast_next_month(replace(known_by_then, rules=Rules(as_of=CUTOFF))))
+    for predict in (next_month.predict_churn, next_month.predict_spend):
+        predicted = indexed(predict(holding(any_transactions), CUTOFF)).iloc[:, -1]
+        assert np.allclose(outlook[predicted.name], predicted, rtol=1e-6, atol=1e-9)
+
+
 def test_the_periods_around_the_cutoff_include_both_their_ends(spark):
     days = {"2024-05-01": 1, "2024-05-02": 2, "2024-05-31": 4, "2024-06-01": 8, "2024-06-30": 16, "2024-07-01": 32}
     rows = [stored("A", -size, transaction_date=date.fromisoformat(day)) for day, size in days.items()]

@@ -1,11 +1,16 @@
-"""Every query against its SQL statement: on the sample tables, on awkward rows, and on empty tables."""
+"""Every query against its SQL statement: on the sample tables, on awkward rows, without broadcasts and on no rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.errors import EmptySourceError
+from tallyhouse.operators import joins
+from tallyhouse.plans.reports import REPORTS, draw_report
+from tallyhouse.plans.segmentation import refresh_scores
 from tallyhouse.queries.catalog import all_queries, sql_of
+from tallyhouse.queries.shared import new_warehouse
 from tests.awkward_tables import TABLES, write_tables
 from tests.builders import spark_settings
 from tests.comparison import assert_matches_sql
@@ -13,49 +18,97 @@ from tests.comparison import assert_matches_sql
 QUERIES = all_queries()
 NEED_A_SOURCE = {
     "read_transactions_csv",
+    "inbox_load_job",
     "transaction_etl_job",
     "load_customers",
     "customer_segmentation_job",
     "raw_to_dashboard_job",
 }
 
+for_each_query = pytest.mark.parametrize("name", QUERIES)
+
+
+def assert_as_stated(result, name, data_dir):
+    if sql := sql_of(QUERIES[name]):
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        assert all(value == value for row in result.collect() for value in row), "the result holds NaN"
+
+
+def check_selected_queries(request, spark, data_dir):
+    """Check the queries whose tests use the calling fixture, several at a time, as each leaves most cores idle.
+
+    Returns a finished future for each, whose ``result()`` gives the query's DataFrame or raises what went wrong.
+    """
+
+    def check(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_as_stated(result, name, data_dir)
+        return result
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
 
 @pytest.fixture(scope="module")
-def awkward_tables(spark, tmp_path_factory):
-    return write_tables(spark, str(tmp_path_factory.mktemp("awkward")), TABLES)
+def on_the_samples(request, spark, sample_tables):
+    return check_selected_queries(request, spark, sample_tables)
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    tables = {**dict.fromkeys(TABLES, []), "rule_sets": TABLES["rule_sets"]}
-    return write_tables(spark, str(tmp_path_factory.mktemp("empty")), tables)
+def on_awkward_rows(request, spark, tmp_path_factory):
+    tables = write_tables(spark, str(tmp_path_factory.mktemp("awkward")), TABLES)
+    with spark_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+        return check_selected_queries(request, spark, tables)
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    if sql := sql_of(QUERIES[name]):
-        assert_matches_sql(result, sql, data_dir)
-    else:
-        assert all(value == value for row in result.collect() for value in row), "the result holds NaN"
-    return result
+@pytest.fixture(scope="module")
+def without_broadcasts(request, spark, small_tables):
+    with pytest.MonkeyPatch.context() as patch, spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(joins, "HOT_KEY_ROWS", 5)
+        return check_selected_queries(request, spark, small_tables)
+
 
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, tmp_path_factory):
+    tables = {**dict.fromkeys(TABLES, []), "rule_sets": TABLES["rule_sets"]}
+    return check_selected_queries(request, spark, write_tables(spark, str(tmp_path_factory.mktemp("empty")), tables))
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, sample_tables, name, capsys):
-    check(spark, name, sample_tables).explain()
+
+@for_each_query
+def test_on_the_sample_tables(on_the_samples, name, capsys):
+    on_the_samples[name].result().explain()
     assert not re.search("Python|InPandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows_in_another_time_zone(spark, awkward_tables, name):
-    with spark_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-        check(spark, name, awkward_tables)
+@for_each_query
+def test_on_awkward_rows_in_another_time_zone(on_awkward_rows, name):
+    on_awkward_rows[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
+@for_each_query
+def test_with_the_salted_joins_that_large_data_takes(without_broadcasts, name):
+    without_broadcasts[name].result()
+
+
+@for_each_query
+def test_on_empty_tables(on_no_rows, name):
     if name in NEED_A_SOURCE:
         with pytest.raises(EmptySourceError):
-            QUERIES[name](spark, empty_tables)
+            on_no_rows[name].result()
     else:
-        check(spark, name, empty_tables)
+        on_no_rows[name].result()
+
+
+@pytest.fixture(scope="module")
+def scored_warehouse(spark, small_tables):
+    warehouse = new_warehouse(spark, small_tables, "transactions", "customers")
+    refresh_scores(warehouse)
+    return warehouse
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_from_the_warehouse_equals_the_query_of_its_name(scored_warehouse, small_tables, name):
+    assert_as_stated(draw_report(name, scored_warehouse), name, small_tables)

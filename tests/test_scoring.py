@@ -21,7 +21,8 @@ def metrics_of(spark, values):
 
 
 def scores_of(spark, totals):
-    scores = small_frame(spark, [(f"A{n}", total) for n, total in enumerate(totals)], "account_id string, rfm_total int")
+    rows = [(f"A{n}", total) for n, total in enumerate(totals)]
+    scores = small_frame(spark, rows, "account_id string, rfm_total int")
     return scores.withColumns({"segment": rfm.segment_of(F.col("rfm_total"), F.lit(1)), "monetary_avg": F.lit(1.0)})
 
 

@@ -4,8 +4,6 @@ from dataclasses import replace
 from itertools import batched
 from pathlib import Path
 
-import pytest
-
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning, rfm
 from tallyhouse.plans.audit import AUDIT
@@ -102,7 +100,7 @@ def test_open_transactions_survive_a_crash(spark, warehouse, small_tables):
 
 def test_the_quality_monitor_counts_a_repeated_batch_once(spark, warehouse, small_tables):
     def start(records, target):
-        return totals.start_quality_monitor(records, read_input(spark, small_tables, "deliveries"), target)
+        return totals.start_quality_monitor(records, lambda: read_input(spark, small_tables, "deliveries"), target)
 
     run_with_a_crash(start, warehouse, raw_feed(spark, small_tables), "feed_quality")
     assert_matches_sql(warehouse.table(totals.FEED_QUALITY).read(), streams.STREAM_QUALITY_MONITOR_SQL, small_tables)
