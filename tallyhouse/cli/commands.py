@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import inventory
 from tallyhouse.errors import DataError
 from tallyhouse.models.jobs import MODELS, run_model
 from tallyhouse.plans import backfill, customer_load, inbox_intake, rescoring, transaction_etl
-from tallyhouse.plans.audit import AUDIT
 from tallyhouse.plans.campaigns import export_campaign_lists
 from tallyhouse.plans.dashboard import run_dashboard
 from tallyhouse.plans.end_to_end import DASHBOARD_FOLDER, run_all
@@ -78,17 +78,6 @@ _STREAMS = {
     "account-state": (totals.start_account_state, "stored_transactions"),
 }
 
-# The tables that gain a small write with every run or batch.
-_APPENDED = (
-    AUDIT,
-    ingest.QUARANTINE,
-    ingest.LARGE_ALERTS,
-    ingest.LOAD_SEEN,
-    ingest.ALERTS_SEEN,
-    settlement.CLOCK,
-)
-_UPDATED = (settlement.SETTLEMENTS, totals.DAILY_TOTALS, totals.ACCOUNT_STATE)
-
 
 def _open(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, Rules.from_json(args.rules) if args.rules else DEFAULT_RULES)
@@ -241,21 +230,16 @@ def _report(args: Namespace) -> None:
 
 @_command("sql", _option("statement", "a Spark SQL query"), *_RESULT, *_WAREHOUSE)
 def _sql(args: Namespace) -> None:
-    """Run Spark SQL over the tables transactions, customers and rfm_scores."""
+    """Run Spark SQL over the warehouse's tables, which SHOW TABLES lists."""
     warehouse = _open(args)
-    warehouse.register_views()
+    inventory.register_views(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
 @_command("compact", _switch("--transactions", "rewrite the transactions table too"), *_WAREHOUSE)
 def _compact(args: Namespace) -> None:
-    """Merge the small writes that runs and batches leave, and print the folders that this frees. Stop streams first."""
-    warehouse = _open(args)
-    tables = [*map(warehouse.table, _APPENDED), *map(warehouse.change_log, _UPDATED)]
-    for table in [*tables, warehouse.transactions] if args.transactions else tables:
-        if len(table.folder.current()) > 1:
-            table.compact()
-            print(*table.folder.superseded(), sep="\n")
+    """Merge the small writes that stopped streams have left, and print the folders that are no longer read."""
+    print(*inventory.compact(_open(args), args.transactions), sep="\n")
 
 
 @_command(

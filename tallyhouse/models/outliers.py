@@ -1,13 +1,11 @@
 """Two ways to find unusual amounts that one flat reporting threshold misses: per category, and per account."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_large
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.joins import broadcast_join, fits_broadcast, lookup_join, salted_join
+from tallyhouse.operators.joins import lookup_join, size_in_bytes
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -56,9 +54,10 @@ def adaptive_thresholds(transactions: DataFrame, rules: Rules = DEFAULT_RULES, m
     )
     open_groups, finished = materialize(untrimmed), None
     # The groups only get fewer, so one measurement holds for every trim.
-    join = broadcast_join if fits_broadcast(open_groups) else partial(salted_join, row_id="amount")
+    group_bytes = size_in_bytes(open_groups)
     for trims in range(max_trims + 1):
-        kept = join(sizes, open_groups, ["merchant_category"]).where("x <= ceiling")
+        in_group = lookup_join(sizes, open_groups, ["merchant_category"], row_id="amount", lookup_bytes=group_bytes)
+        kept = in_group.where("x <= ceiling")
         measured = materialize(_measure(kept, untrimmed.columns)).withColumn("rounds", F.lit(trims))
         is_open = F.col("has_outlier") & F.lit(trims < max_trims)
         open_groups, done = measured.where(is_open).select(*untrimmed.columns), measured.where(~is_open)

@@ -9,7 +9,7 @@ from tallyhouse.functions.numbers import exceeds_share, percent
 from tallyhouse.functions.text import differing_fields, upper_and_stripped
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import orphans
-from tallyhouse.operators.dedup import drop_repeats, find_repeats, first_per_key, first_positions
+from tallyhouse.operators.dedup import drop_repeats, find_repeats, first_positions
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.scratch import materialize
@@ -68,12 +68,16 @@ def reconcile_with_stored(records: DataFrame, stored: DataFrame, rules: Rules =
     )
 
 
+def _copies_of_repeated_ids(records: DataFrame) -> DataFrame:
+    """All records of the non-null ids that occur more than once, each with the ``first_seq`` of its id."""
+    identified = records.where("transaction_id IS NOT NULL")
+    return lookup_join(identified, find_repeats(identified), TRANSACTION_KEY, row_id="ingest_seq")
+
+
 def conflicting_duplicates(records: DataFrame) -> DataFrame:
     """The dropped repeats whose text differs from the record that was kept, and in which fields."""
-    identified = records.where("transaction_id IS NOT NULL").select(
-        "transaction_id", "ingest_seq", "delivery_id", F.struct(*_COMPARED_FIELDS).alias("text")
-    )
-    copies = materialize(lookup_join(identified, find_repeats(identified), TRANSACTION_KEY, row_id="ingest_seq"))
+    texts = records.select("transaction_id", "ingest_seq", "delivery_id", F.struct(*_COMPARED_FIELDS).alias("text"))
+    copies = materialize(_copies_of_repeated_ids(texts))
     kept = copies.where("ingest_seq = first_seq").selectExpr(
         "transaction_id", "ingest_seq AS kept_seq", "delivery_id AS kept_delivery", "text AS kept_text"
     )
@@ -93,18 +97,18 @@ def conflicting_duplicates(records: DataFrame) -> DataFrame:
 
 def recoverable_rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each id whose first record was rejected, the earliest later copy that passes, cleaned and ready to replay."""
-    identified = records.where("transaction_id IS NOT NULL")
-    rejected = cleaning.first_copy_rejects(identified, rules).selectExpr(
-        "transaction_id", "ingest_seq AS rejected_seq", "rejection_reason AS first_failure"
-    )
-    later = lookup_join(identified, materialize(rejected), TRANSACTION_KEY, row_id="ingest_seq")
-    passing = cleaning.clean_rows(cleaning.judge(later, rules), "ingest_seq", "rejected_seq", "first_failure")
-    return first_per_key(passing).selectExpr(
-        *TRANSACTION_FIELDS,
-        "is_flagged",
-        "rejected_seq",
-        "first_failure AS rejection_reason",
-        "ingest_seq AS recovered_seq",
+    clean_seq = F.when(F.isnull("rejection_reason"), F.col("ingest_seq"))
+    return (
+        cleaning.judge(_copies_of_repeated_ids(records), rules)
+        .groupBy("transaction_id")
+        .agg(
+            F.min_by(F.struct(*cleaning.cleaned_fields(), "is_flagged"), clean_seq).alias("first_clean"),
+            F.min("ingest_seq").alias("rejected_seq"),
+            F.min_by("rejection_reason", "ingest_seq").alias("rejection_reason"),
+            F.min(clean_seq).alias("recovered_seq"),
+        )
+        .where("recovered_seq > rejected_seq")
+        .select("first_clean.*", "rejected_seq", "rejection_reason", "recovered_seq")
     )
 
 

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
 
+_HASH_TABLE_BYTES = 64 * 1024 * 1024
 # A key outside the heaviest 1,000 holds under a thousandth of the rows, and is joined like any other.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and tell whether every executor can hold a copy."""
+def size_in_bytes(rows: DataFrame) -> int:
+    """About how much memory ``rows`` take, measured in one pass over them."""
     unsized = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
     row_bytes = [str(8 * (len(rows.columns) + 1)), *[f"coalesce(octet_length(string({name})), 0)" for name in unsized]]
-    return rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0] <= BROADCAST_BYTES
+    return rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
 
 
 def narrow_to_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -30,44 +31,43 @@ def narrow_to_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     small load does not shuffle years of history. A large batch gets the whole history.
     """
     keys = batch.select(*key)
-    return broadcast_join(history, keys, key, "left_semi") if fits_broadcast(keys) else history
+    if size_in_bytes(keys) > BROADCAST_BYTES:
+        return history
+    return _join(history, F.broadcast(keys), key, "left_semi")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: Column | str,
+    how: str = "inner",
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per ``key``; ``how`` is ``inner`` or ``left``.
 
-    A lookup that is measured to be small is broadcast, and any other goes through :func:`salted_join`. The key of
-    ``rows`` and all of ``lookup`` are read twice, so both should be tables or materialised results.
+    The lookup is measured, unless the caller knows that it takes at most ``lookup_bytes``, and broadcast if it is
+    small. Otherwise the rows of each hot key are spread over all shuffle partitions by a hash of ``row_id``, and only
+    the lookup rows of those keys are repeated to meet them. The key of ``rows`` and all of ``lookup`` are read twice,
+    so both should be tables or materialised results.
     """
-    if fits_broadcast(lookup):
-        return broadcast_join(rows, lookup, key, how)
-    return salted_join(rows, lookup, key, row_id, how)
+    size = size_in_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    if size <= BROADCAST_BYTES:
+        return _join(rows, F.broadcast(lookup), key, how)
 
-
-def broadcast_join(rows: DataFrame, small: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join without shuffling ``rows``. The caller must have checked ``small`` with :func:`fits_broadcast`."""
-    return _join(rows, F.broadcast(small), key, how)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: Column | str, how: str = "inner"
-) -> DataFrame:
-    """Join by a shuffle in which the rows of each hot key are spread over all partitions by a hash of ``row_id``.
-
-    Only the lookup rows of those keys are repeated to meet them.
-    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A hash join spares the rows a sort, but cannot spill its share of the lookup.
+    method = "shuffle_hash" if size / partitions <= _HASH_TABLE_BYTES else "merge"
     hot = _hot_key_hashes(rows, key)
     if not hot:
-        return _join(rows, lookup.hint("merge"), key, how)
+        return _join(rows, lookup.hint(method), key, how)
 
     is_hot = F.xxhash64(*key).isin(hot)
     # Salts land on partitions by hash, so several per partition even out the collisions.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * partitions
     spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return _join(spread, repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    return _join(spread, repeated.hint(method), [*key, "_salt"], how).drop("_salt")
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -19,5 +19,5 @@ def export_campaign_lists(warehouse: Warehouse, output: str) -> DataFrame:
     contacts = campaign_lists(scores_from_totals(warehouse), warehouse.customers.read())
     folders = {"for_campaign": F.col("campaign"), "in_province": F.url_encode("province")}
     with VersionedFolder(warehouse.spark, output).writing() as export:
-        write_csv(contacts.withColumns(folders), export, list(folders))
+        write_csv(contacts.withColumns(folders).sortWithinPartitions(*folders, "call_order"), export, list(folders))
     return read_written_csv(warehouse.spark, export, contacts.schema.toDDL())

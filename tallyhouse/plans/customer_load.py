@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import CUSTOMER_FIELDS
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.customers import invalid_customers, valid_customers
+from tallyhouse.operators.customers import invalid_customers, judge_customers, valid_customers
 from tallyhouse.operators.merges import count_actions, merge_profiles
 from tallyhouse.plans.audit import AuditTrail
 from tallyhouse.sources.tables import Table
@@ -21,23 +21,25 @@ def replace_customers(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     An account that is absent from the file, or invalid in it, vanishes.
     """
-    return _publish(valid_customers(records), warehouse.customers, records, warehouse)
+    judged = judge_customers(records)
+    return _publish(valid_customers(judged), warehouse.customers, judged, warehouse)
 
 
 def upsert_customers(records: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Like :func:`replace_customers`, but such an account keeps its stored profile. Adds a ``merge_action``."""
     with AuditTrail(warehouse, "upsert_customers", run_id) as audit:
-        merged = merge_profiles(warehouse.customers.read_or_empty(), valid_customers(records))
-        written = _publish(merged, warehouse.table(CUSTOMERS.with_columns(merge_action="string")), records, warehouse)
+        judged = judge_customers(records)
+        merged = merge_profiles(warehouse.customers.read_or_empty(), valid_customers(judged))
+        written = _publish(merged, warehouse.table(CUSTOMERS.with_columns(merge_action="string")), judged, warehouse)
         audit.record("merge", **count_actions(written))
         return written
 
 
-def _publish(profiles: DataFrame, table: Table, records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace ``table`` with ``profiles`` and the quarantine with the invalid ``records``, and return the table."""
+def _publish(profiles: DataFrame, table: Table, judged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace ``table`` with ``profiles`` and the quarantine with the file's invalid rows, and return the table."""
     written, _ = in_parallel(
         warehouse.spark,
         lambda: table.replace(profiles),
-        lambda: warehouse.table(QUARANTINE).replace(invalid_customers(records)),
+        lambda: warehouse.table(QUARANTINE).replace(invalid_customers(judged)),
     )
     return written

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators import activity, segment_reports, sketches
+from tallyhouse.operators import activity, history, segment_reports, sketches
+from tallyhouse.plans.rescoring import score_history
 from tallyhouse.sources.warehouse import Warehouse
 
 # Each report's operator, and the inputs that it takes, in order.
@@ -26,6 +27,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "province_segment_counts": (segment_reports.province_segment_counts, ("scores", "customers")),
     "province_segment_pivot": (segment_reports.province_segment_pivot, ("scores", "customers")),
     "account_type_drilldown": (segment_reports.account_type_drilldown, ("scores", "customers", "rules")),
+    "segment_drift_alert": (history.segment_drift, ("score_history", "rules")),
     "unscored_customers": (activity.unscored_customers, ("transactions", "customers")),
     "segment_category_mix": (activity.segment_category_mix, ("transactions", "rules")),
     "activity_cube": (activity.activity_cube, ("transactions", "customers", "rules")),
@@ -43,6 +45,7 @@ def draw_report(name: str, warehouse: Warehouse) -> DataFrame:
         "transactions": warehouse.transactions.read,
         "customers": warehouse.customers.read,
         "scores": warehouse.scores.read,
+        "score_history": score_history(warehouse).read,
         "rules": lambda: warehouse.rules,
         "as_of": lambda: warehouse.rules.as_of,
     }

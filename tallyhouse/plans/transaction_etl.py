@@ -122,26 +122,37 @@ def _pending_steps(feed: Feed, warehouse: Warehouse, max_files: int | None, file
 
 def _load_step(records: DataFrame, warehouse: Warehouse, label: str) -> tuple[list[Row], int]:
     """Profile, clean and load some deliveries. Returns a row of counts for each, and the number of rows written."""
-    spark = warehouse.spark
-    with staged(cleaning.judge(records, warehouse.rules)) as all_copies:
-        profile = profile_columns(all_copies, TRANSACTION_FIELDS, by=["delivery_id"])
-        _, judged = in_parallel(
-            spark,
-            lambda: warehouse.table(PROFILES).append(profile, label),
-            lambda: drop_repeats(all_copies, find_repeats(all_copies, KEY_WITHIN_FILE), KEY_WITHIN_FILE),
+    with staged(cleaning.judge(records, warehouse.rules)) as judged:
+        outcome, _ = in_parallel(
+            warehouse.spark,
+            lambda: _load_judged(judged, warehouse, label),
+            lambda: warehouse.table(PROFILES).append(_profile(judged), label),
         )
-        files, *_ = in_parallel(
-            spark,
-            judged.groupBy("delivery_id").agg(*cleaning.outcome_counts()).collect,
-            lambda: warehouse.table(REJECTS, CsvTable).append(cleaning.rejected_rows(judged, "delivery_id"), label),
-            lambda: warehouse.table(REFUSALS, CsvTable).append(cleaning.unloadable_rows(judged, "delivery_id"), label),
-        )
-        refused = sorted(file.delivery_id for file in files if file.unloadable)
-        if refused:
-            log.warning("deliveries refused for the records in table %s: %s", REFUSALS.name, refused)
-        accepted = cleaning.clean_rows(judged.where(~in_deliveries(refused)), "delivery_id", "ingest_seq")
-        earliest = first_per_key(accepted, order="delivery_id")
-        return files, warehouse.transactions.insert_new(earliest, candidates=all_copies, check_key=False).count()
+    return outcome
+
+
+def _profile(records: DataFrame) -> DataFrame:
+    """Each delivery's text as it came, repeats included."""
+    return profile_columns(records, TRANSACTION_FIELDS, by=["delivery_id"])
+
+
+def _load_judged(all_copies: DataFrame, warehouse: Warehouse, label: str) -> tuple[list[Row], int]:
+    judged = drop_repeats(all_copies, find_repeats(all_copies, KEY_WITHIN_FILE), KEY_WITHIN_FILE)
+    files = judged.groupBy("delivery_id").agg(*cleaning.outcome_counts()).collect()
+    refused = sorted(file.delivery_id for file in files if file.unloadable)
+    if refused:
+        log.warning("deliveries refused for the records in table %s: %s", REFUSALS.name, refused)
+
+    accepted = cleaning.clean_rows(judged.where(~in_deliveries(refused)), "delivery_id", "ingest_seq")
+    earliest = first_per_key(accepted, order="delivery_id")
+    causes = cleaning.unloadable_rows(judged.where(in_deliveries(refused)), "delivery_id")
+    written, *_ = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.transactions.insert_new(earliest, candidates=all_copies, check_key=False),
+        lambda: warehouse.table(REJECTS, CsvTable).append(cleaning.rejected_rows(judged, "delivery_id"), label),
+        lambda: warehouse.table(REFUSALS, CsvTable).append(causes, label),
+    )
+    return files, written.count()
 
 
 def _record_step(delivery_ids: list[int], files: list[Row], warehouse: Warehouse, run_id: str) -> list[dict]:

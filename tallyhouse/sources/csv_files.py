@@ -12,6 +12,7 @@ from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import CUSTOMER_FIELDS, TRANSACTION_FIELDS
 from tallyhouse.errors import EmptySourceError, SchemaDriftError
 from tallyhouse.functions.text import null_if_missing
+from tallyhouse.scratch import materialize
 from tallyhouse.sources import filesystem
 
 # Headed RFC 4180. Left to its defaults, Spark escapes quotes with a backslash, trims values on writing, and takes a NUL
@@ -52,7 +53,10 @@ def read_written_csv(spark: SparkSession, paths: str | list[str], schema: str) -
 
 
 def _position_in_file() -> Column:
-    """A number that grows with the line within each file of up to 4 TB, even if several tasks read the file."""
+    """A number that grows with the line within each file of up to 4 TB, even if several tasks read the file.
+
+    Only the order is fixed. The numbers depend on how Spark splits the files, which changes with the cluster's size.
+    """
     split = F.shiftright("_metadata.file_block_start", _SMALLEST_SPLIT_BITS)
     return F.shiftleft(split, _ROW_NUMBER_BITS) + F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1)
 
@@ -66,7 +70,7 @@ def _layout(spark: SparkSession, path: str, fields: Sequence[str]) -> str:
 
 
 def read_transaction_files(spark: SparkSession, files: Sequence[str], multiline: bool = True) -> DataFrame:
-    """Delivered transaction files as text, with ``file_uri`` and the line order ``ingest_seq``.
+    """Delivered transaction files as text, with ``file_uri`` and an ``ingest_seq`` that orders each file's lines.
 
     Each file may order the seven fields in its own way. Words for a missing value become null. ``multiline`` allows
     line breaks inside quotes, at the price of one task per file; turn it off for huge files that have none.
@@ -100,10 +104,14 @@ def read_customer_file(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Text files of any layout as ``line_seq``, ``file_name`` and ``line_text``. Large files are read in parallel."""
+    """Text files of any layout as ``line_seq``, ``file_name`` and ``line_text``. Large files are read in parallel.
+
+    The lines are materialised, so that every pass over them sees the same numbers.
+    """
     filesystem.require_source(spark, source)
-    return spark.read.text(source, lineSep="\n").select(
+    lines = spark.read.text(source, lineSep="\n").select(
         _position_in_file().alias("line_seq"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line_text"),
     )
+    return materialize(lines)

@@ -163,6 +163,10 @@ class ChangeLog:
         self._log = Table(spark, path, TableSpec(spec.name, {**spec.columns, "revision": "bigint"}))
         self.folder = self._log.folder
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self._log.exists()
+
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update ``rows``, which hold each key at most once. ``label`` works as in :meth:`Table.append`."""
         self._log.append(rows.withColumn("revision", F.lit(self.folder.version() + 1)), label)

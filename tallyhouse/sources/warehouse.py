@@ -125,9 +125,3 @@ class Warehouse:
         for table in tables:
             table.create_if_absent()
         return tables
-
-    def register_views(self) -> None:
-        """Make the current version of each existing main table available to ``spark.sql`` under its name."""
-        for table in (self.transactions, self.customers, self.scores):
-            if table.exists():
-                table.read().createOrReplaceTempView(table.spec.name)

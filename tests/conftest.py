@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import build_session
 from tallyhouse.sources.warehouse import Warehouse
+from tests.awkward_tables import TABLES, write_tables
 
 # Every example is a Spark job, so there are few, each with many values.
 settings.register_profile(
@@ -35,6 +36,11 @@ def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> str:
+    return write_tables(spark, str(tmp_path_factory.mktemp("awkward")), TABLES)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

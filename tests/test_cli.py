@@ -60,6 +60,8 @@ def test_bad_data_gives_a_failing_status(run, tmp_path):
     run("load", source, status=1)
     source.write_text(f"{HEADER}\nT1,A,2024-01-02,-5,FEE,,SETTLED\n")
     assert "'REFUSED': 1" in run("load", source, status=1)
+    causes = "SELECT outcome || '/' || refusal_reason FROM delivery_ledger JOIN delivery_refusals USING (delivery_id)"
+    assert "REFUSED/invalid_status" in run("sql", causes)
 
 
 def test_parquet_feeds_are_streamed_and_merged(spark, run, warehouse, tmp_path):

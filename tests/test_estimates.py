@@ -1,6 +1,7 @@
 """Each estimate stays within its stated error of the exact answer."""
 
 import numpy as np
+import pytest
 
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning, rfm, sketches
@@ -10,6 +11,11 @@ from tests.builders import frame, raw, rows_of, stored
 from tests.comparison import duckdb_over
 
 
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def exact(data_dir, sql):
     with duckdb_over(data_dir) as connection:
         return connection.sql(sql).fetchall()
@@ -23,8 +29,8 @@ def test_sketched_cuts_lie_within_a_thousandth_of_the_accounts(spark):
         assert np.abs(np.array(cuts) - [accounts / 3, 2 * accounts / 3]).max() <= 0.001 * accounts
 
 
-def test_approximate_scores_rise_with_the_metric_and_split_near_the_tertiles(spark, sample_tables):
-    scores = estimates.approx_rfm_scores(spark, sample_tables).toPandas()
+def test_approximate_scores_rise_with_the_metric_and_split_near_the_tertiles(spark, tables):
+    scores = estimates.approx_rfm_scores(spark, tables).toPandas()
     accounts = len(scores)
     slack = int(0.001 * accounts + 1)
     for metric, bins in zip(rfm.METRICS, (4 - scores.r_score, scores.f_score, scores.m_score), strict=True):
@@ -35,10 +41,10 @@ def test_approximate_scores_rise_with_the_metric_and_split_near_the_tertiles(spa
             assert cut < scores[metric][bins > step].min()
 
 
-def test_amount_quantiles_are_amounts_of_nearly_the_right_rank(spark, sample_tables):
+def test_amount_quantiles_are_amounts_of_nearly_the_right_rank(spark, tables):
     sql = "SELECT transaction_type, merchant_category, list(abs(amount)) FROM stored_transactions GROUP BY ALL"
-    groups = {(kind, category): sorted(amounts) for kind, category, amounts in exact(sample_tables, sql)}
-    for row in estimates.approx_amount_quantiles(spark, sample_tables).collect():
+    groups = {(kind, category): sorted(amounts) for kind, category, amounts in exact(tables, sql)}
+    for row in estimates.approx_amount_quantiles(spark, tables).collect():
         amounts = groups.pop((row.transaction_type, row.merchant_category))
         size = len(amounts)
         assert (row.row_count, row.max_amount) == (size, amounts[-1])
@@ -53,7 +59,7 @@ def test_the_largest_possible_amount_is_its_own_quantile(spark):
     assert sketches.amount_quantiles(frame(spark, "stored_transactions", [largest])).first().p50 == largest["amount"]
 
 
-def test_active_accounts_are_within_five_percent(spark, sample_tables):
+def test_active_accounts_are_within_five_percent(spark, tables):
     sql = """
         WITH completed AS (SELECT account_id, transaction_date FROM stored_transactions WHERE status = 'COMPLETED')
         SELECT day, count(*) FILTER (day = transaction_date),
@@ -61,19 +67,19 @@ def test_active_accounts_are_within_five_percent(spark, sample_tables):
                count(DISTINCT account_id) FILTER (day - transaction_date < 7), count(DISTINCT account_id)
         FROM (SELECT DISTINCT transaction_date AS day FROM completed)
         JOIN completed ON day - transaction_date BETWEEN 0 AND 29 GROUP BY day ORDER BY day"""
-    estimated = rows_of(estimates.approx_active_accounts(spark, sample_tables))
-    for got, wanted in zip(estimated, exact(sample_tables, sql), strict=True):
+    estimated = rows_of(estimates.approx_active_accounts(spark, tables))
+    for got, wanted in zip(estimated, exact(tables, sql), strict=True):
         assert got[:2] == wanted[:2]
         assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(got[2:], wanted[2:], strict=True))
 
 
-def test_distinct_values_are_within_five_percent(spark, sample_tables):
+def test_distinct_values_are_within_five_percent(spark, tables):
     sql = f"""
         SELECT delivery_id, name, count(text), count(DISTINCT text)
         FROM raw_transactions UNPIVOT INCLUDE NULLS (text FOR name IN ({", ".join(TRANSACTION_FIELDS)}))
         GROUP BY name, ROLLUP (delivery_id) ORDER BY delivery_id NULLS FIRST, name"""
-    estimated = rows_of(estimates.approx_column_cardinality(spark, sample_tables))
-    for got, wanted in zip(estimated, exact(sample_tables, sql), strict=True):
+    estimated = rows_of(estimates.approx_column_cardinality(spark, tables))
+    for got, wanted in zip(estimated, exact(tables, sql), strict=True):
         assert got[:3] == wanted[:3] and abs(got[3] - wanted[3]) <= max(5, 0.05 * wanted[3])
 
 
@@ -93,3 +99,8 @@ def test_the_reject_sample_is_even_and_independent_of_storage(spark, sample_tabl
         drawn = {row[:-1] for row in sample if row[-2:] == (reason, len(eligible))}
         assert len(drawn) == 100 and drawn <= set(eligible)
         assert 25 <= len(drawn & set(eligible[: len(eligible) // 2])) <= 75
+
+
+def test_a_reason_with_few_rejects_is_sampled_whole(spark, awkward_tables):
+    sample = estimates.reject_review_sample(spark, awkward_tables).drop("reason_rows")
+    assert rows_of(sample) == rows_of(cleaning.first_copy_rejects(raw_feed(spark, awkward_tables)))

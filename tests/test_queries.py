@@ -8,9 +8,10 @@ import pytest
 from tallyhouse.errors import EmptySourceError
 from tallyhouse.operators import joins
 from tallyhouse.plans.reports import REPORTS, draw_report
+from tallyhouse.plans.rescoring import rescore_weeks
 from tallyhouse.plans.segmentation import refresh_scores
 from tallyhouse.queries.catalog import all_queries, sql_of
-from tallyhouse.queries.shared import new_warehouse
+from tallyhouse.queries.shared import PERIOD, new_warehouse
 from tests.awkward_tables import TABLES, write_tables
 from tests.builders import spark_settings
 from tests.comparison import assert_matches_sql
@@ -57,10 +58,9 @@ def on_the_samples(request, spark, sample_tables):
 
 
 @pytest.fixture(scope="module")
-def on_awkward_rows(request, spark, tmp_path_factory):
-    tables = write_tables(spark, str(tmp_path_factory.mktemp("awkward")), TABLES)
+def on_awkward_rows(request, spark, awkward_tables):
     with spark_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-        return check_selected_queries(request, spark, tables)
+        return check_selected_queries(request, spark, awkward_tables)
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +106,7 @@ def test_on_empty_tables(on_no_rows, name):
 def scored_warehouse(spark, small_tables):
     warehouse = new_warehouse(spark, small_tables, "transactions", "customers")
     refresh_scores(warehouse)
+    rescore_weeks(warehouse, *PERIOD)
     return warehouse
 
 

@@ -19,6 +19,8 @@ from tallyhouse.scratch import shared_folder, small_frame, staged
 from tests.builders import rows_of, spark_settings
 
 AS_ON_LARGE_DATA = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"BROADCAST_BYTES": 0}
+SALTED = NO_BROADCAST | {"HOT_KEY_ROWS": 500}
 
 
 @given(st.lists(st.floats(min_value=-1e18, max_value=1e18) | st.sampled_from([0.0, 4.95]), min_size=1, max_size=60))
@@ -64,7 +66,7 @@ def test_running_totals_equal_a_window_when_a_group_spans_many_slices(spark, gro
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limits", [{}, {"BROADCAST_BYTES": 0}, {"BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 500}])
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST, SALTED, SALTED | {"_HASH_TABLE_BYTES": 0}])
 def test_every_way_of_looking_up_equals_a_plain_join(spark, monkeypatch, how, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(joins, name, limit)
@@ -77,19 +79,19 @@ def test_every_way_of_looking_up_equals_a_plain_join(spark, monkeypatch, how, li
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     rows = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS k")
     with spark_settings(spark, AS_ON_LARGE_DATA):
-        joined = joins.salted_join(rows, spark.range(30_000).selectExpr("id AS k", "id AS v"), ["k"], "id", "left")
+        joined = joins.lookup_join(rows, spark.range(30_000).selectExpr("id AS k", "id AS v"), ["k"], "id", "left")
         per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert max(per_task.values()) < 30_000 / 5
 
 
-def test_the_broadcast_check_weighs_bytes_not_rows(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
-    assert joins.fits_broadcast(spark.range(100))
+def test_the_broadcast_check_weighs_bytes_not_rows(spark):
+    assert joins.size_in_bytes(spark.range(100)) <= 10_000
     for note in ("repeat('x', 10000)", "struct(repeat('x', 10000))"):
-        assert not joins.fits_broadcast(spark.range(2).selectExpr(f"{note} AS note"))
+        assert joins.size_in_bytes(spark.range(2).selectExpr(f"{note} AS note")) > 20_000
 
 
 def test_history_is_narrowed_only_for_a_small_batch(spark, monkeypatch):
