@@ -4,15 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted shapes of a date. Spark's cast, which then checks the calendar, would alone also take padding and times.
-_DASHED = r"^(?!0000)\d{4}-\d\d?+-\d\d?+\z"
-_SLASHED = r"^(\d\d?+)/(\d\d?+)/(?!0000)(\d{4})\z"
+_DASHED = r"^\d\d\d\d-\d\d?-\d\d?\z"
+_SLASHED = r"^(\d\d?)/(\d\d?)/(?!0000)(\d\d\d\d)\z"
 
 _SECONDS_PER_DAY = 86_400
 
 
 def year_first_date(text: Column) -> Column:
     """The date written as ``2024-3-5`` or ``2024-03-05``, else null."""
-    return F.when(text.rlike(_DASHED), text.try_cast("date"))
+    return F.when(text.rlike(_DASHED) & ~text.startswith("0000"), text.try_cast("date"))
 
 
 def day_first_date(text: Column) -> Column:

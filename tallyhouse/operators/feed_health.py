@@ -71,7 +71,8 @@ def reconcile_with_stored(records: DataFrame, stored: DataFrame, rules: Rules =
 def _copies_of_repeated_ids(records: DataFrame) -> DataFrame:
     """All records of the non-null ids that occur more than once, each with the ``first_seq`` of its id."""
     identified = records.where("transaction_id IS NOT NULL")
-    return lookup_join(identified, find_repeats(identified), TRANSACTION_KEY, row_id="ingest_seq")
+    repeats = find_repeats(identified)
+    return lookup_join(identified, repeats, TRANSACTION_KEY, row_id="ingest_seq", rows_per_key="copies")
 
 
 def conflicting_duplicates(records: DataFrame) -> DataFrame:

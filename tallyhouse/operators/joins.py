@@ -43,31 +43,32 @@ def lookup_join(
     row_id: Column | str,
     how: str = "inner",
     lookup_bytes: int | None = None,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per ``key``; ``how`` is ``inner`` or ``left``.
 
-    The lookup is measured, unless the caller knows that it takes at most ``lookup_bytes``, and broadcast if it is
-    small. Otherwise the rows of each hot key are spread over all shuffle partitions by a hash of ``row_id``, and only
-    the lookup rows of those keys are repeated to meet them. The key of ``rows`` and all of ``lookup`` are read twice,
-    so both should be tables or materialised results.
+    A small lookup is broadcast. Otherwise the rows of each hot key are spread over all shuffle partitions by a hash of
+    ``row_id``, and only the lookup rows of those keys are repeated to meet them.
+
+    The lookup is measured and the rows are sampled beforehand, so both should be tables or materialised results. A
+    caller that knows better may pass an upper bound in ``lookup_bytes``, and in ``rows_per_key`` the name of a lookup
+    column that counts the rows of each key.
     """
     size = size_in_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(lookup), key, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A hash join spares the rows a sort, but cannot spill its share of the lookup.
-    method = "shuffle_hash" if size / partitions <= _HASH_TABLE_BYTES else "merge"
-    hot = _hot_key_hashes(rows, key)
-    if not hot:
-        return _join(rows, lookup.hint(method), key, how)
-
-    is_hot = F.xxhash64(*key).isin(hot)
+    weights = _sampled_weights(rows, key) if rows_per_key is None else lookup.withColumn("weight", F.col(rows_per_key))
     # Salts land on partitions by hash, so several per partition even out the collisions.
-    salts = 4 * partitions
-    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return _join(spread, repeated.hint(method), [*key, "_salt"], how).drop("_salt")
+    salts = F.when(F.xxhash64(*key).isin(_hot_key_hashes(weights, key)), 4 * partitions).otherwise(1)
+    # Joining on this number first also makes any sort quick, since the ids themselves share a long prefix.
+    salted_key = F.xxhash64(*key, "_salt")
+    spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts)).withColumn("_salt", salted_key)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).withColumn("_salt", salted_key)
+    # A hash join spares the rows that sort, but cannot spill its share of the lookup.
+    method = "shuffle_hash" if size / partitions <= _HASH_TABLE_BYTES else "merge"
+    return _join(spread, repeated.hint(method), ["_salt", *key], how).drop("_salt")
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -76,9 +77,12 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> Da
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys with about :data:`HOT_KEY_ROWS` rows or more. The sample steers the layout, not the result."""
+def _sampled_weights(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An estimate of the number of rows with each key. The sample steers the layout of a join, never its result."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    heaviest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return [row.key_hash for row in heaviest]
+    return rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg((F.count("*") / fraction).alias("weight"))
+
+
+def _hot_key_hashes(weights: DataFrame, key: Sequence[str]) -> list[int]:
+    heavy = weights.where(F.col("weight") >= HOT_KEY_ROWS).select(F.xxhash64(*key).alias("key_hash"), "weight")
+    return [row.key_hash for row in heavy.orderBy(F.desc("weight")).take(_MAX_HOT_KEYS)]

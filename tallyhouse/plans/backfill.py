@@ -6,7 +6,6 @@ from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import REJECTION_REASONS, TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec, apply_defaults
-from tallyhouse.operators.dedup import drop_repeats, find_repeats
 from tallyhouse.operators.merges import count_actions, merge_statuses
 from tallyhouse.plans.audit import AuditTrail
 from tallyhouse.plans.insertion import insert_first_copies
@@ -35,20 +34,15 @@ def append_feed(records: DataFrame, warehouse: Warehouse, run_id: str | None = N
     """
     table = warehouse.transactions
     with AuditTrail(warehouse, "append_feed", run_id) as audit:
-        repeats = find_repeats(records, is_stored=table.read_or_empty())
-        load = insert_first_copies(drop_repeats(records, repeats), warehouse)
-        counts, rows_read, total_rows, _ = in_parallel(
-            warehouse.spark,
-            load.counts,
-            records.count,
-            table.read().count,
-            lambda: warehouse.table(QUARANTINE).replace(load.quarantined()),
+        load = insert_first_copies(records, warehouse, stored=table.read_or_empty())
+        total_rows, _ = in_parallel(
+            warehouse.spark, table.read().count, lambda: warehouse.table(QUARANTINE).replace(load.quarantined)
         )
-        verdicts = {name: counts[name] for name in (*REJECTION_REASONS, "clean", "flagged")}
-        outcome = {name: counts[name] for name in ("unloadable", "already_stored", "inserted")}
+        verdicts = {name: load.counts[name] for name in (*REJECTION_REASONS, "clean", "flagged")}
+        outcome = {name: load.counts[name] for name in ("unloadable", "already_stored", "inserted")}
         outcome["total_rows"] = total_rows
-        audit.record("extract", rows_read=rows_read)
-        audit.record("transform", duplicates_removed=rows_read - counts["rejected"] - counts["clean"], **verdicts)
+        audit.record("extract", rows_read=load.counts["rows_read"])
+        audit.record("transform", duplicates_removed=load.counts["duplicates"], **verdicts)
         audit.record("load", **outcome)
         return outcome
 

@@ -1,53 +1,58 @@
-"""The step that the backfill and the streaming load share: insert what can be, and account for everything else."""
+"""The step that the backfill and the streaming load share: insert what is new, and account for everything else."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
 from tallyhouse.operators import cleaning
+from tallyhouse.operators.dedup import drop_repeats, find_repeats
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Insertion:
-    """Where the records of a load went. Both parts are read back from storage, so the counts are of what happened.
+    """What became of the records of a load.
 
     Attributes:
-        inserted: the rows that the transactions table gained.
-        held_back: the judged records that were rejected, unloadable or stored already.
+        counts: ``rows_read``, ``duplicates``, the counts per verdict, ``already_stored`` and ``inserted``.
+        quarantined: the rejected and the unloadable records, as delivered, with the reason.
+        new_ids: every ``transaction_id`` of the load that had not been seen before, whatever its verdict.
     """
 
-    inserted: DataFrame
-    held_back: DataFrame
+    counts: dict[str, int]
+    quarantined: DataFrame
+    new_ids: DataFrame
 
-    def quarantined(self) -> DataFrame:
-        """The rejected and the unloadable records, as delivered, with the reason."""
-        return cleaning.quarantined_rows(self.held_back)
 
-    def verdicts(self) -> DataFrame:
-        """Id and verdict of every record."""
-        shared = ("transaction_id", "account_id", "status", "is_flagged")
-        held_back = self.held_back.selectExpr(*shared, "rejection_reason", "false AS is_inserted")
-        return held_back.union(self.inserted.selectExpr(*shared, "NULL", "true"))
+def insert_first_copies(
+    records: DataFrame, warehouse: Warehouse, stored: DataFrame, seen: DataFrame | None = None, label: str = ""
+) -> Insertion:
+    """Clean the first record of each id, and insert it if it is loadable and its id is not in ``stored``.
 
-    def counts(self) -> dict[str, int]:
-        """The number of records by verdict, and of the loadable ones that were ``already_stored`` or ``inserted``."""
-        inserted = F.count_if("is_inserted").alias("inserted")
-        counts = self.verdicts().agg(*cleaning.verdict_counts(), inserted)
-        return counts.withColumn("already_stored", F.expr("clean - unloadable - inserted")).first().asDict()
-
-
-def insert_first_copies(records: DataFrame, warehouse: Warehouse, label: str = "") -> Insertion:
-    """Clean ``records``, which hold each id once and say if it ``is_stored``, and insert the new loadable ones."""
-    judged = cleaning.judge(records, warehouse.rules)
-    is_new = cleaning.is_loadable() & ~F.col("is_stored")
-    new = cleaning.clean_rows(judged.where(is_new), "delivery_id", "ingest_seq")
-    inserted, held_back = in_parallel(
+    The ids in ``seen`` had their first record in an earlier batch, so all their records here are duplicates.
+    """
+    repeats = find_repeats(records, is_stored=stored, is_seen=stored.limit(0) if seen is None else seen)
+    judged = drop_repeats(cleaning.judge(records, warehouse.rules), repeats).where("NOT is_seen")
+    new = cleaning.loadable_rows(judged.where("NOT is_stored"), "delivery_id", "ingest_seq")
+    inserted, notable, rows_read, (duplicates,) = in_parallel(
         warehouse.spark,
         lambda: warehouse.transactions.append(new, label, check_key=False),
-        lambda: materialize(judged.where(~is_new)),
+        # These few records are picked out before any shuffle. The number of the ordinary ones follows from theirs.
+        lambda: materialize(judged.where(~cleaning.is_loadable() | (F.col("is_flagged") == 1))),
+        records.count,
+        repeats.selectExpr("coalesce(sum(copies - int(NOT is_seen)), 0)").first,
     )
-    return Insertion(inserted, held_back)
+    counts = {"rows_read": rows_read, "duplicates": duplicates}
+    counts |= notable.agg(*cleaning.verdict_counts()).first().asDict()
+    counts["clean"] = rows_read - duplicates - counts["rejected"]
+    counts["inserted"] = inserted.count()
+    counts["already_stored"] = counts["clean"] - counts["unloadable"] - counts["inserted"]
+
+    set_aside = notable.where(~cleaning.is_loadable() & ~F.col("is_stored"))
+    parts = (inserted, set_aside, repeats.where("is_stored AND NOT is_seen"))
+    new_ids = reduce(DataFrame.union, [part.select("transaction_id") for part in parts])
+    return Insertion(counts, cleaning.quarantined_rows(notable), new_ids)

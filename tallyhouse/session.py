@@ -15,6 +15,8 @@ _SETTINGS = {
     ),
     # Lets Spark drop its checkpoint files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream generates more classes than the default of 100, and would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import MONEY, TRANSACTION_KEY
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.dedup import at_positions, drop_repeats, find_repeats
+from tallyhouse.operators.dedup import at_positions
 from tallyhouse.operators.joins import lookup_join, narrow_to_keys
 from tallyhouse.plans import backfill
 from tallyhouse.plans.account_totals import scores_from_totals
@@ -69,20 +69,19 @@ def _start_load(records: DataFrame, warehouse: Warehouse, interval: str | None,
 
 def _load_batch(batch: DataFrame, label: str, warehouse: Warehouse) -> dict[str, int]:
     seen = warehouse.table(LOAD_SEEN)
-    repeats = find_repeats(
+    load = insert_first_copies(
         batch,
-        is_seen=seen.read_for(batch, TRANSACTION_KEY, without=label),
-        is_stored=warehouse.transactions.read_for(batch, TRANSACTION_KEY, without=label),
+        warehouse,
+        stored=warehouse.transactions.read_for(batch, TRANSACTION_KEY, without=label),
+        seen=seen.read_for(batch, TRANSACTION_KEY, without=label),
+        label=label,
     )
-    load = insert_first_copies(drop_repeats(batch, repeats).where("NOT is_seen"), warehouse, label)
-    counts, rows_read, *_ = in_parallel(
+    in_parallel(
         warehouse.spark,
-        load.counts,
-        batch.count,
-        lambda: warehouse.table(QUARANTINE).append(load.quarantined(), label),
-        lambda: seen.append(load.verdicts(), label),
+        lambda: warehouse.table(QUARANTINE).append(load.quarantined, label),
+        lambda: seen.append(load.new_ids, label),
     )
-    return {"rows_read": rows_read, "duplicates": rows_read - counts["rejected"] - counts["clean"], **counts}
+    return load.counts
 
 
 def start_large_alerts(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
 from tallyhouse.operators import joins
+from tallyhouse.operators.cleaning import judge, rejected_rows
+from tallyhouse.operators.dedup import drop_repeats, find_repeats
 from tallyhouse.operators.quantiles import order_statistics
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.queries import cleaning, scoring
+from tallyhouse.queries.shared import raw_feed
 from tallyhouse.scratch import shared_folder, small_frame, staged
 from tests.builders import rows_of, spark_settings
 
@@ -78,13 +81,14 @@ def test_every_way_of_looking_up_equals_a_plain_join(spark, monkeypatch, how, li
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, hot_key):
+@pytest.mark.parametrize("rows_per_key", [None, "count"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, hot_key, rows_per_key):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     rows = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS k")
     with spark_settings(spark, AS_ON_LARGE_DATA):
-        joined = joins.lookup_join(rows, spark.range(30_000).selectExpr("id AS k", "id AS v"), ["k"], "id", "left")
-        per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+        joined = joins.lookup_join(rows, rows.groupBy("k").count(), ["k"], "id", "left", rows_per_key=rows_per_key)
+        per_task = dict(joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect())
     assert max(per_task.values()) < 30_000 / 5
 
 
@@ -118,6 +122,14 @@ def test_repeats_are_dropped_before_the_shuffle(spark, small_tables, capsys):
     assert "WindowGroupLimit" in before_shuffle and "Generate" in after_shuffle
 
 
+def test_a_small_output_is_picked_out_before_it_meets_the_repeats(spark, small_tables, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    records = raw_feed(spark, small_tables)
+    rejected_rows(drop_repeats(judge(records), find_repeats(records))).explain()
+    after_shuffle, before_shuffle, _ = capsys.readouterr().out.split("Exchange")
+    assert "isnull(parsed_date" in before_shuffle and "isnull(parsed_date" not in after_shuffle
+
+
 def test_scoring_reads_four_columns_of_completed_rows_and_shuffles_once(spark, small_tables, capsys):
     scoring.rfm_metrics(spark, small_tables).explain("formatted")
     plan = capsys.readouterr().out

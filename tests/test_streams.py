@@ -51,6 +51,7 @@ def test_the_load_writes_rows_quarantine_and_audit_once(spark, warehouse, small_
     counts = dict(warehouse.table(AUDIT).read().groupBy("metric").sum("value").collect())
     assert counts["rows_read"] == records.count() == counts["duplicates"] + len(quarantined) + counts["inserted"]
     assert counts["inserted"] == loaded.count()
+    assert rows_of(warehouse.table(ingest.LOAD_SEEN).read()) == rows_of(records.select("transaction_id").distinct())
 
 
 def test_a_repeat_is_dropped_in_a_later_batch_even_if_its_id_is_null_or_was_rejected(spark, warehouse):
@@ -84,6 +85,8 @@ def test_rescoring_counts_a_repeated_batch_once(spark, warehouse, small_tables):
     scores = warehouse.scores.read().select(*rfm.SCORE_COLUMNS)
     assert_matches_sql(scores, streams.STREAM_RESCORE_SEGMENTS_SQL, small_tables)
     assert warehouse.scores.folder.version() == 3
+    ids = raw_feed(spark, small_tables).select("transaction_id").distinct()
+    assert rows_of(warehouse.table(ingest.LOAD_SEEN).read()) == rows_of(ids)
 
 
 def test_no_alert_is_lost_when_its_ids_were_remembered_before_the_crash(spark, warehouse, small_tables):
