@@ -16,11 +16,12 @@ from tallyhouse.plans.dashboard import run_dashboard
 from tallyhouse.plans.end_to_end import DASHBOARD_FOLDER, run_all
 from tallyhouse.plans.reports import REPORTS, draw_report
 from tallyhouse.plans.segmentation import run_segmentation
+from tallyhouse.plans.volume_check import short_deliveries
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import read_customer_file, read_lines
-from tallyhouse.sources.feeds import FileFeed
+from tallyhouse.sources.feeds import Feed, FileFeed, TableFeed, read_archive
 from tallyhouse.sources.inputs import read_parquet, read_stream
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.versions import VersionedFolder
@@ -55,6 +56,12 @@ _WAREHOUSE = (
 )
 _DELIVERED_FILES = (
     _option("source", "a transaction CSV file, or a folder or pattern of them"),
+    _option(
+        "--layout",
+        "files: each file is one delivery; archive or parquet: CSV or Parquet rows with delivery_id and ingest_seq",
+        choices=("files", "archive", "parquet"),
+        default="files",
+    ),
     _switch("--single-line", "no field holds a line break, so large files may be split between tasks"),
 )
 _CUSTOMER_FILE = _option("customer_file", "the customer CSV file, or a folder of its parts")
@@ -83,6 +90,14 @@ def _open(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, Rules.from_json(args.rules) if args.rules else DEFAULT_RULES)
 
 
+def _open_feed(args: Namespace, warehouse: Warehouse) -> Feed:
+    if args.layout == "archive":
+        return read_archive(warehouse.spark, args.source)
+    if args.layout == "parquet":
+        return TableFeed(read_parquet(warehouse.spark, args.source, "raw_transactions"))
+    return FileFeed(args.source, warehouse, multiline=not args.single_line)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -94,16 +109,19 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 def _run_all(args: Namespace) -> None:
     """Load, segment and publish the dashboard as one audited run."""
     warehouse = _open(args)
-    print("run", run_all(FileFeed(args.source, warehouse, not args.single_line), args.customer_file, warehouse))
+    print("run", run_all(_open_feed(args, warehouse), args.customer_file, warehouse))
 
 
 @_command("load", *_DELIVERED_FILES, _option("--max-files", "leave the rest to a later run", type=int), *_WAREHOUSE)
 def _load(args: Namespace) -> None:
     """Clean and load delivered transaction CSV files, each whole or not at all."""
     warehouse = _open(args)
-    feed = FileFeed(args.source, warehouse, not args.single_line)
-    report = transaction_etl.run_transaction_etl(feed, warehouse, args.max_files)
+    report = transaction_etl.run_transaction_etl(_open_feed(args, warehouse), warehouse, args.max_files)
     print(report)
+    short = short_deliveries(warehouse, report.run_id)
+    if not short.isEmpty():
+        print("These files are much shorter than their sender's previous one:")
+        short.orderBy("delivery_id").show(sum(report.files.values()), truncate=False)
     if refused := report.files.get("REFUSED"):
         raise DataError(f"{refused} files were refused; table {transaction_etl.REFUSALS.name} says which and why")
 

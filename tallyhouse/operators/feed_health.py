@@ -23,15 +23,18 @@ def with_source_system(per_delivery: DataFrame, deliveries: DataFrame) -> DataFr
     return per_delivery.join(senders, "delivery_id", "left").fillna({"source_system": "UNKNOWN"})
 
 
-def volume_drops(records: DataFrame, deliveries: DataFrame, max_drop_pct: int = 5) -> DataFrame:
-    """Each delivery's size against the sender's previous one, with an alert for a drop of over ``max_drop_pct``."""
+def delivery_sizes(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each listed delivery's ``source_system`` and ``row_count``, repeats included."""
     sizes = records.groupBy("delivery_id").agg(F.count("*").alias("row_count"))
+    return deliveries.select("delivery_id", "source_system").join(sizes, "delivery_id", "left").fillna({"row_count": 0})
+
+
+def volume_drops(sizes: DataFrame, max_drop_pct: int = 5) -> DataFrame:
+    """Each delivery's size against the sender's previous one, with an alert for a drop of over ``max_drop_pct``."""
     current, previous = F.col("row_count"), F.col("previous_count")
+    senders_files = Window.partitionBy("source_system").orderBy("delivery_id")
     return (
-        deliveries.select("delivery_id", "source_system")
-        .join(sizes, "delivery_id", "left")
-        .fillna({"row_count": 0})
-        .withColumn("previous_count", F.lag(current).over(Window.partitionBy("source_system").orderBy("delivery_id")))
+        sizes.withColumn("previous_count", F.lag(current).over(senders_files))
         .withColumn("change_pct", percent(current - previous, previous))
         .withColumn("alert", F.coalesce(exceeds_share(previous - current, previous, max_drop_pct), F.lit(False)))
     )

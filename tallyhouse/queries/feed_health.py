@@ -93,7 +93,8 @@ FROM compared"""
 
 def volume_drop_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's size against the sender's previous one, with an alert when it is over 5% smaller."""
-    return feed_health.volume_drops(raw_feed(spark, data_dir), read_input(spark, data_dir, "deliveries"))
+    sizes = feed_health.delivery_sizes(raw_feed(spark, data_dir), read_input(spark, data_dir, "deliveries"))
+    return feed_health.volume_drops(sizes)
 
 
 VOLUME_DROP_ALERT_SQL = """

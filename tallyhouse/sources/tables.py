@@ -83,8 +83,8 @@ class Table:
         Appending under a ``label`` again replaces what it added before, which makes a retried step harmless.
         """
         if check_key and self.spec.key:
-            clashes = rows.join(self.read_or_empty(without=label), list(self.spec.key), "left_semi").count()
-            if clashes:
+            stored = self.read_for(rows, self.spec.key, without=label)
+            if clashes := rows.join(stored, list(self.spec.key), "left_semi").count():
                 raise ConstraintError(self.spec.name, {"key is stored already": clashes})
         return self._write(rows, False, label, check_key)
 

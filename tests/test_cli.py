@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.audit import AUDIT
+from tallyhouse.sources.feeds import write_archive
 from tallyhouse.streaming.totals import FEED_QUALITY
 from tests.builders import CUSTOMER_HEADER, HEADER, NOON, frame, raw, rows_of
 
@@ -55,6 +56,30 @@ def test_agency_files_are_checked_and_loaded(run, warehouse, tmp_path):
     assert rows_of(warehouse.transactions.read(), "transaction_id", "amount") == [("T1", 1), ("a.csv", 5), ("b.csv", 5)]
 
 
+def test_a_file_is_reported_once_if_it_is_much_shorter_than_its_senders_last(run, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def load(**files):
+        for name, size in files.items():
+            (landing / f"{name}.csv").write_text(HEADER + "\nT,A,2024-01-02,-5,FEE,,FAILED" * size)
+        return run("load", landing)
+
+    assert ".csv" not in load(cards_01=40, web_01=20)
+    second_night = load(cards_02=37, web_02=19)
+    assert "cards_02.csv" in second_night and "web_02.csv" not in second_night
+    assert ".csv" not in load()
+
+
+def test_archived_feeds_are_loaded_by_their_own_delivery_ids(spark, run, warehouse, tmp_path):
+    records = frame(spark, "raw_transactions", [raw("T1", delivery_id=70), raw("T2", delivery_id=71)])
+    write_archive(records.where("delivery_id = 70"), str(tmp_path / "archive"))
+    records.write.parquet(str(tmp_path / "parquet"))
+    for layout in ("archive", "parquet"):
+        assert "files={'LOADED': 1}" in run("load", tmp_path / layout, "--layout", layout)
+    assert rows_of(warehouse.transactions.read(), "transaction_id", "delivery_id") == [("T1", 70), ("T2", 71)]
+
+
 def test_bad_data_gives_a_failing_status(run, tmp_path):
     source = tmp_path / "day.csv"
     run("load", source, status=1)
