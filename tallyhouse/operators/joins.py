@@ -54,6 +54,9 @@ def lookup_join(
     caller that knows better may pass an upper bound in ``lookup_bytes``, and in ``rows_per_key`` the name of a lookup
     column that counts the rows of each key.
     """
+    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if unlike := [name for name in key if row_types[name] != lookup_types[name]]:
+        raise TypeError(f"keys must have the same type on both sides to hash alike: {', '.join(unlike)}")
     size = size_in_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(lookup), key, how)

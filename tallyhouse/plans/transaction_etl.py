@@ -99,13 +99,8 @@ def run_transaction_etl(
             files.update(entry["outcome"] for entry in entries)
             inserted += written
 
-        # One row per allowed type.
-        types = counts_by_type(warehouse.transactions.read()).collect()
-        rows_by_type = {row.transaction_type: row["count"] for row in types}
-        total_rows, flagged_rows = sum(rows_by_type.values()), sum(row.flagged for row in types)
-        audit.record("verify", total_rows=total_rows, flagged_rows=flagged_rows, **rows_by_type)
-        if total_rows != rows_before + inserted:
-            raise VerificationError(f"{rows_before} rows and {inserted} new ones became {total_rows}")
+        total_rows = rows_before + inserted
+        flagged_rows, rows_by_type = _verify(warehouse, total_rows, audit)
         return LoadReport(audit.run_id, dict(files), inserted, total_rows, flagged_rows, rows_by_type)
 
 
@@ -121,22 +116,22 @@ def _pending_steps(feed: Feed, warehouse: Warehouse, max_files: int | None, file
 
 
 def _load_step(records: DataFrame, warehouse: Warehouse, label: str) -> tuple[list[Row], int]:
-    """Profile, clean and load some deliveries. Returns a row of counts for each, and the number of rows written."""
+    """Profile, clean and load some deliveries. Returns a row of counts for each, and the number of rows written.
+
+    The records are parsed once and staged with their text as delivered, which is what the profile describes.
+    """
     with staged(cleaning.judge(records, warehouse.rules)) as judged:
-        outcome, _ = in_parallel(
+        profile = profile_columns(judged, TRANSACTION_FIELDS, by=["delivery_id"])
+        _, outcome = in_parallel(
             warehouse.spark,
+            lambda: warehouse.table(PROFILES).append(profile, label),
             lambda: _load_judged(judged, warehouse, label),
-            lambda: warehouse.table(PROFILES).append(_profile(judged), label),
         )
     return outcome
 
 
-def _profile(records: DataFrame) -> DataFrame:
-    """Each delivery's text as it came, repeats included."""
-    return profile_columns(records, TRANSACTION_FIELDS, by=["delivery_id"])
-
-
 def _load_judged(all_copies: DataFrame, warehouse: Warehouse, label: str) -> tuple[list[Row], int]:
+    """Drop each file's repeats, decide which files are refused, and insert each id from the earliest of the others."""
     judged = drop_repeats(all_copies, find_repeats(all_copies, KEY_WITHIN_FILE), KEY_WITHIN_FILE)
     files = judged.groupBy("delivery_id").agg(*cleaning.outcome_counts()).collect()
     refused = sorted(file.delivery_id for file in files if file.unloadable)
@@ -167,3 +162,15 @@ def _record_step(delivery_ids: list[int], files: list[Row], warehouse: Warehouse
     lines = [[entry[name] for name in LEDGER.columns] for entry in entries.values()]
     warehouse.table(LEDGER).append(small_frame(warehouse.spark, lines, LEDGER.schema).coalesce(1))
     return list(entries.values())
+
+
+def _verify(warehouse: Warehouse, expected_rows: int, audit: AuditTrail) -> tuple[int, dict[str, int]]:
+    """Count the stored rows and raise unless they are as many as expected. Returns the flagged ones and all by type."""
+    # One row per allowed type.
+    types = counts_by_type(warehouse.transactions.read()).collect()
+    rows_by_type = {row.transaction_type: row["count"] for row in types}
+    total_rows, flagged_rows = sum(rows_by_type.values()), sum(row.flagged for row in types)
+    audit.record("verify", total_rows=total_rows, flagged_rows=flagged_rows, **rows_by_type)
+    if total_rows != expected_rows:
+        raise VerificationError(f"the transactions table holds {total_rows} rows instead of {expected_rows}")
+    return flagged_rows, rows_by_type

@@ -5,6 +5,8 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
 from tallyhouse.operators import rfm
@@ -97,6 +99,19 @@ def test_a_load_that_dies_is_finished_by_a_restart_with_other_steps(feed, wareho
     assert_backlog_is_loaded(warehouse)
 
 
+def test_tasks_that_fail_and_are_tried_again_change_no_result(records, warehouse):
+    @F.udf("boolean")
+    def survives(position):
+        if position == len(BACKLOG) - 1 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return True
+
+    shaky = records.coalesce(2).where(survives("ingest_seq"))
+    run_transaction_etl(TableFeed(shaky, warehouse.spark.range(3, 4).toDF("delivery_id")), warehouse)
+    assert_backlog_is_loaded(warehouse)
+    assert backfill.append_feed(shaky, warehouse)["already_stored"] == 2
+
+
 def test_a_backfill_sets_bad_rows_aside_and_inserts_nothing_the_second_time(records, stocked):
     first = backfill.append_feed(records, stocked)
     before = rows_of(stocked.transactions.read())

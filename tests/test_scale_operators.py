@@ -92,6 +92,11 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, hot_key, rows_pe
     assert max(per_task.values()) < 30_000 / 5
 
 
+def test_keys_of_different_types_are_refused_even_on_small_data(spark):
+    with pytest.raises(TypeError, match="same type"):
+        joins.lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"], "id")
+
+
 def test_the_broadcast_check_weighs_bytes_not_rows(spark):
     assert joins.size_in_bytes(spark.range(100)) <= 10_000
     for note in ("repeat('x', 10000)", "struct(repeat('x', 10000))"):

@@ -1,9 +1,13 @@
 """Streams give the batch answer across several batches and a crash in the middle of one."""
 
+import random
 from dataclasses import replace
+from datetime import timedelta
 from itertools import batched
 from pathlib import Path
 
+import pytest
+
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning, rfm
 from tallyhouse.plans.audit import AUDIT
@@ -11,11 +15,33 @@ from tallyhouse.queries import streams
 from tallyhouse.queries.shared import raw_feed, stored_customers, stored_transactions
 from tallyhouse.sources.inputs import read_input, read_stream
 from tallyhouse.streaming import ingest, settlement, totals
-from tests.awkward_tables import WEEK
+from tests.awkward_tables import TABLES, WEEK, write_tables
 from tests.builders import NOON, crash_when_publishing, frame, raw, rows_of, stored
 from tests.comparison import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def tangled_tables(spark, tmp_path_factory):
+    """A made-up feed in which every id comes back often, good or bad, and arrival times jump back and forth."""
+    pick = random.Random(0).choice
+    records = [
+        raw(
+            pick([None, *[f"S{number}" for number in range(80)]]),
+            account_id=pick(["A", "A", "B", "stranger", None]),
+            amount=pick(["-10", "25", "9000", None]),
+            status=pick(["PENDING", "PENDING", "COMPLETED", "FAILED", "settled"]),
+            received_at=NOON + timedelta(days=position // 10 + pick(range(-9, 3))),
+        )
+        for position in range(300)
+    ]
+    return write_tables(spark, str(tmp_path_factory.mktemp("tangled")), TABLES | {"raw_transactions": records})
+
+
+@pytest.fixture(params=["small_tables", "tangled_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def run_with_a_crash(start, warehouse, records, table):
     """Feed ``records`` in three arrivals. The second batch dies while publishing ``table``, and is run again."""
     landing = warehouse.path("landing")
@@ -40,11 +66,11 @@ def deliver(start, warehouse, layout, rows):
     start(read_stream(warehouse.spark, landing, layout), warehouse).awaitTermination()
 
 
-def test_the_load_writes_rows_quarantine_and_audit_once(spark, warehouse, small_tables):
-    records = raw_feed(spark, small_tables)
+def test_the_load_writes_rows_quarantine_and_audit_once(spark, warehouse, tables):
+    records = raw_feed(spark, tables)
     run_with_a_crash(ingest.start_transaction_load, warehouse, records, "audit")
     loaded = warehouse.transactions.read().select(*TRANSACTION_FIELDS, "is_flagged", "ingest_seq")
-    assert_matches_sql(loaded, streams.STREAM_TRANSACTION_LOAD_SQL, small_tables)
+    assert_matches_sql(loaded, streams.STREAM_TRANSACTION_LOAD_SQL, tables)
     quarantined = rows_of(cleaning.quarantined_rows(cleaning.judge_first_copies(records)))
     assert rows_of(warehouse.table(ingest.QUARANTINE).read()) == quarantined
 
@@ -79,26 +105,26 @@ def test_a_stream_that_starts_afresh_keeps_what_its_predecessor_loaded(spark, wa
     assert rows_of(warehouse.transactions.read(), "transaction_id") == [("T1",), ("T2",)]
 
 
-def test_rescoring_counts_a_repeated_batch_once(spark, warehouse, small_tables):
-    warehouse = replace(warehouse, initial_rows={"transactions": stored_transactions(spark, small_tables)})
-    run_with_a_crash(ingest.start_rescoring_load, warehouse, raw_feed(spark, small_tables), "rfm_scores")
+def test_rescoring_counts_a_repeated_batch_once(spark, warehouse, tables):
+    warehouse = replace(warehouse, initial_rows={"transactions": stored_transactions(spark, tables)})
+    run_with_a_crash(ingest.start_rescoring_load, warehouse, raw_feed(spark, tables), "rfm_scores")
     scores = warehouse.scores.read().select(*rfm.SCORE_COLUMNS)
-    assert_matches_sql(scores, streams.STREAM_RESCORE_SEGMENTS_SQL, small_tables)
+    assert_matches_sql(scores, streams.STREAM_RESCORE_SEGMENTS_SQL, tables)
     assert warehouse.scores.folder.version() == 3
-    ids = raw_feed(spark, small_tables).select("transaction_id").distinct()
+    ids = raw_feed(spark, tables).select("transaction_id").distinct()
     assert rows_of(warehouse.table(ingest.LOAD_SEEN).read()) == rows_of(ids)
 
 
-def test_no_alert_is_lost_when_its_ids_were_remembered_before_the_crash(spark, warehouse, small_tables):
-    warehouse = replace(warehouse, initial_rows={"customers": stored_customers(spark, small_tables)})
-    run_with_a_crash(ingest.start_large_alerts, warehouse, raw_feed(spark, small_tables), "large_alerts")
-    assert_matches_sql(warehouse.table(ingest.LARGE_ALERTS).read(), streams.STREAM_LARGE_ALERTS_SQL, small_tables)
+def test_no_alert_is_lost_when_its_ids_were_remembered_before_the_crash(spark, warehouse, tables):
+    warehouse = replace(warehouse, initial_rows={"customers": stored_customers(spark, tables)})
+    run_with_a_crash(ingest.start_large_alerts, warehouse, raw_feed(spark, tables), "large_alerts")
+    assert_matches_sql(warehouse.table(ingest.LARGE_ALERTS).read(), streams.STREAM_LARGE_ALERTS_SQL, tables)
 
 
-def test_open_transactions_survive_a_crash(spark, warehouse, small_tables):
-    run_with_a_crash(settlement.start_pending_settlement, warehouse, raw_feed(spark, small_tables), "settlements")
+def test_open_transactions_survive_a_crash(spark, warehouse, tables):
+    run_with_a_crash(settlement.start_pending_settlement, warehouse, raw_feed(spark, tables), "settlements")
     outcomes = warehouse.change_log(settlement.SETTLEMENTS).read().drop("pending_seq")
-    assert_matches_sql(outcomes, streams.STREAM_PENDING_SETTLEMENT_SQL, small_tables)
+    assert_matches_sql(outcomes, streams.STREAM_PENDING_SETTLEMENT_SQL, tables)
 
 
 def test_the_quality_monitor_counts_a_repeated_batch_once(spark, warehouse, small_tables):
