@@ -46,11 +46,15 @@ def insert_first_copies(
         records.count,
         repeats.selectExpr("coalesce(sum(copies - int(NOT is_seen)), 0)").first,
     )
-    counts = {"rows_read": rows_read, "duplicates": duplicates}
-    counts |= notable.agg(*cleaning.verdict_counts()).first().asDict()
-    counts["clean"] = rows_read - duplicates - counts["rejected"]
-    counts["inserted"] = inserted.count()
-    counts["already_stored"] = counts["clean"] - counts["unloadable"] - counts["inserted"]
+    verdicts, new_rows = in_parallel(warehouse.spark, notable.agg(*cleaning.verdict_counts()).first, inserted.count)
+    clean = rows_read - duplicates - verdicts.rejected
+    counts = verdicts.asDict() | {
+        "rows_read": rows_read,
+        "duplicates": duplicates,
+        "clean": clean,
+        "already_stored": clean - verdicts.unloadable - new_rows,
+        "inserted": new_rows,
+    }
 
     set_aside = notable.where(~cleaning.is_loadable() & ~F.col("is_stored"))
     parts = (inserted, set_aside, repeats.where("is_stored AND NOT is_seen"))

@@ -89,16 +89,16 @@ def read_transaction_files(spark: SparkSession, files: Sequence[str], multiline:
     return reduce(DataFrame.union, parts)
 
 
-def require_csv_records(spark: SparkSession, source: str) -> None:
+def require_csv_records(spark: SparkSession, source: str, schema: str) -> None:
     """Raise unless ``source`` exists and one of its files has a line after the header."""
     filesystem.require_source(spark, source)
-    if spark.read.options(**_DIALECT).csv(source, "first_field string").isEmpty():
+    if spark.read.options(**_DIALECT).csv(source, schema).isEmpty():
         raise EmptySourceError(f"source holds no records: {source}")
 
 
 def read_customer_file(spark: SparkSession, source: str) -> DataFrame:
     """The customer file, or a folder of its parts, as text. Fails if it is missing or has no records."""
-    require_csv_records(spark, source)
+    require_csv_records(spark, source, text_schema(CUSTOMER_FIELDS))
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NO_NULL_WORD)
     return reader.csv(source, _layout(spark, source, CUSTOMER_FIELDS)).select(*CUSTOMER_FIELDS)
 

@@ -65,7 +65,7 @@ class FileFeed:
         self._source = source
         self._multiline = multiline
         self._register = warehouse.table(DELIVERED_FILES)
-        csv_files.require_csv_records(self._spark, source)
+        csv_files.require_csv_records(self._spark, source, csv_files.text_schema(TRANSACTION_FIELDS))
 
     def deliveries(self) -> DataFrame:
         identity = ["file_uri", "received_at", "bytes"]
@@ -99,5 +99,5 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> TableFeed:
     """The feed that :func:`write_archive` wrote. Fails if it is missing or has no records."""
-    csv_files.require_csv_records(spark, path)
+    csv_files.require_csv_records(spark, path, _ARCHIVE_SCHEMA)
     return TableFeed(csv_files.read_written_csv(spark, path, _ARCHIVE_SCHEMA))
