@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
 from tallyhouse.operators import history, rfm, segment_reports
-from tallyhouse.operators.feed_health import volume_drops
+from tallyhouse.operators.feed_health import delivery_sizes, volume_drops
 from tallyhouse.scratch import small_frame
 from tests.builders import frame, rows_of, stored
 
@@ -113,5 +113,5 @@ def test_a_volume_drop_of_exactly_five_percent_is_no_alert(spark):
     sizes = [100, 95, 90, 0, 10]
     records = small_frame(spark, [(n,) for n, size in enumerate(sizes) for _ in range(size)], "delivery_id bigint")
     deliveries = small_frame(spark, [(n, "cards") for n in range(5)], "delivery_id bigint, source_system string")
-    alerts = rows_of(volume_drops(records, deliveries), "delivery_id", "alert")
+    alerts = rows_of(volume_drops(delivery_sizes(records, deliveries)), "delivery_id", "alert")
     assert alerts == list(enumerate([False, False, True, True, False]))
