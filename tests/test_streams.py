@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse import inventory
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning, rfm
 from tallyhouse.plans.audit import AUDIT
@@ -127,6 +128,21 @@ def test_open_transactions_survive_a_crash(spark, warehouse, tables):
     assert_matches_sql(outcomes, streams.STREAM_PENDING_SETTLEMENT_SQL, tables)
 
 
+def test_streams_resume_after_their_tables_are_compacted(spark, warehouse, tangled_tables):
+    records, landing = raw_feed(spark, tangled_tables), warehouse.path("landing")
+    for first in (0, 100, 200):
+        retired = inventory.compact(warehouse, transactions_too=True)
+        records.where(records.ingest_seq.between(first, first + 99)).write.mode("append").parquet(landing)
+        for start in (ingest.start_transaction_load, settlement.start_pending_settlement):
+            start(read_stream(spark, landing, "raw_transactions"), warehouse).awaitTermination()
+
+    assert sum("/settlements/" in folder for folder in retired) == 2
+    loaded = warehouse.transactions.read().select(*TRANSACTION_FIELDS, "is_flagged", "ingest_seq")
+    assert_matches_sql(loaded, streams.STREAM_TRANSACTION_LOAD_SQL, tangled_tables)
+    outcomes = warehouse.change_log(settlement.SETTLEMENTS).read().drop("pending_seq")
+    assert_matches_sql(outcomes, streams.STREAM_PENDING_SETTLEMENT_SQL, tangled_tables)
+
+
 def test_the_quality_monitor_counts_a_repeated_batch_once(spark, warehouse, small_tables):
     def start(records, target):
         return totals.start_quality_monitor(records, lambda: read_input(spark, small_tables, "deliveries"), target)
