@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +31,25 @@ def require_source(spark: SparkSession, pattern: str) -> None:
         raise FileNotFoundError(f"source not found: {pattern}")
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a complete URI, which names the same place on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     filesystem, location = _resolve(spark, path)
     filesystem.create(location, False).close()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new, randomly named path under ``parent``, and afterwards remove that folder and nothing else."""
