@@ -8,11 +8,12 @@ are compressed in short independent blocks; otherwise a long text would soon dra
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import doc_id, whole_text
@@ -26,10 +27,11 @@ BAD, GOOD = 0, 1
 THRESHOLD = 0.7
 
 _LEVEL = 3
+_DICTIONARY_BYTES = 110 * 1024
 _BLOCK_BYTES = 512
-_BLOCKS_PER_EXAMPLE = 8
-# Every third example is kept out of the dictionaries, as the calibration must see texts that are new to them.
-_CALIBRATION_STEP = 3
+_BLOCKS_PER_EXAMPLE = 16
+# The calibration must see texts that are new to the dictionaries, so each fold is measured with those of the others.
+_FOLDS = 4
 # A difference over a few bytes is mostly noise, so each text gets this many more, with a fitted difference.
 _SHRINKAGE_BYTES = 64
 
@@ -71,9 +73,7 @@ class QualityModel:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 6_000, dictionary_bytes: int = 112_640
-) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000) -> QualityModel:
     """Learn from those ``docs`` that ``labels`` (``doc_id``, ``quality``) marks as good with 1 or as bad with 0.
 
     At most ``max_examples`` documents are used, half of each kind, and the calibration weighs them back to the true
@@ -81,20 +81,18 @@ def fit_quality_model(
     Unless both kinds have some text, nothing can be compared, and the model gives the smoothed share of good labels.
     """
     examples, totals = _labelled_texts(docs, labels, max_examples)
-    in_dictionary = F.col("rank") % _CALIBRATION_STEP != 0
-    blocks = _spaced_blocks(examples.where(in_dictionary))
+    blocks = _spaced_blocks(examples)
     if not (blocks[BAD] and blocks[GOOD]):
         log.warning("the labels do not cover both good and bad text, so every document gets the same score")
         return QualityModel(None, float(np.log((totals.get(GOOD, 0) + 1) / (totals.get(BAD, 0) + 1))))
 
-    # A larger dictionary would win on any text, so both get the size that the scarcer kind can fill.
-    size = min(dictionary_bytes, *(sum(map(len, own)) for own in blocks))
-    dictionaries = Dictionaries(*(_build_dictionary(own, size) for own in blocks))
-    calibrating = examples.where(~in_dictionary | (F.col("of_its_kind") < _CALIBRATION_STEP))
-    evidence = dictionaries.evidence(docs.sparkSession, F.col("text"))
-    measured = np.array(sorted(calibrating.select("label", *evidence).collect()))
+    folds = []
+    for fold in range(_FOLDS):
+        evidence = _build_dictionaries(blocks, without_fold=fold).evidence(docs.sparkSession, F.col("text"))
+        folds.append(examples.where(F.col("fold") == fold).select("label", *evidence))
+    measured = np.array(sorted(reduce(DataFrame.union, folds).collect()))
     intercept, *slopes = _calibrate(measured[:, 1:], measured[:, 0].astype(int), [totals[BAD], totals[GOOD]]).tolist()
-    return QualityModel(dictionaries, intercept, tuple(slopes))
+    return QualityModel(_build_dictionaries(blocks), intercept, tuple(slopes))
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -123,24 +121,33 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> La
     ids, totals = stratified_sample(usable, "doc_id", max_examples)
     found = docs.select(doc_id(), whole_text()).join(F.broadcast(ids), "doc_id")
     texts = found.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id").distinct()
-    kind = Window.partitionBy("label")
-    rank = F.row_number().over(kind.orderBy(F.xxhash64("text")))
-    ranked = texts.withColumns({"rank": rank, "of_its_kind": F.count("*").over(kind)})
-    return LabelledSample(materialize(ranked), totals)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
+    return LabelledSample(materialize(texts.withColumns({"rank": rank, "fold": rank % _FOLDS})), totals)
 
 
-def _spaced_blocks(examples: DataFrame) -> tuple[list[bytes], list[bytes]]:
+def _spaced_blocks(examples: DataFrame) -> tuple[list[Row], list[Row]]:
     """The bad and the good dictionary material: a few blocks from all over each text, so that no long one dominates."""
     length = F.octet_length("text")
     step = F.greatest(F.lit(_BLOCK_BYTES), F.ceil(length / _BLOCKS_PER_EXAMPLE).cast("int"))
     starts = examples.where(length > 0).withColumn("start", F.explode(F.sequence(F.lit(1), length, step)))
-    block = F.substring(F.col("text").cast("binary"), F.col("start"), _BLOCK_BYTES).alias("block")
+    content = F.substring(F.col("text").cast("binary"), F.col("start"), _BLOCK_BYTES).alias("content")
     blocks = [], []
-    for row in sorted(starts.select("label", "rank", "start", block).collect()):
-        blocks[row.label].append(bytes(row.block))
+    for block in sorted(starts.select("label", "rank", "start", "fold", content).collect()):
+        blocks[block.label].append(block)
     return blocks
 
 
+def _build_dictionaries(blocks: tuple[list[Row], list[Row]], without_fold: int | None = None) -> Dictionaries:
+    """Both dictionaries. A kind whose only text is in the fold to be left out has to keep it."""
+    material = []
+    for of_one_kind in blocks:
+        usable = [block for block in of_one_kind if block.fold != without_fold] or of_one_kind
+        material.append([bytes(block.content) for block in usable])
+    # A larger dictionary would win on any text, so both get the size that the scarcer kind can fill.
+    size = min(_DICTIONARY_BYTES, *(sum(map(len, contents)) for contents in material))
+    return Dictionaries(*(_build_dictionary(contents, size) for contents in material))
+
+
 def _build_dictionary(blocks: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, blocks, k=200, d=8, level=_LEVEL).as_bytes()
