@@ -19,6 +19,8 @@ from tallyhouse.llm.license_templates import CATEGORIES, DEFAULT_TEMPLATES, Temp
 # The bands of all template windows are broadcast, at about 100 bytes each.
 MAX_INDEX_ROWS = 2_000_000
 
+_SAME_PLACE_WORDS = 3
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -62,26 +64,21 @@ def find_notices(
     """One row per document and licence found: ``doc_id``, ``license``, ``category``, ``containment``, ``word_offset``.
 
     ``containment`` is the share of a template's word pairs that occur in a stretch of text a little longer than the
-    template, ignoring case and punctuation. ``word_offset`` tells about where the best match starts. Where licences of
+    template, ignoring case and punctuation. ``word_offset`` counts the words before the best match. Where licences of
     one family match at the same place, the closest one counts, then the longest; licences that tie are all reported.
     """
     catalogue = _catalogue(docs.sparkSession, templates)
     bands = _band_count(catalogue, banding)
     texts = docs.select(row_key(), _words(whole_text()).alias("words"))
     places = _retrieve(texts, catalogue, banding, bands).distinct()
-    described = catalogue.select("template", "license", "family", "category", _shingles("words").alias("shingles"))
-    shared = F.size(F.array_intersect("shingles", _shingles("surroundings")))
-    verified = (
-        places.join(F.broadcast(described), "template")
-        .withColumns({"containment": shared / F.size("shingles"), "extent": F.size("shingles")})
-        .where(F.col("containment") >= min_containment)
-    )
-    nearby = Window.partitionBy("row_key", "family").orderBy("origin").rangeBetween(-banding.window, banding.window)
+    verified = _measure(places, catalogue).where(F.col("containment") >= min_containment)
+    in_family = Window.partitionBy("row_key", "family").orderBy("word_offset")
     fit = F.struct("containment", "extent")
-    closest = verified.withColumn("is_closest", fit == F.max(fit).over(nearby)).where("is_closest")
+    is_closest = fit == F.max(fit).over(in_family.rangeBetween(-_SAME_PLACE_WORDS, _SAME_PLACE_WORDS))
+    closest = verified.withColumn("is_closest", is_closest).where("is_closest")
     return closest.groupBy(F.col("row_key.doc_id").alias("doc_id"), "license", "category").agg(
         F.max("containment").alias("containment"),
-        F.min_by(F.greatest("origin", F.lit(0)), F.struct(-F.col("containment"), "origin")).alias("word_offset"),
+        F.min_by("word_offset", F.struct(-F.col("containment"), "word_offset")).alias("word_offset"),
     )
 
 
@@ -116,10 +113,9 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: str) -> Column:
-    """The distinct pairs of neighbouring words, as text."""
+    """Each pair of neighbouring words, as text."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -155,7 +151,7 @@ def _banded_windows(texts: DataFrame, starts: Column, banding: Banding, bands: i
 
 
 def _retrieve(texts: DataFrame, catalogue: DataFrame, banding: Banding, bands: int) -> DataFrame:
-    """For each collision, the ``template``, the ``origin`` where it would start, and the ``surroundings`` there."""
+    """For each collision, the ``template``, the ``surroundings`` of where it would lie, and their ``origin``."""
     own = [F.col(f"s{shift}") for shift in range(banding.window)]
     theirs = [F.col(f"t{shift}") for shift in range(banding.window)]
     every_start = positions(F.greatest(F.size("words") - banding.window, F.lit(1)))
@@ -172,8 +168,21 @@ def _retrieve(texts: DataFrame, catalogue: DataFrame, banding: Banding, bands: i
     is_close = shared >= F.least(F.lit(banding.intact_run), F.col("template_words") - 1)
     # Equal windows collide in every band, and one of those collisions is enough.
     is_new = (F.col("band") == 0) | (F.xxhash64(*own) != F.xxhash64(*theirs))
-    origin = F.col("start") - F.col("template_start")
     slack = (F.col("template_words") / 4).cast("int") + 1
-    surroundings = F.slice("words", F.greatest(origin - slack, F.lit(0)) + 1, F.col("template_words") + 2 * slack)
+    origin = F.greatest(F.col("start") - F.col("template_start") - slack, F.lit(0))
+    surroundings = F.slice("words", origin + 1, F.col("template_words") + 2 * slack)
     hits = windows.join(F.broadcast(index), "bucket").where(is_close & is_new)
     return hits.select("row_key", "template", origin.alias("origin"), surroundings.alias("surroundings"))
+
+
+def _measure(places: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Adds each template's description, its ``containment`` in the surroundings, and where the match starts."""
+    described = catalogue.withColumn("wanted", F.array_distinct(_shingles("words"))).drop("words")
+    compared = places.join(F.broadcast(described), "template").withColumn("present", _shingles("surroundings"))
+    return compared.withColumn("shared", F.array_intersect("present", "wanted")).withColumns(
+        {
+            "containment": F.size("shared") / F.size("wanted"),
+            "extent": F.size("wanted"),
+            "word_offset": F.col("origin") + F.array_position("present", F.get("shared", 0)) - 1,
+        }
+    )
