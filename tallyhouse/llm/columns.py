@@ -16,7 +16,7 @@ def whole_text(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeated. It is never null, and sorts by id with nulls last."""
-    fields = doc_id().isNull().alias("no_id"), doc_id(), F.xxhash64(whole_text()).alias("text_hash")
+    fields = doc_id().isNull().alias("no_id"), doc_id(), F.xxhash64("text").alias("text_hash")
     return F.struct(*fields).alias("row_key")
 
 
