@@ -26,7 +26,8 @@ def model(spark):
 
 def test_unseen_texts_of_any_length_are_told_apart(spark, model):
     texts = [write(500, length) for length in (30, 300, 100_000) for write in (shouting, prose)]
-    assert rows_of(classify_quality(documents(spark, texts), model), "doc_id", "predicted") == [(n, n % 2) for n in range(6)]
+    scored = classify_quality(documents(spark, texts), model)
+    assert rows_of(scored, "doc_id", "predicted") == [(n, n % 2) for n in range(6)]
 
 
 def test_a_good_opening_does_not_hide_a_bad_text(spark, model):
@@ -67,5 +68,6 @@ def test_one_example_of_each_kind_is_enough_to_rank(spark):
 def test_held_out_documents_are_scored_accurately_and_in_calibration(spark, sample_tables):
     scored = queries.compression_scores(spark, sample_tables).where("held_out")
     measures = "avg(int(predicted = quality))", "avg(pow(score - quality, 2))", "avg(score - quality)"
-    accuracy, brier, bias = scored.join(read_table(spark, sample_tables, "labels"), "doc_id").selectExpr(*measures).first()
+    labelled = scored.join(read_table(spark, sample_tables, "labels"), "doc_id")
+    accuracy, brier, bias = labelled.selectExpr(*measures).first()
     assert accuracy > 0.95 and brier < 0.04 and abs(bias) < 0.05

@@ -97,7 +97,8 @@ def test_null_and_repeated_ids_are_rows_like_any_other(spark):
     assert classes == [(None, None, 0), (None, 5, 1), (5, 5, 1), (5, 5, 1), (5, 5, 1), (8, 8, 0), (9, 9, 0)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == 5
-    assert set(rows_of(kept, "doc_id", "text")) == {(None, prose(3)), (5, prose(1)), (5, prose(2)), (8, None), (9, None)}
+    expected = {(None, prose(3)), (5, prose(1)), (5, prose(2)), (8, None), (9, None)}
+    assert set(rows_of(kept, "doc_id", "text")) == expected
 
 
 def test_no_rows_and_impossible_settings(spark):

@@ -30,7 +30,8 @@ def test_every_template_is_found_as_its_own_licence_wherever_it_stands(spark):
 
 def test_edited_notices_get_their_exact_containment(spark):
     notice = prose(5, 60, "bb")
-    texts = [" ".join("other" if n % step == 3 else word for n, word in enumerate(notice.split())) for step in range(5, 40)]
+    words = notice.split()
+    texts = [" ".join("other" if n % step == 3 else word for n, word in enumerate(words)) for step in range(5, 40)]
     wanted = set(itertools.pairwise(plain_words(notice)))
     shares = [len(wanted & set(itertools.pairwise(plain_words(text)))) / len(wanted) for text in texts]
     docs = documents(spark, [f"{prose(number)} {text} {prose(0)}" for number, text in enumerate(texts)])
@@ -40,7 +41,8 @@ def test_edited_notices_get_their_exact_containment(spark):
 
 
 def test_scattered_phrases_and_other_versions_are_no_notice(spark):
-    texts = [f"Apache License Version 2 {prose(1)} 2.0", "all rights are reserved", "GNU General Public License version 9"]
+    scattered = f"Apache License Version 2 {prose(1)} 2.0"
+    texts = [scattered, "all rights are reserved", "GNU General Public License version 9"]
     assert find_notices(documents(spark, texts)).count() == 0
 
 

@@ -14,6 +14,7 @@ from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_rows, with_clashing_columns, words_of
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+JUMBLE = st.lists(st.sampled_from(["a ", "b ", "é#", "\n", "\r\n", "\u00a0"]), max_size=60).map("".join)
 
 
 def counted_by_hand(doc_id: int, text: str | None) -> tuple:
@@ -31,7 +32,7 @@ def assert_counts_are_exact(spark, texts):
     assert rows_of(text_statistics(documents(spark, texts).coalesce(1)), *BASE) == expected
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "é#", "\n", "\r\n", "\u00a0"]), max_size=60).map("".join), min_size=40))
+@given(st.lists(JUMBLE, min_size=40))
 def test_counts_equal_a_count_by_hand(spark, texts):
     assert_counts_are_exact(spark, texts)
 

@@ -13,7 +13,7 @@ from tallyhouse.scratch import small_frame
 from tests.builders import rows_of
 from tests.llm.corpus import plan_of, sql_rows, with_clashing_columns
 
-AS_REGEX = {"a": "a", "b": "b", "é": "é", "/": "/", "*a": "[^/?]*a", "**b": ".*b", "?": "[^/?]", "[a/]": "[a/]", r"\?": r"\?"}
+AS_REGEX = {"*a": "[^/?]*a", "**b": ".*b", "?": "[^/?]", **{alike: alike for alike in (*"abé/", "[a/]", r"\?")}}
 
 
 def pages(spark, urls):
