@@ -34,9 +34,9 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_EVERYDAY_AMOUNT), exact).when(is_number(text), unusual)
 
 
-def is_large(amount: Column | str, threshold: Decimal) -> Column:
-    """Whether an amount of either sign reaches the reporting threshold."""
-    return F.abs(amount) >= threshold
+def is_large(amount: str, threshold: Decimal) -> Column:
+    """Whether an amount of either sign reaches the threshold. Without ``abs``, Parquet can apply it as a filter."""
+    return (F.col(amount) >= threshold) | (F.col(amount) <= -threshold)
 
 
 def money_total(total: Column) -> Column:

@@ -159,6 +159,14 @@ def flag_counts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return first_copy_verdicts(records, rules).where("is_clean").groupBy("is_flagged").count()
 
 
+def reject_counts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The number of rejected first copies for each reason. The reasons cross the shuffle as numbers."""
+    reasons = F.lit(list(REJECTION_REASONS))
+    numbered = judge(records, rules).withColumn("reason_no", F.array_position(reasons, F.col("rejection_reason")))
+    counts = first_values(numbered).where("reason_no IS NOT NULL").groupBy("reason_no").count()
+    return counts.select(F.element_at(reasons, F.col("reason_no").cast("int")).alias("rejection_reason"), "count")
+
+
 def type_readings(records: DataFrame) -> DataFrame:
     """Each record's transaction type as delivered and in its normal form."""
     text = F.col("transaction_type")

@@ -1,18 +1,23 @@
 """Summaries that trade a known, small error, or a second scan, for far less shuffling than the direct answer."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import MONEY
+from tallyhouse.functions.numbers import is_large
 from tallyhouse.operators import rfm
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # Hash buckets per possible heavy value; an average bucket then holds a sixteenth of the rows that make one heavy.
 _BUCKETS_PER_HEAVY_VALUE = 16
+# Smaller amounts have at most 15 digits, all of which a double keeps.
+_EXACT_AS_DOUBLE = Decimal(10**13)
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -21,18 +26,26 @@ def _distinct_sketch(name: str) -> Column:
 
 
 def amount_quantiles(transactions: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median, 90th and 99th percentile of amount size per type and category, within ``1 / accuracy`` in rank."""
-    size = F.abs("amount")
-    groups = transactions.groupBy("transaction_type", "merchant_category").agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx(size.cast("double"), [0.5, 0.9, 0.99], accuracy).alias("estimates"),
-        F.max(size).alias("max_amount"),
-    )
-    estimates = [
-        F.least(F.get("estimates", index).try_cast(MONEY), "max_amount").alias(name)
-        for index, name in enumerate(("p50", "p90", "p99"))
-    ]
-    return groups.select("transaction_type", "merchant_category", "row_count", *estimates, "max_amount")
+    """Median, 90th and 99th percentile of amount size per type and category, within ``1 / accuracy`` in rank.
+
+    Each is one of the group's amounts. The sketch works in doubles, which lose the cents of a huge amount, so such an
+    estimate is looked up among the huge amounts, which Parquet finds without reading the others.
+    """
+    group, size = ["transaction_type", "merchant_category"], F.abs("amount")
+    fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    sketch = F.percentile_approx(size.cast("double"), list(fractions.values()), accuracy).alias("estimates")
+    measures = F.count("*").alias("row_count"), sketch, F.max(size).alias("max_amount")
+    groups = materialize(transactions.groupBy(*group).agg(*measures))
+    estimates = {name: F.get("estimates", index) for index, name in enumerate(fractions)}
+    amounts = {name: estimate.try_cast(MONEY) for name, estimate in estimates.items()}
+
+    inexact = groups.where(F.array_max("estimates") >= _EXACT_AS_DOUBLE).select(*group, "estimates")
+    if not inexact.isEmpty():
+        huge = lookup_join(transactions.where(is_large("amount", _EXACT_AS_DOUBLE)), inexact, group, "transaction_id")
+        originals = [F.min(F.when(size.cast("double") == value, size)).alias(name) for name, value in estimates.items()]
+        groups = lookup_join(groups, materialize(huge.groupBy(*group).agg(*originals)), group, "row_count", "left")
+        amounts = {name: F.coalesce(name, amount) for name, amount in amounts.items()}
+    return groups.withColumns(amounts).select(*group, "row_count", *fractions, "max_amount")
 
 
 def active_accounts(transactions: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:

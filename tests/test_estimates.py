@@ -54,6 +54,12 @@ def test_amount_quantiles_are_amounts_of_nearly_the_right_rank(spark, tables):
     assert not groups
 
 
+def test_quantiles_keep_the_cents_of_huge_amounts(spark):
+    rows = [stored("A", size, merchant_category=None) for size in ("0.07", "0.07", "-1234567890123456.78")]
+    found = sketches.amount_quantiles(frame(spark, "stored_transactions", rows)).first()
+    assert (found.p50, found.p99) == (rows[0]["amount"], -rows[2]["amount"])
+
+
 def test_the_largest_possible_amount_is_its_own_quantile(spark):
     largest = stored("A", "9999999999999999.99")
     assert sketches.amount_quantiles(frame(spark, "stored_transactions", [largest])).first().p50 == largest["amount"]
