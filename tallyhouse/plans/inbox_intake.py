@@ -1,6 +1,7 @@
 """Intake of transaction files from agencies, whose layout cannot be trusted."""
 
 import logging
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -50,15 +51,15 @@ def read_inbox(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     without a single data line is an error.
     """
     blocks = materialize(inbox.index_blocks(lines))
-    if blocks.where("data_lines > 0").isEmpty():
-        raise EmptySourceError("no file in the inbox has a data line")
-    files, records = in_parallel(
+    files, records, has_no_data = in_parallel(
         warehouse.spark,
         lambda: warehouse.table(FILES).replace(inbox.file_outcomes(blocks)),
         lambda: warehouse.table(RECORDS).replace(inbox.parse_records(lines, blocks)),
+        blocks.where("data_lines > 0").isEmpty,
     )
-    if unread := _describe(files.where("outcome <> 'READ'").select("file_name", "outcome"), FILES):
-        log.warning("files that gave no records: %s", unread)
+    _log_all(files.where("outcome <> 'READ'").select("file_name", "outcome"), logging.WARNING, "gave no records")
+    if has_no_data:
+        raise EmptySourceError("no file in the inbox has a data line")
     return records
 
 
@@ -71,19 +72,20 @@ def load_inbox(lines: DataFrame, warehouse: Warehouse, run_id: str | None = None
 def check_schema_drift(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Store and return every file's verdict, and report those that are not OK as failures.
 
-    With ``strict`` they raise :class:`SchemaDriftError`, after the verdicts are stored; otherwise they are logged.
+    Every one of them is logged by name. With ``strict`` they also raise :class:`SchemaDriftError`.
     """
     verdicts = warehouse.table(DRIFT).replace(inbox.schema_drift(lines, materialize(inbox.index_blocks(lines))))
-    if failures := _describe(verdicts.where("verdict <> 'OK'").select("file_name", "verdict"), DRIFT):
-        message = f"files that failed the layout check: {failures}"
-        if strict:
-            raise SchemaDriftError(message)
-        log.error(message)
+    failures = verdicts.where("verdict <> 'OK'").select("file_name", "verdict")
+    count, last_named = _log_all(failures, logging.ERROR, "failed the layout check")
+    if count and strict:
+        raise SchemaDriftError(f"{count} files failed the layout check and are all logged, among them: {last_named}")
     return verdicts
 
 
-def _describe(findings: DataFrame, full_list: TableSpec) -> str:
-    """File names and what is wrong with each, for a message; empty if there are none."""
-    named = findings.orderBy("file_name").take(_NAMES_IN_A_MESSAGE + 1)
-    text = ", ".join(f"{name} ({finding})" for name, finding in named[:_NAMES_IN_A_MESSAGE])
-    return f"{text} and more; table {full_list.name} lists all" if len(named) > _NAMES_IN_A_MESSAGE else text
+def _log_all(findings: DataFrame, level: int, problem: str) -> tuple[int, str]:
+    """Log every file's name and finding, some per message. Returns their number, and those of the last message."""
+    count, named = 0, ""
+    for some in batched(findings.sortWithinPartitions("file_name").toLocalIterator(), _NAMES_IN_A_MESSAGE):
+        count, named = count + len(some), ", ".join(f"{name} ({finding})" for name, finding in some)
+        log.log(level, "files that %s: %s", problem, named)
+    return count, named
