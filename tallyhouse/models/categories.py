@@ -1,81 +1,97 @@
 """Filling in merchant categories, by naive Bayes over two views of a transaction.
 
 One view is its *kind*: type, sign and size band. The other is its account's *habits*: how much more often than others
-the account uses each category. The model is two tables of counts, so it grows with the accounts and is joined, not
-loaded into memory.
+the account uses each category. The model is rows of counts, so it takes any number of accounts and categories, and is
+joined, not loaded into memory.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.models.quality import report_quality
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.scratch import materialize, small_frame
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.versions import VersionedFolder
 from tallyhouse.sources.warehouse import Warehouse
 
-# Models keep one number per label, so free text in the category field must not make every value a label.
-MAX_LABELS = 128
-
 _KIND = ["transaction_type", "size_band"]
 _BANDS_PER_LOG_UNIT = 4
 # An account's habits are trusted as if this many rows of the portfolio's mix were added to its history.
 _HABIT_PRIOR_ROWS = 20
 
+# ``share`` is the category's share of all training rows.
 _SAVED_TABLES = {
-    "labels": "label_no int, label string, share double",
-    "kinds": "transaction_type string, size_band int, in_kind array<bigint>",
-    "habits": "account_id string, in_account array<bigint>",
+    "kinds": "transaction_type string, size_band int, merchant_category string, in_kind bigint, share double",
+    "habits": "account_id string, merchant_category string, in_account bigint, share double",
 }
 
 
-def common_categories(counts: DataFrame) -> dict[str, int]:
-    """The labels of a model with their rows, commonest first, from rows of ``merchant_category`` and ``count``."""
-    totals = counts.groupBy("merchant_category").agg(F.sum("count").alias("rows"))
-    return dict(totals.orderBy(F.desc("rows"), "merchant_category").take(MAX_LABELS))
-
-
-def count_per_label(labels: list[str]) -> Column:
-    """An aggregate over rows of ``merchant_category`` and ``count``: an array with the total of each label."""
-    category, count = F.col("merchant_category"), F.col("count")
-    return F.array(*[F.sum(F.when(category == label, count).otherwise(0)) for label in labels]).cast("array<bigint>")
-
-
 def _with_size_band(transactions: DataFrame) -> DataFrame:
     band = f"int(signum(amount) * ceil(log1p(abs(amount)) * {_BANDS_PER_LOG_UNIT}))"
     return transactions.withColumn("size_band", F.expr(band))
 
 
 def fit_category_model(training: DataFrame, folder: str) -> None:
-    """Count the labels of categorised transactions per kind and per account, and save the counts in ``folder``."""
-    kinds = materialize(_with_size_band(training).groupBy(*_KIND, "merchant_category").count())
-    labels = common_categories(kinds)
-    shares = [(number, label, rows / sum(labels.values())) for number, (label, rows) in enumerate(labels.items())]
-    counts = count_per_label(list(labels))
-    small_frame(training.sparkSession, shares, _SAVED_TABLES["labels"]).coalesce(1).write.parquet(f"{folder}/labels")
-    kinds.groupBy(*_KIND).agg(counts.alias("in_kind")).write.parquet(f"{folder}/kinds")
-    habits = training.withColumn("count", F.lit(1)).groupBy("account_id").agg(counts.alias("in_account"))
-    habits.write.parquet(f"{folder}/habits")
+    """Count the categories of categorised transactions per kind and per account, and save the counts in ``folder``."""
+    banded = _with_size_band(training)
+    kinds = materialize(banded.groupBy(*_KIND, "merchant_category").agg(F.expr("count(*) AS in_kind")))
+    habits = training.groupBy("account_id", "merchant_category").agg(F.expr("count(*) AS in_account"))
+    all_rows = F.lit(kinds.groupBy().sum("in_kind").first()[0])
+    totals = kinds.groupBy("merchant_category").agg(F.sum("in_kind").alias("rows"))
+    shares = totals.withColumn("share", F.col("rows") / all_rows)
+
+    def save(counts: DataFrame, name: str) -> None:
+        counted = lookup_join(counts, shares, ["merchant_category"], F.struct(*counts.columns), rows_per_key="rows")
+        counted.drop("rows").write.parquet(f"{folder}/{name}")
+
+    in_parallel(training.sparkSession, lambda: save(kinds, "kinds"), lambda: save(habits, "habits"))
 
 
 def predict_categories(spark: SparkSession, folder: str, transactions: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` and its ``confidence`` from the model saved in ``folder``; null if it is empty."""
-    saved = {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _SAVED_TABLES.items()}
-    labels = sorted(saved["labels"].collect())
-    rows = lookup_join(_with_size_band(transactions), saved["kinds"], _KIND, row_id="transaction_id", how="left")
-    rows = lookup_join(rows, saved["habits"], ["account_id"], row_id="transaction_id", how="left")
-    weights = ", ".join(
-        f"(coalesce(in_kind[{number}], 0) + {share!r}D)"
-        f" * (1 + coalesce(in_account[{number}], 0) / {_HABIT_PRIOR_ROWS * share!r}D)"
-        for number, _, share in labels
+    """Add ``predicted_category`` and its ``confidence`` from the model saved in ``folder``; null if it is empty.
+
+    A category weighs ``(in_kind + share) * (1 + in_account / (prior rows * share))``. The second factor is 1 for all
+    that the account has never used, so the best category is one of its own, or else the best of the kind. For a kind
+    that training never met, that is the commonest of all.
+    """
+    kinds, habits = (spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _SAVED_TABLES.items())
+    rows = _with_size_band(transactions)
+    by_kind = kinds.groupBy(*_KIND).agg(
+        F.expr("max(struct(in_kind + share AS weight, merchant_category)) AS kind_best"),
+        F.expr("sum(in_kind) AS kind_weight"),
+    )
+    by_habit, (share, commonest) = in_parallel(
+        spark,
+        lambda: materialize(_best_habits(rows, kinds, habits)),
+        kinds.selectExpr("max(struct(share, merchant_category)) AS commonest").select("commonest.*").first,
     )
-    names = F.lit([row.label for row in labels]).cast("array<string>")
-    return rows.withColumn("weights", F.expr(f"array({weights})").cast("array<double>")).select(
+    rows = lookup_join(rows, by_kind, _KIND, row_id="transaction_id", how="left")
+    rows = lookup_join(rows, by_habit, ["account_id", *_KIND], row_id="transaction_id", how="left")
+    overall_best = F.struct(F.lit(share).alias("weight"), F.lit(commonest).alias("merchant_category"))
+    best = F.greatest("habit_best", "kind_best", overall_best)
+    all_weights = F.expr("1 + coalesce(kind_weight, 0) + coalesce(double(habit_weight), 0)")
+    return rows.select(
         *transactions.columns,
-        F.get(names, F.expr("int(array_position(weights, array_max(weights))) - 1")).alias("predicted_category"),
-        F.expr("array_max(weights) / aggregate(weights, 0D, (total, weight) -> total + weight) AS confidence"),
+        best["merchant_category"].alias("predicted_category"),
+        F.round(best["weight"] / all_weights, 9).alias("confidence"),
+    )
+
+
+def _best_habits(rows: DataFrame, kinds: DataFrame, habits: DataFrame) -> DataFrame:
+    """For each account and kind in ``rows``: the account's heaviest category, and the weight that habit adds."""
+    # There are only so many types and size bands, however busy an account is.
+    asked = materialize(rows.groupBy("account_id").agg(F.collect_set(F.struct(*_KIND)).alias("kinds")))
+    candidates = lookup_join(habits, asked, ["account_id"], row_id="merchant_category").select("*", F.inline("kinds"))
+    counted = lookup_join(candidates, kinds.drop("share"), [*_KIND, "merchant_category"], "account_id", "left")
+    plain = F.coalesce("in_kind", F.lit(0)) + F.col("share")
+    added = plain * F.col("in_account") / (_HABIT_PRIOR_ROWS * F.col("share"))
+    return counted.groupBy("account_id", *_KIND).agg(
+        F.max(F.struct((plain + added).alias("weight"), "merchant_category")).alias("habit_best"),
+        # Decimals add up alike in any order.
+        F.sum(added.cast("decimal(38,12)")).alias("habit_weight"),
     )
 
 
@@ -86,11 +102,12 @@ def fill_categories(warehouse: Warehouse, holdout_from: date) -> DataFrame:
     """
     transactions = warehouse.transactions.read()
     is_training = F.isnotnull("merchant_category") & (F.col("transaction_date") < holdout_from)
-    with VersionedFolder(warehouse.spark, warehouse.path("models/merchant_category")).writing() as folder:
+    saved = VersionedFolder(warehouse.spark, warehouse.path("models/merchant_category"))
+    with saved.writing() as folder:
         fit_category_model(transactions.where(is_training), folder)
 
     predictions = materialize(
-        predict_categories(warehouse.spark, folder, transactions.where(~is_training)).selectExpr(
+        predict_categories(warehouse.spark, saved.latest_path(), transactions.where(~is_training)).selectExpr(
             "transaction_id",
             "if(merchant_category IS NULL, 'MISSING', 'HOLDOUT') AS row_kind",
             "merchant_category AS actual_category",

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.models.categories import common_categories, count_per_label
 from tallyhouse.operators import rfm
 from tallyhouse.operators.constraints import TableSpec
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ranking import running_totals
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -71,8 +72,7 @@ def _nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
 def behaviour_clusters(warehouse: Warehouse, groups: int = 6, seed: int = 0) -> DataFrame:
     """Group accounts by the share of their completed transactions in each merchant category.
 
-    Writes each group's size and mean shares, and returns each account's group and its distance from that mean. The
-    groups are learned on the common categories; means and distances are exact over all of them.
+    Writes each group's size and mean shares, and returns each account's group and its distance from that mean.
     """
     categorised = rfm.completed(warehouse.transactions.read()).where("merchant_category IS NOT NULL")
     counts = materialize(categorised.groupBy("account_id", "merchant_category").count())
@@ -103,14 +103,24 @@ def behaviour_clusters(warehouse: Warehouse, groups: int = 6, seed: int = 0) ->
 
 
 def _learn_groups(counts: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Each account's ``row_count`` and ``cluster_id``, from its rows per category."""
-    labels = list(common_categories(counts))
-    accounts = counts.groupBy("account_id").agg(
-        F.sum("count").alias("row_count"), count_per_label(labels).alias("per_label")
-    )
-    if not labels:
+    """Each account's ``row_count`` and ``cluster_id``, by k-means on sparse vectors with a place for every category."""
+    categories = counts.groupBy("merchant_category").agg(F.count("*").alias("accounts"))
+    places = materialize(running_totals(categories, [F.asc("merchant_category")], {"place": F.lit(1)}))
+    placed = lookup_join(counts, places, ["merchant_category"], row_id="account_id", rows_per_key="accounts")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("place") - 1).alias("index"), "count"))).alias("entries")
+    accounts = placed.groupBy("account_id").agg(F.sum("count").alias("row_count"), entries)
+    dimensions = places.count()
+    if not dimensions:
         return accounts.selectExpr("account_id", "row_count", "1 AS cluster_id")
-    shares = array_to_vector(F.expr("transform(per_label, label_rows -> label_rows / row_count)"))
-    vectors = materialize(accounts.select("account_id", "row_count", shares.alias("features")))
+    shares = F.expr("transform(entries.count, in_category -> in_category / row_count)")
+    features = _sparse_vector(dimensions, F.col("entries.index"), shares).alias("features")
+    vectors = materialize(accounts.select("account_id", "row_count", features))
     model = KMeans(k=groups, seed=seed, tol=1e-2).fit(vectors)
     return model.transform(vectors).selectExpr("account_id", "row_count", "prediction + 1 AS cluster_id")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector. Spark has no function for it, but reads one from the JSON of its fields."""
+    fields = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    as_json = F.to_json(F.struct(F.struct(*fields).alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

@@ -2,9 +2,11 @@
 
 The one is a logistic regression, the other a linear one on the logarithm of spend. Both learn from the period before:
 how accounts looked 30 days before the cutoff, and what they did next. Nothing dated after the cutoff reaches training,
-so the days after it are a fair test.
+so the days after it are a fair test. Where the history is too short for that, they learn on a shorter period, and their
+predictions are stretched to 30 days.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -21,24 +23,32 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sources.versions import VersionedFolder
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 PERIOD_DAYS = 30
 
+# The period on which the models learn is short enough for this share of the accounts to have lived through two.
+_TRAINING_SHARE = 0.25
+
 # Counts and sums enter as logarithms, so that one enormous account does not steer the fit.
 _FEATURES = (
     "log1p(recency_days)",
     "log1p(recent_rows)",
     "log1p(previous_rows)",
+    "fee_rows / all_rows",
+    "log1p(period_spend)",
+    "log1p(all_spend / all_rows)",
+    "int(account_type <=> 'BUSINESS')",
+    "int(account_type <=> 'SAVINGS')",
+)
+# In a short history these would mean something else when learning than when predicting, so they are left out there.
+_LONG_HISTORY_FEATURES = (
     "log1p(earlier_rows)",
     "int(previous_rows > 0)",
     "log1p(rows_per_period)",
     "ln(rows_per_period)",
-    f"log1p(rows_per_period * recency_days / {PERIOD_DAYS})",
-    "fee_rows / all_rows",
-    "log1p(previous_spend)",
-    "log1p(all_spend / all_rows)",
+    "log1p(rows_per_period * recency_days / period)",
     "log1p(all_spend / all_rows * rows_per_period)",
-    "int(account_type <=> 'BUSINESS')",
-    "int(account_type <=> 'SAVINGS')",
 )
 _RIDGE = 1e-4
 _TOLERANCE = 1e-4
@@ -46,7 +56,7 @@ _TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class _Target:
-    """What a model learns and what it gives. ``without_history`` stands in for it if no account is old enough."""
+    """What a model learns and what it gives. ``without_history`` stands in if there is nothing to learn from."""
 
     name: str
     family: str
@@ -59,28 +69,39 @@ class _Target:
 _CHURN = _Target(
     name="churn_risk",
     family="binomial",
-    label="double(went_silent)",
+    label="double(rows_next_period = 0)",
     column="churn_probability",
-    from_prediction="prediction",
+    from_prediction=f"pow(prediction, {PERIOD_DAYS} / period)",
     without_history="0.5",
 )
 _SPEND = _Target(
     name="spend",
     family="gaussian",
-    label="log1p(actual_spend)",
+    label="log1p(spend_next_period)",
     column="predicted_spend",
-    from_prediction="expm1(greatest(prediction, 0))",
+    from_prediction=f"expm1(greatest(prediction, 0)) * {PERIOD_DAYS} / period",
     without_history="previous_spend",
 )
 
 
-def account_snapshots(transactions: DataFrame, customers: DataFrame, cutoffs: list[date]) -> DataFrame:
-    """For each cutoff and account active by then: ``features`` from up to that day, and what happened after it."""
+def account_snapshots(
+    transactions: DataFrame, customers: DataFrame, cutoffs: list[date], period: int = PERIOD_DAYS
+) -> DataFrame:
+    """For each cutoff and account active by then: ``features`` from up to that day, and what happened after it.
+
+    The features and what the models learn are measured in periods of ``period`` days; the reported figures in 30.
+    """
 
     def spend(days_ago: str) -> Column:
         return money_total(F.expr(f"sum(abs(amount)) FILTER (WHERE days_ago {days_ago})"))
 
-    past, previous, following = ">= 0", f"BETWEEN 0 AND {PERIOD_DAYS - 1}", f"BETWEEN {-PERIOD_DAYS} AND -1"
+    def previous(days: int) -> str:
+        return f"BETWEEN 0 AND {days - 1}"
+
+    def following(days: int) -> str:
+        return f"BETWEEN {-days} AND -1"
+
+    past = ">= 0"
     summaries = (
         rfm.completed(transactions)
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
@@ -91,22 +112,25 @@ def account_snapshots(transactions: DataFrame, customers: DataFrame, cutoffs: li
             F.expr("max(days_ago) AS days_known"),
             F.expr(f"count_if(days_ago {past}) AS all_rows"),
             F.expr(f"count_if(days_ago {past} AND transaction_type = 'FEE') AS fee_rows"),
-            F.expr(f"count_if(days_ago BETWEEN 0 AND {PERIOD_DAYS // 2 - 1}) AS recent_rows"),
-            F.expr(f"count_if(days_ago {previous}) AS previous_rows"),
-            F.expr(f"count_if(days_ago - {PERIOD_DAYS} {previous}) AS earlier_rows"),
-            F.expr(f"count_if(days_ago {following}) = 0 AS went_silent"),
+            F.expr(f"count_if(days_ago {previous(period // 2)}) AS recent_rows"),
+            F.expr(f"count_if(days_ago {previous(period)}) AS previous_rows"),
+            F.expr(f"count_if(days_ago - {period} {previous(period)}) AS earlier_rows"),
+            F.expr(f"count_if(days_ago {following(period)}) AS rows_next_period"),
+            F.expr(f"count_if(days_ago {following(PERIOD_DAYS)}) = 0 AS went_silent"),
             spend(past).cast("double").alias("all_spend"),
-            spend(previous).alias("previous_spend"),
-            spend(following).alias("actual_spend"),
+            spend(previous(period)).alias("period_spend"),
+            spend(following(period)).alias("spend_next_period"),
+            spend(previous(PERIOD_DAYS)).alias("previous_spend"),
+            spend(following(PERIOD_DAYS)).alias("actual_spend"),
         )
         .where("all_rows > 0")
-        .withColumn("rows_per_period", F.expr(f"all_rows / (days_known / {PERIOD_DAYS} + 1)"))
+        .withColumns({"period": F.lit(period), "rows_per_period": F.expr(f"all_rows / (days_known / {period} + 1)")})
         .join(customers.select("account_id", "account_type"), "account_id", "left")
     )
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
-    return summaries.select(
-        "account_id", "cutoff", "recency_days", "previous_spend", features, "went_silent", "actual_spend"
-    )
+    usable = _FEATURES + (_LONG_HISTORY_FEATURES if period == PERIOD_DAYS else ())
+    features = array_to_vector(F.expr(f"array({', '.join(usable)})")).alias("features")
+    known = "account_id", "cutoff", "period", "days_known", "recency_days", "previous_spend", features
+    return summaries.select(*known, "rows_next_period", "spend_next_period", "went_silent", "actual_spend")
 
 
 def predict_churn(warehouse: Warehouse, cutoff: date) -> DataFrame:
@@ -153,21 +177,32 @@ def forecast_next_month(warehouse: Warehouse) -> DataFrame:
 
 def _training_and_current(warehouse: Warehouse, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The accounts as they were one period before ``cutoff``, and as they are on it."""
-    earlier = cutoff - timedelta(days=PERIOD_DAYS)
-    snapshots = materialize(
-        account_snapshots(warehouse.transactions.read(), warehouse.customers.read(), [earlier, cutoff])
-    )
-    return snapshots.where(F.col("cutoff") == earlier), snapshots.where(F.col("cutoff") == cutoff)
+
+    def split_by(period: int) -> tuple[DataFrame, DataFrame]:
+        cutoffs = [cutoff - timedelta(days=period), cutoff]
+        snapshots = account_snapshots(warehouse.transactions.read(), warehouse.customers.read(), cutoffs, period)
+        snapshots = materialize(snapshots)
+        return snapshots.where(F.col("cutoff") < cutoff), snapshots.where(F.col("cutoff") == cutoff)
+
+    training, current = split_by(PERIOD_DAYS)
+    (age,) = current.selectExpr(f"percentile_disc({1 - _TRAINING_SHARE}) WITHIN GROUP (ORDER BY days_known)").first()
+    if age is None or age >= 2 * PERIOD_DAYS:
+        return training, current
+    period = max(1, int(age) // 2)
+    log.warning("the history before %s is short, so the models learn on periods of %d days", cutoff, period)
+    return split_by(period)
 
 
 def _fit_and_predict(warehouse: Warehouse, target: _Target, training: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fit a model of ``target``, save it, and add the saved model's prediction to ``accounts``."""
     if training.isEmpty():
+        log.warning("there is no history to learn from, so %s is %s", target.column, target.without_history)
         return accounts.withColumn(target.column, F.expr(target.without_history).cast("double"))
 
     estimator = GeneralizedLinearRegression(family=target.family, regParam=_RIDGE, tol=_TOLERANCE)
     model = estimator.fit(training.select("features", F.expr(target.label).alias("label")))
-    with VersionedFolder(warehouse.spark, warehouse.path(f"models/{target.name}")).writing() as folder:
+    saved = VersionedFolder(warehouse.spark, warehouse.path(f"models/{target.name}"))
+    with saved.writing() as folder:
         model.save(folder)
-    predicted = GeneralizedLinearRegressionModel.load(folder).transform(accounts)
+    predicted = GeneralizedLinearRegressionModel.load(saved.latest_path()).transform(accounts)
     return predicted.withColumn(target.column, F.expr(target.from_prediction)).drop("prediction")

@@ -13,6 +13,7 @@ from tallyhouse.models.quality import MODEL_QUALITY
 from tallyhouse.operators import rfm
 from tallyhouse.queries.shared import stored_customers, stored_transactions
 from tallyhouse.rules import Rules
+from tallyhouse.sources.versions import VersionedFolder
 from tests.awkward_tables import STORED_TRANSACTIONS
 from tests.builders import frame, profile, rows_of, stored
 
@@ -193,6 +194,49 @@ def test_an_accounts_habit_decides_between_categories_that_look_alike(spark, hol
     assert dict(rows_of(result, "transaction_id", "predicted_category")) == habits
 
 
+def test_the_rarest_of_many_categories_is_predicted_for_the_account_that_uses_it(spark, holding):
+    rows = [stored(f"A{n}", 50, 60, merchant_category=f"C{n}") for n in range(500) for _ in range(2 + (n < 200) * 3)]
+    rows += [stored(f"A{n}", 50, merchant_category=None, transaction_id=f"C{n}") for n in range(500)]
+    result = categories.fill_categories(holding(frame(spark, "stored_transactions", rows)), JUNE)
+    assert result.where("predicted_category = transaction_id").count() == 500
+
+
+def test_behaviour_that_shows_only_in_rare_categories_is_clustered(spark, holding):
+    rows = [stored("busy", merchant_category=f"common-{n}") for n in range(130)] * 60
+    rows += [stored(f"A{n}", merchant_category=f"rare-{n % 5}") for n in range(50) for _ in range(5)]
+    rows += [stored(f"A{n}", merchant_category=f"common-{n}") for n in range(50)]
+    found = indexed(clusters.behaviour_clusters(holding(frame(spark, "stored_transactions", rows))))
+    table = pd.DataFrame(rows)
+    vectors = pd.crosstab(table.account_id, table.merchant_category, normalize="index")
+    assert (found.distance**2).sum() <= 0.1 * ((vectors - vectors.mean()) ** 2).values.sum()
+    assert len({found.cluster_id[f"A{n}"] for n in range(5)}) == 5
+
+
+def test_a_single_month_of_history_gives_saved_models_that_beat_their_baselines(spark, holding, caplog):
+    random = np.random.default_rng(0)
+    rows = []
+    for account in range(600):
+        size, leaves = random.lognormal(4, 1), random.integers(31, 60) if account % 2 else 0
+        days = [60, *(day for day in range(59, leaves, -1) if random.random() < 0.4)]
+        rows += [stored(f"A{account}", size, day) for day in days]
+    warehouse = holding(frame(spark, "stored_transactions", rows))
+    next_month.predict_churn(warehouse, CUTOFF)
+    next_month.predict_spend(warehouse, CUTOFF)
+    assert "periods of 15 days" in caplog.text
+    assert all(VersionedFolder(spark, warehouse.path(f"models/{name}")).version() for name in ("churn_risk", "spend"))
+    area, by_recency = reported(warehouse, "area_under_roc")
+    assert area > by_recency - 0.01
+    for metric in ("mean_squared_error", "root_mean_squared_log_error"):
+        error, baseline = reported(warehouse, metric)
+        assert error < 0.95 * baseline
+
+
+def test_without_any_history_the_stand_in_is_announced(spark, holding, caplog):
+    warehouse = holding(frame(spark, "stored_transactions", [stored("A", 10, 30)]))
+    assert next_month.predict_churn(warehouse, CUTOFF).first().churn_probability == 0.5
+    assert "no history to learn from" in caplog.text
+
+
 def test_the_same_amount_is_an_anomaly_only_where_it_is_out_of_character(spark, warehouse):
     random = np.random.default_rng(0)
     usual = {**{f"modest-{n}": 30 for n in range(20)}, "lavish": 2000}
