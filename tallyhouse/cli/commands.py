@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse import inventory
 from tallyhouse.errors import DataError
 from tallyhouse.models.jobs import MODELS, run_model
-from tallyhouse.plans import backfill, customer_load, inbox_intake, rescoring, transaction_etl
+from tallyhouse.plans import backfill, customer_load, inbox_intake, publishing, rescoring, transaction_etl
 from tallyhouse.plans.campaigns import export_campaign_lists
 from tallyhouse.plans.dashboard import run_dashboard
 from tallyhouse.plans.end_to_end import DASHBOARD_FOLDER, run_all
@@ -21,7 +21,7 @@ from tallyhouse.queries.catalog import all_queries
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import read_customer_file, read_lines
-from tallyhouse.sources.feeds import Feed, FileFeed, TableFeed, read_archive
+from tallyhouse.sources.feeds import ArchiveFeed, Feed, FileFeed, LineFeed, TableFeed
 from tallyhouse.sources.inputs import read_parquet, read_stream
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.versions import VersionedFolder
@@ -58,11 +58,12 @@ _DELIVERED_FILES = (
     _option("source", "a transaction CSV file, or a folder or pattern of them"),
     _option(
         "--layout",
-        "files: each file is one delivery; archive or parquet: CSV or Parquet rows with delivery_id and ingest_seq",
-        choices=("files", "archive", "parquet"),
+        "files: each file is a delivery, in order of arrival; named: each file name is one, in order of names, with "
+        "one record per line; archive or parquet: CSV or Parquet rows with delivery_id and ingest_seq",
+        choices=("files", "named", "archive", "parquet"),
         default="files",
     ),
-    _switch("--single-line", "no field holds a line break, so large files may be split between tasks"),
+    _switch("--single-line", "a line break inside quotes is damage, not part of the field"),
 )
 _CUSTOMER_FILE = _option("customer_file", "the customer CSV file, or a folder of its parts")
 _STREAM_SOURCE = (
@@ -92,7 +93,9 @@ def _open(args: Namespace) -> Warehouse:
 
 def _open_feed(args: Namespace, warehouse: Warehouse) -> Feed:
     if args.layout == "archive":
-        return read_archive(warehouse.spark, args.source)
+        return ArchiveFeed(warehouse.spark, args.source)
+    if args.layout == "named":
+        return LineFeed(read_lines(warehouse.spark, args.source), warehouse)
     if args.layout == "parquet":
         return TableFeed(read_parquet(warehouse.spark, args.source, "raw_transactions"))
     return FileFeed(args.source, warehouse, multiline=not args.single_line)
@@ -122,8 +125,8 @@ def _load(args: Namespace) -> None:
     if not short.isEmpty():
         print("These files are much shorter than their sender's previous one:")
         short.orderBy("delivery_id").show(sum(report.files.values()), truncate=False)
-    if refused := report.files.get("REFUSED"):
-        raise DataError(f"{refused} files were refused; table {transaction_etl.REFUSALS.name} says which and why")
+    if failed := sum(report.files.values()) - report.files.get("LOADED", 0):
+        raise DataError(f"{failed} files were not loaded; table {transaction_etl.LEDGER.name} says which and why")
 
 
 @_command(
@@ -216,6 +219,22 @@ def _campaigns(args: Namespace) -> None:
     print(VersionedFolder(warehouse.spark, args.output).latest_path())
 
 
+@_command(
+    "publish",
+    _option("output", "the folder under which the tables are published"),
+    _option("--load", "first load a Parquet feed and a customer CSV", nargs=2, metavar=("FEED", "CUSTOMER_FILE")),
+    *_WAREHOUSE,
+)
+def _publish(args: Namespace) -> None:
+    """Publish transactions, customers, fresh scores and rejects as plain files at fixed paths."""
+    warehouse = _open(args)
+    if args.load:
+        records = read_parquet(warehouse.spark, args.load[0], "raw_transactions")
+        publishing.load_and_publish(records, read_customer_file(warehouse.spark, args.load[1]), warehouse, args.output)
+    else:
+        publishing.publish_tables(warehouse, args.output)
+
+
 @_command("stream", _option("name", "the stream to run", choices=_STREAMS), *_STREAM_SOURCE, *_WAREHOUSE)
 def _stream(args: Namespace) -> None:
     """Process the Parquet files that appear in a folder, resuming where the stream last stopped."""

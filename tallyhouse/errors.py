@@ -13,6 +13,14 @@ class SchemaDriftError(DataError):
     """Incoming files do not have the expected layout."""
 
 
+class DamagedFileError(DataError):
+    """A file has lines with broken quoting or too many fields."""
+
+
+class OutOfOrderError(DataError):
+    """A stream that depends on the order of its records got some that belong before those it has processed."""
+
+
 class VerificationError(DataError):
     """A written table does not hold what the job meant to write."""
 

@@ -12,10 +12,14 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of ``line`` as an array; null if its quoting is broken."""
+def split_fields(line: Column, empty_as_null: bool = False) -> Column:
+    """The unquoted fields of ``line`` as an array; null if its quoting is broken.
+
+    With ``empty_as_null``, a field with nothing in it is null, while a pair of quotes remains empty text.
+    """
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(quoted_fields, _unquote))
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
+    return F.transform(fields, lambda field: F.when(field != "", _unquote(field)) if empty_as_null else _unquote(field))
 
 
 def _unquote(field: Column) -> Column:

@@ -18,6 +18,7 @@ from tallyhouse.streaming import ingest, settlement, totals
 
 _WRITTEN_BY_JOBS = (
     feeds.DELIVERED_FILES,
+    feeds.NAMED_FILES,
     transaction_etl.LEDGER,
     transaction_etl.PROFILES,
     backfill.QUARANTINE,
@@ -33,7 +34,7 @@ _WRITTEN_BY_JOBS = (
     outliers.ACCOUNT_NORMS,
     quality.MODEL_QUALITY,
 )
-_KEPT_AS_CSV = (transaction_etl.REJECTS, transaction_etl.REFUSALS, backfill.REJECTS)
+_KEPT_AS_CSV = (transaction_etl.REJECTS, transaction_etl.REFUSALS, transaction_etl.DAMAGED_LINES, backfill.REJECTS)
 _APPENDED_BY_STREAMS = (
     audit.AUDIT,
     ingest.QUARANTINE,

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import SEGMENTS
 from tallyhouse.functions.numbers import is_large, money_total, percent
 from tallyhouse.operators import rfm
 from tallyhouse.operators.constraints import orphans
@@ -61,6 +62,25 @@ def unscored_customers(transactions: DataFrame, customers: DataFrame) -> DataFra
     )
 
 
+def account_overview(
+    transactions: DataFrame, customers: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every account that any of the three tables knows: its profile, its segment and its transactions of any status."""
+    totals = transactions.groupBy("account_id").agg(
+        F.count("*").alias("row_count"),
+        F.sum("amount").alias("net_amount"),
+        F.count_if(is_large("amount", rules.flag_threshold)).alias("flagged_rows"),
+        F.max("transaction_date").alias("last_date"),
+    )
+    return (
+        customers.select("account_id", "province", "account_type")
+        .join(scores.select("account_id", "rfm_total", "segment"), "account_id", "full")
+        .join(totals, "account_id", "full")
+        .fillna({"row_count": 0, "flagged_rows": 0})
+        .withColumn("net_amount", money_total(F.col("net_amount")))
+    )
+
+
 def activity_cube(transactions: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Completed activity for every subset of province, account type and month. A dimension left out is null.
 
@@ -178,7 +198,7 @@ def segment_category_mix(transactions: DataFrame, rules: Rules = DEFAULT_RULES)
     )
     metrics = rfm.with_metrics(per_category.groupBy("account_id").agg(*rfm.combined_totals()), rules.as_of)
     segments = rfm.score_metrics(materialize(metrics), rules).select("account_id", "segment")
-    mix = (
+    mix = materialize(
         lookup_join(per_category, segments, ["account_id"], row_id="merchant_category")
         .groupBy("segment", "merchant_category")
         .agg(
@@ -187,11 +207,12 @@ def segment_category_mix(transactions: DataFrame, rules: Rules = DEFAULT_RULES)
             money_total(F.sum("total_spend")).alias("total_spend"),
         )
     )
-    in_segment, in_category, overall = (
-        F.sum("total_spend").over(Window.partitionBy(*scope)) for scope in (["segment"], ["merchant_category"], [])
-    )
-    segment_pct = percent(F.col("total_spend"), in_segment)
-    lift = F.try_divide(segment_pct, percent(in_category, overall))
+    # Categories are free text, so only the few segments are collected, and only they share a window.
+    segment_spend = dict(mix.groupBy("segment").sum("total_spend").collect())
+    spend_of = F.create_map(*[F.lit(value) for name in SEGMENTS for value in (name, segment_spend.get(name, 0))])
+    in_category = F.sum("total_spend").over(Window.partitionBy("merchant_category"))
+    segment_pct = percent(F.col("total_spend"), spend_of[F.col("segment")])
+    lift = F.try_divide(segment_pct, percent(in_category, F.lit(sum(segment_spend.values()))))
     return mix.withColumns({"segment_pct": segment_pct, "lift": lift})
 
 

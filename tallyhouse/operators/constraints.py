@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,13 @@ from pyspark.sql.types import IntegralType
 from tallyhouse.errors import ConstraintError
 
 
+class Partition(NamedTuple):
+    """How a table is split into folders: their ``name``, and a SQL expression for the ``date`` of a row's folder."""
+
+    name: str
+    date: str
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The declaration of a table.
@@ -22,6 +30,7 @@ class TableSpec:
         domains: the values that a column may take, besides null.
         ranges: the lowest and highest whole number that a column may take, besides null.
         defaults: a SQL expression for each column that a writer may leave out.
+        partition: the folders of a table that is kept by date.
     """
 
     name: str
@@ -31,6 +40,7 @@ class TableSpec:
     domains: Mapping[str, tuple] = field(default_factory=dict)
     ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    partition: Partition | None = None
 
     @property
     def schema(self) -> str:
@@ -42,6 +52,11 @@ class TableSpec:
         """All columns that are never null."""
         return self.key + self.required
 
+    @property
+    def has_constraints(self) -> bool:
+        """Whether any row could be refused."""
+        return bool(self.not_null or self.domains or self.ranges)
+
     def with_columns(self, **columns: str) -> "TableSpec":
         """The same declaration with further columns at the end."""
         return replace(self, columns={**self.columns, **columns})

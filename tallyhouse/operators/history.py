@@ -146,6 +146,34 @@ def forecast_segment_mix(snapshots: DataFrame, last_day: date, months: int = 12)
     return small_frame(snapshots.sparkSession, forecast, "months_ahead int, segment string, expected_accounts double")
 
 
+def segment_backtest(
+    transactions: DataFrame, days: Sequence[date], horizon_days: int = 60, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Whether the segments of past ``days`` foretold which accounts went silent, and how much spend went with them.
+
+    An account is silent without a completed transaction in the ``horizon_days`` after the day. Spend is summed over
+    those days, and over as many up to the day itself; ``lost_spend`` is the silent accounts' part of the latter.
+    """
+    offset, size = F.datediff("transaction_date", "as_of_date"), F.abs("amount")
+    around = (
+        rfm.completed(transactions)
+        .withColumn("as_of_date", F.explode(F.lit(sorted(set(days)))))
+        .where(offset.between(1 - horizon_days, horizon_days))
+        .groupBy("as_of_date", "account_id")
+        .agg(F.sum(F.when(offset <= 0, size)).alias("before"), F.sum(F.when(offset > 0, size)).alias("after"))
+    )
+    is_silent = F.isnull("after")
+    accounts = score_snapshots(transactions, days, rules).join(around, ["as_of_date", "account_id"], "left")
+    return accounts.groupBy("as_of_date", "segment").agg(
+        F.count("*").alias("accounts"),
+        F.count_if(is_silent).alias("silent_accounts"),
+        percent(F.count_if(is_silent), F.count("*")).alias("silent_pct"),
+        money_total(F.sum("before")).alias("spend_before"),
+        money_total(F.sum("after")).alias("spend_after"),
+        money_total(F.sum(F.when(is_silent, F.col("before")))).alias("lost_spend"),
+    )
+
+
 def segment_changes(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
     """The accounts that are newly scored or changed segment. ``new_rows`` is 0 where only the cuts moved."""
     pairs = new_scores.alias("new").join(old_scores.alias("old"), "account_id", "left")

@@ -24,6 +24,16 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are measured to be few enough to broadcast."""
+    return size_in_bytes(rows) <= BROADCAST_BYTES
+
+
+def with_keys_among(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``keys``."""
+    return _join(rows, keys, key, "left_semi")
+
+
 def narrow_to_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those rows of ``history`` whose ``key`` occurs in ``batch``, ready to be shuffled with that batch.
 
@@ -31,9 +41,7 @@ def narrow_to_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     small load does not shuffle years of history. A large batch gets the whole history.
     """
     keys = batch.select(*key)
-    if size_in_bytes(keys) > BROADCAST_BYTES:
-        return history
-    return _join(history, F.broadcast(keys), key, "left_semi")
+    return with_keys_among(history, F.broadcast(keys), key) if is_small(keys) else history
 
 
 def lookup_join(

@@ -1,32 +1,44 @@
-"""Merges of new rows into stored ones. Each returns the whole new table, with what happened in ``merge_action``."""
+"""Merges of new rows into stored ones. What happens to a row is told in its ``merge_action``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import CUSTOMER_FIELDS
+from tallyhouse.domain import CUSTOMER_FIELDS, TRANSACTION_KEY
 from tallyhouse.operators import rfm
+from tallyhouse.operators.joins import lookup_join, narrow_to_keys
 
 
-def merge_statuses(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Give each transaction its latest delivered status, and insert unknown ones from their earliest copy.
+def latest_statuses(delivered: DataFrame) -> DataFrame:
+    """One row per id, however often it was delivered: its earliest copy by ``ingest_seq``, with its latest status."""
+    details = [name for name in delivered.columns if name not in ("transaction_id", "status")]
+    per_id = delivered.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*details), "ingest_seq").alias("earliest"), F.max_by("status", "ingest_seq").alias("status")
+    )
+    return per_id.select("*", "earliest.*").select(*delivered.columns)
+
 
-    Both sides have the same columns. ``delivered`` may repeat an id any number of times; it is reduced to one row per
-    id, by ``ingest_seq``, before the join.
+def status_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_statuses` that are INSERTED or UPDATED, the latter with their stored date.
+
+    Only three columns of ``stored`` are read, and of those only the rows that a small ``incoming`` mentions.
     """
-    details = [name for name in stored.columns if name not in ("transaction_id", "status")]
-    incoming = delivered.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*details), "ingest_seq").alias("new"), F.max_by("status", "ingest_seq").alias("new_status")
-    )
-    existing = stored.select("transaction_id", F.struct(*details).alias("old"), F.col("status").alias("old_status"))
-    merged = existing.join(incoming, "transaction_id", "full").selectExpr(
-        "transaction_id",
-        "coalesce(old, new) AS details",
-        "coalesce(new_status, old_status) AS status",
-        """CASE WHEN old IS NULL THEN 'INSERTED'
-                WHEN new_status <> old_status THEN 'UPDATED'
-                ELSE 'UNCHANGED' END AS merge_action""",
+    known = stored.selectExpr("transaction_id", "status AS stored_status", "transaction_date AS stored_date")
+    pairs = incoming.join(narrow_to_keys(known, incoming, TRANSACTION_KEY), "transaction_id", "left")
+    dated = pairs.withColumn("transaction_date", F.coalesce("stored_date", "transaction_date"))
+    action = "if(stored_status IS NULL, 'INSERTED', 'UPDATED') AS merge_action"
+    return dated.where("NOT status <=> stored_status").selectExpr(*incoming.columns, action)
+
+
+def merge_statuses(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """``stored`` after the :func:`status_changes`. Its rows are not shuffled unless the updates are very many."""
+    updates = changes.where("merge_action = 'UPDATED'").selectExpr("transaction_id", "status AS new_status")
+    updated = lookup_join(stored, updates, TRANSACTION_KEY, row_id="transaction_id", how="left").withColumns(
+        {
+            "status": F.coalesce("new_status", "status"),
+            "merge_action": F.expr("if(new_status IS NULL, 'UNCHANGED', 'UPDATED')"),
+        }
     )
-    return merged.select("*", "details.*").select(*stored.columns, "merge_action")
+    return updated.drop("new_status").unionByName(changes.where("merge_action = 'INSERTED'"))
 
 
 def merge_profiles(stored: DataFrame, valid: DataFrame) -> DataFrame:

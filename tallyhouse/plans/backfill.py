@@ -1,15 +1,20 @@
 """Jobs that take a whole feed as one input. Unlike in the nightly load, a bad row never holds up the others."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
-from tallyhouse.domain import REJECTION_REASONS, TRANSACTION_FIELDS
+from tallyhouse.domain import REJECTION_REASONS, TRANSACTION_FIELDS, TRANSACTION_KEY
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec, apply_defaults
-from tallyhouse.operators.merges import count_actions, merge_statuses
+from tallyhouse.operators.joins import narrow_to_keys
+from tallyhouse.operators.merges import count_actions, latest_statuses, merge_statuses, status_changes
 from tallyhouse.plans.audit import AuditTrail
 from tallyhouse.plans.insertion import insert_first_copies
-from tallyhouse.sources.tables import CsvTable
+from tallyhouse.scratch import materialize, staged
+from tallyhouse.sources.tables import CsvTable, PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 _DELIVERED_TEXT = dict.fromkeys(TRANSACTION_FIELDS, "string")
@@ -34,10 +39,9 @@ def append_feed(records: DataFrame, warehouse: Warehouse, run_id: str | None = N
     """
     table = warehouse.transactions
     with AuditTrail(warehouse, "append_feed", run_id) as audit:
-        load = insert_first_copies(records, warehouse, stored=table.read_or_empty())
-        total_rows, _ = in_parallel(
-            warehouse.spark, table.read().count, lambda: warehouse.table(QUARANTINE).replace(load.quarantined)
-        )
+        load = insert_first_copies(records, warehouse, stored=table.keys_for(records, TRANSACTION_KEY))
+        set_aside = partial(_quarantine, load.quarantined, warehouse)
+        total_rows, _ = in_parallel(warehouse.spark, table.read().count, set_aside)
         verdicts = {name: load.counts[name] for name in (*REJECTION_REASONS, "clean", "flagged")}
         outcome = {name: load.counts[name] for name in ("unloadable", "already_stored", "inserted")}
         outcome["total_rows"] = total_rows
@@ -50,17 +54,33 @@ def append_feed(records: DataFrame, warehouse: Warehouse, run_id: str | None = N
 def upsert_statuses(records: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Merge every usable copy into the transactions table, so that a redelivery moves a status on.
 
-    Returns the new table with each row's ``merge_action``. The old version stays readable until the new one is whole.
+    Returns the new table with each row's ``merge_action``. Only the months in which something changes are rewritten,
+    and their old rows stay readable until all the new ones are written.
     """
     with AuditTrail(warehouse, "upsert_statuses", run_id) as audit:
-        judged = cleaning.judge(records, warehouse.rules)
-        spec = warehouse.transactions.spec
-        delivered = apply_defaults(cleaning.loadable_rows(judged, "delivery_id", "ingest_seq"), spec)
-        merged = merge_statuses(warehouse.transactions.read_or_empty(), delivered)
-        written, _ = in_parallel(
+        judged, table = cleaning.judge(records, warehouse.rules), warehouse.transactions
+        delivered = apply_defaults(cleaning.loadable_rows(judged, "delivery_id", "ingest_seq"), table.spec)
+        merged, _ = in_parallel(
             warehouse.spark,
-            lambda: warehouse.table(spec.with_columns(merge_action="string")).replace(merged, check_key=False),
-            lambda: warehouse.table(QUARANTINE).replace(cleaning.quarantined_rows(judged)),
+            lambda: _rewrite_changed_months(latest_statuses(delivered), warehouse),
+            lambda: _quarantine(materialize(cleaning.quarantined_rows(judged)), warehouse),
         )
-        audit.record("merge", **count_actions(written))
-        return written
+        audit.record("merge", **count_actions(merged))
+        return merged
+
+
+def _rewrite_changed_months(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
+    table = warehouse.transactions
+    with staged(incoming) as per_id, staged(status_changes(table.read_or_empty(), per_id)) as changes:
+        # One row per calendar month at most.
+        is_changed = table.partition.isin([row[0] for row in changes.select(table.partition).distinct().collect()])
+        with_actions = warehouse.table(table.spec.with_columns(merge_action="string"), PartitionedTable)
+        months = merge_statuses(table.read_or_empty().where(is_changed), changes)
+        rewritten = with_actions.replace_partitions(months, check_key=False)
+    return table.read().where(~is_changed).withColumn("merge_action", F.lit("UNCHANGED")).union(rewritten)
+
+
+def _quarantine(rows: DataFrame, warehouse: Warehouse) -> None:
+    """Add the ``rows`` that are not in quarantine yet, so that each feed adds its own and a repeated one adds none."""
+    table = warehouse.table(QUARANTINE)
+    table.append(rows.subtract(narrow_to_keys(table.read(), rows, ["ingest_seq"])) if table.exists() else rows)

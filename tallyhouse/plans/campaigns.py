@@ -13,11 +13,12 @@ from tallyhouse.sources.warehouse import Warehouse
 def export_campaign_lists(warehouse: Warehouse, output: str) -> DataFrame:
     """Publish every list as headed CSV in ``for_campaign=<name>/in_province=<code>``, and return them as read back.
 
-    Each export is a whole new version of ``output``, so it never contains a list left over from an earlier one. The
+    Each export replaces the one before as a whole, so ``output`` never holds a list that is left over. The
     files repeat campaign and province, so that a list still says what it is when it is passed on alone.
     """
     contacts = campaign_lists(scores_from_totals(warehouse), warehouse.customers.read())
     folders = {"for_campaign": F.col("campaign"), "in_province": F.url_encode("province")}
-    with VersionedFolder(warehouse.spark, output).writing() as export:
+    lists = VersionedFolder(warehouse.spark, output)
+    with lists.writing() as export:
         write_csv(contacts.withColumns(folders).sortWithinPartitions(*folders, "call_order"), export, list(folders))
-    return read_written_csv(warehouse.spark, export, contacts.schema.toDDL())
+    return read_written_csv(warehouse.spark, lists.latest_path(), contacts.schema.toDDL())

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators import history, rfm
-from tallyhouse.operators.constraints import TableSpec
+from tallyhouse.operators.constraints import Partition, TableSpec
 from tallyhouse.plans.account_totals import scores_from_totals
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def score_history(warehouse: Warehouse) -> PartitionedTable:
     scores = warehouse.scores.spec
     columns = {"as_of_date": "date", **{name: scores.columns[name] for name in rfm.SCORE_COLUMNS}}
     spec = replace(scores, name="score_history", columns=columns, key=("as_of_date", *scores.key))
-    return warehouse.table(spec, PartitionedTable)
+    return warehouse.table(replace(spec, partition=Partition("as_of_date", "as_of_date")), PartitionedTable)
 
 
 def rescore_weeks(

@@ -3,7 +3,7 @@
 Files take effect in the order of their ids, but are processed many at a time, in steps. A step ends by adding its files
 to the ledger, and a restart takes up whatever the ledger lacks. Redoing a step that was stopped half way is harmless:
 its profile and rejects replace those of the first try, its rows are skipped where they are stored already, and
-``inserted`` is counted from the table itself.
+``inserted`` counts what both tries wrote.
 """
 
 import logging
@@ -11,41 +11,43 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
-from tallyhouse.domain import KEY_WITHIN_FILE, TRANSACTION_FIELDS
+from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.errors import VerificationError
-from tallyhouse.operators import cleaning
 from tallyhouse.operators.activity import counts_by_type
 from tallyhouse.operators.constraints import TableSpec, orphans
-from tallyhouse.operators.dedup import drop_repeats, find_repeats, first_per_key
-from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.plans.audit import AuditTrail
-from tallyhouse.scratch import small_frame, staged
+from tallyhouse.plans.delivery_review import LINE_COUNTS, Review, reviewed
+from tallyhouse.scratch import small_frame
 from tallyhouse.sources.feeds import Feed, in_deliveries
-from tallyhouse.sources.tables import CsvTable
+from tallyhouse.sources.tables import CsvTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_COUNTS = ("rows_read", "duplicates", "rejected", "clean", "flagged", "unloadable", "inserted")
+_COUNTS = (*LINE_COUNTS, "inserted")
+_DELIVERY = {"numbering": "string", "delivery_id": "bigint"}
+_DELIVERED_TEXT = dict.fromkeys(TRANSACTION_FIELDS, "string")
 
 LEDGER = TableSpec(
     "delivery_ledger",
     {
-        "delivery_id": "bigint",
+        **_DELIVERY,
+        "file_name": "string",
         "outcome": "string",
         **dict.fromkeys(_COUNTS, "bigint"),
+        "first_malformed_seq": "bigint",
         "run_id": "string",
     },
 )
 PROFILES = TableSpec(
     "delivery_profiles",
     {
-        "delivery_id": "bigint",
+        **_DELIVERY,
         "column_name": "string",
         "row_count": "bigint",
         "missing_count": "bigint",
@@ -53,15 +55,19 @@ PROFILES = TableSpec(
         "inferred_type": "string",
     },
 )
-REJECTS = TableSpec(
-    "delivery_rejects",
-    {"delivery_id": "bigint", **dict.fromkeys(TRANSACTION_FIELDS, "string"), "rejection_reason": "string"},
-)
-REFUSALS = TableSpec(
-    "delivery_refusals",
-    {"delivery_id": "bigint", **dict.fromkeys(TRANSACTION_FIELDS, "string"), "refusal_reason": "string"},
+REJECTS = TableSpec("delivery_rejects", {**_DELIVERY, **_DELIVERED_TEXT, "rejection_reason": "string"})
+REFUSALS = TableSpec("delivery_refusals", {**_DELIVERY, **_DELIVERED_TEXT, "refusal_reason": "string"})
+DAMAGED_LINES = TableSpec(
+    "delivery_damaged_lines", {**_DELIVERY, "ingest_seq": "bigint", "damage": "string", "line_text": "string"}
 )
 
+_REASONS = {
+    "BAD_HEADER": f"its header does not name exactly the transaction fields; see table {DAMAGED_LINES.name}",
+    "EMPTY": "it has no records",
+    "DAMAGED": f"it has lines with broken quoting or too many fields; see table {DAMAGED_LINES.name}",
+    "REFUSED": f"it has clean records that cannot be stored; see table {REFUSALS.name}",
+}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -84,21 +90,20 @@ def run_transaction_etl(
 ) -> LoadReport:
     """Load the deliveries of ``feed`` that are not in the ledger yet; ``max_files`` leaves the rest to a later run.
 
-    A file is EMPTY without records, REFUSED if the table would refuse any of its clean rows, and LOADED otherwise. Ids
-    that are stored, or that an earlier file brought, are skipped.
+    A file's outcome is the first that applies of BAD_HEADER, EMPTY without records, DAMAGED if a line is malformed,
+    REFUSED if the table would refuse any of its clean rows, and LOADED. Every other outcome than the last is logged as
+    an error, and holds up no other file. Ids that are stored, or that an earlier file brought, are skipped.
     """
     with AuditTrail(warehouse, "transaction_etl", run_id) as audit:
-        warehouse.transactions.create_if_absent()
-        rows_before = warehouse.transactions.read().count()
+        rows_before = warehouse.transactions.read().count() if warehouse.transactions.exists() else 0
         files, inserted = Counter(), 0
         for delivery_ids in _pending_steps(feed, warehouse, max_files, files_per_step):
-            label = f"step-{warehouse.table(LEDGER).folder.version() + 1}"
-            counts, written = _load_step(feed.read(delivery_ids), warehouse, label)
-            entries = _record_step(delivery_ids, counts, warehouse, audit.run_id)
-            audit.record("load", **{name: sum(entry[name] for entry in entries) for name in _COUNTS})
+            entries, written = _load_step(feed, delivery_ids, warehouse, audit.run_id)
+            audit.record("load", **{name: sum(entry[name] or 0 for entry in entries) for name in _COUNTS})
             files.update(entry["outcome"] for entry in entries)
             inserted += written
 
+        warehouse.transactions.create_if_absent()
         total_rows = rows_before + inserted
         flagged_rows, rows_by_type = _verify(warehouse, total_rows, audit)
         return LoadReport(audit.run_id, dict(files), inserted, total_rows, flagged_rows, rows_by_type)
@@ -106,7 +111,8 @@ def run_transaction_etl(
 
 def _pending_steps(feed: Feed, warehouse: Warehouse, max_files: int | None, files_per_step: int) -> Iterator[list[int]]:
     """The ids of the unfinished deliveries in ascending order, at most ``files_per_step`` at a time."""
-    pending = orphans(feed.deliveries(), warehouse.table(LEDGER).read_or_empty(), ["delivery_id"])
+    finished = warehouse.table(LEDGER).read_or_empty().where(F.col("numbering") == feed.numbering)
+    pending = orphans(feed.deliveries(), finished, ["delivery_id"])
     remaining, allowance = pending, math.inf if max_files is None else max_files
     while step := [row.delivery_id for row in remaining.orderBy("delivery_id").take(min(files_per_step, allowance))]:
         yield step
@@ -115,59 +121,69 @@ def _pending_steps(feed: Feed, warehouse: Warehouse, max_files: int | None, file
         remaining, allowance = pending.where(F.col("delivery_id") > step[-1]), allowance - len(step)
 
 
-def _load_step(records: DataFrame, warehouse: Warehouse, label: str) -> tuple[list[Row], int]:
-    """Profile, clean and load some deliveries. Returns a row of counts for each, and the number of rows written.
+def _load_step(feed: Feed, delivery_ids: list[int], warehouse: Warehouse, run_id: str) -> tuple[list[dict], int]:
+    """Load some deliveries and add them to the ledger. Returns their entries, and the number of rows written now.
 
-    The records are parsed once and staged with their text as delivered, which is what the profile describes.
+    The rows and the entries are written under the same label, so rows without entries are those of a stopped try.
     """
-    with staged(cleaning.judge(records, warehouse.rules)) as judged:
-        profile = profile_columns(judged, TRANSACTION_FIELDS, by=["delivery_id"])
-        _, outcome = in_parallel(
+    ledger, transactions = warehouse.table(LEDGER), warehouse.transactions
+    prefix = f"load-{feed.numbering}-"
+    recorded = [write.label for write in ledger.folder.current() if write.label.startswith(prefix)]
+    this_try, this_step = f"{prefix}try-{transactions.folder.version() + 1}", f"{prefix}step-{len(recorded) + 1}"
+
+    with reviewed(feed.read(delivery_ids), warehouse.rules) as review:
+        in_parallel(
             warehouse.spark,
-            lambda: warehouse.table(PROFILES).append(profile, label),
-            lambda: _load_judged(judged, warehouse, label),
+            lambda: transactions.insert_new(review.accepted, review.candidates, this_try, check_key=False),
+            lambda: _store_findings(review, feed.numbering, warehouse, this_step),
         )
-    return outcome
-
-
-def _load_judged(all_copies: DataFrame, warehouse: Warehouse, label: str) -> tuple[list[Row], int]:
-    """Drop each file's repeats, decide which files are refused, and insert each id from the earliest of the others."""
-    judged = drop_repeats(all_copies, find_repeats(all_copies, KEY_WITHIN_FILE), KEY_WITHIN_FILE)
-    files = judged.groupBy("delivery_id").agg(*cleaning.outcome_counts()).collect()
-    refused = sorted(file.delivery_id for file in files if file.unloadable)
-    if refused:
-        log.warning("deliveries refused for the records in table %s: %s", REFUSALS.name, refused)
-
-    accepted = cleaning.clean_rows(judged.where(~in_deliveries(refused)), "delivery_id", "ingest_seq")
-    earliest = first_per_key(accepted, order="delivery_id")
-    causes = cleaning.unloadable_rows(judged.where(in_deliveries(refused)), "delivery_id")
-    written, *_ = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.transactions.insert_new(earliest, candidates=all_copies, check_key=False),
-        lambda: warehouse.table(REJECTS, CsvTable).append(cleaning.rejected_rows(judged, "delivery_id"), label),
-        lambda: warehouse.table(REFUSALS, CsvTable).append(causes, label),
-    )
-    return files, written.count()
-
-
-def _record_step(delivery_ids: list[int], files: list[Row], warehouse: Warehouse, run_id: str) -> list[dict]:
-    """Add the deliveries of a step to the ledger, and return their entries. Those without counts were empty."""
-    empty_file = {"outcome": "EMPTY", **dict.fromkeys(_COUNTS, 0), "run_id": run_id}
-    entries = {delivery_id: {"delivery_id": delivery_id, **empty_file} for delivery_id in delivery_ids}
-    for file in files:
-        entries[file.delivery_id].update(file.asDict(), outcome="REFUSED" if file.unloadable else "LOADED")
-    stored = warehouse.transactions.read().where(in_deliveries(delivery_ids))
-    for delivery_id, rows in stored.groupBy("delivery_id").count().collect():
-        entries[delivery_id]["inserted"] = rows
-    lines = [[entry[name] for name in LEDGER.columns] for entry in entries.values()]
-    warehouse.table(LEDGER).append(small_frame(warehouse.spark, lines, LEDGER.schema).coalesce(1))
-    return list(entries.values())
+
+    written = _rows_per_delivery(transactions, {this_try}, delivery_ids)
+    stopped = {write.label for write in transactions.folder.current() if write.label.startswith(prefix)}
+    inserted = written + _rows_per_delivery(transactions, stopped - {this_try, *recorded}, delivery_ids)
+    names = feed.file_names(delivery_ids)
+    empty_file = {"outcome": "EMPTY", **dict.fromkeys(LINE_COUNTS, 0)}
+    entries = [
+        {"numbering": feed.numbering, "delivery_id": file, "file_name": names.get(file), "run_id": run_id}
+        | review.files.get(file, empty_file)
+        | {"inserted": inserted[file]}
+        for file in delivery_ids
+    ]
+    _append_entries(ledger, entries, this_try)
+    for entry in entries:
+        if reason := _REASONS.get(entry["outcome"]):
+            name = entry["file_name"] or f"delivery {entry['delivery_id']}"
+            log.error("%s is %s: %s", name, entry["outcome"], reason)
+    return entries, written.total()
+
+
+def _store_findings(review: Review, numbering: str, warehouse: Warehouse, label: str) -> None:
+    """Write the profile and all lines that are not loaded, replacing what an earlier try of the step wrote."""
+    profile = [{"numbering": numbering, **row.asDict()} for row in review.profile]
+    writes = [partial(_append_entries, warehouse.table(PROFILES), profile, label)]
+    for spec, rows in ((REJECTS, review.rejects), (REFUSALS, review.refusals), (DAMAGED_LINES, review.damaged_lines)):
+        numbered = rows.withColumn("numbering", F.lit(numbering))
+        writes.append(partial(warehouse.table(spec, CsvTable).append, numbered, label))
+    in_parallel(warehouse.spark, *writes)
+
+
+def _append_entries(table: Table, entries: list[dict], label: str) -> None:
+    rows = [[entry.get(name) for name in table.spec.columns] for entry in entries]
+    table.append(small_frame(table.spark, rows, table.spec.schema).coalesce(1), label)
+
+
+def _rows_per_delivery(transactions: Table, labels: set[str], delivery_ids: list[int]) -> Counter:
+    """How many rows of each of the deliveries were written under one of the ``labels``."""
+    if not labels:
+        return Counter()
+    rows = transactions.read_labelled(labels).where(in_deliveries(delivery_ids))
+    return Counter(dict(rows.groupBy("delivery_id").count().collect()))
 
 
 def _verify(warehouse: Warehouse, expected_rows: int, audit: AuditTrail) -> tuple[int, dict[str, int]]:
     """Count the stored rows and raise unless they are as many as expected. Returns the flagged ones and all by type."""
     # One row per allowed type.
-    types = counts_by_type(warehouse.transactions.read()).collect()
+    types = counts_by_type(warehouse.transactions.read()).drop("total_rows").collect()
     rows_by_type = {row.transaction_type: row["count"] for row in types}
     total_rows, flagged_rows = sum(rows_by_type.values()), sum(row.flagged for row in types)
     audit.record("verify", total_rows=total_rows, flagged_rows=flagged_rows, **rows_by_type)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.feed_health import volume_drops
 from tallyhouse.plans.transaction_etl import LEDGER
-from tallyhouse.sources.feeds import DELIVERED_FILES
+from tallyhouse.sources.feeds import DELIVERED_FILES, FileFeed
 from tallyhouse.sources.warehouse import Warehouse
 
 _FOLDERS_AND_DIGITS = r"^.*/|\d"
@@ -20,6 +20,7 @@ def short_deliveries(warehouse: Warehouse, run_id: str, max_drop_pct: int = 5) -
     sizes = (
         warehouse.table(LEDGER)
         .read_or_empty()
+        .where(F.col("numbering") == FileFeed.numbering)
         .selectExpr("delivery_id", "run_id", "rows_read AS row_count")
         .join(files, "delivery_id")
         .withColumn("source_system", F.regexp_replace("path", _FOLDERS_AND_DIGITS, ""))

@@ -1,13 +1,14 @@
 """Cleaning of the raw feed, step by step and as a whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.dedup import first_with_copies
 from tallyhouse.queries import sql
-from tallyhouse.queries.shared import raw_feed
-from tallyhouse.sources.inputs import read_rule_sets
+from tallyhouse.queries.shared import for_all_rule_sets, raw_feed
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ REJECT_NULL_AMOUNT_SQL = f"{REJECTED_TRANSACTIONS_SQL} AND rejection_reason = 'n
 
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rejected records for each reason."""
-    return rejected_transactions(spark, data_dir).groupBy("rejection_reason").count()
+    return cleaning.reject_counts(raw_feed(spark, data_dir))
 
 
 REJECTS_BY_REASON_SQL = f"""
@@ -138,7 +139,7 @@ WITH {sql.JUDGED} SELECT min(parsed_date) AS min_date, max(parsed_date) AS max_d
 
 def configured_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning would reject, keep and flag under each configured rule set."""
-    return cleaning.compare_cleaning_rules(raw_feed(spark, data_dir), read_rule_sets(spark, data_dir))
+    return for_all_rule_sets(spark, data_dir, partial(cleaning.compare_cleaning_rules, raw_feed(spark, data_dir)))
 
 
 CONFIGURED_CLEANING_SQL = f"""

@@ -140,7 +140,8 @@ UNION ALL SELECT 'summary', 'ALL', 'alert', alert::INT FROM health"""
 def raw_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run load, segmentation and dashboard from the raw CSV files; returns an overview of the resulting tables."""
     warehouse = new_warehouse(spark, data_dir)
-    run_all(feed_as_csv(spark, data_dir), customers_as_csv(spark, data_dir), warehouse)
+    with feed_as_csv(spark, data_dir) as feed, customers_as_csv(spark, data_dir) as customer_file:
+        run_all(feed, customer_file, warehouse)
     return segment_reports.segment_overview(warehouse.scores.read(), warehouse.customers.read())
 
 

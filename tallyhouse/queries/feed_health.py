@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import feed_health
 from tallyhouse.plans import inbox_intake
+from tallyhouse.plans.transaction_etl import LEDGER, run_transaction_etl
 from tallyhouse.queries import sql
 from tallyhouse.queries.shared import new_warehouse, raw_feed, stored_customers, stored_transactions
+from tallyhouse.sources.feeds import LineFeed
 from tallyhouse.sources.inputs import read_input
 
 _EXPECTED_NAMES = str(list(TRANSACTION_FIELDS))
@@ -66,6 +68,44 @@ WITH raw_transactions AS (
 SELECT {sql.FIELDS}, (abs(amount) >= 5000)::INT AS is_flagged FROM appended WHERE is_new"""
 
 
+def guarded_csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox files in name order, refusing a damaged one whole; returns a ledger that counts each line."""
+    warehouse = new_warehouse(spark, data_dir)
+    run_transaction_etl(LineFeed(read_input(spark, data_dir, "inbox_lines"), warehouse), warehouse)
+    details = "malformed", "duplicates", "rejected", "clean", "first_malformed_seq", "inserted"
+    ledger = warehouse.table(LEDGER).read_or_empty()
+    return ledger.selectExpr("file_name", "outcome", "rows_read AS data_lines", *details)
+
+
+GUARDED_CSV_LOAD_JOB_SQL = f"""
+WITH records AS ({READ_TRANSACTIONS_CSV_SQL}), {_INBOX},
+raw_transactions AS (
+    SELECT *, line_seq AS ingest_seq, NULL::TIMESTAMPTZ AS received_at FROM records WHERE NOT is_malformed),
+{sql.JUDGED},
+file_rows AS (
+    SELECT * FROM judged QUALIFY row_number() OVER (PARTITION BY file_name, transaction_id ORDER BY line_seq) = 1),
+files AS (
+    SELECT h.file_name, list_sort(h.names) = list_sort({_EXPECTED_NAMES}) AS fits, count(line_seq) AS data_lines,
+           count(line_seq) - count(fields) AS malformed, count(fields) - count(is_clean) AS duplicates,
+           count(rejection_reason) AS rejected, count(*) FILTER (is_clean) AS clean,
+           min(line_seq) FILTER (fields IS NULL) AS first_malformed_seq,
+           bool_or(is_clean AND NOT is_loadable) AS refused
+    FROM headers h LEFT JOIN data_lines d ON d.file_name = h.file_name LEFT JOIN file_rows USING (line_seq)
+    GROUP BY ALL),
+outcomes AS (
+    SELECT *, CASE WHEN NOT fits THEN 'BAD_HEADER' WHEN data_lines = 0 THEN 'EMPTY' WHEN malformed > 0 THEN 'DAMAGED'
+                   WHEN refused THEN 'REFUSED' ELSE 'LOADED' END AS outcome
+    FROM files),
+loaded AS (
+    SELECT min(file_name) AS file_name FROM file_rows JOIN outcomes USING (file_name)
+    WHERE is_clean AND outcome = 'LOADED' GROUP BY transaction_id)
+SELECT file_name, outcome, data_lines, if(fits, malformed, NULL) AS malformed, if(fits, duplicates, NULL) AS duplicates,
+       if(fits, rejected, NULL) AS rejected, if(fits, clean, NULL) AS clean,
+       if(fits, first_malformed_seq, NULL) AS first_malformed_seq,
+       (SELECT count(*) FROM loaded WHERE loaded.file_name = outcomes.file_name) AS inserted
+FROM outcomes"""
+
+
 def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inbox file, whether its column names and amounts still follow the transaction layout."""
     return inbox_intake.check_schema_drift(read_input(spark, data_dir, "inbox_lines"), new_warehouse(spark, data_dir))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import TRANSACTION_FIELDS
-from tallyhouse.plans import backfill, customer_load
+from tallyhouse.operators.activity import account_overview
+from tallyhouse.plans import backfill, customer_load, publishing
 from tallyhouse.plans.audit import audit_of, new_run_id
 from tallyhouse.plans.segmentation import refresh_scores
 from tallyhouse.plans.transaction_etl import LEDGER, run_transaction_etl
@@ -23,7 +24,8 @@ from tallyhouse.sources.inputs import read_input
 def transaction_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed from CSV into an empty warehouse, each file whole or not at all; returns the transactions."""
     warehouse = new_warehouse(spark, data_dir)
-    run_transaction_etl(feed_as_csv(spark, data_dir), warehouse)
+    with feed_as_csv(spark, data_dir) as feed:
+        run_transaction_etl(feed, warehouse)
     return warehouse.transactions.read().select(*TRANSACTION_FIELDS, "is_flagged", "loaded_at")
 
 
@@ -123,7 +125,8 @@ UNION ALL SELECT 'score', 'accounts_scored', count(DISTINCT account_id) FROM app
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored profiles with the valid rows of the customer CSV; returns the table."""
     warehouse = new_warehouse(spark, data_dir, "customers")
-    customer_load.replace_customers(read_customer_file(spark, customers_as_csv(spark, data_dir)), warehouse)
+    with customers_as_csv(spark, data_dir) as file:
+        customer_load.replace_customers(read_customer_file(spark, file), warehouse)
     return warehouse.customers.read()
 
 
@@ -167,3 +170,21 @@ ENSURE_TABLES_SQL = """
 SELECT 'transactions' AS table_name, count(*) AS row_count FROM stored_transactions
 UNION ALL SELECT 'customers', count(*) FROM stored_customers
 UNION ALL SELECT 'rfm_scores', 0"""
+
+
+def publish_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored tables, load the raw ones and publish again; returns each account as a plain read shows it."""
+    warehouse = new_warehouse(spark, data_dir, "transactions", "customers")
+    output, customers = warehouse.path("published"), read_input(spark, data_dir, "raw_customers")
+    publishing.publish_tables(warehouse, output)
+    publishing.load_and_publish(raw_feed(spark, data_dir), customers, warehouse, output)
+    published = [spark.read.parquet(f"{output}/{name}") for name in ("transactions", "customers", "rfm_scores")]
+    return account_overview(*published)
+
+
+PUBLISH_TABLES_JOB_SQL = f"""
+WITH {sql.APPENDED}, {sql.VALID_CUSTOMERS}, {sql.scored("appended")}
+SELECT account_id, province, account_type, rfm_total, segment, count(transaction_id) AS row_count,
+       coalesce(sum(amount), 0)::DECIMAL(28, 2) AS net_amount, count(*) FILTER (abs(amount) >= 5000) AS flagged_rows,
+       max(transaction_date) AS last_date
+FROM appended FULL JOIN valid_customers USING (account_id) FULL JOIN scores USING (account_id) GROUP BY ALL"""

@@ -1,5 +1,7 @@
 """From stored transactions to metrics, scores and segments, and the jobs that keep them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import rfm
@@ -8,8 +10,14 @@ from tallyhouse.plans.backfill import append_feed
 from tallyhouse.plans.rescoring import publish_segment_changes
 from tallyhouse.plans.segmentation import refresh_scores, run_segmentation
 from tallyhouse.queries import sql
-from tallyhouse.queries.shared import customers_as_csv, new_warehouse, raw_feed, stored_scores, stored_transactions
-from tallyhouse.sources.inputs import read_rule_sets
+from tallyhouse.queries.shared import (
+    customers_as_csv,
+    for_all_rule_sets,
+    new_warehouse,
+    raw_feed,
+    stored_scores,
+    stored_transactions,
+)
 
 
 def completed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +78,7 @@ ASSIGN_SEGMENTS_SQL = f"WITH {sql.SCORED} SELECT account_id, r_score, rfm_total,
 def configured_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment mix and the at-risk alert under each configured rule set."""
     metrics = rfm_metrics(spark, data_dir).select(*rfm.METRICS)
-    return rfm.compare_scoring_rules(metrics, read_rule_sets(spark, data_dir))
+    return for_all_rule_sets(spark, data_dir, partial(rfm.compare_scoring_rules, metrics))
 
 
 CONFIGURED_SEGMENTS_SQL = f"""
@@ -107,7 +115,8 @@ REPLACE_RFM_SCORES_SQL = f"WITH {sql.SCORED} SELECT {sql.SCORE_FIELDS} FROM scor
 def customer_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all accounts and replace the customer and score tables; returns the score table."""
     warehouse = new_warehouse(spark, data_dir, "transactions")
-    run_segmentation(customers_as_csv(spark, data_dir), warehouse)
+    with customers_as_csv(spark, data_dir) as customer_file:
+        run_segmentation(customer_file, warehouse)
     return warehouse.scores.read()
 
 

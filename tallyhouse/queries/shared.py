@@ -1,15 +1,19 @@
 """Steps that many queries begin with."""
 
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import activity, rfm
-from tallyhouse.rules import DEFAULT_RULES
-from tallyhouse.scratch import new_folder
+from tallyhouse.rules import DEFAULT_RULES, Rules
+from tallyhouse.scratch import materialize, new_folder, shared_folder
 from tallyhouse.sources.csv_files import write_csv
-from tallyhouse.sources.feeds import TableFeed, read_archive, write_archive
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.feeds import ArchiveFeed, write_archive
+from tallyhouse.sources.filesystem import temporary_folder
+from tallyhouse.sources.inputs import read_input, read_rule_sets
 from tallyhouse.sources.warehouse import Warehouse
 
 # The first and last day of the reporting period: the year to date.
@@ -36,6 +40,14 @@ def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.score_accounts(read_input(spark, data_dir, "stored_transactions"))
 
 
+def for_all_rule_sets(
+    spark: SparkSession, data_dir: str, compare: Callable[[Mapping[int, Rules]], DataFrame]
+) -> DataFrame:
+    """What ``compare`` gives for every configured rule set, however many there are."""
+    chunks = [materialize(compare(rule_sets)) for rule_sets in read_rule_sets(spark, data_dir)]
+    return reduce(DataFrame.union, chunks) if chunks else compare({})
+
+
 def new_warehouse(spark: SparkSession, data_dir: str, *stocked: str) -> Warehouse:
     """A new warehouse. Its ``stocked`` tables (``transactions``, ``customers``) start out as the stored ones."""
     readers = {"transactions": stored_transactions, "customers": stored_customers}
@@ -43,15 +55,17 @@ def new_warehouse(spark: SparkSession, data_dir: str, *stocked: str) -> Warehous
     return Warehouse(spark, new_folder(spark, "warehouse"), initial_rows=initial_rows)
 
 
-def feed_as_csv(spark: SparkSession, data_dir: str) -> TableFeed:
-    """The raw feed, unchanged, in the CSV form that the load job reads."""
-    folder = new_folder(spark, "transaction-files")
-    write_archive(raw_feed(spark, data_dir), folder)
-    return read_archive(spark, folder)
+@contextmanager
+def feed_as_csv(spark: SparkSession, data_dir: str) -> Iterator[ArchiveFeed]:
+    """The raw feed, unchanged, in the CSV form that the load job reads. The files go when the ``with`` block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        write_archive(raw_feed(spark, data_dir), folder)
+        yield ArchiveFeed(spark, folder)
 
 
-def customers_as_csv(spark: SparkSession, data_dir: str) -> str:
-    """The location of the raw customers, unchanged, in the CSV form that the customer jobs read."""
-    folder = new_folder(spark, "customer-file")
-    write_csv(read_input(spark, data_dir, "raw_customers"), folder)
-    return folder
+@contextmanager
+def customers_as_csv(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Where the raw customers lie, unchanged, in the CSV form that the customer jobs read, until the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        write_csv(read_input(spark, data_dir, "raw_customers"), folder)
+        yield folder

@@ -7,18 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.operators import rfm
 from tallyhouse.queries import sql
-from tallyhouse.queries.shared import new_warehouse
+from tallyhouse.queries.shared import new_warehouse, raw_feed
 from tallyhouse.sources.inputs import read_input, stream_input
 from tallyhouse.streaming import ingest, settlement, totals
+from tallyhouse.streaming.ordering import replay
 
 _FILES_PER_BATCH = 10_000
 
 
-def _feed_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed for a stream that depends on its order. A table's files have none, so they form one batch."""
-    return stream_input(spark, data_dir, "raw_transactions")
-
-
 def _in_any_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_input(spark, data_dir, table, _FILES_PER_BATCH)
 
@@ -26,7 +22,7 @@ def _in_any_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and load the feed as it arrives, each transaction exactly once."""
     warehouse = new_warehouse(spark, data_dir)
-    ingest.start_transaction_load(_feed_in_order(spark, data_dir), warehouse).awaitTermination()
+    replay(raw_feed(spark, data_dir), ingest.start_transaction_load, warehouse)
     return warehouse.transactions.read().select(*TRANSACTION_FIELDS, "is_flagged", "ingest_seq")
 
 
@@ -37,7 +33,7 @@ WITH {sql.JUDGED} SELECT {sql.CLEANED_FIELDS}, is_flagged, ingest_seq FROM kept
 def stream_rescore_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed on top of the stored history as it arrives, and refresh all scores after every batch."""
     warehouse = new_warehouse(spark, data_dir, "transactions")
-    ingest.start_rescoring_load(_feed_in_order(spark, data_dir), warehouse).awaitTermination()
+    replay(raw_feed(spark, data_dir), ingest.start_rescoring_load, warehouse)
     return warehouse.scores.read().select(*rfm.SCORE_COLUMNS)
 
 
@@ -47,7 +43,7 @@ STREAM_RESCORE_SEGMENTS_SQL = f"WITH {sql.APPENDED}, {sql.scored('appended')} SE
 def stream_large_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert, with the customer's profile, for each large transaction as it arrives."""
     warehouse = new_warehouse(spark, data_dir, "customers")
-    ingest.start_large_alerts(_feed_in_order(spark, data_dir), warehouse).awaitTermination()
+    replay(raw_feed(spark, data_dir), ingest.start_large_alerts, warehouse)
     return warehouse.table(ingest.LARGE_ALERTS).read()
 
 
@@ -61,7 +57,7 @@ FROM kept LEFT JOIN stored_customers USING (account_id) WHERE is_clean AND is_fl
 def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match pending transactions with their outcome as records arrive, exposing those unresolved after seven days."""
     warehouse = new_warehouse(spark, data_dir)
-    settlement.start_pending_settlement(_feed_in_order(spark, data_dir), warehouse).awaitTermination()
+    replay(raw_feed(spark, data_dir), settlement.start_pending_settlement, warehouse)
     return warehouse.change_log(settlement.SETTLEMENTS).read().drop("pending_seq")
 
 

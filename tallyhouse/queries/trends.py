@@ -76,3 +76,22 @@ forecast AS (
     SELECT months_ahead + 1, next_segment, sum(expected_accounts * chance)
     FROM forecast JOIN chances USING (segment) WHERE months_ahead < 12 GROUP BY ALL)
 SELECT * FROM forecast"""
+
+
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment at the ends of February, March and April: who went silent for 60 days, and the spend lost by it."""
+    return history.segment_backtest(stored_transactions(spark, data_dir), history.month_ends(*PERIOD)[1:4])
+
+
+SEGMENT_BACKTEST_SQL = f"""
+WITH {sql.scored(days=f"{_MONTH_ENDS} WHERE month BETWEEN 2 AND 4")},
+outcomes AS (
+    SELECT as_of_date, segment, s.account_id,
+           count(*) FILTER (transaction_date - as_of_date BETWEEN 1 AND 60) = 0 AS is_silent,
+           coalesce(sum(abs(amount)) FILTER (as_of_date - transaction_date BETWEEN 0 AND 59), 0) AS earlier,
+           coalesce(sum(abs(amount)) FILTER (transaction_date - as_of_date BETWEEN 1 AND 60), 0) AS later
+    FROM scores s JOIN stored_transactions t ON t.account_id = s.account_id AND status = 'COMPLETED' GROUP BY ALL)
+SELECT as_of_date, segment, count(*) AS accounts, count(*) FILTER (is_silent) AS silent_accounts,
+       100 * silent_accounts / accounts AS silent_pct, sum(earlier)::DECIMAL(28, 2) AS spend_before,
+       sum(later)::DECIMAL(28, 2) AS spend_after, sum(if(is_silent, earlier, 0))::DECIMAL(28, 2) AS lost_spend
+FROM outcomes GROUP BY as_of_date, segment"""

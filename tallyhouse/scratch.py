@@ -42,14 +42,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, by: Sequence[str] = (), compression: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize` for wide rows that are needed only inside the ``with`` block.
 
-    They are written as Parquet, so each later step reads only its own columns, and removed when the block ends.
+    They are written as Parquet, in folders ``by`` some columns, so each later step reads only its own columns and
+    folders. They are removed when the block ends.
     """
     spark = rows.sparkSession
     with temporary_folder(spark, shared_folder(spark)) as folder:
-        rows.write.parquet(folder, compression=compression)
+        rows.write.partitionBy(*by).parquet(folder, compression=compression)
         yield spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,17 +1,15 @@
 """CSV files: those that senders deliver, and those that the jobs write for people and other systems."""
 
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import CUSTOMER_FIELDS, TRANSACTION_FIELDS
-from tallyhouse.errors import EmptySourceError, SchemaDriftError
+from tallyhouse.errors import DamagedFileError, EmptySourceError, SchemaDriftError
 from tallyhouse.functions.text import null_if_missing
+from tallyhouse.operators.csv_records import parse_files
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import filesystem
 
@@ -61,32 +59,47 @@ def _position_in_file() -> Column:
     return F.shiftleft(split, _ROW_NUMBER_BITS) + F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1)
 
 
-def _layout(spark: SparkSession, path: str, fields: Sequence[str]) -> str:
-    """A text schema of ``fields`` in the order of the file's header, which must name exactly those."""
-    names = spark.read.options(**_DIALECT).csv(path).columns or fields
-    if sorted(names) != sorted(fields):
-        raise SchemaDriftError(f"{path} has the columns {', '.join(names)} instead of {', '.join(fields)}")
-    return text_schema(names)
+def read_lines(spark: SparkSession, *sources: str) -> DataFrame:
+    """Text files of any layout as ``line_seq``, ``file_name`` and ``line_text``. Large files are read in parallel.
+
+    The lines are materialised, so that every pass over them sees the same numbers.
+    """
+    for source in sources:
+        filesystem.require_source(spark, source)
+    lines = spark.read.text(list(sources), lineSep="\n").select(
+        _position_in_file().alias("line_seq"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+    return materialize(lines)
+
+
+def _read_intact(spark: SparkSession, sources: Sequence[str], fields: Sequence[str], multiline: bool) -> DataFrame:
+    """The records of some files. Raises unless all have the right header, none is damaged and one has a record."""
+    headers, records = parse_files(read_lines(spark, *sources), fields, multiline)
+    if unfit := headers.where("NOT fits").orderBy("file_name").first():
+        names = ", ".join(unfit.names)
+        raise SchemaDriftError(f"{unfit.file_name} has the columns {names} instead of {', '.join(fields)}")
+    damage = F.when(F.isnotnull("malformed_text"), F.struct("file_name", "line_seq", "malformed_text"))
+    total, damaged, first = records.select(F.count("*"), F.count(damage), F.min(damage)).first()
+    if damaged:
+        raise DamagedFileError(f"{damaged} malformed lines, the first in {first.file_name}: {first.malformed_text!r}")
+    if not total:
+        raise EmptySourceError(f"source holds no records: {', '.join(sources)}")
+    return records
 
 
 def read_transaction_files(spark: SparkSession, files: Sequence[str], multiline: bool = True) -> DataFrame:
     """Delivered transaction files as text, with ``file_uri`` and an ``ingest_seq`` that orders each file's lines.
 
     Each file may order the seven fields in its own way. Words for a missing value become null. ``multiline`` allows
-    line breaks inside quotes, at the price of one task per file; turn it off for huge files that have none.
+    line breaks inside quotes. Another header or a malformed line fails the read.
     """
-    layouts = in_parallel(spark, *[partial(_layout, spark, file, TRANSACTION_FIELDS) for file in files])
-    files_by_layout = defaultdict(list)
-    for file, layout in zip(files, layouts, strict=True):
-        files_by_layout[layout].append(file)
-    columns = [
-        F.col("_metadata.file_path").alias("file_uri"),
-        _position_in_file().alias("ingest_seq"),
+    return _read_intact(spark, files, TRANSACTION_FIELDS, multiline).select(
+        F.col("file_name").alias("file_uri"),
+        F.col("line_seq").alias("ingest_seq"),
         *[null_if_missing(F.col(name)).alias(name) for name in TRANSACTION_FIELDS],
-    ]
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    parts = [reader.csv(alike, layout).select(*columns) for layout, alike in files_by_layout.items()]
-    return reduce(DataFrame.union, parts)
+    )
 
 
 def require_csv_records(spark: SparkSession, source: str, schema: str) -> None:
@@ -97,21 +110,5 @@ def require_csv_records(spark: SparkSession, source: str, schema: str) -> None:
 
 
 def read_customer_file(spark: SparkSession, source: str) -> DataFrame:
-    """The customer file, or a folder of its parts, as text. Fails if it is missing or has no records."""
-    require_csv_records(spark, source, text_schema(CUSTOMER_FIELDS))
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NO_NULL_WORD)
-    return reader.csv(source, _layout(spark, source, CUSTOMER_FIELDS)).select(*CUSTOMER_FIELDS)
-
-
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Text files of any layout as ``line_seq``, ``file_name`` and ``line_text``. Large files are read in parallel.
-
-    The lines are materialised, so that every pass over them sees the same numbers.
-    """
-    filesystem.require_source(spark, source)
-    lines = spark.read.text(source, lineSep="\n").select(
-        _position_in_file().alias("line_seq"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
-    return materialize(lines)
+    """The customer file, or a folder of its parts, as text. Fails if it is missing, has no records or is damaged."""
+    return _read_intact(spark, [source], CUSTOMER_FIELDS, multiline=True).select(*CUSTOMER_FIELDS)

@@ -8,19 +8,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import TRANSACTION_FIELDS
+from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.constraints import TableSpec, orphans
+from tallyhouse.operators.csv_records import parse_files
 from tallyhouse.operators.ranking import running_totals
-from tallyhouse.scratch import small_frame
+from tallyhouse.scratch import materialize, small_frame
 from tallyhouse.sources import csv_files, filesystem
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 FEED_COLUMNS = ("delivery_id", "ingest_seq", *TRANSACTION_FIELDS)
-_ARCHIVE_SCHEMA = f"delivery_id bigint, ingest_seq bigint, {csv_files.text_schema(TRANSACTION_FIELDS)}"
+
+# Why a line is no record: it is malformed, it is a header that names other columns, or it stands under such a header.
+MALFORMED, BAD_HEADER, UNDER_BAD_HEADER = "malformed", "bad_header", "under_bad_header"
 
 DELIVERED_FILES = TableSpec(
     "delivered_files",
     {"delivery_id": "bigint", "path": "string", "file_uri": "string", "received_at": "timestamp", "bytes": "bigint"},
 )
+NAMED_FILES = TableSpec("named_files", {"delivery_id": "bigint", "file_name": "string"})
+
+_ARCHIVE_SCHEMA = f"delivery_id bigint, ingest_seq bigint, {csv_files.text_schema(TRANSACTION_FIELDS)}"
+# An archive keeps 2 ** _SHELF_BITS consecutive delivery ids in one folder, so a step parses little but its own.
+_SHELF_BITS = 9
 
 
 def in_deliveries(delivery_ids: Sequence[int]) -> Column:
@@ -29,13 +39,21 @@ def in_deliveries(delivery_ids: Sequence[int]) -> Column:
 
 
 class Feed(Protocol):
-    """What the load job needs of a source."""
+    """What the load job needs of a source. Delivery ids are unique only among the feeds of one ``numbering``."""
+
+    numbering: str
 
     def deliveries(self) -> DataFrame:
         """The distinct ``delivery_id`` of every delivery; a lower id is loaded first."""
 
+    def file_names(self, delivery_ids: Sequence[int]) -> dict[int, str]:
+        """The file name of each of these deliveries that has one."""
+
     def read(self, delivery_ids: Sequence[int]) -> DataFrame:
-        """The records of some deliveries in :data:`FEED_COLUMNS`; ``ingest_seq`` orders those of one delivery."""
+        """The lines of some deliveries in :data:`FEED_COLUMNS`; ``ingest_seq`` orders those of one delivery.
+
+        Two more columns are null for a record: the ``damage`` of a line that is none, and its ``line_text``.
+        """
 
 
 @dataclass(frozen=True)
@@ -44,13 +62,46 @@ class TableFeed:
 
     records: DataFrame
     listed: DataFrame | None = None
+    numbering = "sender"
 
     def deliveries(self) -> DataFrame:
         ids = self.records.select("delivery_id")
         return (ids if self.listed is None else ids.union(self.listed.select("delivery_id"))).distinct()
 
+    def file_names(self, delivery_ids: Sequence[int]) -> dict[int, str]:
+        return {}
+
     def read(self, delivery_ids: Sequence[int]) -> DataFrame:
-        return self.records.where(in_deliveries(delivery_ids)).select(*FEED_COLUMNS)
+        records = self.records.where(in_deliveries(delivery_ids))
+        return records.selectExpr(*FEED_COLUMNS, "string(NULL) AS damage", "string(NULL) AS line_text")
+
+
+def write_archive(records: DataFrame, path: str) -> None:
+    """Write a feed as CSV whose rows name their delivery and position, so that no file must hold a whole delivery."""
+    shelved = records.select(*FEED_COLUMNS, F.shiftright("delivery_id", _SHELF_BITS).alias("shelf"))
+    csv_files.write_csv(shelved, f"{path}/records", ["shelf"])
+    csv_files.write_csv(records.select("delivery_id").distinct(), f"{path}/deliveries")
+
+
+class ArchiveFeed:
+    """The feed that :func:`write_archive` wrote. Fails if it is missing or has no records."""
+
+    numbering = TableFeed.numbering
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        csv_files.require_csv_records(spark, f"{path}/deliveries", "delivery_id bigint")
+
+    def deliveries(self) -> DataFrame:
+        return csv_files.read_written_csv(self._spark, f"{self._path}/deliveries", "delivery_id bigint")
+
+    def file_names(self, delivery_ids: Sequence[int]) -> dict[int, str]:
+        return {}
+
+    def read(self, delivery_ids: Sequence[int]) -> DataFrame:
+        shelves = sorted({f"{self._path}/records/shelf={delivery_id >> _SHELF_BITS}" for delivery_id in delivery_ids})
+        return TableFeed(csv_files.read_written_csv(self._spark, shelves, _ARCHIVE_SCHEMA)).read(delivery_ids)
 
 
 class FileFeed:
@@ -60,6 +111,8 @@ class FileFeed:
     never changes. A file that is sent again under the same name is a new delivery.
     """
 
+    numbering = "arrival"
+
     def __init__(self, source: str, warehouse: Warehouse, multiline: bool = True):
         self._spark = warehouse.spark
         self._source = source
@@ -68,36 +121,74 @@ class FileFeed:
         csv_files.require_csv_records(self._spark, source, csv_files.text_schema(TRANSACTION_FIELDS))
 
     def deliveries(self) -> DataFrame:
-        identity = ["file_uri", "received_at", "bytes"]
         present = (
             self._spark.read.format("binaryFile")
             .load(self._source)
             .selectExpr("path", "_metadata.file_path AS file_uri", "modificationTime AS received_at", "length AS bytes")
         )
-        known = self._register.read_or_empty()
-        new = orphans(present, known, identity)
-        if not new.isEmpty():
-            numbered = running_totals(new, [F.asc("received_at"), F.asc("path")], {"place": F.lit(1)})
-            self._register.append(numbered.withColumn("delivery_id", F.col("place") + known.count()))
-        return self._register.read().join(present, identity, "left_semi").select("delivery_id")
+        blank = [(path, path, modified, 0) for path, modified in filesystem.empty_files(self._spark, self._source)]
+        present = present.union(small_frame(self._spark, blank, present.schema.toDDL()))
+        return _registered(present, self._register, ["received_at", "path"])
+
+    def file_names(self, delivery_ids: Sequence[int]) -> dict[int, str]:
+        return _looked_up(self._register, "path", delivery_ids)
 
     def read(self, delivery_ids: Sequence[int]) -> DataFrame:
-        # One row per delivery asked for.
-        files = self._register.read().where(in_deliveries(delivery_ids)).collect()
-        ids = small_frame(
-            self._spark, [(file.file_uri, file.delivery_id) for file in files], "file_uri string, delivery_id bigint"
-        )
-        paths = [filesystem.escape_glob(file.path) for file in files]
-        records = csv_files.read_transaction_files(self._spark, paths, self._multiline)
-        return records.join(F.broadcast(ids), "file_uri").select(*FEED_COLUMNS)
+        lines = csv_files.read_lines(self._spark, *map(filesystem.escape_glob, self.file_names(delivery_ids).values()))
+        return _feed_lines(lines, _looked_up(self._register, "file_uri", delivery_ids), self._multiline)
 
 
-def write_archive(records: DataFrame, path: str) -> None:
-    """Write a feed as CSV whose rows name their delivery and position, so that no file must hold a whole delivery."""
-    csv_files.write_csv(records.select(*FEED_COLUMNS), path)
+class LineFeed:
+    """CSV files given as ``file_name``, ``line_seq`` and ``line_text``, with one record on each line.
 
+    Each name is one delivery for good, and new ones are numbered in the order of their names.
+    """
 
-def read_archive(spark: SparkSession, path: str) -> TableFeed:
-    """The feed that :func:`write_archive` wrote. Fails if it is missing or has no records."""
-    csv_files.require_csv_records(spark, path, _ARCHIVE_SCHEMA)
-    return TableFeed(csv_files.read_written_csv(spark, path, _ARCHIVE_SCHEMA))
+    numbering = "name"
+
+    def __init__(self, lines: DataFrame, warehouse: Warehouse):
+        self._lines = lines
+        self._register = warehouse.table(NAMED_FILES)
+
+    def deliveries(self) -> DataFrame:
+        return _registered(materialize(self._lines.select("file_name").distinct()), self._register, ["file_name"])
+
+    def file_names(self, delivery_ids: Sequence[int]) -> dict[int, str]:
+        return _looked_up(self._register, "file_name", delivery_ids)
+
+    def read(self, delivery_ids: Sequence[int]) -> DataFrame:
+        return _feed_lines(self._lines, self.file_names(delivery_ids), multiline=False)
+
+
+def _registered(present: DataFrame, register: Table, order: Sequence[str]) -> DataFrame:
+    """The ids of the ``present`` files, after those that the ``register`` lacks have been numbered in ``order``."""
+    known = register.read_or_empty()
+    new = orphans(present, known, present.columns)
+    if not new.isEmpty():
+        numbered = running_totals(new, [F.asc(name) for name in order], {"place": F.lit(1)})
+        register.append(numbered.withColumn("delivery_id", F.col("place") + known.count()))
+    return register.read_or_empty().join(present, present.columns, "left_semi").select("delivery_id")
+
+
+def _looked_up(register: Table, column: str, delivery_ids: Sequence[int]) -> dict[int, str]:
+    return dict(register.read().where(in_deliveries(delivery_ids)).select("delivery_id", column).collect())
+
+
+def _feed_lines(lines: DataFrame, file_names: dict[int, str], multiline: bool) -> DataFrame:
+    """The lines of the named files as :meth:`Feed.read` gives them. Words for a missing value become null."""
+    # One row per delivery asked for.
+    ids = F.broadcast(small_frame(lines.sparkSession, file_names.items(), "delivery_id bigint, file_name string"))
+    headers, records = parse_files(lines.join(ids, "file_name", "left_semi"), TRANSACTION_FIELDS, multiline)
+    damage = F.when(~F.col("fits"), UNDER_BAD_HEADER).when(F.isnotnull("malformed_text"), MALFORMED)
+    data_lines = records.select(
+        "file_name",
+        F.col("line_seq").alias("ingest_seq"),
+        *[null_if_missing(F.col(name)).alias(name) for name in TRANSACTION_FIELDS],
+        damage.alias("damage"),
+        F.col("malformed_text").alias("line_text"),
+    )
+    bad_headers = headers.where("NOT fits").selectExpr(
+        "file_name", "header_seq AS ingest_seq", f"'{BAD_HEADER}' AS damage", "array_join(names, ',') AS line_text"
+    )
+    every_line = data_lines.unionByName(bad_headers, allowMissingColumns=True)
+    return every_line.join(ids, "file_name").select(*FEED_COLUMNS, "damage", "line_text")

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, datetime]]:
+    """Path and modification time of each file without a byte that ``pattern`` or its folders hold.
+
+    Spark's readers pass over these without a word. Hidden files and markers are left out.
+    """
+    filesystem, location = _resolve(spark, pattern)
+    statuses = [entry for match in filesystem.globStatus(location) for entry in filesystem.listStatus(match.getPath())]
+    return [
+        (status.getPath().toString(), datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc))
+        for status in statuses
+        if status.getLen() == 0 and status.isFile() and not status.getPath().getName().startswith(("_", "."))
+    ]
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches only ``path``. Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -31,6 +46,12 @@ def require_source(spark: SparkSession, pattern: str) -> None:
         raise FileNotFoundError(f"source not found: {pattern}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, which it names."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as a complete URI, which names the same place on every machine."""
     filesystem, location = _resolve(spark, path)
@@ -50,6 +71,14 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path, which must not exist yet, on the same file system."""
+    filesystem, location = _resolve(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new, randomly named path under ``parent``, and afterwards remove that folder and nothing else."""

@@ -1,5 +1,8 @@
 """The bank's input tables: one Parquet file or folder each, named ``<table>.parquet``, in a common folder."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import CUSTOMER_FIELDS, TRANSACTION_FIELDS
@@ -23,7 +26,7 @@ SCHEMAS = {
         score_bins int, high_value_min int, new_customer_min int, at_risk_min int, alert_pct int""",
 }
 
-MAX_RULE_SETS = 1_000
+RULE_SETS_PER_CHUNK = 100
 
 
 def read_parquet(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -52,10 +55,8 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, max_files_per_b
     return read_stream(spark, f"{data_dir}/{{{table}}}.parquet", table, max_files_per_batch)
 
 
-def read_rule_sets(spark: SparkSession, data_dir: str) -> dict[int, Rules]:
-    """The configured rule sets by id. They become part of the query plan, so their number is checked."""
-    rows = read_input(spark, data_dir, "rule_sets").take(MAX_RULE_SETS + 1)
-    if len(rows) > MAX_RULE_SETS:
-        raise ValueError(f"at most {MAX_RULE_SETS} rule sets can be compared in one run")
-    settings = [row.asDict() for row in rows]
-    return {setting.pop("rule_set_id"): Rules.from_mapping(setting) for setting in settings}
+def read_rule_sets(spark: SparkSession, data_dir: str) -> Iterator[dict[int, Rules]]:
+    """The configured rule sets by id. They become part of a query plan, so they come a bounded chunk at a time."""
+    settings = (row.asDict() for row in read_input(spark, data_dir, "rule_sets").toLocalIterator())
+    for chunk in batched(settings, RULE_SETS_PER_CHUNK):
+        yield {setting.pop("rule_set_id"): Rules.from_mapping(setting) for setting in chunk}

@@ -4,19 +4,21 @@ A write stages the rows in a new folder, checks the constraints on exactly those
 the table. The rows are computed once, and a violation or a crash leaves the table as it was.
 """
 
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
+from tallyhouse.operators import joins
 from tallyhouse.operators.constraints import TableSpec, apply_defaults, enforce, orphans
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.joins import narrow_to_keys
 from tallyhouse.scratch import small_frame
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.csv_files import read_written_csv, write_csv
-from tallyhouse.sources.versions import VersionedFolder
+from tallyhouse.sources.key_buckets import KeyBuckets
+from tallyhouse.sources.versions import FULL, OVER, PART, VersionedFolder, Write
 
 
 class Table:
@@ -52,30 +54,41 @@ class Table:
 
     def read_or_empty(self, without: str = "") -> DataFrame:
         """The current rows, if any. A retried step names its own label in ``without`` to see the table as before it."""
-        writes = [write for write in self.folder.current() if not without or write.label != without]
-        rows = self._load([write.path for write in writes])
-        if self._initial_rows is None or (writes and writes[0].is_full):
-            return rows
-        return apply_defaults(self._initial_rows, self.spec).unionByName(rows)
+        return self._content(self._writes(without))
 
-    def added_since(self, version: int) -> DataFrame | None:
-        """The rows added after ``version``; None if rows of that version have been replaced since."""
-        writes = self.folder.current()
-        later = [write for write in writes if write.version > version]
-        if any(write.is_full for write in later) or writes != self.folder.current(version) + later:
-            return None
-        return self._load([write.path for write in later])
+    def read_labelled(self, labels: Collection[str]) -> DataFrame:
+        """The rows that were written under one of the ``labels``."""
+        return self._load([write.path for write in self.folder.current() if write.label in labels])
 
-    def read_for(self, batch: DataFrame, key: Sequence[str], without: str = "") -> DataFrame:
-        """Like :meth:`read_or_empty`, but free to leave out the rows whose ``key`` does not occur in ``batch``."""
-        rows = self.read_or_empty(without)
-        return rows if rows.isEmpty() else narrow_to_keys(rows, batch, key)
+    def added_since(self, version: int, without: str = "") -> DataFrame | None:
+        """The rows added after ``version``; None if any rows have been replaced since."""
+        later = [write for write in self._writes(without) if write.version > version]
+        return self._load([write.path for write in later]) if all(write.extent == PART for write in later) else None
+
+    def keys_for(self, batch: DataFrame, key: Sequence[str], without: str = "") -> DataFrame:
+        """The stored values of ``key`` that occur in ``batch``, and rarely another. The stored ones are not shuffled.
+
+        A small batch is broadcast over them. A large one is shuffled to meet a copy of them that is kept in buckets.
+        """
+        writes = self._writes(without)
+        stored = self._content(writes).select(*key)
+        if stored.isEmpty():
+            return stored
+        if joins.is_small(batch.select(*key)):
+            return joins.with_keys_among(stored, F.broadcast(batch.select(*key)), key)
+
+        buckets = KeyBuckets(self.spark, f"{self.folder.path}_by_{'_'.join(key)}", key)
+        covered, version = buckets.covered_version(), writes[-1].version if writes else 0
+        if covered != version:
+            added = None if covered is None or covered > version else self.added_since(covered, without)
+            buckets.add(stored if added is None else added.select(*key), version, afresh=added is None)
+        return buckets.matching(batch, ", ".join(f"{name} {self.spec.columns[name]}" for name in key))
 
     def replace(
         self, rows: DataFrame, label: str = "", check_key: bool = True, parents: DataFrame | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table. With ``parents``, refuse rows whose key does not occur there."""
-        return self._write(rows, True, label, check_key, parents)
+        return self._write(rows, FULL, label, check_key, parents)
 
     def append(self, rows: DataFrame, label: str = "", check_key: bool = True) -> DataFrame:
         """Add ``rows``, refusing them all if a key is stored already.
@@ -83,31 +96,44 @@ class Table:
         Appending under a ``label`` again replaces what it added before, which makes a retried step harmless.
         """
         if check_key and self.spec.key:
-            stored = self.read_for(rows, self.spec.key, without=label)
+            stored = self.keys_for(rows, self.spec.key, without=label)
             if clashes := rows.join(stored, list(self.spec.key), "left_semi").count():
                 raise ConstraintError(self.spec.name, {"key is stored already": clashes})
-        return self._write(rows, False, label, check_key)
+        return self._write(rows, PART, label, check_key)
 
-    def insert_new(self, rows: DataFrame, candidates: DataFrame | None = None, check_key: bool = True) -> DataFrame:
-        """Like :meth:`append`, but skip the rows whose key is stored: the stored row wins.
+    def insert_new(
+        self, rows: DataFrame, candidates: DataFrame | None = None, label: str = "", check_key: bool = True
+    ) -> DataFrame:
+        """Like :meth:`append`, but skip the rows whose key is stored: the stored row wins. ``label`` must be new.
 
         The keys of ``rows`` are looked at beforehand. If that is costly, pass ``candidates`` that hold them all.
         """
-        stored = self.read_for(rows if candidates is None else candidates, self.spec.key)
-        return self._write(orphans(rows, stored.hint("merge"), self.spec.key), False, "", check_key)
+        stored = self.keys_for(rows if candidates is None else candidates, self.spec.key)
+        return self._write(orphans(rows, stored.hint("merge"), self.spec.key), PART, label, check_key)
 
     def compact(self) -> None:
         """Rewrite the table as one write, to keep reading cheap. Call it while its writer is stopped cleanly."""
         self.replace(self.read(), check_key=False)
 
+    def _writes(self, without: str) -> list[Write]:
+        return [write for write in self.folder.current() if not without or write.label != without]
+
+    def _content(self, writes: list[Write]) -> DataFrame:
+        return self._after_initial_rows(self._load([write.path for write in writes]), writes, F.lit(True))
+
+    def _after_initial_rows(self, rows: DataFrame, writes: list[Write], is_left: Column) -> DataFrame:
+        if self._initial_rows is None or (writes and writes[0].extent == FULL):
+            return rows
+        return apply_defaults(self._initial_rows, self.spec).where(is_left).unionByName(rows)
+
     def _write(
-        self, rows: DataFrame, is_full: bool, label: str, check_key: bool, parents: DataFrame | None = None
+        self, rows: DataFrame, extent: str, label: str, check_key: bool, parents: DataFrame | None = None
     ) -> DataFrame:
-        with self.folder.writing(is_full, label) as path:
+        with self.folder.writing(extent, label) as path:
             self._save(apply_defaults(rows, self.spec), path)
-            staged = self._load([path])
-            enforce(staged, self.spec, check_key, parents)
-        return staged
+            if self.spec.has_constraints:
+                enforce(self._load([path]), self.spec, check_key, parents)
+        return self._load([f"{self.folder.path}/{posixpath.basename(path)}"])
 
     def _load(self, paths: list[str]) -> DataFrame:
         return self._scan(paths) if paths else small_frame(self.spark, [], self.spec.schema)
@@ -130,29 +156,58 @@ class CsvTable(Table):
 
 
 class PartitionedTable(Table):
-    """A table with one folder per value of its first key column, so that a filter on it reads only those folders."""
+    """A table whose writes have one folder per date of its ``partition``, so that a change can leave the rest alone."""
+
+    @property
+    def partition(self) -> Column:
+        """The date under which a row is kept."""
+        return F.expr(self.spec.partition.date)
 
     def replace_partitions(self, rows: DataFrame, check_key: bool = True) -> DataFrame:
         """Replace the partitions that occur in ``rows`` and leave the others alone."""
-        return self._write(rows, False, "", check_key)
+        written = self._write(rows, OVER, "", check_key)
+        writes = self.folder.current()
+        replaced_at = self._replacements(writes)
+        for write in writes:
+            for date, folder in self._folders(write).items():
+                if write.version < replaced_at.get(date, 0):
+                    self.folder.set_aside(folder)
+        return written
 
     def partitions(self) -> set[str]:
-        """The values that have a partition, as text."""
-        return set(self._latest_partitions([write.path for write in self.folder.current()]))
+        """The dates that have a partition, as text."""
+        return {date for write in self.folder.current() for date in self._folders(write)}
 
-    def _latest_partitions(self, paths: list[str]) -> dict[str, str]:
-        folders = [found for path in paths for found in filesystem.glob(self.spark, f"{path}/{self.spec.key[0]}=*")]
+    def _folders(self, write: Write) -> dict[str, str]:
+        folders = filesystem.glob(self.spark, f"{write.path}/{self.spec.partition.name}=*")
         return {folder.rpartition("=")[2]: folder for folder in folders}
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        return super()._load(list(self._latest_partitions(paths).values()))
+    def _replacements(self, writes: list[Write]) -> dict[str, int]:
+        """The version that last replaced each partition. A write with a label replaced that label instead."""
+        replacing = [write for write in writes if write.extent == OVER and not write.label]
+        return {date: write.version for write in replacing for date in self._folders(write)}
+
+    def _content(self, writes: list[Write]) -> DataFrame:
+        """Leaves out replaced partitions: those of the initial rows, and any that a crash kept from being set aside."""
+        replacements = self._replacements(writes)
+        if not replacements:
+            return super()._content(writes)
+        versions = F.create_map(*[F.lit(value) for replacement in replacements.items() for value in replacement])
+        replaced_at = F.coalesce(versions[F.col(self.spec.partition.name).cast("string")], F.lit(0))
+        is_live = F.substring_index("write", ".", 1).cast("int") >= replaced_at
+        rows = self._scan_with_folders([write.path for write in writes]).where(is_live).select(*self.spec.columns)
+        return self._after_initial_rows(rows, writes, F.isnull(versions[self.partition.cast("string")]))
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.spec.columns)
+        return self._scan_with_folders(paths).select(*self.spec.columns)
+
+    def _scan_with_folders(self, paths: list[str]) -> DataFrame:
+        schema = self.spec.with_columns(write="string", **{self.spec.partition.name: "date"}).schema
+        return self.spark.read.schema(schema).option("basePath", posixpath.dirname(paths[0])).parquet(*paths)
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy(self.spec.key[0]).parquet(path)
+        name = self.spec.partition.name
+        rows.withColumn(name, self.partition).write.partitionBy(name).parquet(path)
 
 
 class ChangeLog:

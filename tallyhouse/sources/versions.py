@@ -1,11 +1,13 @@
-"""Output folders that readers never see half written.
+"""Output folders that hold only current rows, and that readers never see half written.
 
 Spark's ``overwrite`` deletes the old data before the new data exists, and a failed ``append`` can leave part of its
-files behind. Here every write goes to a new subfolder instead, and counts only once a marker file is put into it.
-Nothing is renamed or deleted, so this is safe on object stores too, and a DataFrame keeps reading the version that it
-was opened on. There must be only one writer per folder at a time.
+files behind. Here every write is made beside the folder, in ``_versions/<name>``, and moved in as a new subfolder once
+it is complete and checked. The subfolders that it supersedes move the other way. Nothing is ever deleted, and files
+that other tools put into the folder stay where they are. There must be only one writer per folder at a time.
 """
 
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,66 +17,78 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.sources import filesystem
 
+# A write is the whole content, adds to it, or replaces some of it: the write with its label, or certain partitions.
+FULL, PART, OVER = "full", "part", "over"
+
 _MARKER = "_PUBLISHED"
+_WRITE_NAME = re.compile(r"write=(\d+)\.(full|part|over)\.([\w-]*)\.[0-9a-f]{8}")
 
 
 class Write(NamedTuple):
-    """One published subfolder, named ``write=<version>.<full or part>.<label>.<random>``."""
+    """One subfolder, named ``write=<version>.<extent>.<label>.<random>``."""
 
     version: int
-    is_full: bool
+    extent: str
     label: str
     path: str
 
 
 class VersionedFolder:
-    """A full write supersedes everything before it; a partial one only an earlier write with the same label."""
+    """A full write supersedes everything before it; any other only an earlier write with the same label."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._aside = posixpath.join(posixpath.dirname(self.path), "_versions", posixpath.basename(self.path))
 
-    def published(self) -> list[Write]:
-        """Every finished write, oldest first."""
-        writes = []
-        for marker in filesystem.glob(self.spark, f"{self.path}/write=*/{_MARKER}"):
-            path = marker.removesuffix(f"/{_MARKER}")
-            version, extent, label, _ = path.rpartition("/write=")[2].split(".")
-            writes.append(Write(int(version), extent == "full", label, path))
-        return writes
-
-    def version(self) -> int:
-        """The number of the latest finished write; 0 before the first."""
-        return max((write.version for write in self.published()), default=0)
-
-    def current(self, at_version: int | None = None) -> list[Write]:
-        """The writes that make up the content now, or as it was ``at_version``, oldest first."""
+    def current(self) -> list[Write]:
+        """The writes that make up the content, oldest first."""
         live: dict[str | int, Write] = {}
-        for write in self.published():
-            if at_version is not None and write.version > at_version:
-                break
-            if write.is_full:
+        for write in self._writes(f"/{_MARKER}"):
+            if write.extent == FULL:
                 live.clear()
             live[write.label or write.version] = write
         return sorted(live.values())
 
+    def version(self) -> int:
+        """The number of the latest finished write; 0 before the first."""
+        return max((write.version for write in self.current()), default=0)
+
     def latest_path(self) -> str:
         """The subfolder of the latest finished write."""
-        writes = self.published()
+        writes = self.current()
         if not writes:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return writes[-1].path
 
     def superseded(self) -> list[str]:
-        """The subfolders that no new reader will open, which the owner of the storage may retire."""
-        return sorted({write.path for write in self.published()} - {write.path for write in self.current()})
+        """Where the replaced, refused and unfinished writes lie. The owner of the storage may remove them."""
+        return filesystem.glob(self.spark, f"{self._aside}/write=*")
 
     @contextmanager
-    def writing(self, is_full: bool = True, label: str = "") -> Iterator[str]:
-        """Yield a new subfolder to write into, and publish it if the block ends without an error."""
+    def writing(self, extent: str = FULL, label: str = "") -> Iterator[str]:
+        """Yield a new folder to write into, and publish it if the block ends without an error."""
         if label and not label.replace("-", "_").isidentifier():
             raise ValueError(f"a label is a word of letters, digits, dashes and underscores, not {label!r}")
-        extent = "full" if is_full else "part"
-        path = f"{self.path}/write={self.version() + 1:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}"
-        yield path
-        filesystem.create_marker(self.spark, f"{path}/{_MARKER}")
+        earlier = self.current()
+        if extent == PART and label and any(write.label == label for write in earlier):
+            extent = OVER
+        name = f"write={earlier[-1].version + 1 if earlier else 1:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}"
+        yield f"{self._aside}/{name}"
+        try:
+            # Object stores move a folder file by file, so it is the marker that makes a write count.
+            filesystem.move(self.spark, f"{self._aside}/{name}", f"{self.path}/{name}")
+            filesystem.create_marker(self.spark, f"{self.path}/{name}/{_MARKER}")
+        finally:
+            for write in set(self._writes()) - set(self.current()):
+                self.set_aside(write.path)
+
+    def set_aside(self, path: str) -> None:
+        """Take a write, or one partition of it, out of the folder and keep it beside it."""
+        name = path[path.rindex("/write=") + 1 :].replace("/", ".")
+        filesystem.move(self.spark, path, f"{self._aside}/{name}")
+
+    def _writes(self, having: str = "") -> list[Write]:
+        paths = [path.removesuffix(having) for path in filesystem.glob(self.spark, f"{self.path}/write=*{having}")]
+        names = {path: _WRITE_NAME.fullmatch(posixpath.basename(path)) for path in paths}
+        return [Write(int(name[1]), name[2], name[3], path) for path, name in names.items() if name]

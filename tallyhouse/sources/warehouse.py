@@ -7,9 +7,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import ACCOUNT_TYPES, AGE_RANGE, MONEY, SEGMENTS, STATUSES
-from tallyhouse.operators.constraints import TableSpec
+from tallyhouse.operators.constraints import Partition, TableSpec
 from tallyhouse.rules import DEFAULT_RULES, Rules
-from tallyhouse.sources.tables import ChangeLog, Table
+from tallyhouse.sources.tables import ChangeLog, PartitionedTable, Table
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
@@ -51,6 +51,7 @@ def transactions_spec(rules: Rules = DEFAULT_RULES) -> TableSpec:
         required=("account_id", "transaction_date", "amount", "transaction_type", "status"),
         domains={"transaction_type": rules.allowed_types, "status": STATUSES, "is_flagged": (0, 1)},
         defaults={"is_flagged": "0", "loaded_at": "current_timestamp()", "delivery_id": "NULL", "ingest_seq": "NULL"},
+        partition=Partition("month", "trunc(transaction_date, 'month')"),
     )
 
 
@@ -105,9 +106,9 @@ class Warehouse:
         return ChangeLog(self.spark, self.path(spec.name), spec)
 
     @property
-    def transactions(self) -> Table:
-        """Every loaded transaction, once."""
-        return self.table(transactions_spec(self.rules))
+    def transactions(self) -> PartitionedTable:
+        """Every loaded transaction, once, in folders by month."""
+        return self.table(transactions_spec(self.rules), PartitionedTable)
 
     @property
     def customers(self) -> Table:

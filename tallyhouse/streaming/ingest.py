@@ -1,8 +1,9 @@
 """Streams over delivered records that act on the first copy of each transaction id.
 
-Records must arrive in ``ingest_seq`` order from batch to batch; within a batch the order is free. A repeat may come
-months later, so ids are never forgotten. They are kept in a narrow table, which a small batch scans but does not
-shuffle. ``dropDuplicates`` would hold them all on the executors, and keep an arbitrary copy instead of the first.
+Records must arrive in ``ingest_seq`` order from batch to batch, or the stream fails; within a batch the order is free.
+A repeat may come months later, so ids are never forgotten. They are kept in a narrow table, which a batch scans but
+does not shuffle. ``dropDuplicates`` would hold them all on the executors, and keep an arbitrary copy instead of the
+first.
 """
 
 from dataclasses import replace
@@ -25,7 +26,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sources.feeds import FEED_COLUMNS
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.ordering import start_ordered_stream
 
 QUARANTINE = replace(backfill.QUARANTINE, name="stream_quarantine")
 LARGE_ALERTS = TableSpec(
@@ -64,7 +65,7 @@ def _start_load(records: DataFrame, warehouse: Warehouse, interval: str | None,
             if rescore:
                 warehouse.scores.replace(scores_from_totals(warehouse), check_key=False)
 
-    return start_stream(records.select(*FEED_COLUMNS), name, warehouse, load, interval)
+    return start_ordered_stream(records.select(*FEED_COLUMNS), name, warehouse, load, interval)
 
 
 def _load_batch(batch: DataFrame, label: str, warehouse: Warehouse) -> dict[str, int]:
@@ -72,8 +73,8 @@ def _load_batch(batch: DataFrame, label: str, warehouse: Warehouse) -> dict[str,
     load = insert_first_copies(
         batch,
         warehouse,
-        stored=warehouse.transactions.read_for(batch, TRANSACTION_KEY, without=label),
-        seen=seen.read_for(batch, TRANSACTION_KEY, without=label),
+        stored=warehouse.transactions.keys_for(batch, TRANSACTION_KEY, without=label),
+        seen=seen.keys_for(batch, TRANSACTION_KEY, without=label),
         label=label,
     )
     in_parallel(
@@ -95,7 +96,7 @@ def start_large_alerts(records: DataFrame, warehouse: Warehouse, interval: str |
         )
         warehouse.table(LARGE_ALERTS).append(at_positions(large, positions), label)
 
-    return start_stream(records.select(*FEED_COLUMNS), LARGE_ALERTS.name, warehouse, alert, interval)
+    return start_ordered_stream(records.select(*FEED_COLUMNS), LARGE_ALERTS.name, warehouse, alert, interval)
 
 
 def _large_with_profiles(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -109,8 +110,9 @@ def _large_with_profiles(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _remember_new_ids(batch: DataFrame, seen: Table, label: str) -> DataFrame:
     """Add the ids that no earlier batch had to ``seen``, and return them with the position of their first record."""
-    earlier = seen.read_for(batch, TRANSACTION_KEY, without=label).withColumn("is_new", F.lit(False))
-    sightings = earlier.union(batch.select(*seen.spec.columns, F.lit(True)))
+    earlier = seen.keys_for(batch, TRANSACTION_KEY, without=label).withColumn("is_new", F.lit(False))
+    arrived = batch.select(*seen.spec.columns, F.lit(True).alias("is_new"))
+    sightings = earlier.unionByName(arrived, allowMissingColumns=True)
     ids = sightings.groupBy("transaction_id").agg(
         F.expr("min(ingest_seq) AS ingest_seq"), F.expr("bool_and(is_new) AS is_new")
     )

@@ -13,6 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.sources.warehouse import Warehouse
 
 
+def stream_of(label: str) -> str:
+    """The part of a label that all batches of one stream share."""
+    return label.rpartition("-")[0]
+
+
 def start_stream(
     rows: DataFrame,
     name: str,

@@ -17,7 +17,7 @@ from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import lookup_join, narrow_to_keys
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.ordering import start_ordered_stream
 
 FINAL_STATUSES = ("COMPLETED", "FAILED", "REVERSED")
 
@@ -56,7 +56,7 @@ def start_pending_settlement(
         settlements.upsert(updated.where(~outcome.eqNullSafe(F.col("outcome"))).withColumn("outcome", outcome), label)
 
     needed = records.select("ingest_seq", "received_at", "transaction_id", "account_id", "status")
-    return start_stream(needed, SETTLEMENTS.name, warehouse, settle, interval)
+    return start_ordered_stream(needed, SETTLEMENTS.name, warehouse, settle, interval)
 
 
 def _in_play(settlements: DataFrame, batch: DataFrame, open_since: int) -> DataFrame:

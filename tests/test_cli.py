@@ -40,6 +40,8 @@ def test_from_files_to_reports(run, tmp_path):
     assert run("segment-changes") == "0 accounts changed segment\n"
     assert "/lists/write=" in run("campaigns", tmp_path / "lists")
     run("customers", customers, "--merge")
+    run("publish", tmp_path / "public")
+    assert all((tmp_path / "public" / name).is_dir() for name in ("transactions", "customers", "rfm_scores", "rejects"))
     assert "Ada Example" not in run("report", "high_value_profiles")
     assert "/flag_thresholds/write=" in run("model", "flag_thresholds")
 
@@ -87,6 +89,8 @@ def test_bad_data_gives_a_failing_status(run, tmp_path):
     assert "'REFUSED': 1" in run("load", source, status=1)
     causes = "SELECT outcome || '/' || refusal_reason FROM delivery_ledger JOIN delivery_refusals USING (delivery_id)"
     assert "REFUSED/invalid_status" in run("sql", causes)
+    source.write_text(f'{HEADER}\nT1,"A\n')
+    assert "'DAMAGED': 1" in run("load", source, "--layout", "named", status=1)
 
 
 def test_parquet_feeds_are_streamed_and_merged(spark, run, warehouse, tmp_path):

@@ -1,13 +1,19 @@
 """Reading delivered CSV files from disk. Their contents are made up, and the damage in them is deliberate."""
 
 import os
+import random
 
 import pytest
 
-from tallyhouse.errors import EmptySourceError, SchemaDriftError
+from tallyhouse.errors import DamagedFileError, EmptySourceError, SchemaDriftError
 from tallyhouse.plans import inbox_intake
-from tallyhouse.sources.csv_files import read_customer_file, read_lines, read_transaction_files
-from tallyhouse.sources.feeds import FileFeed
+from tallyhouse.plans.customer_load import replace_customers
+from tallyhouse.plans.transaction_etl import DAMAGED_LINES, LEDGER, run_transaction_etl
+from tallyhouse.scratch import small_frame
+from tallyhouse.sources.csv_files import read_customer_file, read_lines, read_transaction_files, write_csv
+from tallyhouse.sources.feeds import FileFeed, LineFeed
+from tallyhouse.sources.inputs import SCHEMAS
+from tallyhouse.sources.tables import CsvTable
 from tests.builders import CUSTOMER_HEADER, HEADER, file_lines, frame, rows_of, spark_settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.files.openCostInBytes": "1"}
@@ -77,6 +83,66 @@ def test_line_order_survives_when_many_tasks_read_one_file(spark, warehouse, tmp
     assert rows_of(parsed, "record_no", "transaction_id") == [(n, str(n)) for n in range(1, 3001)]
 
 
+def with_line(text, number, replacement):
+    lines = text.split("\n")
+    return "\n".join([*lines[:number], replacement, *lines[number + 1 :]])
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_damaged_file_is_refused_whole_and_every_line_is_counted(warehouse, tmp_path, caplog, multiline):
+    cut_off = with_line(numbered_lines(1000), 11, '11,A,2024-01-01,1,FEE,"cut')
+    contents = {
+        "cut.csv": cut_off,
+        "twice.csv": with_line(cut_off, 20, '20,A,2024-01-01,1,FEE,"again'),
+        "wide.csv": with_line(numbered_lines(5), 2, "2,A,2024-01-01,1,FEE,X,FAILED,surplus,"),
+        "renamed.csv": numbered_lines(3).replace("amount", "sum"),
+        "bare.csv": HEADER.upper(),
+        "void.csv": "",
+        "whole.csv": numbered_lines(4),
+    }
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, text in contents.items():
+        (landing / name).write_text(text)
+    assert run_transaction_etl(FileFeed(str(landing), warehouse, multiline), warehouse).total_rows == 4
+
+    shown = "file_name", "outcome", "rows_read", "malformed", "clean", "inserted"
+    ledger = rows_of(warehouse.table(LEDGER).read(), *shown)
+    assert {os.path.basename(name): tuple(entry) for name, *entry in ledger} == {
+        "cut.csv": ("DAMAGED", 1000, 1, 999, 0),
+        "twice.csv": ("DAMAGED", 991, 1, 990, 0) if multiline else ("DAMAGED", 1000, 2, 998, 0),
+        "wide.csv": ("DAMAGED", 5, 1, 4, 0),
+        "renamed.csv": ("BAD_HEADER", 3, None, None, 0),
+        "bare.csv": ("BAD_HEADER", 0, None, None, 0),
+        "void.csv": ("EMPTY", 0, 0, 0, 0),
+        "whole.csv": ("LOADED", 4, 0, 4, 4),
+    }
+    assert ('11,A,2024-01-01,1,FEE,"cut',) in rows_of(warehouse.table(DAMAGED_LINES, CsvTable).read(), "line_text")
+    assert "cut.csv is DAMAGED" in caplog.text and "void.csv is EMPTY" in caplog.text and "whole.csv" not in caplog.text
+
+
+@pytest.mark.parametrize("damage", ['C10,"Cut off', "C10,Ada,40,ON,2020-01-15,SAVINGS,surplus"])
+def test_many_tasks_read_a_customer_file_and_a_damaged_one_replaces_nothing(spark, warehouse, tmp_path, damage):
+    path = tmp_path / "customers.csv"
+    whole = "\n".join([CUSTOMER_HEADER, *[f"C{n},Ada,40,ON,2020-01-15,SAVINGS" for n in range(3000)]])
+    path.write_text(whole.replace("Ada", '"Ada\n\nExample"'))
+    with spark_settings(spark, SMALL_SPLITS):
+        assert read_lines(spark, str(path)).rdd.getNumPartitions() > 5
+        replace_customers(read_customer_file(spark, str(path)), warehouse)
+    path.write_text(with_line(whole, 11, damage))
+    with pytest.raises(DamagedFileError, match="1 malformed lines.*customers.csv.*C10"):
+        replace_customers(read_customer_file(spark, str(path)), warehouse)
+    assert rows_of(warehouse.customers.read().groupBy("full_name").count()) == [("Ada\n\nExample", 3000)]
+
+
+def test_any_customer_text_survives_the_trip_through_a_file(spark, tmp_path):
+    pick = random.Random(0)
+    values = [None, *("".join(pick.choices('a ,"\\\n\r\t#é', k=pick.randrange(5))) for _ in range(300))]
+    records = small_frame(spark, [pick.choices(values, k=6) for _ in range(500)], SCHEMAS["raw_customers"])
+    write_csv(records, str(tmp_path / "file"))
+    assert rows_of(read_customer_file(spark, str(tmp_path / "file"))) == rows_of(records)
+
+
 def test_a_file_keeps_its_delivery_id_as_others_arrive(warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -118,3 +184,19 @@ def test_a_strict_drift_check_fails_naming_every_bad_file(spark, warehouse):
         inbox_intake.check_schema_drift(frame(spark, "inbox_lines", file_lines(INBOX)), warehouse, strict=True)
     assert str(failure.value).endswith("dollars.csv (TYPE_DRIFT), empty.csv (EMPTY), renamed.csv (NAME_DRIFT)")
     assert warehouse.table(inbox_intake.DRIFT).read().count() == len(INBOX)
+
+
+def test_all_of_very_many_bad_files_are_named(spark, warehouse, caplog):
+    files = {f"agency-{number}.csv": ["unknown"] for number in range(150)}
+    with pytest.raises(SchemaDriftError, match="150 files"):
+        inbox_intake.check_schema_drift(frame(spark, "inbox_lines", file_lines(files)), warehouse, strict=True)
+    assert all(f"{name} (NAME_DRIFT)" in caplog.text for name in files)
+
+
+def test_named_files_take_effect_in_name_order_and_only_once(spark, warehouse):
+    files = {name: [HEADER, f"T1,A,2024-01-01,{amount},FEE,X,FAILED"] for amount, name in enumerate(["a.csv", "B.csv"])}
+    feed = LineFeed(frame(spark, "inbox_lines", file_lines(files)), warehouse)
+    assert run_transaction_etl(feed, warehouse, files_per_step=1).files == {"LOADED": 2}
+    assert run_transaction_etl(feed, warehouse).files == {}
+    assert rows_of(warehouse.table(LEDGER).read(), "file_name", "inserted") == [("B.csv", 1), ("a.csv", 0)]
+    assert rows_of(warehouse.transactions.read(), "amount") == [(1,)]

@@ -4,23 +4,33 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
 from tallyhouse.operators import rfm
-from tallyhouse.plans import backfill, customer_load, rescoring, segmentation, transaction_etl
+from tallyhouse.plans import backfill, customer_load, publishing, rescoring, segmentation, transaction_etl
 from tallyhouse.plans.account_totals import refresh_totals
 from tallyhouse.plans.audit import AUDIT, audit_of
 from tallyhouse.plans.campaigns import export_campaign_lists
 from tallyhouse.plans.dashboard import read_dashboard, run_dashboard
 from tallyhouse.plans.end_to_end import DASHBOARD_FOLDER, run_all
 from tallyhouse.plans.transaction_etl import run_transaction_etl
-from tallyhouse.sources.feeds import TableFeed
+from tallyhouse.sources.feeds import ArchiveFeed, FileFeed, TableFeed, write_archive
 from tallyhouse.sources.tables import CsvTable
-from tallyhouse.sources.versions import VersionedFolder
-from tests.builders import CUSTOMER_HEADER, crash_when_publishing, frame, profile, raw, raw_profile, rows_of, stored
+from tests.builders import (
+    CUSTOMER_HEADER,
+    HEADER,
+    crash_when_publishing,
+    frame,
+    profile,
+    raw,
+    raw_profile,
+    rows_of,
+    stored,
+)
 
 BACKLOG = [
     raw("T1"),
@@ -63,7 +73,8 @@ def customer_file(tmp_path):
 
 
 def assert_backlog_is_loaded(warehouse):
-    assert rows_of(warehouse.table(transaction_etl.LEDGER).read().drop("run_id")) == [
+    counts = "rows_read", "duplicates", "rejected", "clean", "flagged", "unloadable", "inserted"
+    assert rows_of(warehouse.table(transaction_etl.LEDGER).read(), "delivery_id", "outcome", *counts) == [
         (1, "LOADED", 3, 1, 1, 1, 0, 0, 1),
         (2, "REFUSED", 2, 0, 0, 2, 0, 1, 0),
         (3, "EMPTY", 0, 0, 0, 0, 0, 0, 0),
@@ -99,6 +110,28 @@ def test_a_load_that_dies_is_finished_by_a_restart_with_other_steps(feed, wareho
     assert_backlog_is_loaded(warehouse)
 
 
+def test_the_ledger_counts_no_row_that_another_job_inserted(feed, records, warehouse):
+    backfill.append_feed(records, warehouse)
+    assert run_transaction_etl(feed, warehouse).inserted == 1
+    ledger = warehouse.table(transaction_etl.LEDGER).read()
+    assert rows_of(ledger, "delivery_id", "inserted") == [(1, 0), (2, 0), (3, 0), (4, 1)]
+
+
+def test_a_file_is_loaded_although_a_table_feed_used_its_number(feed, warehouse, tmp_path):
+    (tmp_path / "day.csv").write_text(f"{HEADER}\nT9,A,2024-01-02,-5,FEE,,FAILED\n")
+    run_transaction_etl(feed, warehouse)
+    assert run_transaction_etl(FileFeed(str(tmp_path / "day.csv"), warehouse), warehouse).inserted == 1
+    assert warehouse.table(transaction_etl.REJECTS, CsvTable).read().count() == 1
+
+
+def test_a_step_parses_only_its_own_part_of_an_archive(spark, tmp_path):
+    write_archive(frame(spark, "raw_transactions", [raw("T1"), raw("T2", delivery_id=5000)]), str(tmp_path / "archive"))
+    archive = ArchiveFeed(spark, str(tmp_path / "archive"))
+    assert rows_of(archive.deliveries()) == [(1,), (5000,)]
+    files = [set(rows.inputFiles()) for rows in (archive.deliveries(), archive.read([1]), archive.read([5000]))]
+    assert sum(map(len, files)) == len(set.union(*files))
+
+
 def test_tasks_that_fail_and_are_tried_again_change_no_result(records, warehouse):
     @F.udf("boolean")
     def survives(position):
@@ -124,10 +157,35 @@ def test_a_backfill_sets_bad_rows_aside_and_inserts_nothing_the_second_time(reco
     assert rows_of(stocked.table(AUDIT).read().groupBy("run_id").count(), "count") == [(11,), (11,)]
 
 
-def test_a_run_without_rejects_empties_the_rejects_file(records, warehouse):
+def test_each_backfill_adds_its_own_quarantine_once(spark, records, warehouse):
+    later = frame(spark, "raw_transactions", [raw(None), raw("T8")])
+    backfill.append_feed(records, warehouse)
+    backfill.append_feed(later, warehouse)
+    backfill.upsert_statuses(later, warehouse)
+    assert rows_of(warehouse.table(backfill.QUARANTINE).read(), "transaction_id") == [(None,), ("T2",), ("T4",)]
+
+
+def test_a_run_without_rejects_empties_the_rejects_file(spark, records, warehouse):
     assert backfill.write_rejects(records, warehouse).count() == 1
     backfill.write_rejects(records.where("amount IS NOT NULL"), warehouse)
     assert warehouse.table(backfill.REJECTS, CsvTable).read().isEmpty()
+    assert spark.read.csv(warehouse.path("rejects"), header=True).isEmpty()
+
+
+def test_a_status_merge_rewrites_only_the_months_that_change(spark, warehouse):
+    def files_by_month():
+        return {file.parent.name[-5:-3]: file for file in Path(warehouse.path("transactions")).rglob("*.parquet")}
+
+    history = [stored("A", days_ago=days, status="PENDING") for days in (0, 40, 41, 70)]
+    warehouse.transactions.append(frame(spark, "stored_transactions", history).coalesce(1))
+    before = files_by_month()
+    redelivered = [raw("S1", transaction_date="2024-06-01"), raw("S3", status="PENDING")]
+    merged = backfill.upsert_statuses(frame(spark, "raw_transactions", redelivered), warehouse)
+    assert {month for month, file in files_by_month().items() if file != before[month]} == {"05"}
+    assert rows_of(merged.where("merge_action <> 'UNCHANGED'"), "transaction_id") == [("S1",)]
+    expected = [("S0", "PENDING"), ("S1", "COMPLETED"), ("S2", "PENDING"), ("S3", "PENDING")]
+    for rows in (merged, warehouse.transactions.read(), spark.read.parquet(warehouse.path("transactions"))):
+        assert rows_of(rows, "transaction_id", "status") == expected
 
 
 def test_a_status_merge_survives_a_crash_and_changes_nothing_when_repeated(records, stocked):
@@ -178,6 +236,7 @@ def test_the_dashboard_warns_and_replaces_its_datasets_together(stocked, caplog)
     assert sizes() == {"segments": 3, "spend": 3, "scatter": 4, "province": 3, "histogram": 7, "summary": 1}
     assert not run_dashboard(stocked.scores, stocked.customers, output).alert
     assert sizes() == {"segments": 1, "spend": 1, "scatter": 1, "province": 1, "histogram": 7, "summary": 1}
+    assert stocked.spark.read.parquet(f"{output}/*/scatter").count() == 1
 
 
 def test_a_failed_job_stops_the_later_ones_and_a_restart_finishes(feed, warehouse, customer_file):
@@ -231,13 +290,37 @@ def test_a_segment_change_is_fed_once_even_across_a_crash(spark, stocked):
     assert rows_of(changes) == [("C", "AT_RISK", "NEW_CUSTOMER", 5, 6, 1)]
 
 
-def test_a_campaign_export_holds_no_list_from_an_earlier_one(stocked, tmp_path):
+def test_a_campaign_export_holds_no_list_from_an_earlier_one(spark, stocked, tmp_path):
+    output = tmp_path / "export"
+
     def exported_lists():
-        output = str(tmp_path / "export")
-        export_campaign_lists(stocked, output)
-        latest = Path(VersionedFolder(stocked.spark, output).latest_path().removeprefix("file:"))
-        return sorted({str(file.parent.relative_to(latest)) for file in latest.rglob("*.csv")})
+        export_campaign_lists(stocked, str(output))
+        return sorted({"/".join(file.parts[-3:-1]) for file in output.rglob("*.csv")})
 
     assert len(exported_lists()) == 3
     stocked.customers.replace(stocked.customers.read().where("province = 'QC'"))
     assert exported_lists() == ["for_campaign=RE_ENGAGE/in_province=QC"]
+    assert rows_of(spark.read.csv(str(output), header=True), "account_id") == [("C",)]
+
+
+def test_published_folders_hold_only_the_last_accepted_run(spark, records, stocked, tmp_path):
+    output = tmp_path / "published"
+
+    def plain_read():
+        tables = [pq.read_table(output / name) for name in ("transactions", "customers", "rfm_scores")]
+        rejects = spark.read.csv(str(output / "rejects"), header=True)
+        return ["".join(sorted(table["account_id"].to_pylist())) for table in tables], rejects.count()
+
+    publishing.publish_tables(stocked, str(output))
+    assert plain_read() == (["ABCDDD", "ABC", "ABCD"], 0)
+    (output / "customers" / "_owner.txt").write_text("reporting team")
+    customers = frame(spark, "raw_customers", [raw_profile("A"), raw_profile("B", age="9"), raw_profile("N")])
+    for _ in range(2):
+        publishing.load_and_publish(records, customers, stocked, str(output))
+        assert plain_read() == (["AAABCDDD", "AN", "ABCD"], 1)
+
+    nameless = {"transactions": frame(spark, "stored_transactions", [stored(None)])}
+    faulty = replace(stocked, root=str(tmp_path / "faulty"), initial_rows=nameless)
+    with pytest.raises(ConstraintError):
+        publishing.load_and_publish(records, customers, faulty, str(output))
+    assert plain_read() == (["AAABCDDD", "AN", "ABCD"], 1) and (output / "customers" / "_owner.txt").exists()

@@ -16,7 +16,7 @@ from tallyhouse.operators.cleaning import judge, rejected_rows
 from tallyhouse.operators.dedup import drop_repeats, find_repeats
 from tallyhouse.operators.quantiles import order_statistics
 from tallyhouse.operators.ranking import running_totals
-from tallyhouse.queries import cleaning, scoring
+from tallyhouse.queries import activity, cleaning, scoring
 from tallyhouse.queries.shared import raw_feed
 from tallyhouse.scratch import shared_folder, small_frame, staged
 from tests.builders import rows_of, spark_settings
@@ -143,6 +143,17 @@ def test_scoring_reads_four_columns_of_completed_rows_and_shuffles_once(spark, s
     assert plan.count("hashpartitioning") == 1 and "partial_sum" in plan
 
 
+def test_the_large_amount_filter_reaches_the_files(spark, small_tables, capsys):
+    activity.flagged_transactions(spark, small_tables).explain("formatted")
+    assert "Or(GreaterThanOrEqual(amount,5000.00),LessThanOrEqual(amount,-5000.00))" in capsys.readouterr().out
+
+
+def test_rejects_are_counted_in_one_scan_without_a_sort(spark, small_tables, capsys):
+    cleaning.rejects_by_reason(spark, small_tables).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Sort" not in plan
+
+
 def test_scores_follow_from_the_metrics_without_a_shuffle(spark, small_tables, capsys):
     scoring.rfm_scores(spark, small_tables).explain()
     assert "Exchange" not in capsys.readouterr().out

@@ -16,6 +16,7 @@ from tallyhouse.queries import streams
 from tallyhouse.queries.shared import raw_feed, stored_customers, stored_transactions
 from tallyhouse.sources.inputs import read_input, read_stream
 from tallyhouse.streaming import ingest, settlement, totals
+from tallyhouse.streaming.ordering import replay
 from tests.awkward_tables import TABLES, WEEK, write_tables
 from tests.builders import NOON, crash_when_publishing, frame, raw, rows_of, stored
 from tests.comparison import assert_matches_sql
@@ -94,6 +95,23 @@ def test_a_repeat_is_dropped_in_a_later_batch_even_if_its_id_is_null_or_was_reje
     assert rows_of(warehouse.table(ingest.QUARANTINE).read(), "ingest_seq") == [(0,), (1,)]
 
 
+@pytest.mark.parametrize(
+    "start", [ingest.start_transaction_load, ingest.start_large_alerts, settlement.start_pending_settlement]
+)
+def test_a_batch_out_of_order_fails_the_stream(warehouse, start):
+    warehouse.create_tables()
+    deliver(start, warehouse, "raw_transactions", [raw("T", ingest_seq=9)])
+    with pytest.raises(Exception, match="starts at ingest_seq 1, but the stream has reached 9"):
+        deliver(start, warehouse, "raw_transactions", [raw("U", ingest_seq=1), raw("V", ingest_seq=10)])
+    assert warehouse.transactions.read().where("transaction_id <> 'T'").isEmpty()
+
+
+def test_a_replay_puts_all_records_through_in_even_batches(spark, warehouse, tangled_tables):
+    replay(raw_feed(spark, tangled_tables), ingest.start_transaction_load, warehouse)
+    sizes = [size for (size,) in rows_of(warehouse.table(AUDIT).read().where("metric = 'rows_read'"), "value")]
+    assert sum(sizes) == 300 and sizes == pytest.approx([100] * 3, abs=10)
+
+
 def test_a_stream_that_starts_afresh_keeps_what_its_predecessor_loaded(spark, warehouse, monkeypatch):
     deliver(ingest.start_transaction_load, warehouse, "raw_transactions", [raw("T1")])
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.errors import ConstraintError
-from tallyhouse.operators import rfm
+from tallyhouse.operators import joins, rfm
 from tallyhouse.operators.constraints import TableSpec, enforce
 from tallyhouse.scratch import small_frame
 from tallyhouse.sources.tables import CsvTable
 from tallyhouse.sources.warehouse import CUSTOMERS, Warehouse
-from tests.builders import crash_when_publishing, frame, profile, raw_profile, rows_of, stored
+from tests.builders import crash_when_publishing, frame, profile, raw_profile, rows_of, spark_settings, stored
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"}, key=("id",))
 
@@ -95,16 +95,37 @@ def test_a_retry_under_the_same_label_replaces_its_first_try(spark, warehouse):
     assert table.added_since(2) is None
 
 
-def test_readers_see_neither_a_crashed_write_nor_a_later_one(spark, warehouse):
+def test_even_a_plain_reader_sees_no_crashed_refused_or_replaced_write(spark, warehouse):
     table = warehouse.table(NUMBERS)
     table.replace(spark.range(2))
-    opened = table.read()
     with crash_when_publishing("numbers"):
         table.replace(spark.range(5, 7))
-    assert ids(table.read()) == [0, 1]
+    with pytest.raises(ConstraintError):
+        table.replace(spark.range(2).selectExpr("8 AS id"))
+    assert ids(table.read()) == ids(spark.read.parquet(table.folder.path).select("id")) == [0, 1]
     table.replace(table.read().selectExpr("id + 10 AS id"))
-    assert (ids(opened), ids(table.read())) == ([0, 1], [10, 11])
-    assert len(table.folder.superseded()) == 1
+    assert ids(table.read()) == ids(spark.read.parquet(table.folder.path).select("id")) == [10, 11]
+    assert len(list(Path(table.folder.path).iterdir())) == 1
+    assert sorted(ids(spark.read.parquet(path)) for path in table.folder.superseded()) == [[0, 1], [5, 6], [8, 8]]
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_no_stored_key(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table = Warehouse(spark, str(tmp_path), initial_rows={"numbers": spark.range(100)}).table(NUMBERS)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ids(table.insert_new(spark.range(98, 103))) == [100, 101, 102]
+        bucket_files = set((tmp_path / "numbers_by_id").rglob("*.parquet"))
+        table.append(spark.range(103, 104), "retried")
+        found = table.keys_for(spark.range(99, 200), ["id"])
+        found.explain()
+        stored_side, batch_side = capsys.readouterr().out.split("Bucketed: true")
+        assert "Exchange" not in stored_side and "Exchange" in batch_side
+        assert ids(found) == [99, 100, 101, 102, 103]
+        assert bucket_files < set((tmp_path / "numbers_by_id").rglob("*.parquet"))
+        assert ids(table.keys_for(spark.range(102, 200), ["id"], without="retried")) == [102]
+        table.replace(spark.range(150, 151))
+        assert ids(table.keys_for(spark.range(200), ["id"])) == [150]
+    assert not spark.catalog.listTables(pattern="key_buckets*")
 
 
 def test_initial_rows_count_until_the_table_is_replaced(spark, tmp_path):
