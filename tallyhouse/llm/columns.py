@@ -16,8 +16,9 @@ def whole_text(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeated. It is never null, and sorts by id with nulls last."""
-    fields = doc_id().isNull().alias("no_id"), doc_id(), F.xxhash64("text").alias("text_hash")
-    return F.struct(*fields).alias("row_key")
+    key = F.struct(doc_id().isNull(), doc_id(), F.xxhash64("text"))
+    # This is the very type that it has after a trip through Parquet. Any other would cost a join a second shuffle.
+    return key.cast("struct<no_id boolean, doc_id long, text_hash long>").alias("row_key")
 
 
 def positions(count: Column, step: int = 1) -> Column:
