@@ -179,7 +179,7 @@ def _measure(places: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Adds each template's description, its ``containment`` in the surroundings, and where the match starts."""
     described = catalogue.withColumn("wanted", F.array_distinct(_shingles("words"))).drop("words")
     compared = places.join(F.broadcast(described), "template").withColumn("present", _shingles("surroundings"))
-    return compared.withColumn("shared", F.array_intersect("present", "wanted")).withColumns(
+    return compared.withColumn("shared", F.array_intersect("wanted", "present")).withColumns(
         {
             "containment": F.size("shared") / F.size("wanted"),
             "extent": F.size("wanted"),
