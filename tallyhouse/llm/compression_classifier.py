@@ -34,6 +34,7 @@ _BLOCKS_PER_EXAMPLE = 16
 _FOLDS = 4
 # A difference over a few bytes is mostly noise, so each text gets this many more, with a fitted difference.
 _SHRINKAGE_BYTES = 64
+_UNCALIBRATED_SLOPES = (20.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 6_
     """
     examples, totals = _labelled_texts(docs, labels, max_examples)
     blocks = _spaced_blocks(examples)
-    if not (blocks[BAD] and blocks[GOOD]):
+    prior = float(np.log((totals.get(GOOD, 0) + 1) / (totals.get(BAD, 0) + 1)))
+    scarcer_folds = min(len({block.fold for block in of_one_kind}) for of_one_kind in blocks)
+    if scarcer_folds == 0:
         log.warning("the labels do not cover both good and bad text, so every document gets the same score")
-        return QualityModel(None, float(np.log((totals.get(GOOD, 0) + 1) / (totals.get(BAD, 0) + 1))))
+        return QualityModel(None, prior)
+    if scarcer_folds == 1:
+        log.warning("one kind of text has a single example, so the scores are not calibrated")
+        return QualityModel(_build_dictionaries(blocks), prior, _UNCALIBRATED_SLOPES)
 
     folds = []
     for fold in range(_FOLDS):
@@ -138,11 +144,7 @@ def _spaced_blocks(examples: DataFrame) -> tuple[list[Row], list[Row]]:
 
 
 def _build_dictionaries(blocks: tuple[list[Row], list[Row]], without_fold: int | None = None) -> Dictionaries:
-    """Both dictionaries. A kind whose only text is in the fold to be left out has to keep it."""
-    material = []
-    for of_one_kind in blocks:
-        usable = [block for block in of_one_kind if block.fold != without_fold] or of_one_kind
-        material.append([bytes(block.content) for block in usable])
+    material = [[bytes(block.content) for block in of_one_kind if block.fold != without_fold] for of_one_kind in blocks]
     # A larger dictionary would win on any text, so both get the size that the scarcer kind can fill.
     size = min(_DICTIONARY_BYTES, *(sum(map(len, contents)) for contents in material))
     return Dictionaries(*(_build_dictionary(contents, size) for contents in material))
