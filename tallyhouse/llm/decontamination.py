@@ -83,7 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     widths = sorted(row[0] for row in index.select(F.size("item_tokens")).distinct().collect()) or [rules.window]
     texts = _templated(docs.select(row_key(), whole_text())).withColumn("width", F.explode(F.lit(widths)))
     windows = _windows(texts).select("row_key", "start", "window", "tokens")
-    if joins.size_in_bytes(index) <= joins.BROADCAST_BYTES:
+    if joins.is_small(index):
         matches = windows.join(F.broadcast(index), "window")
     else:
         matches = joins.narrow_to_keys(windows, index, ["window"]).join(index, "window")
@@ -122,7 +122,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The unchanged rows whose own text holds no item, whatever other rows share their id."""
     tainted = materialize(find_leaks(docs, benchmark, rules).select("row_key").distinct())
-    if joins.size_in_bytes(tainted) <= joins.BROADCAST_BYTES:
+    if joins.is_small(tainted):
         tainted = F.broadcast(tainted)
     return docs.select(row_key(), F.struct("*").alias("row")).join(tainted, "row_key", "left_anti").select("row.*")
 

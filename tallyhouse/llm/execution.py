@@ -1,6 +1,7 @@
 """Running array code on the executors with bounded memory, and keeping results without keeping their shuffles."""
 
 import io
+import threading
 import uuid
 import weakref
 import zipfile
@@ -21,6 +22,7 @@ Value = TypeVar("Value")
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = threading.Lock()
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -59,11 +61,12 @@ def apply_to_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array]
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and free their shuffle files at once instead of at some later time."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame takes the setting at the moment when it is made.
-        self_cleaning = rows.select("*")
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+    with _changing_settings:
+        before = conf.get(_SHUFFLE_CLEANUP)
+        conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A DataFrame takes the setting at the moment when it is made.
+            self_cleaning = rows.select("*")
+        finally:
+            conf.set(_SHUFFLE_CLEANUP, before)
     return materialize(self_cleaning)
