@@ -6,11 +6,13 @@ counts as empty, a long one is read whole, nulls in other columns are carried al
 result.
 """
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import build_session
 from tallyhouse.llm.compression_classifier import fit_quality_model, keep_good
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with latest.pop_all():
                 docs = latest.enter_context(staged(stage(spark, docs, sf_dir)))
         return materialize(docs)
+
+
+def main() -> None:
+    """Run the pipeline over a folder of corpus tables, and write where each kept document goes."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
