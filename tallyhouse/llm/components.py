@@ -26,7 +26,8 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_peers(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("peer").alias("smallest"))
+    """Stored first, because Spark splits a hot key only in a join whose two sides come straight from a shuffle."""
+    return settle(links.groupBy("node").agg(F.min("peer").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,0 +1,47 @@
+"""Linking a large group of close copies in time that grows with its size and not with its square.
+
+Jaccard distance obeys the triangle inequality. Sets that are each within half the allowed distance of one centre are
+therefore all linked to one another, and their links can be counted without looking at a single pair. Such sets form a
+*core*. The centre of a crowd is the set of shingles that most of its members hold.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.execution import settle
+from tallyhouse.operators.joins import lookup_join
+
+
+def find_cores(members: DataFrame, shingled: DataFrame, threshold: Fraction, crowd_sets: int) -> DataFrame:
+    """``node``, ``core``, the core's smallest node as ``peer``, and the ``links`` within it, for each set in a core.
+
+    Cores are sought in the cells of more than ``crowd_sets`` sets. ``members`` has ``node`` and ``anchors``, and
+    ``shingled`` has ``node``, ``copies`` and ``shingles``.
+    """
+    seats = members.select("node", F.explode("anchors").alias("cell"))
+    crowds = settle(seats.groupBy("cell").count().where(F.col("count") > crowd_sets))
+    if not crowds.count():
+        return members.limit(0).selectExpr("node", "0L AS core", "node AS peer", "0L AS links")
+
+    largest = F.max(F.struct("count", "cell"))["cell"].alias("crowd")
+    chosen = settle(seats.join(crowds, "cell").groupBy("node").agg(largest))
+    crowded = settle(lookup_join(shingled, chosen, ["node"], row_id="copies"))
+    centres = settle(_centres(crowded))
+    shared = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    halfway = (1 + threshold) / 2
+    is_close = shared * halfway.denominator >= (F.size("shingles") + F.size("centre") - shared) * halfway.numerator
+    close = lookup_join(crowded, centres, ["crowd"], row_id="node", rows_per_key="sets").where(is_close)
+
+    cores = settle(close.select("node", "copies", F.xxhash64("centre").alias("core")))
+    totals = settle(cores.groupBy("core").agg(F.min("node").alias("peer"), F.sum("copies").alias("rows")))
+    return cores.join(totals, "core").selectExpr("node", "core", "peer", "rows - copies AS links")
+
+
+def _centres(crowded: DataFrame) -> DataFrame:
+    """Each crowd's number of ``sets`` and its ``centre``, which is at most twice as large as an average member."""
+    sizes = settle(crowded.groupBy("crowd").agg(F.count("*").alias("sets")))
+    holders = crowded.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").count()
+    common = lookup_join(holders, sizes, ["crowd"], row_id="shingle", rows_per_key="sets").where("2 * count > sets")
+    return common.groupBy("crowd", "sets").agg(F.sort_array(F.collect_list("shingle")).alias("centre"))

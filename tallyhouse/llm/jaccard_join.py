@@ -4,34 +4,26 @@
 2. Similar sets are sure to share a signature. All holders of a signature meet in the *cell* of the smallest of them,
    its *anchor*. A group of near copies thus meets in one cell however many signatures it shares, and a document that
    shares none goes no further.
-3. A large cell is cut into blocks, and each pair of blocks is a *tile*: one bounded piece of work for any executor.
-4. Within a tile, DivideSkip searches the inverted lists for the sets that reach the required overlap. A tile returns
-   its number of links per set and a spanning forest of them, never the pairs.
-5. The forests are merged into connected components.
+3. DivideSkip finds the links within each cell, in bounded tiles that any executor can take. In a crowded cell, the
+   closest copies are known to be linked and are not compared with one another.
+4. The spanning forests of all these links are merged into connected components. The pairs are never listed.
 """
 
-import itertools
-import math
-from collections import defaultdict
-from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import row_key, whole_text
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.divide_skip import InvertedIndex
+from tallyhouse.llm.crowds import find_cores
 from tallyhouse.llm.execution import apply_to_texts, settle
 from tallyhouse.llm.shingle_sets import SKETCH_SCHEMA, Shingling
+from tallyhouse.llm.tiles import assign_blocks, search_tiles
 from tallyhouse.scratch import staged
 
 BLOCK_SETS = 256
 
-_BLOCK_SHINGLES = 400_000
 _FINGERPRINT = ["set_key", "set_check"]
 
 
@@ -70,8 +62,8 @@ def _classify(docs: DataFrame, width: int, threshold: float, block_sets: int) ->
     with staged(docs.select(row_key(), sketch.alias("sketch")).select("row_key", "sketch.*")) as sketches:
         representative = F.min("row_key").alias("node"), F.count("*").alias("copies")
         sets = settle(sketches.where("n_shingles > 0").groupBy(*_FINGERPRINT, "n_shingles").agg(*representative))
-        members = settle(_cell_members(sets, _anchors(sketches), block_sets))
-        forests = settle(_search_tiles(_with_shingles(members, docs, shingling), shingling.threshold))
+        members = settle(sets.join(_anchors(sketches), "set_key").drop(*_FINGERPRINT))
+        forests = _link(members, docs, shingling, block_sets)
         outcomes = (
             sets.join(forests.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(connected_components(forests), "node", "left")
@@ -90,98 +82,17 @@ def _anchors(sketches: DataFrame) -> DataFrame:
     holders = signed.groupBy("signature").agg(F.min("set_key").alias("anchor"), F.max("set_key").alias("last"))
     shared = settle(holders.where("anchor != last").drop("last"))
     anchors = F.sort_array(F.collect_set("anchor")).alias("anchors")
-    return settle(signed.join(shared, "signature").groupBy("set_key").agg(anchors))
+    return signed.join(shared, "signature").groupBy("set_key").agg(anchors)
 
 
-def _cell_members(sets: DataFrame, anchors: DataFrame, block_sets: int) -> DataFrame:
-    """The sets that have to be compared, each with the ``cells`` that it is in and their numbers of blocks.
+def _link(members: DataFrame, docs: DataFrame, shingling: Shingling, block_sets: int) -> DataFrame:
+    """Rows of ``node``, ``peer`` and ``links``: edges that span all links, and counts that add up to each node's.
 
-    A pair belongs to the smallest anchor that both sets have. So if all members of a cell have the same smaller first
-    anchor, no pair is left for that cell and it is skipped.
+    The members' shingles are made anew from their text, which is cheaper than keeping those of the whole corpus.
     """
-    seats = sets.join(anchors, "set_key").withColumn("cell", F.explode("anchors"))
-    first_anchor = F.col("anchors")[0]
-    share_of_block = F.greatest(F.lit(1 / block_sets), F.least(F.lit(1.0), F.col("n_shingles") / _BLOCK_SHINGLES))
-    cells = seats.groupBy("cell").agg(
-        F.ceil(F.sum(share_of_block)).cast("int").alias("blocks"),
-        F.min(first_anchor).alias("lowest"),
-        F.max(first_anchor).alias("highest"),
-    )
-    needed = cells.where("lowest != highest OR lowest = cell").select("cell", "blocks")
-    own_cells = F.collect_list(F.struct("cell", "blocks")).alias("cells")
-    return seats.select("node", "copies", "cell").join(needed, "cell").groupBy("node", "copies").agg(own_cells)
-
-
-def _with_shingles(members: DataFrame, docs: DataFrame, shingling: Shingling) -> DataFrame:
-    """Adds the shingles, made anew from the text: that is cheaper than keeping those of the whole corpus."""
     texts = docs.select(row_key().alias("node"), whole_text()).dropDuplicates(["node"])
     shingles = apply_to_texts(docs.sparkSession, shingling.sets, F.col("text"), "array<long>")
-    return members.join(texts, "node").select("node", "copies", "cells", shingles.alias("shingles"))
-
-
-def _search_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node``, its ``links`` in one tile, and as ``peer`` the smallest node that it reaches there."""
-    seated = members.select("node", "copies", "shingles", F.col("cells.cell").alias("cells"), F.inline("cells"))
-    paired = seated.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    paired = paired.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = paired.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-    node_type = members.schema["node"].dataType.simpleString()
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _spanning_forest(tile, threshold)
-
-    return tiles.groupBy("cell", "low", "high").applyInArrow(search, f"node {node_type}, peer {node_type}, links long")
-
-
-def _spanning_forest(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    tile = tile.append_column("size", pc.list_value_length(tile["shingles"]).cast(pa.int64()))
-    tile = tile.sort_by([("block", "descending"), ("size", "ascending")])
-    nodes, copies = tile["node"].combine_chunks(), tile["copies"].to_numpy()
-    by_node = pc.sort_indices(nodes, [(field, "ascending") for field in nodes.type.names]).to_numpy()
-    trees = np.argsort(by_node)
-    links = np.zeros(len(tile), np.int64)
-    for query, partners in _linked_rows(tile, threshold):
-        links[query] += copies[partners].sum()
-        links[partners] += copies[query]
-        joined = np.zeros(len(tile), bool)
-        joined[trees[partners]] = joined[trees[query]] = True
-        trees[joined[trees]] = joined.argmax()
-    nodes = pa.StructArray.from_arrays(nodes.flatten(), nodes.type.names)
-    return pa.table({"node": nodes, "peer": nodes.take(by_node[trees]), "links": links}).filter(links > 0)
-
-
-def _linked_rows(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    """Each link that belongs to the tile, once. Its first block is indexed, and its last block holds the queries."""
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    blocks, sizes = tile["block"].to_numpy(), tile["size"].to_numpy()
-    indexed_sizes = sizes[blocks == high]
-    if not len(indexed_sizes):
-        return
-    shingles = tile["shingles"].combine_chunks()
-    values = shingles.values.to_numpy()
-    sets = [values[start:stop] for start, stop in itertools.pairwise(shingles.offsets.to_pylist())]
-    index = InvertedIndex(sets[: len(indexed_sizes)])
-    met_before = _met_in_smaller_cells(tile["cells"].to_pylist(), cell)
-    for query in np.flatnonzero(blocks == low).tolist():
-        size = int(sizes[query])
-        first = query + 1 if low == high else indexed_sizes.searchsorted(math.ceil(size * threshold))
-        stop = indexed_sizes.searchsorted(math.floor(size / threshold), "right")
-        if met_before[query, first:stop].all():
-            continue
-        required = math.ceil((size + int(sizes[first])) * threshold / (1 + threshold))
-        found, overlaps = index.search(sets[query], required, range(first, stop))
-        similar = overlaps * threshold.denominator >= (size + sizes[found] - overlaps) * threshold.numerator
-        yield query, found[similar & ~met_before[query, found]]
-
-
-def _met_in_smaller_cells(cells_of_rows: list[list[int]], cell: int) -> np.ndarray:
-    """For each two rows of a tile, whether a smaller cell holds them both and so answers for their link."""
-    rows_of_cells = defaultdict(list)
-    for row, cells in enumerate(cells_of_rows):
-        for other in cells:
-            if other < cell:
-                rows_of_cells[other].append(row)
-    met = np.zeros((len(cells_of_rows), len(cells_of_rows)), bool)
-    for rows in rows_of_cells.values():
-        met[np.ix_(rows, rows)] = True
-    return met
+    shingled = settle(members.join(texts, "node").select("node", "copies", shingles.alias("shingles")))
+    cores = find_cores(members, shingled, shingling.threshold, block_sets)
+    seats = assign_blocks(members.join(cores, "node", "left"), block_sets)
+    return settle(search_tiles(shingled.join(seats, "node"), shingling.threshold).union(cores.drop("core")))

@@ -10,6 +10,7 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.divide_skip import InvertedIndex
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tallyhouse.llm.shingle_sets import Shingling
+from tallyhouse.llm.tiles import search_tiles
 from tallyhouse.scratch import small_frame
 from tests.builders import rows_of, spark_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_rows, with_clashing_columns, words_of
@@ -85,6 +86,20 @@ def test_the_join_equals_comparing_all_pairs(spark, width, percent, block_sets):
     assert result == by_comparing_all_pairs(texts, width, percent)
 
 
+def test_a_crowd_of_close_copies_is_counted_exactly_with_work_in_proportion_to_its_size(spark, monkeypatch):
+    def counting_work(seated, threshold):
+        work.append(seated.selectExpr("inline(seats)").selectExpr("sum(faced)").first()[0])
+        return search_tiles(seated, threshold)
+
+    work, words = [], prose(1, 150).split()
+    crowd = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(600)]
+    texts = [*crowd, *crowd[:50], " ".join(words[:134]), " ".join(words[:120])]
+    monkeypatch.setattr("tallyhouse.llm.jaccard_join.search_tiles", counting_work)
+    classes = jaccard_join(documents(spark, texts), 4, 0.85, block_sets=16)
+    assert rows_of(classes) == by_comparing_all_pairs(texts, 4, 85)
+    assert work[0] < 8 * len(texts)
+
+
 def test_the_query_matches_its_sql(spark, sample_tables):
     expected = sql_rows(queries.SIMILARITY_CLASSES_SQL, sample_tables, "documents")
     assert rows_of(queries.similarity_classes(spark, sample_tables)) == expected
