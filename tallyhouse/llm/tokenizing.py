@@ -35,9 +35,11 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(end_id, self._tokenizer.get_vocab_size() - 1)
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._memo = WordMemo(self._encode_words)
-        if self.encode(pa.array([_PROBE]))[0][:-1].tolist() != self._ids(_PROBE):
+        at_punctuation = _splits_off_punctuation(self._tokenizer) and set(".,").isdisjoint(added)
+        self._memo = WordMemo(self._encode_words, at_punctuation=at_punctuation)
+        if self.encode(pa.array([_PROBE + added]))[0][:-1].tolist() != self._ids(_PROBE + added):
             raise ValueError(f"the tokenizer in {path} does not treat each word on its own")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,3 +59,9 @@ class DocumentEncoder:
         is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
         ends = np.flatnonzero(is_separator) - np.arange(len(words))
         return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_separator])
+
+
+def _splits_off_punctuation(tokenizer: Tokenizer) -> bool:
+    """Whether a full stop or comma after a letter always starts a new token."""
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str("a.b,C. d,") if tokenizer.pre_tokenizer else []
+    return {1, 3, 5, 8} <= {start for _, (start, _) in parts}

@@ -16,14 +16,21 @@ MEMO_BYTES = 48 * 1024 * 1024
 
 # The first bytes of all characters that are certainly not white space. The rest of Unicode's spaces start as listed.
 _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
-def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in pieces, cut before each space that a word follows, and the bounds of each text's pieces."""
+def cut_before_words(texts: pa.Array, at_punctuation: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces, cut before each space that a word follows, and the bounds of each text's pieces.
+
+    ``at_punctuation`` also cuts between an ASCII letter and a full stop or comma, which leaves fewer distinct pieces.
+    """
     data, text_bounds = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+    if at_punctuation:
+        before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[before_marks + 1] = _IS_LETTER[data[before_marks]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return strings_between(data, cuts), cuts.searchsorted(text_bounds)
@@ -32,15 +39,18 @@ def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordMemo:
     """Remembers what ``compute`` gives for each word. Beyond ``max_bytes``, it keeps only the latest words."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES):
+    def __init__(
+        self, compute: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES, at_punctuation: bool = False
+    ):
         self._compute = compute
         self._max_bytes = max_bytes
+        self._at_punctuation = at_punctuation
         self._words = pa.array([], pa.large_string())
         self._values = compute([])
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The value of every word of ``texts`` in order, and the bounds of each text's words."""
-        words, bounds = cut_before_words(texts)
+        words, bounds = cut_before_words(texts, self._at_punctuation)
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary
         found_at = pc.index_in(self._words, value_set=distinct)

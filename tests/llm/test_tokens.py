@@ -35,7 +35,7 @@ def unigram_tokenizer(pieces: list[tuple[str, float]], byte_fallback: bool) -> T
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("special_as_text", [False, True])
 def test_encoding_word_by_word_equals_encoding_the_text(name, special_as_text):
-    parts = [*" \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u3000\u0301!.'sé5Σ  ", "ab", "'ll", "<|endoftext|>", "\x00 !"]
+    parts = [*" \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u3000\u0301!.,'sé5Σ  ", "ab", "'ll", "<|endoftext|>", "\x00 !"]
     texts = [*ODD_TEXTS[1:], *jumbles(parts)]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = special_as_text
