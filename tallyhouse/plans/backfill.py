@@ -71,9 +71,10 @@ def upsert_statuses(records: DataFrame, warehouse: Warehouse, run_id: str | None
 
 def _rewrite_changed_months(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.transactions
+    month = F.unix_date(table.partition)
     with staged(incoming) as per_id, staged(status_changes(table.read_or_empty(), per_id)) as changes:
         # One row per calendar month at most.
-        is_changed = table.partition.isin([row[0] for row in changes.select(table.partition).distinct().collect()])
+        is_changed = month.isin([row[0] for row in changes.select(month).distinct().collect()])
         with_actions = warehouse.table(table.spec.with_columns(merge_action="string"), PartitionedTable)
         months = merge_statuses(table.read_or_empty().where(is_changed), changes)
         rewritten = with_actions.replace_partitions(months, check_key=False)

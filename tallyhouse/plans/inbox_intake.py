@@ -51,15 +51,17 @@ def read_inbox(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     without a single data line is an error.
     """
     blocks = materialize(inbox.index_blocks(lines))
-    files, records, has_no_data = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.table(FILES).replace(inbox.file_outcomes(blocks)),
-        lambda: warehouse.table(RECORDS).replace(inbox.parse_records(lines, blocks)),
-        blocks.where("data_lines > 0").isEmpty,
-    )
-    _log_all(files.where("outcome <> 'READ'").select("file_name", "outcome"), logging.WARNING, "gave no records")
-    if has_no_data:
-        raise EmptySourceError("no file in the inbox has a data line")
+
+    def store_records() -> DataFrame:
+        if blocks.where("data_lines > 0").isEmpty():
+            raise EmptySourceError("no file in the inbox has a data line")
+        return warehouse.table(RECORDS).replace(inbox.parse_records(lines, blocks))
+
+    def report_files() -> None:
+        files = warehouse.table(FILES).replace(inbox.file_outcomes(blocks))
+        _log_all(files.where("outcome <> 'READ'").select("file_name", "outcome"), logging.WARNING, "gave no records")
+
+    records, _ = in_parallel(warehouse.spark, store_records, report_files)
     return records
 
 

@@ -128,8 +128,9 @@ def _load_step(feed: Feed, delivery_ids: list[int], warehouse: Warehouse, run_id
     """
     ledger, transactions = warehouse.table(LEDGER), warehouse.transactions
     prefix = f"load-{feed.numbering}-"
-    recorded = [write.label for write in ledger.folder.current() if write.label.startswith(prefix)]
-    this_try, this_step = f"{prefix}try-{transactions.folder.version() + 1}", f"{prefix}step-{len(recorded) + 1}"
+    recorded = {write.label: write.version for write in ledger.folder.current()}
+    last_step = max((recorded[label] for label in recorded if label.startswith(prefix) or not label), default=0)
+    this_try, this_step = f"{prefix}try-{transactions.folder.version() + 1}", f"{prefix}after-{last_step}"
 
     with reviewed(feed.read(delivery_ids), warehouse.rules) as review:
         in_parallel(

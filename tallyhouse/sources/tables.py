@@ -60,15 +60,16 @@ class Table:
         """The rows that were written under one of the ``labels``."""
         return self._load([write.path for write in self.folder.current() if write.label in labels])
 
-    def added_since(self, version: int, without: str = "") -> DataFrame | None:
+    def added_since(self, version: int) -> DataFrame | None:
         """The rows added after ``version``; None if any rows have been replaced since."""
-        later = [write for write in self._writes(without) if write.version > version]
+        later = [write for write in self.folder.current() if write.version > version]
         return self._load([write.path for write in later]) if all(write.extent == PART for write in later) else None
 
     def keys_for(self, batch: DataFrame, key: Sequence[str], without: str = "") -> DataFrame:
-        """The stored values of ``key`` that occur in ``batch``, and rarely another. The stored ones are not shuffled.
+        """At least those stored values of ``key`` that occur in ``batch``, found without shuffling the stored ones.
 
         A small batch is broadcast over them. A large one is shuffled to meet a copy of them that is kept in buckets.
+        That copy cannot leave out a write, so the retry of a large batch that has been written gets all other keys.
         """
         writes = self._writes(without)
         stored = self._content(writes).select(*key)
@@ -76,11 +77,13 @@ class Table:
             return stored
         if joins.is_small(batch.select(*key)):
             return joins.with_keys_among(stored, F.broadcast(batch.select(*key)), key)
+        if writes != self.folder.current():
+            return stored
 
         buckets = KeyBuckets(self.spark, f"{self.folder.path}_by_{'_'.join(key)}", key)
         covered, version = buckets.covered_version(), writes[-1].version if writes else 0
         if covered != version:
-            added = None if covered is None or covered > version else self.added_since(covered, without)
+            added = None if covered is None else self.added_since(covered)
             buckets.add(stored if added is None else added.select(*key), version, afresh=added is None)
         return buckets.matching(batch, ", ".join(f"{name} {self.spec.columns[name]}" for name in key))
 

@@ -122,7 +122,7 @@ def test_a_batch_too_large_to_broadcast_shuffles_no_stored_key(spark, tmp_path,
         assert "Exchange" not in stored_side and "Exchange" in batch_side
         assert ids(found) == [99, 100, 101, 102, 103]
         assert bucket_files < set((tmp_path / "numbers_by_id").rglob("*.parquet"))
-        assert ids(table.keys_for(spark.range(102, 200), ["id"], without="retried")) == [102]
+        assert ids(table.keys_for(spark.range(200), ["id"], without="retried")) == list(range(103))
         table.replace(spark.range(150, 151))
         assert ids(table.keys_for(spark.range(200), ["id"])) == [150]
     assert not spark.catalog.listTables(pattern="key_buckets*")
