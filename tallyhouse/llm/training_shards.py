@@ -63,8 +63,7 @@ def write_training_shards(
     with staged(_cut_sequences(docs, encoder, sequence_tokens, id_type), compression="zstd") as sequences:
         first_ids = _first_sequence_ids(sequences)
         layout = ShardLayout(int(first_ids[-1]), sequence_tokens, shard_sequences, id_type, encoder.end_id, key)
-        ordered = sequences.withColumn("place", _place(sequences, first_ids, key))
-        ordered = ordered.select("place.*", "n_tokens", "doc_ids", "ids")
+        ordered = sequences.select(_place(sequences, first_ids, key), "n_tokens", "doc_ids", "ids")
         cuts = sorted({layout.shards * done // passes for done in range(passes + 1)})
         for first, stop in itertools.pairwise(cuts):
             index = index.union(settle(_write_range(ordered, folder, layout, range(first, stop))))
@@ -132,7 +131,7 @@ def _first_sequence_ids(sequences: DataFrame) -> np.ndarray:
 
 
 def _place(sequences: DataFrame, first_ids: np.ndarray, key: str) -> Column:
-    """A struct of each sequence's ``slot`` and ``sequence_id``."""
+    """A generator of each sequence's ``slot`` and ``sequence_id``."""
     shared = share(sequences.sparkSession, first_ids)
     permutation = FeistelPermutation(int(first_ids[-1]), key)
 
@@ -141,7 +140,8 @@ def _place(sequences: DataFrame, first_ids: np.ndarray, key: str) -> Column:
         sequence_ids = shared.value[parts.to_numpy()] + numbers.to_numpy()
         return pa.StructArray.from_arrays([permutation.apply(sequence_ids), sequence_ids], ["slot", "sequence_id"])
 
-    return permute("part", "number")
+    # Spark would copy a plain column into the later filter on it and so compute it twice, but not a generator.
+    return F.inline(F.array(permute("part", "number")))
 
 
 def _write_range(ordered: DataFrame, folder: str, layout: ShardLayout, shards: range) -> DataFrame:
