@@ -1,11 +1,10 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets are collapsed into one representative, so copies cost nothing further.
-2. Similar sets are sure to share a signature. All holders of a signature meet in the *cell* of the smallest of them,
-   its *anchor*. A group of near copies thus meets in one cell however many signatures it shares, and a document that
-   shares none goes no further.
-3. DivideSkip finds the links within each cell, in bounded tiles that any executor can take. In a crowded cell, the
-   closest copies are known to be linked and are not compared with one another.
+2. Similar sets are sure to share a signature, and the holders of one meet in a cell. A group of near copies meets in
+   few cells however many signatures it shares, and a document that shares none goes no further.
+3. DivideSkip finds the links within each cell, in bounded tiles that any executor can take. Crowded cells are relieved
+   first.
 4. The spanning forests of all these links are merged into connected components. The pairs are never listed.
 """
 
@@ -14,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.cells import find_anchors, relieve_crowds
 from tallyhouse.llm.columns import row_key, whole_text
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.crowds import find_cores
 from tallyhouse.llm.execution import apply_to_texts, settle
 from tallyhouse.llm.shingle_sets import SKETCH_SCHEMA, Shingling
 from tallyhouse.llm.tiles import assign_blocks, search_tiles
@@ -62,7 +61,7 @@ def _classify(docs: DataFrame, width: int, threshold: float, block_sets: int) ->
     with staged(docs.select(row_key(), sketch.alias("sketch")).select("row_key", "sketch.*")) as sketches:
         representative = F.min("row_key").alias("node"), F.count("*").alias("copies")
         sets = settle(sketches.where("n_shingles > 0").groupBy(*_FINGERPRINT, "n_shingles").agg(*representative))
-        members = settle(sets.join(_anchors(sketches), "set_key").drop(*_FINGERPRINT))
+        members = settle(sets.join(find_anchors(sketches), "set_key"))
         forests = _link(members, docs, shingling, block_sets)
         outcomes = (
             sets.join(forests.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -76,15 +75,6 @@ def _classify(docs: DataFrame, width: int, threshold: float, block_sets: int) ->
         )
 
 
-def _anchors(sketches: DataFrame) -> DataFrame:
-    """For each set that shares a signature, the ``anchors`` of all signatures that it shares, in rising order."""
-    signed = sketches.select("set_key", F.explode("signatures").alias("signature"))
-    holders = signed.groupBy("signature").agg(F.min("set_key").alias("anchor"), F.max("set_key").alias("last"))
-    shared = settle(holders.where("anchor != last").drop("last"))
-    anchors = F.sort_array(F.collect_set("anchor")).alias("anchors")
-    return signed.join(shared, "signature").groupBy("set_key").agg(anchors)
-
-
 def _link(members: DataFrame, docs: DataFrame, shingling: Shingling, block_sets: int) -> DataFrame:
     """Rows of ``node``, ``peer`` and ``links``: edges that span all links, and counts that add up to each node's.
 
@@ -92,7 +82,7 @@ def _link(members: DataFrame, docs: DataFrame, shingling: Shingling, block_sets:
     """
     texts = docs.select(row_key().alias("node"), whole_text()).dropDuplicates(["node"])
     shingles = apply_to_texts(docs.sparkSession, shingling.sets, F.col("text"), "array<long>")
-    shingled = settle(members.join(texts, "node").select("node", "copies", shingles.alias("shingles")))
-    cores = find_cores(members, shingled, shingling.threshold, block_sets)
-    seats = assign_blocks(members.join(cores, "node", "left"), block_sets)
-    return settle(search_tiles(shingled.join(seats, "node"), shingling.threshold).union(cores.drop("core")))
+    shingled = settle(members.join(texts, "node").select("node", "set_key", "copies", shingles.alias("shingles")))
+    members, core_links = relieve_crowds(members, shingled, shingling.threshold, block_sets)
+    seated = shingled.join(assign_blocks(members, block_sets), "node")
+    return settle(search_tiles(seated, shingling.threshold).union(core_links))

@@ -86,14 +86,15 @@ def test_the_join_equals_comparing_all_pairs(spark, width, percent, block_sets):
     assert result == by_comparing_all_pairs(texts, width, percent)
 
 
-def test_a_crowd_of_close_copies_is_counted_exactly_with_work_in_proportion_to_its_size(spark, monkeypatch):
+def test_crowds_of_close_copies_and_of_one_passage_take_work_in_proportion_to_their_size(spark, monkeypatch):
     def counting_work(seated, threshold):
         work.append(seated.selectExpr("inline(seats)").selectExpr("sum(faced)").first()[0])
         return search_tiles(seated, threshold)
 
     work, words = [], prose(1, 150).split()
     crowd = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(600)]
-    texts = [*crowd, *crowd[:50], " ".join(words[:134]), " ".join(words[:120])]
+    quoting = [f"{prose(2, 100)} {prose(seed // 2, 25, 'bb')} {seed % 2}" for seed in range(600)]
+    texts = [*crowd, *crowd[:50], *quoting, " ".join(words[:134]), " ".join(words[:120])]
     monkeypatch.setattr("tallyhouse.llm.jaccard_join.search_tiles", counting_work)
     classes = jaccard_join(documents(spark, texts), 4, 0.85, block_sets=16)
     assert rows_of(classes) == by_comparing_all_pairs(texts, 4, 85)
