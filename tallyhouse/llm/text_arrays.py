@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -21,15 +21,19 @@ class Words(NamedTuple):
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of ``texts`` of at most ``SLICE_BYTES`` each. A longer text is a range of its own."""
+    """Consecutive ranges of ``texts`` of at most ``SLICE_BYTES`` each. A longer text is a range of its own.
+
+    After the last, the memory that Arrow has freed goes back to the system. A worker would hold it through later jobs.
+    """
     ends = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while True:
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
         yield slice(start, stop)
         if stop >= len(texts):
-            return
+            break
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.text_arrays import strings_between, utf8_bytes
 
-MEMO_BYTES = 48 * 1024 * 1024
+MEMO_BYTES = 32 * 1024 * 1024
 
 # The first bytes of all characters that are certainly not white space. The rest of Unicode's spaces start as listed.
 _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
