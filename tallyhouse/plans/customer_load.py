@@ -21,7 +21,11 @@ def replace_customers(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     An account that is absent from the file, or invalid in it, vanishes.
     """
-    judged = judge_customers(records)
+    return replace_with_judged(judge_customers(records), warehouse)
+
+
+def replace_with_judged(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """:func:`replace_customers` for a caller that has judged the file beforehand."""
     return _publish(valid_customers(judged), warehouse.customers, judged, warehouse)
 
 

@@ -3,16 +3,19 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
 from tallyhouse.errors import VerificationError
 from tallyhouse.operators import segment_reports
 from tallyhouse.operators.constraints import TableSpec, orphans
+from tallyhouse.operators.customers import judge_customers
 from tallyhouse.plans.account_totals import scores_from_totals
 from tallyhouse.plans.audit import AuditTrail
-from tallyhouse.plans.customer_load import replace_customers
+from tallyhouse.plans.customer_load import replace_with_judged
 from tallyhouse.sources.csv_files import read_customer_file
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -56,14 +59,19 @@ def run_segmentation(
     if as_of is not None:
         warehouse = replace(warehouse, rules=replace(warehouse.rules, as_of=as_of))
     with AuditTrail(warehouse, "segmentation", run_id) as audit:
-        customer_records = read_customer_file(warehouse.spark, customer_file)
-        scores = scores_from_totals(warehouse)
-        preview = _preview(scores)
+        judged, (scores, preview) = in_parallel(
+            warehouse.spark,
+            lambda: judge_customers(read_customer_file(warehouse.spark, customer_file)),
+            lambda: _score_and_preview(warehouse),
+        )
         log.info("about to store: %s", preview)
 
         warehouse.create_tables()
-        customers = replace_customers(customer_records, warehouse)
-        warehouse.scores.replace(scores, parents=customers if require_profiles else None)
+        load_customers = partial(replace_with_judged, judged, warehouse)
+        if require_profiles:
+            warehouse.scores.replace(scores, parents=load_customers())
+        else:
+            in_parallel(warehouse.spark, load_customers, lambda: warehouse.scores.replace(scores))
         return _verify(warehouse, preview, audit)
 
 
@@ -75,36 +83,48 @@ def refresh_scores(warehouse: Warehouse, run_id: str | None = None) -> DataFrame
         return stored
 
 
-def _preview(scores: DataFrame) -> ScorePreview:
+def _score_and_preview(warehouse: Warehouse) -> tuple[DataFrame, ScorePreview]:
+    scores = scores_from_totals(warehouse)
     counts, summary, top = in_parallel(
-        scores.sparkSession,
-        segment_reports.segment_counts(scores).collect,
+        warehouse.spark,
+        scores.groupBy("segment").count().collect,
         segment_reports.total_summary(scores).first,
         segment_reports.top_accounts(scores).collect,
     )
-    return ScorePreview(dict(counts), summary.asDict(), [account.asDict() for account in top])
+    return scores, ScorePreview(dict(counts), summary.asDict(), [account.asDict() for account in top])
 
 
 def _verify(warehouse: Warehouse, preview: ScorePreview, audit: AuditTrail) -> SegmentationReport:
     """Read both tables back, audit what they hold, and raise unless the segments are those of the preview."""
     scores, customers = warehouse.scores.read(), warehouse.customers.read()
-    averages, score_counts, loaded, high_value, unmatched = in_parallel(
+    figures = (
+        scores.join(customers.selectExpr("account_id", "true AS has_profile"), "account_id", "full")
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("has_profile").alias("profiles"),
+            F.sum("frequency").alias("completed_rows"),
+            F.avg("rfm_total").alias("avg_score"),
+        )
+    )
+    groups, _ = in_parallel(
         warehouse.spark,
-        segment_reports.segment_average_score(scores).collect,
-        lambda: _score_counts(scores),
-        customers.count,
-        segment_reports.high_value_customers(scores, customers).count,
-        lambda: warehouse.table(ORPHANS).replace(orphans(scores, customers, ["account_id"])).count(),
+        figures.collect,
+        lambda: warehouse.table(ORPHANS).replace(orphans(scores, customers, ["account_id"])),
     )
-    segment_counts = {row.segment: row["count"] for row in averages}
-    audit.record("score", **score_counts)
+    segments = [group for group in groups if group.segment]
+    segment_counts = {group.segment: group.accounts for group in segments}
+    high_value = sum(group.profiles for group in segments if group.segment == "HIGH_VALUE")
+    unmatched = sum(group.accounts - group.profiles for group in segments)
+    completed_rows, loaded = sum(group.completed_rows for group in segments), sum(group.profiles for group in groups)
+    audit.record("score", completed_rows=completed_rows, accounts_scored=sum(segment_counts.values()))
     audit.record("segments", **segment_counts)
     audit.record("customers", loaded=loaded, high_value=high_value, scores_without_customer=unmatched)
     if unmatched:
         log.warning("%d scored accounts have no customer profile; see table %s", unmatched, ORPHANS.name)
     if segment_counts != preview.segment_counts:
         raise VerificationError(f"the score table holds {segment_counts} instead of {preview.segment_counts}")
-    average_scores = {row.segment: row.avg_score for row in averages}
+    average_scores = {group.segment: group.avg_score for group in segments}
     return SegmentationReport(audit.run_id, preview, average_scores, high_value, unmatched)
 
 
