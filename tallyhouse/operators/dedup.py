@@ -15,14 +15,15 @@ from tallyhouse.scratch import materialize
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Column | str = "ingest_seq"
+    rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Column | str | list[str] = "ingest_seq"
 ) -> DataFrame:
     """The first row of each key by ``order``.
 
     Spark plans a filter on ``row_number`` as a group limit on both sides of the shuffle, so each input task sends at
     most one row per key, however often the key is repeated.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    # Ids share a long prefix, so sorting by their hash first settles nearly every comparison on one number.
+    position = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 

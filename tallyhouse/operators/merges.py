@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import CUSTOMER_FIELDS, TRANSACTION_KEY
 from tallyhouse.operators import rfm
-from tallyhouse.operators.joins import lookup_join, narrow_to_keys
+from tallyhouse.operators.joins import lookup_join
 
 
 def latest_statuses(delivered: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def latest_statuses(delivered: DataFrame) -> DataFrame:
 def status_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The rows of :func:`latest_statuses` that are INSERTED or UPDATED, the latter with their stored date.
 
-    Only three columns of ``stored`` are read, and of those only the rows that a small ``incoming`` mentions.
+    Only three columns of ``stored`` are read.
     """
     known = stored.selectExpr("transaction_id", "status AS stored_status", "transaction_date AS stored_date")
-    pairs = incoming.join(narrow_to_keys(known, incoming, TRANSACTION_KEY), "transaction_id", "left")
+    pairs = incoming.join(known, "transaction_id", "left")
     dated = pairs.withColumn("transaction_date", F.coalesce("stored_date", "transaction_date"))
     action = "if(stored_status IS NULL, 'INSERTED', 'UPDATED') AS merge_action"
     return dated.where("NOT status <=> stored_status").selectExpr(*incoming.columns, action)

@@ -60,19 +60,20 @@ def upsert_statuses(records: DataFrame, warehouse: Warehouse, run_id: str | None
     with AuditTrail(warehouse, "upsert_statuses", run_id) as audit:
         judged, table = cleaning.judge(records, warehouse.rules), warehouse.transactions
         delivered = apply_defaults(cleaning.loadable_rows(judged, "delivery_id", "ingest_seq"), table.spec)
+        mentioned = narrow_to_keys(table.read_or_empty(), records, TRANSACTION_KEY)
         merged, _ = in_parallel(
             warehouse.spark,
-            lambda: _rewrite_changed_months(latest_statuses(delivered), warehouse),
+            lambda: _rewrite_changed_months(status_changes(mentioned, latest_statuses(delivered)), warehouse),
             lambda: _quarantine(materialize(cleaning.quarantined_rows(judged)), warehouse),
         )
         audit.record("merge", **count_actions(merged))
         return merged
 
 
-def _rewrite_changed_months(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _rewrite_changed_months(pending: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.transactions
     month = F.unix_date(table.partition)
-    with staged(incoming) as per_id, staged(status_changes(table.read_or_empty(), per_id)) as changes:
+    with staged(pending, by=["merge_action"]) as changes:
         # One row per calendar month at most.
         is_changed = month.isin([row[0] for row in changes.select(month).distinct().collect()])
         with_actions = warehouse.table(table.spec.with_columns(merge_action="string"), PartitionedTable)

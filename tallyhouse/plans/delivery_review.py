@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
-from tallyhouse.domain import KEY_WITHIN_FILE, TRANSACTION_FIELDS
+from tallyhouse.domain import KEY_WITHIN_FILE, TRANSACTION_FIELDS, TRANSACTION_KEY
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.profiling import profile_columns
-from tallyhouse.rules import Rules
 from tallyhouse.scratch import materialize, staged
 from tallyhouse.sources.feeds import BAD_HEADER, MALFORMED, UNDER_BAD_HEADER, in_deliveries
+from tallyhouse.sources.warehouse import Warehouse
 
 LINE_COUNTS = ("rows_read", "malformed", "duplicates", "rejected", "clean", "flagged", "unloadable")
 
@@ -37,8 +37,7 @@ class Review:
         rejects: the first copies in their file that break a cleaning rule.
         refusals: the clean records for which their file is refused.
         damaged_lines: the malformed lines and the headers that name other columns.
-        accepted: the cleaned rows of the files that may be loaded, each id from the earliest of them.
-        candidates: rows that hold every id of ``accepted`` and are cheap to read.
+        new_rows: the cleaned rows of the files that may be loaded, each unknown id from the earliest of them.
     """
 
     files: dict[int, dict]
@@ -46,15 +45,14 @@ class Review:
     rejects: DataFrame
     refusals: DataFrame
     damaged_lines: DataFrame
-    accepted: DataFrame
-    candidates: DataFrame
+    new_rows: DataFrame
 
 
 @contextmanager
-def reviewed(lines: DataFrame, rules: Rules) -> Iterator[Review]:
+def reviewed(lines: DataFrame, warehouse: Warehouse) -> Iterator[Review]:
     """The review of a feed's ``lines``, valid inside the ``with`` block. A few rows per delivery are collected."""
     loadable = (F.isnull("damage") & cleaning.is_loadable()).cast("int")
-    with staged(cleaning.judge(lines, rules).withColumn("loadable", loadable), by=["loadable"]) as judged:
+    with staged(cleaning.judge(lines, warehouse.rules).withColumn("loadable", loadable), by=["loadable"]) as judged:
         records, set_aside = judged.where("damage IS NULL"), judged.where("loadable = 0")
         profile, (notable, tallies) = in_parallel(
             lines.sparkSession,
@@ -68,14 +66,14 @@ def reviewed(lines: DataFrame, rules: Rules) -> Iterator[Review]:
         first_copies = set_aside.join(bad_firsts.hint("merge"), bad_firsts.columns, "left_semi")
         loaded = in_deliveries([file for file, entry in files.items() if entry["outcome"] == "LOADED"])
         candidates = judged.where("loadable = 1").where(loaded)
+        stored = warehouse.transactions.keys_for(candidates, TRANSACTION_KEY)
         yield Review(
             files,
             profile,
             cleaning.rejected_rows(first_copies, "delivery_id"),
             cleaning.unloadable_rows(first_copies, "delivery_id"),
             set_aside.where(F.col("damage").isin(MALFORMED, BAD_HEADER)),
-            _earliest_copies(candidates, notable.where(loaded)),
-            candidates,
+            _earliest_copies(candidates, notable.where(loaded), stored),
         )
 
 
@@ -114,9 +112,11 @@ def _file_entry(records: int, tally: dict) -> dict:
     }
 
 
-def _earliest_copies(loadable: DataFrame, notable: DataFrame) -> DataFrame:
-    """The first loadable copy of each id, passing over those whose own file has a rejected copy before them."""
+def _earliest_copies(loadable: DataFrame, notable: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first loadable copy of each id not ``stored``, passing over those that follow a reject in their own file."""
     spoilt = notable.where("rejected AND copies > 1").select(*KEY_WITHIN_FILE, "copies")
     usable = lookup_join(loadable, spoilt, KEY_WITHIN_FILE, row_id="ingest_seq", how="left", rows_per_key="copies")
     cleaned = cleaning.clean_rows(usable.where("copies IS NULL"), "delivery_id", "ingest_seq")
-    return first_per_key(cleaned, order=F.struct("delivery_id", "ingest_seq"))
+    # A stored id has no delivery, which puts it before all its copies.
+    contenders = cleaned.unionByName(stored, allowMissingColumns=True)
+    return first_per_key(contenders, order=["delivery_id", "ingest_seq"]).where("delivery_id IS NOT NULL")

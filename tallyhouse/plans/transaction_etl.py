@@ -132,10 +132,10 @@ def _load_step(feed: Feed, delivery_ids: list[int], warehouse: Warehouse, run_id
     last_step = max((recorded[label] for label in recorded if label.startswith(prefix) or not label), default=0)
     this_try, this_step = f"{prefix}try-{transactions.folder.version() + 1}", f"{prefix}after-{last_step}"
 
-    with reviewed(feed.read(delivery_ids), warehouse.rules) as review:
+    with reviewed(feed.read(delivery_ids), warehouse) as review:
         in_parallel(
             warehouse.spark,
-            lambda: transactions.insert_new(review.accepted, review.candidates, this_try, check_key=False),
+            lambda: transactions.append(review.new_rows, this_try, check_key=False),
             lambda: _store_findings(review, feed.numbering, warehouse, this_step),
         )
 

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.domain import TRANSACTION_FIELDS
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.constraints import TableSpec, orphans
@@ -79,8 +80,11 @@ class TableFeed:
 def write_archive(records: DataFrame, path: str) -> None:
     """Write a feed as CSV whose rows name their delivery and position, so that no file must hold a whole delivery."""
     shelved = records.select(*FEED_COLUMNS, F.shiftright("delivery_id", _SHELF_BITS).alias("shelf"))
-    csv_files.write_csv(shelved, f"{path}/records", ["shelf"])
-    csv_files.write_csv(records.select("delivery_id").distinct(), f"{path}/deliveries")
+    in_parallel(
+        records.sparkSession,
+        lambda: csv_files.write_csv(shelved, f"{path}/records", ["shelf"]),
+        lambda: csv_files.write_csv(records.select("delivery_id").distinct(), f"{path}/deliveries"),
+    )
 
 
 class ArchiveFeed:

@@ -104,15 +104,9 @@ class Table:
                 raise ConstraintError(self.spec.name, {"key is stored already": clashes})
         return self._write(rows, PART, label, check_key)
 
-    def insert_new(
-        self, rows: DataFrame, candidates: DataFrame | None = None, label: str = "", check_key: bool = True
-    ) -> DataFrame:
-        """Like :meth:`append`, but skip the rows whose key is stored: the stored row wins. ``label`` must be new.
-
-        The keys of ``rows`` are looked at beforehand. If that is costly, pass ``candidates`` that hold them all.
-        """
-        stored = self.keys_for(rows if candidates is None else candidates, self.spec.key)
-        return self._write(orphans(rows, stored.hint("merge"), self.spec.key), PART, label, check_key)
+    def insert_new(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, but skip the rows whose key is stored: the stored row wins."""
+        return self._write(orphans(rows, self.keys_for(rows, self.spec.key), self.spec.key), PART, "", check_key=True)
 
     def compact(self) -> None:
         """Rewrite the table as one write, to keep reading cheap. Call it while its writer is stopped cleanly."""
