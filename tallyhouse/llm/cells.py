@@ -1,7 +1,8 @@
 """Where sets meet to be compared.
 
 All holders of a signature meet in the *cell* of the smallest of them, its *anchor*. A cell of more than a block of sets
-is a *crowd*, in which comparing everything would cost the square of its size. Crowds have two causes, and a cure for each:
+is a *crowd*, in which comparing everything would cost the square of its size. Crowds have two causes, and a cure for
+each:
 
 - Sets that merely share a long passage are signed anew by their rarest shingles, which are their own, and so disperse.
 - Close copies stay together but need no comparing. Jaccard distance obeys the triangle inequality, so all sets within
