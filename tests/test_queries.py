@@ -36,6 +36,11 @@ def assert_as_stated(result, name, data_dir):
         assert all(value == value for row in result.collect() for value in row), "the result holds NaN"
 
 
+def with_sound_plan(rows):
+    assert not re.search("Python|InPandas|Cartesian|NestedLoop", rows._jdf.queryExecution().executedPlan().toString())
+    return rows
+
+
 def check_selected_queries(request, spark, data_dir):
     """Check the queries whose tests use the calling fixture, several at a time, as each leaves most cores idle.
 
@@ -54,7 +59,13 @@ def check_selected_queries(request, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def on_the_samples(request, spark, sample_tables):
-    return check_selected_queries(request, spark, sample_tables)
+    """Also checks the plan of every intermediate result, which the plan of a query's result no longer shows."""
+    frames = type(spark.range(0))
+    checkpoint, writer_of = frames.checkpoint, frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda rows: checkpoint(with_sound_plan(rows)))
+        patch.setattr(frames, "write", property(lambda rows: writer_of(with_sound_plan(rows))))
+        return check_selected_queries(request, spark, sample_tables)
 
 
 @pytest.fixture(scope="module")
@@ -78,9 +89,8 @@ def on_no_rows(request, spark, tmp_path_factory):
 
 
 @for_each_query
-def test_on_the_sample_tables(on_the_samples, name, capsys):
-    on_the_samples[name].result().explain()
-    assert not re.search("Python|InPandas|Cartesian|NestedLoop", capsys.readouterr().out)
+def test_on_the_sample_tables(on_the_samples, name):
+    with_sound_plan(on_the_samples[name].result())
 
 
 @for_each_query
