@@ -31,14 +31,14 @@ class Island:
         return packings
 
     def evolve(self, packings: list[np.ndarray], survivors: int, offspring: int) -> list[np.ndarray]:
-        """The best packings, best first, after breeding ``offspring`` children or finding one that cannot be beaten."""
+        """The best packings, best first, after breeding ``offspring`` children; one, if no bin can be saved."""
         ranked = sorted(packings, key=self.cost)[:survivors]
         for _ in range(offspring):
-            if self.cost(ranked[0])[0] <= self.fewest_possible:
-                break
             host, donor = self._random.integers(len(ranked), size=(2, 2)).min(axis=1)
             insort(ranked, self.cross(ranked[host], ranked[donor]), key=self.cost)
             del ranked[survivors:]
+            if self.cost(ranked[0])[0] <= self.fewest_possible:
+                break
         return ranked
 
     def cost(self, bins: np.ndarray) -> tuple[int, int]:
@@ -46,20 +46,25 @@ class Island:
         loads = self._loads(bins)
         return int(np.count_nonzero(loads)), -int(loads @ loads)
 
+    def emptiest(self, bins: np.ndarray) -> np.ndarray:
+        """The bins in use, from the emptiest to the fullest."""
+        loads = self._loads(bins)
+        used = np.flatnonzero(loads)
+        return used[np.argsort(loads[used], kind="stable")]
+
     def cross(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """The ``host`` with some well-filled bins of the ``donor`` injected whole.
 
         Their items would now occur twice, so the host's bins that hold any are dissolved. As a mutation, so are its
         emptiest bins. All items left without a bin are then placed by best fit.
         """
-        donor_loads, host_loads = self._loads(donor), self._loads(host)
+        donor_loads = self._loads(donor)
         combined = np.flatnonzero(np.bincount(donor) > 1)
         well_filled = combined[np.argsort(-donor_loads[combined], kind="stable")[: (len(combined) + 1) // 2]]
         injected = np.isin(donor, self._random.permutation(well_filled)[:_INJECTED_BINS])
 
-        used = np.flatnonzero(host_loads)
-        emptiest = used[np.argsort(host_loads[used], kind="stable")[:_MUTATED_BINS]]
-        child = np.where(np.isin(host, np.append(host[injected], emptiest)), _DISPLACED, host)
+        dissolved = np.append(host[injected], self.emptiest(host)[:_MUTATED_BINS])
+        child = np.where(np.isin(host, dissolved), _DISPLACED, host)
         unused = np.flatnonzero(self._loads(child) == 0)
         child[injected] = unused[np.unique(donor[injected], return_inverse=True)[1]]
         return self._best_fit(child, self._sizes, may_trade=True)

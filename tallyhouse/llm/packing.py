@@ -2,8 +2,8 @@
 
 The pieces are dealt at random into pools of a few thousand, each of which has the length mix of the whole corpus. A
 pool is packed by a grouping genetic algorithm that runs on several islands, each a group of its own for Spark. After
-every epoch, a shuffle carries each island's best packing to the next island of its pool. Only lengths take part in all
-this.
+every epoch, a shuffle carries each island's best packing to the next island of its pool. Every pool ends with one
+partly filled sequence, so the pieces of those are pooled and packed once more. Only lengths take part in all this.
 """
 
 import math
@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 4096
 
 _ID_TYPE = np.dtype("<u4")
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
-_INDIVIDUAL = "pool long, island int, sizes array<int>, bins array<int>, cost array<long>"
+_INDIVIDUAL = "pool long, island int, sizes array<int>, bins array<int>, cost array<long>, emptiest long"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,10 @@ class Evolution:
         if min(astuple(self)) < 1:
             raise ValueError(f"all settings must be positive: {self}")
 
+    def pools_for(self, pieces: int) -> int:
+        """The number of pools that so many pieces are dealt into."""
+        return max(1, math.ceil(pieces / self.pool_pieces))
+
 
 def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id``, ``piece`` from 0, its ``start`` and ``length``, and its ``ids`` as little-endian 32-bit integers.
@@ -76,12 +80,15 @@ def pack_pieces(
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces do not have a length from 1 to {max_tokens}")
 
-    pool = F.pmod(F.xxhash64("number"), F.lit(max(1, math.ceil(total / evolution.pool_pieces)))).alias("pool")
-    member = F.struct("number", F.col("row.length").cast("int").alias("length"))
-    pools = settle(rows.groupBy(pool).agg(F.sort_array(F.collect_list(member)).alias("members")))
-    best = _evolve(pools.select("pool", F.col("members.length").alias("sizes")), max_tokens, evolution, seed)
-    placed = pools.join(best, "pool").select("pool", F.inline(F.arrays_zip("members", "bins")))
-    placed = placed.select("members.*", (F.shiftleft("pool", 32) + F.col("bins")).alias("sequence_id"))
+    lengths = rows.select("number", F.col("row.length").cast("int").alias("length"))
+    pools = range(evolution.pools_for(total))
+    placed = _assign_sequences(lengths, pools, max_tokens, evolution, seed)
+    if len(pools) > 1:
+        placed = settle(placed)
+        rest = placed.where("in_emptiest")
+        further_pools = range(len(pools), len(pools) + evolution.pools_for(rest.count()))
+        repacked = _assign_sequences(rest, further_pools, max_tokens, evolution, seed)
+        placed = placed.where("NOT in_emptiest").union(repacked)
     up_to_here = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("length"), "number"))
     places = placed.select("number", "sequence_id", (up_to_here - F.col("length")).alias("offset"))
     return rows.join(places, "number").select("row.*", "sequence_id", "offset")
@@ -112,8 +119,18 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_tokens:
     )
 
 
+def _assign_sequences(lengths: DataFrame, pools: range, capacity: int, evolution: Evolution, seed: int) -> DataFrame:
+    """Each piece's ``number``, ``length`` and ``sequence_id``, and whether it is ``in_emptiest`` of its pool."""
+    pool = (pools.start + F.pmod(F.xxhash64("number", F.lit(pools.start)), F.lit(len(pools)))).alias("pool")
+    members = F.sort_array(F.collect_list(F.struct("number", "length"))).alias("members")
+    dealt = settle(lengths.groupBy(pool).agg(members))
+    best = _evolve(dealt.select("pool", F.col("members.length").alias("sizes")), capacity, evolution, seed)
+    placed = dealt.join(best, "pool").select("pool", "emptiest", F.inline(F.arrays_zip("members", "bins")))
+    return placed.selectExpr("members.*", "shiftleft(pool, 32) + bins AS sequence_id", "bins = emptiest AS in_emptiest")
+
+
 def _evolve(pools: DataFrame, capacity: int, evolution: Evolution, seed: int) -> DataFrame:
-    """The best ``bins`` that any island finds for the ``sizes`` of each ``pool``."""
+    """The best ``bins`` that any island finds for the ``sizes`` of each ``pool``, and the ``emptiest`` bin."""
     ship_library(pools.sparkSession)
     # The rows are few but costly, so Spark must not merge their partitions by size.
     partitions = int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -128,7 +145,8 @@ def _evolve(pools: DataFrame, capacity: int, evolution: Evolution, seed: int) ->
     individuals = pools.withColumn("island", F.explode(F.lit(list(range(evolution.islands)))))
     for epoch in range(evolution.epochs):
         individuals = after_epoch(individuals, epoch)
-    return individuals.groupBy("pool").agg(F.min_by("bins", F.struct("cost", "island")).alias("bins"))
+    best = F.min_by(F.struct("bins", "emptiest"), F.struct("cost", "island")).alias("best")
+    return individuals.groupBy("pool").agg(best).select("pool", "best.*")
 
 
 def _live_through_epoch(rows: pa.Table, capacity: int, evolution: Evolution, seed: int, epoch: int) -> pa.Table:
@@ -153,5 +171,6 @@ def _live_through_epoch(rows: pa.Table, capacity: int, evolution: Evolution, see
             "sizes": [sizes] * len(leaving),
             "bins": [bins.astype(np.int32) for _, bins in leaving],
             "cost": [island.cost(bins) for _, bins in leaving],
+            "emptiest": [island.emptiest(bins)[0] for _, bins in leaving],
         }
     )

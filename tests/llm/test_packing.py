@@ -60,10 +60,10 @@ def test_evolution_beats_best_fit_decreasing_and_repeats_exactly(spark):
     assert rows_of(packed) == rows_of(pack_pieces(pieces, 1000))
 
 
-def test_identical_rows_are_spread_over_pools(spark):
+def test_identical_rows_are_spread_over_pools_whose_leftovers_meet_in_one_more(spark):
     packed = pack_pieces(small_frame(spark, [(7, 5)] * 600, "doc_id long, length long"), 10, Evolution(pool_pieces=100))
     pools = rows_of(packed.groupBy(packed.sequence_id.bitwiseAND(-(2**32))).count(), "count")
-    assert len(pools) == 6 and pools[-1][0] < 150 and count_valid_sequences(packed, 10) <= 303
+    assert len(pools) == 7 and pools[-1][0] < 150 and count_valid_sequences(packed, 10) == 300
 
 
 def test_sequences_give_back_every_odd_document(spark, ids_of):
