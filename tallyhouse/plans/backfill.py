@@ -75,11 +75,13 @@ def _rewrite_changed_months(pending: DataFrame, warehouse: Warehouse) -> DataFra
     month = F.unix_date(table.partition)
     with staged(pending, by=["merge_action"]) as changes:
         # One row per calendar month at most.
-        is_changed = month.isin([row[0] for row in changes.select(month).distinct().collect()])
+        months = [row[0] for row in changes.select(month).distinct().collect()]
+        merged = merge_statuses(table.read_or_empty().where(month.isin(months)), changes)
         with_actions = warehouse.table(table.spec.with_columns(merge_action="string"), PartitionedTable)
-        months = merge_statuses(table.read_or_empty().where(is_changed), changes)
-        rewritten = with_actions.replace_partitions(months, check_key=False)
-    return table.read().where(~is_changed).withColumn("merge_action", F.lit("UNCHANGED")).union(rewritten)
+        # Even an empty replacement would have the account totals and the buckets of ids built anew.
+        rewritten = with_actions.replace_partitions(merged, check_key=False) if months else merged.limit(0)
+    table.create_if_absent()
+    return table.read().where(~month.isin(months)).withColumn("merge_action", F.lit("UNCHANGED")).union(rewritten)
 
 
 def _quarantine(rows: DataFrame, warehouse: Warehouse) -> None:

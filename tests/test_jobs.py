@@ -194,7 +194,9 @@ def test_a_status_merge_survives_a_crash_and_changes_nothing_when_repeated(recor
     assert stocked.transactions.read().count() == 6
     merged = backfill.upsert_statuses(records, stocked)
     assert rows_of(merged.where("transaction_id = 'T1'"), "amount", "status") == [(-10, "REVERSED")]
+    version = stocked.transactions.folder.version()
     backfill.upsert_statuses(records, stocked, run_id="again")
+    assert stocked.transactions.folder.version() == version
     assert rows_of(stocked.transactions.read()) == rows_of(merged.drop("merge_action"))
     assert rows_of(audit_of(stocked, "again").where("value > 0"), "metric", "value") == [("unchanged", 9)]
 
