@@ -14,13 +14,14 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.text_arrays import slices
+from tallyhouse.llm.text_arrays import SLICE_BYTES, slices
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources import filesystem
 
 Value = TypeVar("Value")
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_settings = threading.Lock()
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -42,8 +43,13 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def share(spark: SparkSession, model: Value) -> Broadcast[Value]:
-    """Send a model of bounded size to the executors. Each Python worker keeps its copy from task to task."""
+    """Send a model of bounded size to the executors. Each Python worker keeps its copy from task to task.
+
+    Unless the session has a limit of its own, this also makes it send rows to Python in batches of a few megabytes.
+    """
     ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(3 * SLICE_BYTES))
     return spark.sparkContext.broadcast(model)
 
 
