@@ -228,6 +228,10 @@ class ChangeLog:
         log = self._log.read_or_empty(without)
         return first_per_key(pick_keys(log) if pick_keys else log, self.spec.key, F.desc("revision")).drop("revision")
 
+    def keys_for(self, batch: DataFrame, without: str = "") -> DataFrame:
+        """As :meth:`Table.keys_for`, with a key once for each of its revisions."""
+        return self._log.keys_for(batch, self.spec.key, without)
+
     def compact(self) -> None:
         """Rewrite the log as one row per key, to keep reading cheap. Call it while its writer is stopped cleanly."""
         self._log.replace(self.read().withColumn("revision", F.lit(0)))

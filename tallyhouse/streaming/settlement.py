@@ -2,7 +2,8 @@
 
 A stream-stream join would need a watermark, which drops late records, and would keep every copy of an endlessly resent
 id in one task. The settlements table is the state instead: each batch picks out the rows that it can affect, and
-writes back those that changed.
+writes back those that changed. Those are the rows whose deadline has not passed, and the few that a late record
+names. Of all others only the ids are looked at, and they are not shuffled however large the batch is.
 """
 
 from datetime import timedelta
@@ -48,35 +49,41 @@ def start_pending_settlement(
     def settle(batch: DataFrame, label: str) -> None:
         settlements = warehouse.change_log(SETTLEMENTS)
         before, now = _advance_clock(batch, label, warehouse)
-        in_play = None if before is None else partial(_in_play, batch=batch, open_since=before - patience_micros)
-        waiting = materialize(_waiting(batch, settlements.read(without=label, pick_keys=in_play)))
+        pending = batch.where("status = 'PENDING' AND transaction_id IS NOT NULL")
+        finals = batch.where(F.col("status").isin(*FINAL_STATUSES)).drop("account_id")
+        pick = None if before is None else partial(_in_play, finals=finals, clock=before, patience=patience_micros)
+        in_play, known_ids = settlements.read(label, pick), settlements.keys_for(pending, without=label)
+        waiting = materialize(_waiting(pending, in_play, known_ids))
         waited = F.lit(now) - F.unix_micros("pending_at")
         outcome = F.coalesce("final_status", F.when(waited > patience_micros, "OVERDUE").otherwise("OPEN"))
-        updated = waiting.join(_resolutions(batch, waiting, patience_micros), "transaction_id", "left")
+        updated = waiting.join(_resolutions(finals, waiting, patience_micros), "transaction_id", "left")
         settlements.upsert(updated.where(~outcome.eqNullSafe(F.col("outcome"))).withColumn("outcome", outcome), label)
 
     needed = records.select("ingest_seq", "received_at", "transaction_id", "account_id", "status")
     return start_ordered_stream(needed, SETTLEMENTS.name, warehouse, settle, interval)
 
 
-def _in_play(settlements: DataFrame, batch: DataFrame, open_since: int) -> DataFrame:
-    """The settlements that a batch can change: those that may still fall overdue, and those that it mentions."""
-    is_recent = F.unix_micros("pending_at") >= open_since
-    return settlements.where(is_recent).union(narrow_to_keys(settlements.where(~is_recent), batch, SETTLEMENTS.key))
+def _in_play(settlements: DataFrame, finals: DataFrame, clock: int, patience: int) -> DataFrame:
+    """The settlements that a batch can change, when the stream has reached ``clock``. Times are in microseconds.
 
+    Once a deadline has passed, only a final status that is dated before the clock can still have met it.
+    """
+    is_recent = F.col("pending_at") >= F.timestamp_micros(F.lit(clock - patience))
+    late = finals.where(F.col("received_at") < F.timestamp_micros(F.lit(clock)))
+    return settlements.where(is_recent).union(narrow_to_keys(settlements.where(~is_recent), late, SETTLEMENTS.key))
 
-def _waiting(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """The unresolved ids: those known before, and those that this batch makes pending, which have no outcome yet."""
-    pending = batch.where("status = 'PENDING' AND transaction_id IS NOT NULL").selectExpr(
-        "transaction_id", "account_id", "ingest_seq AS pending_seq", "received_at AS pending_at"
-    )
-    earliest = first_per_key(known.unionByName(pending, allowMissingColumns=True), order="pending_seq")
-    return earliest.where("resolved_at IS NULL").drop("resolved_at")
+
+def _waiting(pending: DataFrame, in_play: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The unresolved settlements ``in_play``, and the ids that are ``pending`` for the first time, without outcome."""
+    starts = pending.drop("status").withColumnsRenamed({"ingest_seq": "pending_seq", "received_at": "pending_at"})
+    # A known id has no position, which puts it before all its records.
+    earliest = first_per_key(starts.unionByName(known_ids, allowMissingColumns=True), order="pending_seq")
+    unresolved = in_play.where("resolved_at IS NULL").drop("resolved_at")
+    return unresolved.unionByName(earliest.where("pending_seq IS NOT NULL"), allowMissingColumns=True)
 
 
-def _resolutions(batch: DataFrame, waiting: DataFrame, patience_micros: int) -> DataFrame:
-    """``final_status`` and ``resolved_at`` of the waiting ids that this batch resolves."""
-    finals = batch.where(F.col("status").isin(*FINAL_STATUSES)).drop("account_id")
+def _resolutions(finals: DataFrame, waiting: DataFrame, patience_micros: int) -> DataFrame:
+    """``final_status`` and ``resolved_at`` of the waiting ids that one of the ``finals`` resolves."""
     starts = waiting.select("transaction_id", "pending_seq", "pending_at")
     in_time = (F.unix_micros("received_at") - F.unix_micros("pending_at")).between(0, patience_micros)
     matches = lookup_join(finals, starts, ["transaction_id"], row_id="ingest_seq")

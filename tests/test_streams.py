@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse import inventory
 from tallyhouse.domain import TRANSACTION_FIELDS
-from tallyhouse.operators import cleaning, rfm
+from tallyhouse.operators import cleaning, joins, rfm
 from tallyhouse.plans.audit import AUDIT
 from tallyhouse.queries import streams
 from tallyhouse.queries.shared import raw_feed, stored_customers, stored_transactions
@@ -146,6 +146,26 @@ def test_open_transactions_survive_a_crash(spark, warehouse, tables):
     assert_matches_sql(outcomes, streams.STREAM_PENDING_SETTLEMENT_SQL, tables)
 
 
+def test_a_batch_too_large_to_broadcast_leaves_old_settlements_out_of_its_shuffles(warehouse, monkeypatch):
+    def counting_rows(pending, in_play, known_ids):
+        shuffled.append(in_play.count() + known_ids.count())
+        return waiting(pending, in_play, known_ids)
+
+    later = {"received_at": NOON + 3 * WEEK}
+    history = [*(raw(f"old{number}", status="PENDING") for number in range(50)), raw("open", status="PENDING", **later)]
+    deliver(settlement.start_pending_settlement, warehouse, "raw_transactions", history)
+    shuffled, waiting = [], settlement._waiting
+    monkeypatch.setattr(settlement, "_waiting", counting_rows)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    news = [("old0", "PENDING"), ("old0", "COMPLETED"), ("open", "FAILED"), ("new", "PENDING")]
+    batch = [raw(key, status=status, ingest_seq=seq, **later) for seq, (key, status) in enumerate(news, start=100)]
+    deliver(settlement.start_pending_settlement, warehouse, "raw_transactions", batch)
+
+    outcomes = dict(rows_of(warehouse.change_log(settlement.SETTLEMENTS).read(), "transaction_id", "outcome"))
+    assert outcomes == {f"old{number}": "OVERDUE" for number in range(50)} | {"open": "FAILED", "new": "OPEN"}
+    assert shuffled == [2]
+
+
 def test_streams_resume_after_their_tables_are_compacted(spark, warehouse, tangled_tables):
     records, landing = raw_feed(spark, tangled_tables), warehouse.path("landing")
     for first in (0, 100, 200):
