@@ -19,6 +19,7 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.execution import apply_to_texts, settle
 from tallyhouse.llm.shingle_sets import SKETCH_SCHEMA, Shingling
 from tallyhouse.llm.tiles import assign_blocks, search_tiles
+from tallyhouse.operators import joins
 from tallyhouse.scratch import staged
 
 BLOCK_SETS = 256
@@ -45,11 +46,19 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The row with the smallest id in each component of :func:`jaccard_join`, with all its columns.
 
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text, one stays. Where the keys of the rows to drop are measured to be few enough
+    to broadcast, those rows are dropped during the scan; otherwise the corpus is shuffled to meet them.
     """
-    roots = _classify(docs, width, threshold, BLOCK_SETS).where("row_key = root").select("row_key")
-    keyed = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return keyed.join(roots, "row_key", "left_semi").select("row.*")
+    classes = _classify(docs, width, threshold, BLOCK_SETS)
+    per_key = classes.groupBy("row_key", F.expr("row_key = root AS is_root")).count()
+    surplus = settle(per_key.where("count > 1 OR NOT is_root").drop("count"))
+    keyed = docs.select(row_key(), F.struct("*").alias("row"))
+    if joins.is_small(surplus):
+        repeated = keyed.join(F.broadcast(surplus.where("is_root")), "row_key", "left_semi")
+        kept = keyed.join(F.broadcast(surplus), "row_key", "left_anti").union(repeated.dropDuplicates(["row_key"]))
+    else:
+        kept = keyed.dropDuplicates(["row_key"]).join(surplus.where("NOT is_root"), "row_key", "left_anti")
+    return kept.select("row.*")
 
 
 def _classify(docs: DataFrame, width: int, threshold: float, block_sets: int) -> DataFrame:
@@ -79,8 +88,11 @@ def _link(members: DataFrame, docs: DataFrame, shingling: Shingling, block_sets:
     """Rows of ``node``, ``peer`` and ``links``: edges that span all links, and counts that add up to each node's.
 
     The members' shingles are made anew from their text, which is cheaper than keeping those of the whole corpus.
+    Unless the members are too many to broadcast a hash of each, no other text is shuffled.
     """
-    texts = docs.select(row_key().alias("node"), whole_text()).dropDuplicates(["node"])
+    node_hash = F.xxhash64("node").alias("node_hash")
+    texts = docs.select(row_key().alias("node"), whole_text()).select("*", node_hash)
+    texts = joins.narrow_to_keys(texts, members.select(node_hash), ["node_hash"]).dropDuplicates(["node"])
     shingles = apply_to_texts(docs.sparkSession, shingling.sets, F.col("text"), "array<long>")
     shingled = settle(members.join(texts, "node").select("node", "set_key", "copies", shingles.alias("shingles")))
     members, core_links = relieve_crowds(members, shingled, shingling.threshold, block_sets)

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -11,9 +12,10 @@ from tallyhouse.llm.divide_skip import InvertedIndex
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tallyhouse.llm.shingle_sets import Shingling
 from tallyhouse.llm.tiles import search_tiles
+from tallyhouse.operators import joins
 from tallyhouse.scratch import small_frame
 from tests.builders import rows_of, spark_settings
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_rows, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, sql_rows, with_clashing_columns, words_of
 
 
 def by_comparing_all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
@@ -106,7 +108,15 @@ def test_the_query_matches_its_sql(spark, sample_tables):
     assert rows_of(queries.similarity_classes(spark, sample_tables)) == expected
 
 
-def test_null_and_repeated_ids_are_rows_like_any_other(spark):
+def test_a_few_copies_are_dropped_without_shuffling_the_corpus(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(1), prose(1), prose(1) + " more", prose(2)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 3]
+    assert not re.search(r"\bExchange", plan_of(kept).partition("== Initial Plan ==")[0])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_null_and_repeated_ids_are_rows_like_any_other(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     texts = [prose(1), prose(1), prose(2), prose(2) + " more", prose(3), None, None]
     docs = with_clashing_columns(documents(spark, texts, ids=[5, 5, 5, None, None, 8, 9]))
     classes = rows_of(jaccard_join(docs), "doc_id", "component_id", "n_links")
