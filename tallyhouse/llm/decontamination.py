@@ -3,6 +3,9 @@
 Both sides are reduced to templates in which such tokens are typed placeholders. Windows of the templates are hashed and
 joined, and the windows that match an item at one offset form an alignment. An alignment counts if it is long enough and
 its slots are filled consistently: where the item repeats a value, the document must repeat its replacement.
+
+A window of nothing but placeholders has no wording to recognise, and is joined on its values instead. Otherwise every
+table of numbers in the corpus would meet every list of numbers in the benchmark, at every offset.
 """
 
 from dataclasses import dataclass
@@ -63,13 +66,7 @@ def tokens(text: Column) -> Column:
 
 def canonical(token: Column) -> Column:
     """A typed placeholder for a number, a unit or a capitalised word; any other token in lower case."""
-    lowered = F.lower(token)
-    return (
-        F.when(F.ascii(token).between(ord("0"), ord("9")) | lowered.isin(*NUMBER_WORDS), NUMBER)
-        .when(lowered.isin(*UNITS), UNIT)
-        .when(token.rlike(_CAPITALISED), NAME)
-        .otherwise(lowered)
-    )
+    return _by_type(token, NUMBER, UNIT, NAME).otherwise(F.lower(token))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -127,18 +124,34 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     return docs.select(row_key(), F.struct("*").alias("row")).join(tainted, "row_key", "left_anti").select("row.*")
 
 
+def _by_type(token: Column, number: object, unit: object, name: object) -> Column:
+    """The value given for the token's type of slot, or null if it fills none."""
+    lowered = F.lower(token)
+    return (
+        F.when(F.ascii(token).between(ord("0"), ord("9")) | lowered.isin(*NUMBER_WORDS), number)
+        .when(lowered.isin(*UNITS), unit)
+        .when(token.rlike(_CAPITALISED), name)
+    )
+
+
+def _code(token: Column) -> Column:
+    """The :func:`canonical` form of a token as a number, which is negative for placeholders only."""
+    return _by_type(token, -1, -2, -3).otherwise(F.shiftrightunsigned(F.xxhash64(F.lower(token)), 1))
+
+
 def _templated(texts: DataFrame) -> DataFrame:
-    """Replaces ``text`` by its ``tokens`` and its ``template``, which has a hash for each token."""
+    """Replaces ``text`` by its ``tokens`` and its ``template``, which has a code for each token."""
     split = texts.withColumn("tokens", tokens(F.col("text"))).drop("text")
-    return split.withColumn("template", F.transform("tokens", lambda token: F.xxhash64(canonical(token))))
+    return split.withColumn("template", F.transform("tokens", _code))
 
 
 def _windows(templated: DataFrame) -> DataFrame:
     """One row per run of ``width`` tokens: its ``start``, the hash ``window`` of its template, and its ``tokens``."""
     extent = F.col("start") + 1, F.col("width")
     starts = templated.withColumn("start", positions(F.size("template") - F.col("width") + 1))
-    window = F.xxhash64(F.slice("template", *extent))
-    return starts.withColumns({"window": window, "tokens": F.slice("tokens", *extent)})
+    runs = starts.withColumns({"template": F.slice("template", *extent), "tokens": F.slice("tokens", *extent)})
+    values = F.xxhash64(F.lower(F.array_join("tokens", " ")))
+    return runs.withColumn("window", F.when(F.array_max("template") < 0, values).otherwise(F.xxhash64("template")))
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -155,7 +168,7 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         "item_length",
         F.col("start").alias("item_start"),
         F.transform("tokens", lambda token: F.lower(token)).alias("item_tokens"),
-        F.transform("tokens", lambda token: canonical(token).isin(NUMBER, NAME, UNIT)).alias("is_slot"),
+        F.transform("template", lambda code: code < 0).alias("is_slot"),
     ).distinct()
 
 

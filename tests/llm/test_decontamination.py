@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import canonical, drop_contaminated, flag_contaminated, tokens
 from tallyhouse.llm.tables import read_table
 from tallyhouse.operators import joins
@@ -61,6 +61,24 @@ def test_a_leak_at_the_end_of_a_long_text_is_located_and_ties_go_to_the_smaller_
     assert rows_of(found, "n_items", "item_id", "token_start", "token_end") == [(2, 4, 200_000, 200_031)]
 
 
+def test_tables_of_numbers_do_not_meet_every_list_of_numbers(spark, monkeypatch):
+    def numbers(first: int, count: int) -> str:
+        return " ".join(map(str, range(first, first + count)))
+
+    def counting_matches(matches):
+        joined.append(matches.count())
+        return alignments(matches)
+
+    question = "find the median of the list {} and then say how far it lies from the mean of the same list"
+    items = [(item, question.format(numbers(100 * item, 16))) for item in range(20)]
+    items = small_frame(spark, [*items, (20, numbers(5_000, 30))], "item_id long, text string")
+    texts = [numbers(10_000, 3_000), numbers(4_000, 3_000), question.format(numbers(70_000, 16))]
+    joined, alignments = [], decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", counting_matches)
+    assert rows_of(flag_contaminated(documents(spark, texts), items), "doc_id", "n_items") == [(0, 0), (1, 1), (2, 20)]
+    assert joined[0] < 1_000
+
+
 def test_nulls_repeats_extra_columns_and_no_rows(spark, benchmark):
     assert rows_of(flag_contaminated(documents(spark, ODD_TEXTS), benchmark), "n_items") == [(0,)] * len(ODD_TEXTS)
     texts = [prose(1), prose(1), prose(2), None, ORIGINAL, ORIGINAL]
