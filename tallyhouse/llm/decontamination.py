@@ -66,7 +66,7 @@ def tokens(text: Column) -> Column:
 
 def canonical(token: Column) -> Column:
     """A typed placeholder for a number, a unit or a capitalised word; any other token in lower case."""
-    return _by_type(token, NUMBER, UNIT, NAME).otherwise(F.lower(token))
+    return _by_type(token, F.lower(token), NUMBER, UNIT, NAME).otherwise(F.lower(token))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -124,34 +124,39 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     return docs.select(row_key(), F.struct("*").alias("row")).join(tainted, "row_key", "left_anti").select("row.*")
 
 
-def _by_type(token: Column, number: object, unit: object, name: object) -> Column:
+def _by_type(token: Column, lowered: Column, number: object, unit: object, name: object) -> Column:
     """The value given for the token's type of slot, or null if it fills none."""
-    lowered = F.lower(token)
     return (
         F.when(F.ascii(token).between(ord("0"), ord("9")) | lowered.isin(*NUMBER_WORDS), number)
         .when(lowered.isin(*UNITS), unit)
-        .when(token.rlike(_CAPITALISED), name)
+        .when((token != lowered) & token.rlike(_CAPITALISED), name)
     )
 
 
-def _code(token: Column) -> Column:
+def _code(token: Column, lowered: Column) -> Column:
     """The :func:`canonical` form of a token as a number, which is negative for placeholders only."""
-    return _by_type(token, -1, -2, -3).otherwise(F.shiftrightunsigned(F.xxhash64(F.lower(token)), 1))
+    return _by_type(token, lowered, -1, -2, -3).otherwise(F.shiftrightunsigned(F.xxhash64(lowered), 1))
+
+
+def _lowered_tokens() -> Column:
+    return F.transform("tokens", lambda token: F.lower(token))
 
 
 def _templated(texts: DataFrame) -> DataFrame:
     """Replaces ``text`` by its ``tokens`` and its ``template``, which has a code for each token."""
     split = texts.withColumn("tokens", tokens(F.col("text"))).drop("text")
-    return split.withColumn("template", F.transform("tokens", _code))
+    return split.withColumn("template", F.zip_with("tokens", _lowered_tokens(), _code))
 
 
 def _windows(templated: DataFrame) -> DataFrame:
     """One row per run of ``width`` tokens: its ``start``, the hash ``window`` of its template, and its ``tokens``."""
     extent = F.col("start") + 1, F.col("width")
     starts = templated.withColumn("start", positions(F.size("template") - F.col("width") + 1))
-    runs = starts.withColumns({"template": F.slice("template", *extent), "tokens": F.slice("tokens", *extent)})
-    values = F.xxhash64(F.lower(F.array_join("tokens", " ")))
-    return runs.withColumn("window", F.when(F.array_max("template") < 0, values).otherwise(F.xxhash64("template")))
+    template, run = F.slice("template", *extent), F.slice("tokens", *extent)
+    has_no_wording = (F.get("template", "start") < 0) & (F.array_max(template) < 0)
+    window = F.when(has_no_wording, F.xxhash64(F.lower(F.array_join(run, " ")))).otherwise(F.xxhash64(template))
+    # Within one projection, Spark cuts out the tokens only of the few windows that need them or find a match.
+    return starts.withColumns({"window": window, "template": template, "tokens": run})
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -167,14 +172,14 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         "wording",
         "item_length",
         F.col("start").alias("item_start"),
-        F.transform("tokens", lambda token: F.lower(token)).alias("item_tokens"),
+        _lowered_tokens().alias("item_tokens"),
         F.transform("template", lambda code: code < 0).alias("is_slot"),
     ).distinct()
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
     """The measures of all matches of one item at one offset. What is gathered for each is no longer than the item."""
-    lowered = matches.withColumn("tokens", F.transform("tokens", lambda token: F.lower(token)))
+    lowered = matches.withColumn("tokens", _lowered_tokens())
     place = F.sequence("item_start", F.col("item_start") + F.size("tokens") - 1).alias("place")
     paired = lowered.select(
         "row_key",
