@@ -2,7 +2,8 @@
 
 Both sides are reduced to templates in which such tokens are typed placeholders. Windows of the templates are hashed and
 joined, and the windows that match an item at one offset form an alignment. An alignment counts if it is long enough and
-its slots are filled consistently: where the item repeats a value, the document must repeat its replacement.
+its slots are filled consistently: where the item repeats a value, the document must repeat its replacement. A value of
+more or fewer words than the original shifts all that follows, so alignments at nearby offsets are also judged together.
 
 A window of nothing but placeholders has no wording to recognise, and is joined on its values instead. Otherwise every
 table of numbers in the corpus would meet every list of numbers in the benchmark, at every offset.
@@ -10,7 +11,7 @@ table of numbers in the corpus would meet every list of numbers in the benchmark
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import doc_id, positions, row_key, whole_text
@@ -37,6 +38,9 @@ UNITS = (
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%°$€£¥₹]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
+_TEXT_AND_ITEM = ("row_key", "item_id", "wording", "item_length")
+_MEASURES = ("token_start", "token_end", "matched_tokens", "changed_slots", "slot_consistency")
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -45,7 +49,9 @@ class MatchRules:
     Templates are joined on windows of ``window`` tokens; a shorter item is one window. An alignment must cover
     ``min_tokens`` tokens, or all of a shorter item. Unless that many are covered word for word, at most
     ``max_changed_share`` of the covered tokens may differ, and the slot consistency must be ``min_consistency`` or
-    more. Items of under ``min_item_tokens`` tokens would match innocent texts everywhere, and match nothing.
+    more. Alignments whose offsets are up to ``max_shift`` tokens apart form a chain, which counts if it meets these
+    rules as a whole or one of them does. Items of under ``min_item_tokens`` tokens would match innocent texts
+    everywhere, and match nothing.
     """
 
     window: int = 8
@@ -53,6 +59,7 @@ class MatchRules:
     min_item_tokens: int = 5
     max_changed_share: float = 0.5
     min_consistency: float = 0.6
+    max_shift: int = 3
 
     def __post_init__(self):
         if min(self.window, self.min_tokens, self.min_item_tokens) < 1:
@@ -85,14 +92,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     else:
         matches = joins.narrow_to_keys(windows, index, ["window"]).join(index, "window")
 
-    enough = F.least(F.lit(rules.min_tokens), F.col("item_length"))
-    is_reworded = (
-        (F.col("matched_tokens") >= enough)
-        & (F.col("changed_slots") <= rules.max_changed_share * F.col("matched_tokens"))
-        & (F.col("slot_consistency") >= rules.min_consistency)
-    )
-    leaks = _alignments(matches).where((F.col("verbatim_tokens") >= enough) | is_reworded)
-    return leaks.drop("item_length", "verbatim_tokens")
+    alignments = _measured(_alignments(matches))
+    is_leak = (F.col("verbatim_tokens") >= _enough_tokens(rules)) | _is_reworded(rules)
+    chains = _measured(_chains(alignments.withColumn("is_leak", is_leak), rules.max_shift))
+    return chains.where(F.col("is_leak") | _is_reworded(rules)).select("row_key", "item_id", *_MEASURES)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -104,7 +107,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     repeated items count once. Other columns are ignored. An empty benchmark flags nothing; empty ``docs`` give an empty
     result.
     """
-    details = F.struct("item_id", "token_start", "token_end", "matched_tokens", "changed_slots", "slot_consistency")
+    details = F.struct("item_id", *_MEASURES)
     leaks = find_leaks(docs, benchmark, rules).groupBy(F.struct("row_key.doc_id").alias("id"))
     summaries = leaks.agg(
         F.size(F.collect_set(F.struct("item_id"))).cast("long").alias("n_items"),
@@ -142,6 +145,10 @@ def _lowered_tokens() -> Column:
     return F.transform("tokens", lambda token: F.lower(token))
 
 
+def _hash_of_values(run: Column) -> Column:
+    return F.xxhash64(F.lower(F.array_join(run, " ")))
+
+
 def _templated(texts: DataFrame) -> DataFrame:
     """Replaces ``text`` by its ``tokens`` and its ``template``, which has a code for each token."""
     split = texts.withColumn("tokens", tokens(F.col("text"))).drop("text")
@@ -154,20 +161,24 @@ def _windows(templated: DataFrame) -> DataFrame:
     starts = templated.withColumn("start", positions(F.size("template") - F.col("width") + 1))
     template, run = F.slice("template", *extent), F.slice("tokens", *extent)
     has_no_wording = (F.get("template", "start") < 0) & (F.array_max(template) < 0)
-    window = F.when(has_no_wording, F.xxhash64(F.lower(F.array_join(run, " ")))).otherwise(F.xxhash64(template))
+    window = F.when(has_no_wording, _hash_of_values(run)).otherwise(F.xxhash64(template))
     # Within one projection, Spark cuts out the tokens only of the few windows that need them or find a match.
     return starts.withColumns({"window": window, "template": template, "tokens": run})
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of every item. Each is also indexed in lower case, as a copy in one case shows no names."""
+    """The windows of every item.
+
+    A copy in one case shows no names, and one in title case nothing but names. Each window is therefore also indexed in
+    lower case and by its values.
+    """
     items = benchmark.select("item_id", whole_text()).withColumn("wording", F.xxhash64("text"))
     spellings = items.select("item_id", "wording", F.explode(F.array("text", F.lower("text"))).alias("text"))
     sized = _templated(spellings).withColumn("item_length", F.size("tokens"))
     usable = sized.where(F.col("item_length") >= rules.min_item_tokens)
     windows = _windows(usable.withColumn("width", F.least("item_length", F.lit(rules.window))))
     return windows.select(
-        "window",
+        F.explode(F.array("window", _hash_of_values(F.col("tokens")))).alias("window"),
         "item_id",
         "wording",
         "item_length",
@@ -178,35 +189,65 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """The measures of all matches of one item at one offset. What is gathered for each is no longer than the item."""
+    """The span and the ``pairs`` of tokens of all matches of one item at one offset. The item's length bounds those."""
     lowered = matches.withColumn("tokens", _lowered_tokens())
     place = F.sequence("item_start", F.col("item_start") + F.size("tokens") - 1).alias("place")
     paired = lowered.select(
-        "row_key",
-        "item_id",
-        "wording",
-        "item_length",
+        *_TEXT_AND_ITEM,
         (F.col("start") - F.col("item_start")).alias("offset"),
         (F.col("tokens") == F.col("item_tokens")).alias("is_verbatim"),
         F.explode(
             F.arrays_zip(place, F.col("item_tokens").alias("asked"), F.col("tokens").alias("found"), "is_slot")
         ).alias("pair"),
     )
-    gathered = paired.groupBy("row_key", "item_id", "wording", "item_length", "offset").agg(
-        F.collect_set("pair.place").alias("places"),
+    position = F.col("offset") + F.col("pair.place")
+    return paired.groupBy(*_TEXT_AND_ITEM, "offset").agg(
+        F.min(position).alias("token_start"),
+        F.max(position + 1).alias("token_end"),
         F.size(F.collect_set(F.when(F.col("is_verbatim"), F.col("pair.place")))).alias("verbatim_tokens"),
-        F.collect_set(F.when(F.col("pair.is_slot"), F.col("pair"))).alias("slots"),
+        F.collect_set("pair").alias("pairs"),
     )
+
+
+def _chains(alignments: DataFrame, max_shift: int) -> DataFrame:
+    """The span and the ``pairs`` of each run of alignments at nearby offsets, and whether any of them ``is_leak``.
+
+    A token of the item that several alignments cover is paired with itself if possible, and else with the last word.
+    """
+    by_offset = Window.partitionBy(*_TEXT_AND_ITEM).orderBy("offset")
+    spaced = alignments.withColumn("is_apart", F.col("offset") - F.lag("offset").over(by_offset) > max_shift)
+    paired = spaced.withColumn("chain", F.count_if("is_apart").over(by_offset)).withColumn("pair", F.explode("pairs"))
+    findings = [
+        F.min("token_start").alias("token_start"),
+        F.max("token_end").alias("token_end"),
+        F.bool_or("is_leak").alias("is_leak"),
+    ]
+    best = F.max_by("pair", F.struct(F.expr("pair.asked = pair.found"), "offset", "pair.is_slot")).alias("pair")
+    places = paired.groupBy(*_TEXT_AND_ITEM, "chain", "pair.place").agg(*findings, best)
+    return places.groupBy(*_TEXT_AND_ITEM, "chain").agg(*findings, F.collect_list("pair").alias("pairs"))
+
+
+def _measured(spans: DataFrame) -> DataFrame:
+    """Adds ``matched_tokens``, ``changed_slots`` and ``slot_consistency`` to alignments or chains."""
+    slotted = spans.withColumn("slots", F.filter("pairs", lambda pair: pair["is_slot"]))
     reuses = F.size("slots") - F.size(F.array_distinct("slots.asked"))
     faithful_reuses = F.size("slots") - F.size(F.array_distinct(F.arrays_zip("slots.asked", "slots.found")))
-    return gathered.select(
-        "row_key",
-        "item_id",
-        "item_length",
-        "verbatim_tokens",
-        (F.col("offset") + F.array_min("places")).alias("token_start"),
-        (F.col("offset") + F.array_max("places") + 1).alias("token_end"),
-        F.size("places").alias("matched_tokens"),
-        F.size(F.filter("slots", lambda slot: slot["asked"] != slot["found"])).alias("changed_slots"),
-        F.coalesce(F.try_divide(faithful_reuses, reuses), F.lit(1.0)).alias("slot_consistency"),
+    return slotted.withColumns(
+        {
+            "matched_tokens": F.least(F.size(F.array_distinct("pairs.place")), F.expr("token_end - token_start")),
+            "changed_slots": F.size(F.filter("slots", lambda slot: slot["asked"] != slot["found"])),
+            "slot_consistency": F.coalesce(F.try_divide(faithful_reuses, reuses), F.lit(1.0)),
+        }
+    )
+
+
+def _enough_tokens(rules: MatchRules) -> Column:
+    return F.least(F.lit(rules.min_tokens), F.col("item_length"))
+
+
+def _is_reworded(rules: MatchRules) -> Column:
+    return (
+        (F.col("matched_tokens") >= _enough_tokens(rules))
+        & (F.col("changed_slots") <= rules.max_changed_share * F.col("matched_tokens"))
+        & (F.col("slot_consistency") >= rules.min_consistency)
     )

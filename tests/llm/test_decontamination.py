@@ -55,6 +55,33 @@ def test_copies_and_consistent_rewordings_are_caught_and_nothing_else(spark, ben
     assert found == [(number, item is not None, item, changed) for number, (_, item, changed) in enumerate(cases)]
 
 
+def test_values_of_more_or_fewer_words_do_not_hide_a_question(spark):
+    question = (
+        "{0} fills a basket at the stall with {3} ripe pears and carries them all back to {1} "
+        "who wants to know what is left for {2} after half of them have been eaten"
+    )
+    twin = question.replace("basket", "crate").replace("ripe", "red").replace("wants", "likes").replace("half", "most")
+    items = [(1, question.format(*["Mira"] * 3, 12)), (2, twin.format(*["Ana Sol"] * 3, "forty two")), (3, "la " * 14)]
+    cases = [
+        (question.format(*["Ines Marie"] * 3, "twenty one"), 1),
+        (question.format(*["Ines Marie Olek"] * 3, 7), 1),
+        (twin.format(*["Tomas"] * 3, 7), 2),
+        (question.format("Ines Marie", "Olek Brandt", "Tomas Vik", "twenty one"), None),
+        (question.format(*[prose(5, 9)] * 4), None),
+        ("la " * 8, None),
+    ]
+    docs = documents(spark, [f"{prose(1, 40)} {text} {prose(2)}" for text, _ in cases])
+    found = flag_contaminated(docs, small_frame(spark, items, "item_id long, text string"))
+    expected = [(number, item, item and 1.0) for number, (_, item) in enumerate(cases)]
+    assert rows_of(found, "doc_id", "item_id", "slot_consistency") == expected
+
+
+def test_a_copy_in_title_case_is_caught_and_other_headings_are_not(spark, benchmark):
+    docs = documents(spark, [ORIGINAL.title(), f"{SHORT.title()}? {prose(1)}", prose(2).title()])
+    found = rows_of(flag_contaminated(docs, benchmark), "doc_id", "item_id", "changed_slots")
+    assert found == [(0, 1, 0), (1, 2, 0), (2, None, None)]
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_located_and_ties_go_to_the_smaller_item(spark):
     twins = small_frame(spark, [(9, ORIGINAL), (4, ORIGINAL)], "item_id long, text string")
     found = flag_contaminated(documents(spark, [f"{prose(1, 200_000)} {ORIGINAL}"]), twins)
