@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import CUSTOMER_FIELDS, TRANSACTION_KEY
 from tallyhouse.operators import rfm
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrow_to_keys
+from tallyhouse.scratch import materialize
 
 
 def latest_statuses(delivered: DataFrame) -> DataFrame:
@@ -67,6 +68,19 @@ def merge_totals(totals: DataFrame, new_transactions: DataFrame) -> DataFrame:
     return both.groupBy("account_id").agg(*rfm.combined_totals(), action.alias("merge_action"))
 
 
+def revise_totals(totals: DataFrame, changed: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The per-account totals after a status merge that INSERTED or UPDATED the ``changed`` rows of ``transactions``.
+
+    What has become completed is added. Any other update may have taken a transaction out of the totals, and with it
+    the account's last date, so only those accounts are counted again. One that has nothing completed left is dropped.
+    """
+    withdrawn = changed.where("merge_action = 'UPDATED' AND status <> 'COMPLETED'")
+    doubted = materialize(withdrawn.select("account_id").distinct())
+    recounted = rfm.account_totals(narrow_to_keys(transactions, doubted, ["account_id"]))
+    revised = recounted.join(doubted, "account_id", "left_semi").withColumn("merge_action", F.lit("UPDATED"))
+    return merge_totals(totals, changed).join(doubted, "account_id", "left_anti").unionByName(revised)
+
+
 def count_actions(merged: DataFrame) -> dict[str, int]:
     """How many rows a merge ``inserted``, ``updated``, left ``unchanged`` and ``kept``."""
     actions = ("INSERTED", "UPDATED", "UNCHANGED", "KEPT")

@@ -1,12 +1,14 @@
 """Running totals per account, from which every job scores. A run reads only the transactions added since the last."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import MONEY_TOTAL
 from tallyhouse.operators import rfm
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.merges import merge_totals
+from tallyhouse.operators.merges import merge_totals, revise_totals
 from tallyhouse.sources.warehouse import Warehouse
 
 TOTALS = TableSpec(
@@ -27,8 +29,8 @@ def refresh_totals(warehouse: Warehouse) -> DataFrame:
     """Bring the per-account totals up to date with the transactions table, and return them.
 
     The totals are labelled with the version of the transactions that they cover, and only rows added after it are
-    read, so nothing is counted twice or missed wherever a run stops. If stored transactions have been rewritten, as by
-    a status merge, the totals are computed anew.
+    read, so nothing is counted twice or missed wherever a run stops. If stored transactions have been rewritten other
+    than through :func:`merge_with_totals`, the totals are computed anew.
     """
     transactions, table = warehouse.transactions, warehouse.table(TOTALS)
     version = transactions.folder.version()
@@ -46,6 +48,21 @@ def refresh_totals(warehouse: Warehouse) -> DataFrame:
     return table.replace(totals, f"{_COVERS}{version}")
 
 
+def merge_with_totals(warehouse: Warehouse, merge: Callable[[], DataFrame]) -> DataFrame:
+    """Run a status ``merge``, which returns the rows that it wrote, and carry its changes into the totals, if any.
+
+    A stop between the two leaves the totals labelled with an earlier version, so the next refresh computes them anew.
+    """
+    transactions, table = warehouse.transactions, warehouse.table(TOTALS)
+    if not table.exists():
+        return merge()
+    before = refresh_totals(warehouse)
+    written = merge()
+    after = revise_totals(before, written.where("merge_action <> 'UNCHANGED'"), transactions.read())
+    table.replace(after, f"{_COVERS}{transactions.folder.version()}")
+    return written
+
+
 def scores_from_totals(warehouse: Warehouse) -> DataFrame:
     """Current scores of all accounts, from refreshed totals. Cuts are global, so even idle accounts are scored anew."""
     return rfm.score_metrics(rfm.with_metrics(refresh_totals(warehouse), warehouse.rules.as_of), warehouse.rules)

@@ -11,6 +11,7 @@ from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec, apply_defaults
 from tallyhouse.operators.joins import narrow_to_keys
 from tallyhouse.operators.merges import count_actions, latest_statuses, merge_statuses, status_changes
+from tallyhouse.plans.account_totals import merge_with_totals
 from tallyhouse.plans.audit import AuditTrail
 from tallyhouse.plans.insertion import insert_first_copies
 from tallyhouse.scratch import materialize, staged
@@ -55,7 +56,8 @@ def upsert_statuses(records: DataFrame, warehouse: Warehouse, run_id: str | None
     """Merge every usable copy into the transactions table, so that a redelivery moves a status on.
 
     Returns the new table with each row's ``merge_action``. Only the months in which something changes are rewritten,
-    and their old rows stay readable until all the new ones are written.
+    and their old rows stay readable until all the new ones are written. The account totals and the buckets of stored
+    ids, where the warehouse has them, take only the changes.
     """
     with AuditTrail(warehouse, "upsert_statuses", run_id) as audit:
         judged, table = cleaning.judge(records, warehouse.rules), warehouse.transactions
@@ -78,8 +80,8 @@ def _rewrite_changed_months(pending: DataFrame, warehouse: Warehouse) -> DataFra
         months = [row[0] for row in changes.select(month).distinct().collect()]
         merged = merge_statuses(table.read_or_empty().where(month.isin(months)), changes)
         with_actions = warehouse.table(table.spec.with_columns(merge_action="string"), PartitionedTable)
-        # Even an empty replacement would have the account totals and the buckets of ids built anew.
-        rewritten = with_actions.replace_partitions(merged, check_key=False) if months else merged.limit(0)
+        rewrite = partial(with_actions.revise_partitions, merged, F.col("merge_action") == "INSERTED", check_key=False)
+        rewritten = merge_with_totals(warehouse, rewrite) if months else merged.limit(0)
     table.create_if_absent()
     return table.read().where(~month.isin(months)).withColumn("merge_action", F.lit("UNCHANGED")).union(rewritten)
 

@@ -79,13 +79,8 @@ class Table:
             return joins.with_keys_among(stored, F.broadcast(batch.select(*key)), key)
         if writes != self.folder.current():
             return stored
-
-        buckets = KeyBuckets(self.spark, f"{self.folder.path}_by_{'_'.join(key)}", key)
-        covered, version = buckets.covered_version(), writes[-1].version if writes else 0
-        if covered != version:
-            added = None if covered is None else self.added_since(covered)
-            buckets.add(stored if added is None else added.select(*key), version, afresh=added is None)
-        return buckets.matching(batch, ", ".join(f"{name} {self.spec.columns[name]}" for name in key))
+        self._update_buckets(key)
+        return self._buckets(key).matching(batch, ", ".join(f"{name} {self.spec.columns[name]}" for name in key))
 
     def replace(
         self, rows: DataFrame, label: str = "", check_key: bool = True, parents: DataFrame | None = None
@@ -112,6 +107,16 @@ class Table:
         """Rewrite the table as one write, to keep reading cheap. Call it while its writer is stopped cleanly."""
         self.replace(self.read(), check_key=False)
 
+    def _buckets(self, key: Sequence[str]) -> KeyBuckets:
+        return KeyBuckets(self.spark, f"{self.folder.path}_by_{'_'.join(key)}", key)
+
+    def _update_buckets(self, key: Sequence[str]) -> None:
+        buckets = self._buckets(key)
+        covered, version = buckets.covered_version(), self.folder.version()
+        if covered != version:
+            added = None if covered is None else self.added_since(covered)
+            buckets.add((self.read() if added is None else added).select(*key), version, afresh=added is None)
+
     def _writes(self, without: str) -> list[Write]:
         return [write for write in self.folder.current() if not without or write.label != without]
 
@@ -171,6 +176,19 @@ class PartitionedTable(Table):
                     self.folder.set_aside(folder)
         return written
 
+    def revise_partitions(self, rows: DataFrame, is_new: Column, check_key: bool = True) -> DataFrame:
+        """:meth:`replace_partitions` for ``rows`` that keep every stored key, and add those where ``is_new`` holds.
+
+        Any buckets of keys then take only the added ones. After a crash in between, they are built anew.
+        """
+        buckets = self._buckets(self.spec.key)
+        if buckets.covered_version() is None:
+            return self.replace_partitions(rows, check_key)
+        self._update_buckets(self.spec.key)
+        written = self.replace_partitions(rows, check_key)
+        buckets.add(written.where(is_new).select(*self.spec.key), self.folder.version(), afresh=False)
+        return written
+
     def partitions(self) -> set[str]:
         """The dates that have a partition, as text."""
         return {date for write in self.folder.current() for date in self._folders(write)}

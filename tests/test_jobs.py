@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
-from tallyhouse.operators import rfm
+from tallyhouse.operators import joins, rfm
 from tallyhouse.plans import backfill, customer_load, publishing, rescoring, segmentation, transaction_etl
 from tallyhouse.plans.account_totals import refresh_totals
 from tallyhouse.plans.audit import AUDIT, audit_of
@@ -281,6 +281,39 @@ def test_totals_equal_a_recomputation_after_crashes_repeats_and_rewrites(spark,
     assert_current(refresh_totals(stocked))
 
 
+def test_a_status_merge_revises_only_the_totals_that_it_touches(spark, warehouse):
+    def assert_totals(**actions):
+        totals = refresh_totals(warehouse)
+        assert rows_of(totals.drop("merge_action")) == rows_of(rfm.account_totals(warehouse.transactions.read()))
+        assert dict(rows_of(totals, "account_id", "merge_action")) == actions
+
+    history = [stored("A"), stored("A", days_ago=70), stored("B"), stored("C", status="PENDING"), stored("D")]
+    warehouse.transactions.append(frame(spark, "stored_transactions", history))
+    refresh_totals(warehouse)
+    warehouse.transactions.append(frame(spark, "stored_transactions", [stored("E", transaction_id="uncounted")]))
+    redelivered = [raw("S0", status="REVERSED"), raw("S2", status="FAILED"), raw("S3"), raw("new", account_id="E")]
+    backfill.upsert_statuses(frame(spark, "raw_transactions", redelivered), warehouse)
+    assert_totals(A="UPDATED", C="INSERTED", D="UNCHANGED", E="UPDATED")
+    with crash_when_publishing("account_totals"):
+        backfill.upsert_statuses(frame(spark, "raw_transactions", [raw("S4", status="REVERSED")]), warehouse)
+    assert_totals(A="INSERTED", C="INSERTED", E="INSERTED")
+
+
+def test_a_status_merge_adds_only_its_new_ids_to_the_buckets(spark, warehouse, monkeypatch):
+    def known_ids():
+        batch = frame(spark, "raw_transactions", [raw(name) for name in ("S0", "S1", "late", "new", "unknown")])
+        return [name for (name,) in rows_of(warehouse.transactions.keys_for(batch, ["transaction_id"]))]
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    buckets = Path(warehouse.path("transactions_by_transaction_id"))
+    warehouse.transactions.append(frame(spark, "stored_transactions", [stored("A"), stored("B")]))
+    warehouse.transactions.append(frame(spark, "stored_transactions", [stored("C", transaction_id="late")]))
+    before = set(buckets.rglob("*.parquet"))
+    backfill.upsert_statuses(frame(spark, "raw_transactions", [raw("S0", status="REVERSED"), raw("new")]), warehouse)
+    assert known_ids() == ["S0", "S1", "late", "new"]
+    assert before and before < set(buckets.rglob("*.parquet"))
+
+
 def test_a_segment_change_is_fed_once_even_across_a_crash(spark, stocked):
     segmentation.refresh_scores(stocked)
     stocked.transactions.append(frame(spark, "stored_transactions", [stored("C", 5, 10, transaction_id="N")]))
