@@ -6,20 +6,24 @@ abstains. Expectation-maximisation learns from the votes alone how accurate each
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.execution import ship_library
 from tallyhouse.llm.text_statistics import text_statistics
 from tallyhouse.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# The model is fitted on the count of each pattern of votes, of which there are at most 3 ** MAX_RULES.
-MAX_RULES = 13
+# The model is fitted on the count of each pattern of votes. Patterns of up to so many votes in all are collected.
+COLLECTED_VOTES = 4_000_000
 
 _BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 # Before it has seen any vote, the model takes each rule to be this accurate, with the weight of so many documents.
@@ -90,31 +94,59 @@ class LabelModel:
 
 
 def fit_label_model(statistics: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> LabelModel:
-    """Estimate the accuracies of ``rules`` from their votes on all rows of ``statistics``, in one pass over them."""
-    if not 0 < len(rules) <= MAX_RULES:
-        raise ValueError(f"between 1 and {MAX_RULES} rules can vote together, not {len(rules)}")
-    places = 3 ** np.arange(len(rules))
-    pattern = sum((rule.vote() - BAD) * place for rule, place in zip(rules, places.tolist(), strict=True))
-    tally = statistics.groupBy(pattern.alias("pattern")).count().toArrow().sort_by("pattern")
-    votes = tally["pattern"].to_numpy()[:, None] // places % 3 + BAD
-    return _maximise_likelihood(tuple(rules), votes, tally["count"].to_numpy())
+    """Estimate the accuracies of ``rules`` from their votes on all rows of ``statistics``, in one pass over them.
+
+    Where the distinct patterns of votes are too many to collect, each iteration is a Spark job over them instead. The
+    model is the same either way.
+    """
+    if not rules:
+        raise ValueError("at least one rule must vote")
+    # As text, a pattern is quicker to count than as an array.
+    spelled = F.concat_ws(",", *[rule.vote().cast("string") for rule in rules]).alias("votes")
+    tally = statistics.groupBy(spelled).count()
+    patterns = materialize(tally.withColumn("votes", F.split("votes", ",").cast("array<tinyint>")))
+    if patterns.count() * len(rules) <= COLLECTED_VOTES:
+        return _maximise_likelihood(tuple(rules), partial(_expected_votes, patterns.toArrow(), len(rules)))
+    ship_library(statistics.sparkSession)
+    return _maximise_likelihood(tuple(rules), partial(_expected_votes_on_executors, patterns, len(rules)))
+
+
+def _expected_votes(patterns: pa.Table | pa.RecordBatch, n_rules: int, model: LabelModel | None) -> np.ndarray:
+    """The expected number of documents by class (good, bad), by vote (good, bad, none) and by rule."""
+    votes, counts = pc.list_flatten(patterns["votes"]).to_numpy().reshape(-1, n_rules), patterns["count"].to_numpy()
+    says_good, says_bad = votes == GOOD, votes == BAD
+    if model is None:
+        # Starting from a softened all-must-pass filter settles which of the two hidden classes is the good one.
+        p_good = 0.5 ** says_bad.sum(axis=1)
+    else:
+        prior, of_good_vote, of_bad_vote = model.log_odds()
+        p_good = (1 + np.tanh((prior + says_good @ of_good_vote + says_bad @ of_bad_vote) / 2)) / 2
+    documents = np.array([counts * p_good, counts * (1 - p_good)])
+    return np.stack([documents @ says for says in (says_good, says_bad, votes == ABSTAIN)], axis=1)
 
 
-def _maximise_likelihood(rules: tuple[Rule, ...], votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    says_good, says_bad, speaks = votes == GOOD, votes == BAD, votes != ABSTAIN
+def _expected_votes_on_executors(patterns: DataFrame, n_rules: int, model: LabelModel | None) -> np.ndarray:
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            expected = _expected_votes(batch, n_rules, model).ravel()
+            yield pa.record_batch({"cell": np.arange(len(expected)), "documents": expected})
 
-    def accuracy(documents: np.ndarray, is_right: np.ndarray) -> np.ndarray:
-        return (documents @ is_right + _PRIOR_WEIGHT * _PRIOR_ACCURACY) / (documents @ speaks + _PRIOR_WEIGHT)
+    sums = patterns.mapInArrow(per_batch, "cell long, documents double").groupBy("cell").sum("documents").collect()
+    return np.reshape([documents for _, documents in sorted(sums)], (2, 3, n_rules))
 
-    # Starting from a softened all-must-pass filter settles which of the two hidden classes is the good one.
-    p_good = 0.5 ** says_bad.sum(axis=1)
+
+def _maximise_likelihood(rules: tuple[Rule, ...], expect: Callable[[LabelModel | None], np.ndarray]) -> LabelModel:
+    def accuracy(right: np.ndarray, wrong: np.ndarray) -> np.ndarray:
+        return (right + _PRIOR_WEIGHT * _PRIOR_ACCURACY) / (right + wrong + _PRIOR_WEIGHT)
+
+    expected = expect(None)
     for _ in range(_MAX_ITERATIONS):
-        good, bad = counts * p_good, counts * (1 - p_good)
-        good_share = (good.sum() + 1) / (counts.sum() + 2)
-        model = LabelModel(rules, good_share, accuracy(good, says_good), accuracy(bad, says_bad))
-        prior, of_good_vote, of_bad_vote = model.log_odds()
-        before, p_good = p_good, 1 / (1 + np.exp(-(prior + says_good @ of_good_vote + says_bad @ of_bad_vote)))
-        if np.allclose(before, p_good, rtol=0, atol=_TOLERANCE):
+        (good_praised, good_blamed, _), (bad_praised, bad_blamed, _) = expected
+        good, bad = expected[:, :, 0].sum(axis=1)
+        good_share = (good + 1) / (good + bad + 2)
+        model = LabelModel(rules, good_share, accuracy(good_praised, good_blamed), accuracy(bad_blamed, bad_praised))
+        before, expected = expected, expect(model)
+        if np.allclose(before, expected, rtol=0, atol=_TOLERANCE * (good + bad)):
             break
     return model
 

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import quality_rules, queries
 from tallyhouse.llm.quality_rules import DEFAULT_RULES, Rule, fit_label_model, judge_quality
 from tallyhouse.llm.tables import read_table
 from tallyhouse.llm.text_statistics import text_statistics
@@ -77,6 +77,16 @@ def test_one_objection_is_outvoted_but_several_are_not(spark):
     assert [kept for _, kept, _ in others] == [False] * 10 + [True] * 40
 
 
+def test_many_rules_give_the_same_model_without_collecting_their_votes(spark, monkeypatch):
+    junk = [" ".join(f"{word}###" for word in prose(seed).split()) for seed in range(10)]
+    statistics = text_statistics(documents(spark, [*junk, *(prose(seed, 15 + 3 * seed) for seed in range(40))]))
+    collected = fit_label_model(statistics, DEFAULT_RULES * 2)
+    monkeypatch.setattr(quality_rules, "COLLECTED_VOTES", 0)
+    distributed = fit_label_model(statistics, DEFAULT_RULES * 2)
+    assert np.hstack(distributed.log_odds()) == pytest.approx(np.hstack(collected.log_odds()))
+    assert distributed.good_share == pytest.approx(0.8, abs=0.02)
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     judged = judge_quality(documents(spark, [prose(seed, 12 + seed) for seed in range(150)]))
     assert judged.where("NOT kept").count() == 0
@@ -91,5 +101,5 @@ def test_nulls_repeats_extra_columns_and_no_rows(spark):
     docs = with_clashing_columns(documents(spark, [prose(1), prose(1), prose(2), None], ids=[1, 1, None, 3]))
     assert rows_of(judge_quality(docs), "doc_id", "kept") == [(None, True), (1, True), (1, True), (3, False)]
     assert judge_quality(docs.limit(0)).count() == 0
-    with pytest.raises(ValueError, match="rules"):
-        fit_label_model(docs, DEFAULT_RULES * 2)
+    with pytest.raises(ValueError, match="one rule"):
+        fit_label_model(docs, [])
