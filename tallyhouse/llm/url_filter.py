@@ -1,7 +1,7 @@
-"""Allowing or blocking pages by their URL. All rules are compiled into one automaton and tried in one pass per URL."""
+"""Allowing or blocking pages by their URL. The rules are compiled into an automaton that tries them all at once."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.execution import apply_to_texts
-from tallyhouse.llm.text_arrays import struct_of
 from tallyhouse.llm.wildcards import WildcardAutomaton, escape
+from tallyhouse.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# The automaton is broadcast, and takes 64 bytes for each byte of its patterns.
-MAX_PATTERN_BYTES = 1_000_000
+# An automaton is broadcast, and takes 64 bytes for each byte of its patterns. More patterns take further passes.
+PATTERN_BYTES_PER_PASS = 1_000_000
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
@@ -50,21 +50,41 @@ DEFAULT_GLOBS = (
 )
 
 
+class _Outcome(NamedTuple):
+    rule: str | None
+    verdict: str
+    pattern: str
+
+
+def _by_precedence(site_rules: Sequence[SiteRule], glob_rules: Sequence[GlobRule]) -> Iterator[_Outcome]:
+    for rule in sorted(site_rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == ALLOW, rule)):
+        pattern = f"*.{escape(rule.host.encode().lower().decode())}{escape(rule.path) or '[/?]'}**"
+        yield _Outcome(rule.host + rule.path, rule.verdict, pattern)
+    for rule in glob_rules:
+        yield _Outcome(None, rule.verdict, rule.pattern)
+
+
+def _passes(outcomes: Iterator[_Outcome]) -> Iterator[list[_Outcome]]:
+    """Runs of consecutive rules that fit one automaton each; at least one."""
+    run, size = [], 0
+    for outcome in outcomes:
+        length = len(outcome.pattern.encode())
+        if length > PATTERN_BYTES_PER_PASS:
+            raise ValueError(f"one pattern may take up to {PATTERN_BYTES_PER_PASS} bytes")
+        if size + length > PATTERN_BYTES_PER_PASS:
+            yield run
+            run, size = [], 0
+        run.append(outcome)
+        size += length
+    yield run
+
+
 class _RuleBook:
-    """The rules in order of precedence, behind one automaton."""
-
-    def __init__(self, site_rules: Sequence[SiteRule], glob_rules: Sequence[GlobRule]):
-        entries = []
-        for rule in sorted(site_rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == ALLOW, rule)):
-            pattern = f"*.{escape(rule.host.encode().lower().decode())}{escape(rule.path) or '[/?]'}**"
-            entries.append((rule.host + rule.path, rule.verdict, pattern))
-        entries += [(None, rule.verdict, rule.pattern) for rule in glob_rules]
-        names, verdicts, patterns = ([entry[field] for entry in entries] for field in range(3))
-        if sum(len(pattern.encode()) for pattern in patterns) > MAX_PATTERN_BYTES:
-            raise ValueError(f"the patterns of one filter may take up to {MAX_PATTERN_BYTES} bytes")
-        self._automaton = WildcardAutomaton(patterns)
-        names, verdicts, patterns = (pa.array(values, pa.string()) for values in (names, verdicts, patterns))
-        self._outcomes = struct_of(rule=names, verdict=verdicts, pattern=patterns)
+    """Some rules in order of precedence, behind one automaton."""
+
+    def __init__(self, outcomes: Sequence[_Outcome]):
+        self._automaton = WildcardAutomaton([outcome.pattern for outcome in outcomes])
+        self._outcomes = pa.array(outcomes, pa.struct([(name, pa.string()) for name in _Outcome._fields]))
 
     def decide(self, canonical_urls: pa.Array) -> pa.StructArray:
         """The rule that wins for each URL, or null."""
@@ -91,14 +111,24 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path. Long URLs are matched whole. Only the URL is looked
     at, so repeated rows get the same verdict and nulls elsewhere do not matter. Columns named like the results are
-    replaced, and an empty table stays empty. Nothing is shuffled.
+    replaced, and an empty table stays empty. Nothing is shuffled. Rules that do not fit one automaton are tried in
+    several passes, between which the pages are stored, so select only the columns that you need beforehand.
     """
     if not {default, *(rule.verdict for rule in (*site_rules, *glob_rules))} <= {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is {ALLOW} or {BLOCK}")
+    first, *further = _passes(_by_precedence(site_rules, glob_rules))
     host, path, query = url_parts(whole_text("url"))
     canonical = F.concat(F.lit("."), host, path, F.lit("?"), query)
-    decide = _RuleBook(site_rules, glob_rules).decide
-    winner = apply_to_texts(pages.sparkSession, decide, canonical, "rule string, verdict string, pattern string")
+
+    def winner_among(outcomes: list[_Outcome]) -> Column:
+        decide = _RuleBook(outcomes).decide
+        return apply_to_texts(pages.sparkSession, decide, canonical, "rule string, verdict string, pattern string")
+
+    winner = winner_among(first)
+    for outcomes in further:
+        # The winner so far waits in a column that the result replaces anyway.
+        pages = materialize(pages.withColumn("rule", winner))
+        winner = F.coalesce("rule", winner_among(outcomes))
     verdict = F.coalesce(winner["verdict"], F.lit(default))
     return pages.withColumns(
         {"host": host, "path": path, "rule": winner["rule"], "verdict": verdict, "pattern": winner["pattern"]}

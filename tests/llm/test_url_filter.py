@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, url_filter
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, GlobRule, SiteRule, judge_urls
 from tallyhouse.llm.wildcards import WildcardAutomaton, escape
 from tallyhouse.scratch import small_frame
@@ -36,7 +36,9 @@ def test_a_pattern_may_span_words_and_never_backtracks():
     assert automaton.first_match(strings).to_pylist() == [None, 0, None, 1]
 
 
-def test_the_longest_site_rule_decides_and_globs_decide_the_rest(spark):
+@pytest.mark.parametrize("pattern_bytes", [url_filter.PATTERN_BYTES_PER_PASS, 60])
+def test_the_longest_site_rule_decides_and_globs_decide_the_rest(spark, monkeypatch, pattern_bytes):
+    monkeypatch.setattr(url_filter, "PATTERN_BYTES_PER_PASS", pattern_bytes)
     cases = {
         "HTTP://WWW.Example.COM/en/a?x=/b#c": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
         "https://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", BLOCK),
