@@ -1,6 +1,6 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions that the corpus operators share, and the join that hands their findings back to every row."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,13 @@ def row_key() -> Column:
     return key.cast("struct<no_id boolean, doc_id long, text_hash long>").alias("row_key")
 
 
+def for_every_row(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every row of ``docs``, with the one row of ``findings`` for that id or nulls. Null is an id."""
+    # A null-safe key gives the findings a shuffle of their own. Only then can Spark split an id that many rows share.
+    found = findings.withColumnRenamed("doc_id", "found_id")
+    return docs.select(doc_id()).join(found, F.expr("doc_id <=> found_id"), "left").drop("found_id")
+
+
 def positions(count: Column, step: int = 1) -> Column:
     """A generator of one row for each of 0, ``step``, 2 * ``step``, ... below ``count``."""
     return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))))

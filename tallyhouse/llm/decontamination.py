@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import doc_id, positions, row_key, whole_text
+from tallyhouse.llm.columns import for_every_row, positions, row_key, whole_text
 from tallyhouse.operators import joins
 from tallyhouse.scratch import materialize
 
@@ -108,14 +108,13 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     result.
     """
     details = F.struct("item_id", *_MEASURES)
-    leaks = find_leaks(docs, benchmark, rules).groupBy(F.struct("row_key.doc_id").alias("id"))
+    leaks = find_leaks(docs, benchmark, rules).groupBy("row_key.doc_id")
     summaries = leaks.agg(
         F.size(F.collect_set(F.struct("item_id"))).cast("long").alias("n_items"),
         F.min_by(details, F.struct(-F.col("matched_tokens"), details)).alias("longest"),
     )
-    every_row = docs.select(F.struct(doc_id()).alias("id")).join(summaries, "id", "left")
-    return every_row.selectExpr(
-        "id.doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "longest.*"
+    return for_every_row(docs, summaries).selectExpr(
+        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "longest.*"
     )
 
 

@@ -9,15 +9,17 @@ per word does not depend on the number of templates, and only the surroundings o
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import doc_id, positions, row_key, whole_text
+from tallyhouse.llm.columns import for_every_row, positions, row_key, whole_text
 from tallyhouse.llm.license_templates import CATEGORIES, DEFAULT_TEMPLATES, Template
+from tallyhouse.scratch import materialize
 
-# The bands of all template windows are broadcast, at about 100 bytes each.
-MAX_INDEX_ROWS = 2_000_000
+# So many bands of template windows are broadcast at a time, at about 100 bytes each. More take further scans.
+INDEX_ROWS_PER_SCAN = 2_000_000
 
 _SAME_PLACE_WORDS = 3
 
@@ -68,10 +70,16 @@ def find_notices(
     one family match at the same place, the closest one counts, then the longest; licences that tie are all reported.
     """
     catalogue = _catalogue(docs.sparkSession, templates)
-    bands = _band_count(catalogue, banding)
+    bands, scans = _bands_and_scans(catalogue, banding)
     texts = docs.select(row_key(), _words(whole_text()).alias("words"))
-    places = _retrieve(texts, catalogue, banding, bands).distinct()
-    verified = _measure(places, catalogue).where(F.col("containment") >= min_containment)
+    index = _index(catalogue, banding, bands)
+    if scans == 1:
+        measured = _measure(_retrieve(texts, index, banding, bands), F.broadcast(catalogue))
+    else:
+        turn = F.pmod(F.xxhash64("template", "template_start"), F.lit(scans))
+        found = [materialize(_retrieve(texts, index.where(turn == scan), banding, bands)) for scan in range(scans)]
+        measured = _measure(reduce(DataFrame.union, found), catalogue.hint("merge"))
+    verified = measured.where(F.col("containment") >= min_containment)
     in_family = Window.partitionBy("row_key", "family").orderBy("word_offset")
     fit = F.struct("containment", "extent")
     is_closest = fit == F.max(fit).over(in_family.rangeBetween(-_SAME_PLACE_WORDS, _SAME_PLACE_WORDS))
@@ -98,14 +106,14 @@ def scan_licenses(
     """
     details = F.struct("license", "category", "containment", "word_offset")
     strictness = F.struct(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), "containment", "license")
-    findings = find_notices(docs, templates, min_containment, banding).groupBy(F.struct("doc_id").alias("id"))
+    findings = find_notices(docs, templates, min_containment, banding).groupBy("doc_id")
     summaries = findings.agg(
         F.count("*").alias("n_licenses"),
         F.array_join(F.sort_array(F.collect_set("license")), ",").alias("licenses"),
         F.max_by(details, strictness).alias("strictest"),
     )
-    every_row = docs.select(F.struct(doc_id()).alias("id")).join(summaries, "id", "left")
-    return every_row.selectExpr("id.doc_id", "coalesce(n_licenses, 0) AS n_licenses", "licenses", "strictest.*")
+    every_row = for_every_row(docs, summaries)
+    return every_row.selectExpr("doc_id", "coalesce(n_licenses, 0) AS n_licenses", "licenses", "strictest.*")
 
 
 def _words(text: Column) -> Column:
@@ -126,15 +134,13 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     return rows.select("template", "row.*").withColumn("words", _words(F.col("text"))).drop("text")
 
 
-def _band_count(catalogue: DataFrame, banding: Banding) -> int:
-    """As many bands as the hardest template needs. Also checks that the index is small enough to broadcast."""
+def _bands_and_scans(catalogue: DataFrame, banding: Banding) -> tuple[int, int]:
+    """As many bands as the hardest template needs, and the number of parts in which their index can be broadcast."""
     sizes = catalogue.select(F.size(_shingles("words")).alias("shingles"), F.size("words").alias("words")).collect()
     if not all(size.shingles for size in sizes):
         raise ValueError("every template needs at least two words")
     bands = max(banding.bands(size.shingles) for size in sizes)
-    if bands * sum(size.words for size in sizes) > MAX_INDEX_ROWS:
-        raise ValueError("the templates are too long for one scan; use their distinctive passages, or scan in turns")
-    return bands
+    return bands, math.ceil(bands * sum(size.words for size in sizes) / INDEX_ROWS_PER_SCAN)
 
 
 def _banded_windows(texts: DataFrame, starts: Column, banding: Banding, bands: int) -> DataFrame:
@@ -150,18 +156,22 @@ def _banded_windows(texts: DataFrame, starts: Column, banding: Banding, bands: i
     return banded.withColumn("bucket", F.xxhash64(*minima))
 
 
-def _retrieve(texts: DataFrame, catalogue: DataFrame, banding: Banding, bands: int) -> DataFrame:
-    """For each collision, the ``template``, the ``surroundings`` of where it would lie, and their ``origin``."""
-    own = [F.col(f"s{shift}") for shift in range(banding.window)]
-    theirs = [F.col(f"t{shift}") for shift in range(banding.window)]
+def _index(catalogue: DataFrame, banding: Banding, bands: int) -> DataFrame:
+    """The ``bucket`` of each band of the window at every word of every template, and its shingles ``t0``, ..."""
     every_start = positions(F.greatest(F.size("words") - banding.window, F.lit(1)))
-    index = _banded_windows(catalogue, every_start, banding, bands).select(
+    return _banded_windows(catalogue, every_start, banding, bands).select(
         "bucket",
         "template",
         F.col("start").alias("template_start"),
         F.size("words").alias("template_words"),
-        *[shingle.alias(f"t{shift}") for shift, shingle in enumerate(own)],
+        *[F.col(f"s{shift}").alias(f"t{shift}") for shift in range(banding.window)],
     )
+
+
+def _retrieve(texts: DataFrame, index: DataFrame, banding: Banding, bands: int) -> DataFrame:
+    """For each collision, the ``template``, the ``surroundings`` of where it would lie, and their ``origin``."""
+    own = [F.col(f"s{shift}") for shift in range(banding.window)]
+    theirs = [F.col(f"t{shift}") for shift in range(banding.window)]
     windows = _banded_windows(texts, positions(F.size("words") - 1, banding.stride), banding, bands)
     # One common pair such as "of the" can collide by luck; only the similarity that the bands promise is followed up.
     shared = sum(shingle.isin(theirs).cast("int") for shingle in own)
@@ -178,7 +188,7 @@ def _retrieve(texts: DataFrame, catalogue: DataFrame, banding: Banding, bands: i
 def _measure(places: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Adds each template's description, its ``containment`` in the surroundings, and where the match starts."""
     described = catalogue.withColumn("wanted", F.array_distinct(_shingles("words"))).drop("words")
-    compared = places.join(F.broadcast(described), "template").withColumn("present", _shingles("surroundings"))
+    compared = places.distinct().join(described, "template").withColumn("present", _shingles("surroundings"))
     return compared.withColumn("shared", F.array_intersect("wanted", "present")).withColumns(
         {
             "containment": F.size("shared") / F.size("wanted"),

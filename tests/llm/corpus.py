@@ -2,12 +2,14 @@
 
 import random
 import re
+from collections.abc import Callable
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import small_frame
+from tests.builders import spark_settings
 
 SYLLABLES = {
     "aa": "ka ri to mu sen lo pa ne shi da".split(),
@@ -67,3 +69,19 @@ def sql_rows(sql: str, data_dir: str, table: str) -> list[tuple]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def splits_a_hot_id(spark: SparkSession, operator: Callable[[DataFrame], DataFrame], finding: str) -> bool:
+    """Whether Spark splits a join of ``operator`` when half of the rows have no id. A few rows hold the ``finding``."""
+    docs = spark.range(20_000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 1, F.col("id")).alias("doc_id"), F.when(F.col("id") < 4, finding).alias("text")
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with spark_settings(spark, scaled_down):
+        result = operator(docs)
+        return len(result.collect()) == 20_000 and "skew=true" in plan_of(result)

@@ -11,7 +11,7 @@ from tallyhouse.llm.tables import read_table
 from tallyhouse.operators import joins
 from tallyhouse.scratch import small_frame
 from tests.builders import rows_of, spark_settings
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, splits_a_hot_id, with_clashing_columns
 
 QUESTION = (
     "{0} walks {3} {5} to the market and then {1} rides {4} {6} further along the river. "
@@ -106,6 +106,10 @@ def test_tables_of_numbers_do_not_meet_every_list_of_numbers(spark, monkeypatch)
     assert joined[0] < 1_000
 
 
+def test_rows_that_share_an_id_do_not_meet_in_one_task(spark, benchmark):
+    assert splits_a_hot_id(spark, lambda docs: flag_contaminated(docs, benchmark), SHORT)
+
+
 def test_nulls_repeats_extra_columns_and_no_rows(spark, benchmark):
     assert rows_of(flag_contaminated(documents(spark, ODD_TEXTS), benchmark), "n_items") == [(0,)] * len(ODD_TEXTS)
     texts = [prose(1), prose(1), prose(2), None, ORIGINAL, ORIGINAL]

@@ -3,12 +3,12 @@ import re
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import license_scan, queries
 from tallyhouse.llm.license_scan import Banding, find_notices, scan_licenses
 from tallyhouse.llm.license_templates import DEFAULT_TEMPLATES, Template
 from tallyhouse.llm.tables import read_table
 from tests.builders import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, splits_a_hot_id, with_clashing_columns
 
 
 def plain_words(text: str) -> list[str]:
@@ -59,6 +59,18 @@ def test_the_strictest_of_several_licences_is_described(spark):
     ]
 
 
+def test_an_index_too_large_to_broadcast_finds_the_same_in_several_scans(spark, monkeypatch):
+    notices = [Template(f"Made-Up-{number}", str(number), "permissive", prose(number, 20, "bb")) for number in range(4)]
+    docs = documents(spark, [f"{prose(1)} {notice.text} {prose(2)}" for notice in notices])
+    at_once = rows_of(find_notices(docs, notices))
+    monkeypatch.setattr(license_scan, "INDEX_ROWS_PER_SCAN", 500)
+    assert rows_of(find_notices(docs, notices)) == at_once and len(at_once) == len(notices)
+
+
+def test_rows_that_share_an_id_do_not_meet_in_one_task(spark):
+    assert splits_a_hot_id(spark, scan_licenses, "All rights reserved.")
+
+
 def test_nulls_repeats_extra_columns_and_no_rows(spark):
     assert rows_of(scan_licenses(documents(spark, ODD_TEXTS)), "n_licenses", "license") == [(0, None)] * len(ODD_TEXTS)
     docs = with_clashing_columns(documents(spark, ["All rights reserved."] * 3 + ["none"], ids=[None, 1, 1, 2]))
