@@ -1,5 +1,6 @@
 """Table constraints, which Parquet does not have: reports of what breaks them, and a guard for writes."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -151,28 +152,36 @@ def orphans(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(parents.select(*key), list(key), "left_anti")
 
 
-def enforce(rows: DataFrame, spec: TableSpec, check_key: bool = True, parents: DataFrame | None = None) -> None:
+def enforce(
+    rows: DataFrame, spec: TableSpec, check_key: bool = True, parents: DataFrame | None = None, count_by: str = "0"
+) -> Counter:
     """Raise :class:`ConstraintError` unless ``rows`` meet every constraint of ``spec``.
 
     A row counts under the first rule that it breaks. Without ``check_key``, keys are taken not to repeat. With
     ``parents``, every key must also occur there.
+
+    Returns, from the same pass, the number of rows for each value of the expression ``count_by``, which must have few.
     """
     rules = {f"{name} is null": F.isnull(name) for name in spec.not_null}
     rules |= {f"{name} is not an allowed value": _outside_domain(name, values) for name, values in spec.domains.items()}
     rules |= {f"{name} is out of range": _outside_range(rows, name, *ends) for name, ends in spec.ranges.items()}
-    if not rules:
-        return
 
     names = [*rules, "key is repeated"]
-    first_broken = F.coalesce(*[F.when(broken, number) for number, broken in enumerate(rules.values())])
-    findings = rows.select(*spec.key, first_broken.alias("_rule"), F.lit(1).alias("_rows"))
+    checks = [F.when(broken, number) for number, broken in enumerate(rules.values())]
+    first_broken = F.coalesce(*checks, F.lit(None).cast("int")).alias("_rule")
+    findings = rows.select(*spec.key, first_broken, F.expr(count_by).alias("_group"), F.lit(1).alias("_rows"))
     if spec.key and check_key:
-        rule = F.coalesce(F.min("_rule"), F.when(F.count("*") > 1, len(rules)))
-        findings = findings.groupBy(*spec.key).agg(rule.alias("_rule"), F.count("*").alias("_rows"))
-    per_rule = findings.where("_rule IS NOT NULL").groupBy("_rule").sum("_rows")
-    violations = {names[number]: count for number, count in per_rule.collect()}
+        rule = F.coalesce(F.min("_rule"), F.when(F.count("*") > 1, len(rules))).alias("_rule")
+        findings = findings.groupBy(*spec.key).agg(rule, F.min("_group").alias("_group"), F.count("*").alias("_rows"))
+    counts, violations = Counter(), Counter()
+    for number, group, count in findings.groupBy("_rule", "_group").sum("_rows").collect():
+        if number is None:
+            counts[group] += count
+        else:
+            violations[names[number]] += count
 
     if parents is not None and (missing := orphans(rows, parents, spec.key).count()):
         violations["key has no parent row"] = missing
     if violations:
-        raise ConstraintError(spec.name, violations)
+        raise ConstraintError(spec.name, dict(violations))
+    return counts

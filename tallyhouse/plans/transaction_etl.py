@@ -133,13 +133,12 @@ def _load_step(feed: Feed, delivery_ids: list[int], warehouse: Warehouse, run_id
     this_try, this_step = f"{prefix}try-{transactions.folder.version() + 1}", f"{prefix}after-{last_step}"
 
     with reviewed(feed.read(delivery_ids), warehouse) as review:
-        in_parallel(
+        written, _ = in_parallel(
             warehouse.spark,
-            lambda: transactions.append(review.new_rows, this_try, check_key=False),
+            lambda: transactions.append_counting(review.new_rows, "delivery_id", this_try),
             lambda: _store_findings(review, feed.numbering, warehouse, this_step),
         )
 
-    written = _rows_per_delivery(transactions, {this_try}, delivery_ids)
     stopped = {write.label for write in transactions.folder.current() if write.label.startswith(prefix)}
     inserted = written + _rows_per_delivery(transactions, stopped - {this_try, *recorded}, delivery_ids)
     names = feed.file_names(delivery_ids)

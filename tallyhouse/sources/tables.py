@@ -5,6 +5,7 @@ the table. The rows are computed once, and a violation or a crash leaves the tab
 """
 
 import posixpath
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,6 +100,12 @@ class Table:
                 raise ConstraintError(self.spec.name, {"key is stored already": clashes})
         return self._write(rows, PART, label, check_key)
 
+    def append_counting(self, rows: DataFrame, by: str, label: str = "") -> Counter:
+        """Append ``rows`` whose keys are known to be new, and count them ``by`` a column while they are checked."""
+        with self.folder.writing(PART, label) as path:
+            self._save(apply_defaults(rows, self.spec), path)
+            return enforce(self._load([path]), self.spec, check_key=False, count_by=by)
+
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`append`, but skip the rows whose key is stored: the stored row wins."""
         return self._write(orphans(rows, self.keys_for(rows, self.spec.key), self.spec.key), PART, "", check_key=True)

@@ -84,6 +84,15 @@ def test_append_refuses_stored_keys_and_insert_new_skips_them(spark, warehouse):
     assert ids(table.read()) == [0, 1, 2, 3, 4]
 
 
+def test_rows_are_counted_in_the_pass_that_checks_them(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    assert table.append_counting(spark.range(5), "id % 2") == {0: 3, 1: 2}
+    assert table.append_counting(spark.range(0), "id") == {}
+    with pytest.raises(ConstraintError, match="id is null"):
+        table.append_counting(spark.range(5, 8).selectExpr("nullif(id, 6) AS id"), "id")
+    assert ids(table.read()) == [0, 1, 2, 3, 4]
+
+
 def test_a_retry_under_the_same_label_replaces_its_first_try(spark, warehouse):
     table = warehouse.table(NUMBERS)
     table.append(spark.range(1), "batch-0")
