@@ -1,14 +1,17 @@
 """Finding benchmark questions in a corpus, even with other numbers, names and units, using Spark's own functions only.
 
 Both sides are reduced to templates in which such tokens are typed placeholders. Windows of the templates are hashed and
-joined, and the windows that match an item at one offset form an alignment. An alignment counts if it is long enough and
-its slots are filled consistently: where the item repeats a value, the document must repeat its replacement. A value of
-more or fewer words than the original shifts all that follows, so alignments at nearby offsets are also judged together.
+joined, and each match aligns an item with a document at one offset. There the whole item is compared with the document.
+An alignment counts if it is long enough and its slots are filled consistently: where the item repeats a value, the
+document must repeat its replacement. A value of more or fewer words than the original shifts all that follows, so
+alignments at nearby offsets are also judged together.
 
 A window of nothing but placeholders has no wording to recognise, and is joined on its values instead. Otherwise every
-table of numbers in the corpus would meet every list of numbers in the benchmark, at every offset.
+table of numbers in the corpus would meet every list of numbers in the benchmark, at every offset. Once any window has
+aligned the item, such a list is compared by its template like the rest.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,16 +86,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     ``changed_slots`` (0 for a verbatim copy) and ``slot_consistency``: of the times that the item uses a value again,
     the share in which the document uses one of its replacements again, or 1 if no value comes twice.
     """
-    index = materialize(_item_windows(benchmark, rules))
-    widths = sorted(row[0] for row in index.select(F.size("item_tokens")).distinct().collect()) or [rules.window]
-    texts = _templated(docs.select(row_key(), whole_text())).withColumn("width", F.explode(F.lit(widths)))
-    windows = _windows(texts).select("row_key", "start", "window", "tokens")
-    if joins.is_small(index):
-        matches = windows.join(F.broadcast(index), "window")
-    else:
-        matches = joins.narrow_to_keys(windows, index, ["window"]).join(index, "window")
-
-    alignments = _measured(_alignments(matches))
+    items = materialize(_items(benchmark, rules))
+    index = materialize(_item_windows(items, rules))
+    widths = sorted(row[0] for row in index.select("width").distinct().collect()) or [rules.window]
+    texts = docs.select(row_key(), whole_text())
+    windows = _windows(_templated(texts).withColumn("width", F.explode(F.lit(widths))))
+    matches = _join(windows.select("row_key", "start", "window"), index, "window")
+    passages = _join(_passages(texts, _alignments(matches)), _originals(items), "wording")
+
+    alignments = _measured(_compared(passages, rules))
     is_leak = (F.col("verbatim_tokens") >= _enough_tokens(rules)) | _is_reworded(rules)
     chains = _measured(_chains(alignments.withColumn("is_leak", is_leak), rules.max_shift))
     return chains.where(F.col("is_leak") | _is_reworded(rules)).select("row_key", "item_id", *_MEASURES)
@@ -140,70 +142,107 @@ def _code(token: Column, lowered: Column) -> Column:
     return _by_type(token, lowered, -1, -2, -3).otherwise(F.shiftrightunsigned(F.xxhash64(lowered), 1))
 
 
-def _lowered_tokens() -> Column:
-    return F.transform("tokens", lambda token: F.lower(token))
-
-
-def _hash_of_values(run: Column) -> Column:
-    return F.xxhash64(F.lower(F.array_join(run, " ")))
-
-
 def _templated(texts: DataFrame) -> DataFrame:
-    """Replaces ``text`` by its ``tokens`` and its ``template``, which has a code for each token."""
-    split = texts.withColumn("tokens", tokens(F.col("text"))).drop("text")
-    return split.withColumn("template", F.zip_with("tokens", _lowered_tokens(), _code))
+    """Replaces ``text`` by its ``tokens`` in lower case and its ``template``, which has a code for each token."""
+    split = texts.withColumn("written", tokens(F.col("text")))
+    lowered = split.withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
+    return lowered.withColumn("template", F.zip_with("written", "tokens", _code)).drop("text", "written")
 
 
 def _windows(templated: DataFrame) -> DataFrame:
-    """One row per run of ``width`` tokens: its ``start``, the hash ``window`` of its template, and its ``tokens``."""
+    """One row per run of ``width`` tokens: its ``start``, the hash ``window`` of its template, and the ``run``."""
     extent = F.col("start") + 1, F.col("width")
     starts = templated.withColumn("start", positions(F.size("template") - F.col("width") + 1))
     template, run = F.slice("template", *extent), F.slice("tokens", *extent)
     has_no_wording = (F.get("template", "start") < 0) & (F.array_max(template) < 0)
-    window = F.when(has_no_wording, _hash_of_values(run)).otherwise(F.xxhash64(template))
-    # Within one projection, Spark cuts out the tokens only of the few windows that need them or find a match.
-    return starts.withColumns({"window": window, "template": template, "tokens": run})
+    window = F.when(has_no_wording, F.xxhash64(run)).otherwise(F.xxhash64(template))
+    # Within one projection, Spark cuts out the tokens only of the few windows that need them.
+    return starts.withColumns({"window": window, "run": run})
 
 
-def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of every item.
+def _join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join that shuffles ``rows`` only if ``lookup`` is too large to broadcast."""
+    if joins.is_small(lookup):
+        return rows.join(F.broadcast(lookup), key)
+    return joins.narrow_to_keys(rows, lookup, [key]).join(lookup, key)
 
-    A copy in one case shows no names, and one in title case nothing but names. Each window is therefore also indexed in
-    lower case and by its values.
-    """
-    items = benchmark.select("item_id", whole_text()).withColumn("wording", F.xxhash64("text"))
-    spellings = items.select("item_id", "wording", F.explode(F.array("text", F.lower("text"))).alias("text"))
-    sized = _templated(spellings).withColumn("item_length", F.size("tokens"))
-    usable = sized.where(F.col("item_length") >= rules.min_item_tokens)
-    windows = _windows(usable.withColumn("width", F.least("item_length", F.lit(rules.window))))
+
+def _items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """Every item as it is written, and once more in lower case, where it ``is_lowered`` and shows no names."""
+    items = benchmark.select("item_id", whole_text()).distinct().withColumn("wording", F.xxhash64("text"))
+    spellings = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("is_lowered", "text")
+    spelled = items.select("item_id", "wording", spellings).withColumn("is_lowered", F.col("is_lowered") > 0)
+    sized = _templated(spelled).withColumn("item_length", F.size("tokens"))
+    return sized.where(F.col("item_length") >= rules.min_item_tokens)
+
+
+def _item_windows(items: DataFrame, rules: MatchRules) -> DataFrame:
+    """The windows of every item. A copy in title case shows nothing but names, so they are also indexed by value."""
+    windows = _windows(items.withColumn("width", F.least("item_length", F.lit(rules.window))))
     return windows.select(
-        F.explode(F.array("window", _hash_of_values(F.col("tokens")))).alias("window"),
-        "item_id",
+        F.explode(F.array("window", F.xxhash64("run"))).alias("window"),
+        "width",
         "wording",
-        "item_length",
+        F.col("item_length").alias("extent"),
         F.col("start").alias("item_start"),
-        _lowered_tokens().alias("item_tokens"),
-        F.transform("template", lambda code: code < 0).alias("is_slot"),
     ).distinct()
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """The span and the ``pairs`` of tokens of all matches of one item at one offset. The item's length bounds those."""
-    lowered = matches.withColumn("tokens", _lowered_tokens())
-    place = F.sequence("item_start", F.col("item_start") + F.size("tokens") - 1).alias("place")
-    paired = lowered.select(
-        *_TEXT_AND_ITEM,
-        (F.col("start") - F.col("item_start")).alias("offset"),
-        (F.col("tokens") == F.col("item_tokens")).alias("is_verbatim"),
-        F.explode(
-            F.arrays_zip(place, F.col("item_tokens").alias("asked"), F.col("tokens").alias("found"), "is_slot")
-        ).alias("pair"),
+    """For each text with a match, its ``alignments``: an item's ``wording``, its ``extent`` and its ``offset``."""
+    offset = (F.col("start") - F.col("item_start")).alias("offset")
+    return matches.groupBy("row_key").agg(F.collect_set(F.struct("wording", "extent", offset)).alias("alignments"))
+
+
+def _passages(texts: DataFrame, alignments: DataFrame) -> DataFrame:
+    """For each alignment, the part of the text that lies opposite the item. Only aligned texts are split again."""
+    aligned = _templated(_join(texts, materialize(alignments), "row_key")).select("*", F.inline("alignments"))
+    extent = F.greatest("offset", F.lit(0)) + 1, F.col("extent")
+    parts = [F.slice(name, *extent).alias(name) for name in ("tokens", "template")]
+    return aligned.select("row_key", "wording", "offset", *parts)
+
+
+def _originals(items: DataFrame) -> DataFrame:
+    """What passages are compared with."""
+    return items.where("NOT is_lowered").selectExpr(
+        "item_id", "wording", "item_length", "tokens AS item_tokens", "template AS item_template"
+    )
+
+
+def _covered(agrees: Callable[[Column], Column], window: int) -> Column:
+    """The places of the item's template that lie in a stretch of a window or more, all of which ``agrees``."""
+    length = F.size("item_template")
+    gaps = F.filter(F.sequence(F.lit(-1), length), lambda place: ~agrees(place).eqNullSafe(True))
+
+    def between(gap: Column, next_gap: Column) -> Column:
+        is_long = next_gap - gap > F.least(length, F.lit(window))
+        return F.when(is_long, F.sequence(gap + 1, next_gap - 1)).otherwise(F.array())
+
+    return F.flatten(F.zip_with(gaps, F.slice(gaps, 2, length + 1), between))
+
+
+def _compared(passages: DataFrame, rules: MatchRules) -> DataFrame:
+    """The span and the ``pairs`` of tokens in which each passage agrees with its item."""
+    lead = F.least("offset", F.lit(0))
+
+    def same(name: str, place: Column) -> Column:
+        return F.get(f"item_{name}", place) == F.get(name, place + lead)
+
+    verbatim = _covered(lambda place: same("tokens", place), rules.window)
+    covered = _covered(lambda place: same("template", place) | same("tokens", place), rules.window)
+    places = passages.withColumn("verbatim_tokens", F.size(verbatim)).withColumn("place", F.explode(covered))
+    pair = F.struct(
+        "place",
+        F.get("item_tokens", "place").alias("asked"),
+        F.get("tokens", F.col("place") + lead).alias("found"),
+        (F.get("item_template", "place") < 0).alias("is_slot"),
     )
-    position = F.col("offset") + F.col("pair.place")
+    position = F.col("offset") + F.col("place")
+    paired = places.withColumns({"pair": pair, "position": position})
     return paired.groupBy(*_TEXT_AND_ITEM, "offset").agg(
-        F.min(position).alias("token_start"),
-        F.max(position + 1).alias("token_end"),
-        F.size(F.collect_set(F.when(F.col("is_verbatim"), F.col("pair.place")))).alias("verbatim_tokens"),
+        F.min("position").alias("token_start"),
+        (F.max("position") + 1).alias("token_end"),
+        F.max("verbatim_tokens").alias("verbatim_tokens"),
         F.collect_set("pair").alias("pairs"),
     )
 

@@ -106,6 +106,18 @@ def test_tables_of_numbers_do_not_meet_every_list_of_numbers(spark, monkeypatch)
     assert joined[0] < 1_000
 
 
+def leaks_of(spark, item: str, texts: list[str], *columns: str) -> list[tuple]:
+    docs = documents(spark, [f"{prose(1, 40)} {text} {prose(2, 40)}" for text in texts])
+    found = flag_contaminated(docs, small_frame(spark, [(1, item)], "item_id long, text string"))
+    return rows_of(found.where("contaminated"), "doc_id", *columns)
+
+
+def test_a_list_with_other_numbers_counts_beside_the_wording_of_its_question(spark):
+    item = "What is the median of 3, 7, 9, 12, 15, 18, 21, 30?"
+    texts = [item.replace("12", "13"), item.replace("30", "31"), item.replace("median", "sum"), item[22:]]
+    assert leaks_of(spark, item, texts, "matched_tokens", "changed_slots") == [(0, 13, 1), (1, 13, 1)]
+
+
 def test_rows_that_share_an_id_do_not_meet_in_one_task(spark, benchmark):
     assert splits_a_hot_id(spark, lambda docs: flag_contaminated(docs, benchmark), SHORT)
 
