@@ -50,11 +50,14 @@ class MatchRules:
     """When a document counts as holding an item.
 
     Templates are joined on windows of ``window`` tokens; a shorter item is one window. An alignment must cover
-    ``min_tokens`` tokens, or all of a shorter item. Unless that many are covered word for word, at most
-    ``max_changed_share`` of the covered tokens may differ, and the slot consistency must be ``min_consistency`` or
-    more. Alignments whose offsets are up to ``max_shift`` tokens apart form a chain, which counts if it meets these
-    rules as a whole or one of them does. Items of under ``min_item_tokens`` tokens would match innocent texts
-    everywhere, and match nothing.
+    ``min_tokens`` tokens, or all of a shorter item. Unless that many are covered word for word, the slot consistency
+    must be ``min_consistency`` or more, and the item must be recognisable. It is so if at most ``max_changed_share`` of
+    the covered tokens differ. However many differ, it is so by its wording, the tokens that are no slots: if they alone
+    make up the rest of ``min_tokens``, or if the whole item is covered and has ``min_wording`` of them.
+
+    Alignments whose offsets are up to ``max_shift`` tokens apart form a chain, which counts if it meets these rules as
+    a whole or one of them does. Items of under ``min_item_tokens`` tokens would match innocent texts everywhere, and
+    match nothing.
     """
 
     window: int = 8
@@ -63,9 +66,10 @@ class MatchRules:
     max_changed_share: float = 0.5
     min_consistency: float = 0.6
     max_shift: int = 3
+    min_wording: int = 3
 
     def __post_init__(self):
-        if min(self.window, self.min_tokens, self.min_item_tokens) < 1:
+        if min(self.window, self.min_tokens, self.min_item_tokens, self.min_wording) < 1:
             raise ValueError(f"numbers of tokens must be positive: {self}")
 
 
@@ -283,9 +287,22 @@ def _enough_tokens(rules: MatchRules) -> Column:
     return F.least(F.lit(rules.min_tokens), F.col("item_length"))
 
 
+def _is_whole() -> Column:
+    return F.size("pairs") == F.col("item_length")
+
+
+def _is_recognisable(rules: MatchRules) -> Column:
+    wording = F.size("pairs") - F.size("slots")
+    return (
+        (F.col("changed_slots") <= rules.max_changed_share * F.col("matched_tokens"))
+        | (wording >= (1 - rules.max_changed_share) * rules.min_tokens)
+        | (_is_whole() & (wording >= rules.min_wording))
+    )
+
+
 def _is_reworded(rules: MatchRules) -> Column:
     return (
         (F.col("matched_tokens") >= _enough_tokens(rules))
-        & (F.col("changed_slots") <= rules.max_changed_share * F.col("matched_tokens"))
+        & _is_recognisable(rules)
         & (F.col("slot_consistency") >= rules.min_consistency)
     )

@@ -118,6 +118,15 @@ def test_a_list_with_other_numbers_counts_beside_the_wording_of_its_question(spa
     assert leaks_of(spark, item, texts, "matched_tokens", "changed_slots") == [(0, 13, 1), (1, 13, 1)]
 
 
+def test_a_question_is_known_by_its_wording_however_many_values_change(spark):
+    item = "Mira ran 5 miles in 40 minutes and Tom ran 3 miles in 30 minutes. Who ran faster?"
+    copy = "Ines ran 8 km in 2 hours and Olek ran 6 km in 1.5 hours. Who ran faster?"
+    inconsistent = copy.replace("6 km in 1.5 hours", "6 feet in 9 days")
+    assert leaks_of(spark, item, [copy, inconsistent], "matched_tokens", "changed_slots") == [(0, 18, 10)]
+    texts = ["What is the median of 1, 2, 4, 5, 6, 8, 10, 11?", "What is the sum of 1, 2, 4, 5, 6, 8, 10, 11?"]
+    assert leaks_of(spark, "What is the median of 3, 7, 9, 12, 15, 18, 21, 30?", texts, "changed_slots") == [(0, 8)]
+
+
 def test_rows_that_share_an_id_do_not_meet_in_one_task(spark, benchmark):
     assert splits_a_hot_id(spark, lambda docs: flag_contaminated(docs, benchmark), SHORT)
 
