@@ -3,8 +3,11 @@
 Both sides are reduced to templates in which such tokens are typed placeholders. Windows of the templates are hashed and
 joined, and each match aligns an item with a document at one offset. There the whole item is compared with the document.
 An alignment counts if it is long enough and its slots are filled consistently: where the item repeats a value, the
-document must repeat its replacement. A value of more or fewer words than the original shifts all that follows, so
-alignments at nearby offsets are also judged together.
+document must repeat its replacement.
+
+A value of more or fewer words than the original shifts all that follows. Templates are therefore also joined and
+compared folded, with each run of placeholders of one type as one slot. Alignments at nearby offsets are judged together
+as well, which bridges a few other words that were put in or left out.
 
 A window of nothing but placeholders has no wording to recognise, and is joined on its values instead. Otherwise every
 table of numbers in the corpus would meet every list of numbers in the benchmark, at every offset. Once any window has
@@ -41,6 +44,8 @@ UNITS = (
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%°$€£¥₹]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
+_NUMBER_CODE, _UNIT_CODE, _NAME_CODE = -1, -2, -3
+
 _TEXT_AND_ITEM = ("row_key", "item_id", "wording", "item_length")
 _MEASURES = ("token_start", "token_end", "matched_tokens", "changed_slots", "slot_consistency")
 
@@ -94,12 +99,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     index = materialize(_item_windows(items, rules))
     widths = sorted(row[0] for row in index.select("width").distinct().collect()) or [rules.window]
     texts = docs.select(row_key(), whole_text())
-    windows = _windows(_templated(texts).withColumn("width", F.explode(F.lit(widths))))
+    hashes = F.array(_plain_window(), _folded_window())
+    windows = _windows(_templated(texts).withColumn("width", F.explode(F.lit(widths))), hashes)
     matches = _join(windows.select("row_key", "start", "window"), index, "window")
-    passages = _join(_passages(texts, _alignments(matches)), _originals(items), "wording")
+    passages = _join(_passages(texts, _alignments(matches)), _originals(items), "form")
 
     alignments = _measured(_compared(passages, rules))
-    is_leak = (F.col("verbatim_tokens") >= _enough_tokens(rules)) | _is_reworded(rules)
+    is_verbatim = F.col("verbatim_tokens") >= _enough_tokens(rules)
+    is_leak = _is_reworded(rules) | F.when(F.col("is_folded"), _is_shortened(rules)).otherwise(is_verbatim)
     chains = _measured(_chains(alignments.withColumn("is_leak", is_leak), rules.max_shift))
     return chains.where(F.col("is_leak") | _is_reworded(rules)).select("row_key", "item_id", *_MEASURES)
 
@@ -143,25 +150,53 @@ def _by_type(token: Column, lowered: Column, number: object, unit: object, name:
 
 def _code(token: Column, lowered: Column) -> Column:
     """The :func:`canonical` form of a token as a number, which is negative for placeholders only."""
-    return _by_type(token, lowered, -1, -2, -3).otherwise(F.shiftrightunsigned(F.xxhash64(lowered), 1))
+    return _by_type(token, lowered, _NUMBER_CODE, _UNIT_CODE, _NAME_CODE).otherwise(_word_code(lowered))
+
+
+def _word_code(lowered: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(lowered), 1)
 
 
 def _templated(texts: DataFrame) -> DataFrame:
-    """Replaces ``text`` by its ``tokens`` in lower case and its ``template``, which has a code for each token."""
+    """Replaces ``text`` by its ``tokens`` in lower case, its ``template`` of a code for each, and that ``folded``."""
     split = texts.withColumn("written", tokens(F.col("text")))
     lowered = split.withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
-    return lowered.withColumn("template", F.zip_with("written", "tokens", _code)).drop("text", "written")
+    coded = lowered.withColumn("template", F.zip_with("written", "tokens", _code)).drop("text", "written")
+    return coded.withColumn("folded", F.filter("template", lambda code, place: ~_continues_a_run(code, place)))
+
+
+def _continues_a_run(code: Column, place: Column) -> Column:
+    return ((code < 0) & (code == F.get("template", place - 1))).eqNullSafe(True)
+
+
+def _run_bounds() -> Column:
+    """The token at which each code of the folded template starts, followed by where the last one ends."""
+    places = F.sequence(F.lit(0), F.size("template"))
+    return F.filter(places, lambda place: ~_continues_a_run(F.get("template", place), place))
+
+
+def _in_window(name: str) -> Column:
+    return F.slice(name, F.col("start") + 1, F.col("width"))
 
 
-def _windows(templated: DataFrame) -> DataFrame:
-    """One row per run of ``width`` tokens: its ``start``, the hash ``window`` of its template, and the ``run``."""
-    extent = F.col("start") + 1, F.col("width")
+def _has_wording(name: str) -> Column:
+    return (F.get(name, "start") >= 0) | (F.array_max(_in_window(name)) >= 0)
+
+
+def _plain_window() -> Column:
+    by_template = F.when(_has_wording("template"), F.xxhash64(_in_window("template")))
+    return by_template.otherwise(F.xxhash64(_in_window("tokens")))
+
+
+def _folded_window() -> Column:
+    fits = F.col("start") + F.col("width") <= F.size("folded")
+    return F.when(fits & _has_wording("folded"), F.xxhash64(F.lit("folded"), _in_window("folded")))
+
+
+def _windows(templated: DataFrame, hashes: Column) -> DataFrame:
+    """For every run of ``width`` codes, its ``start`` and each of its ``hashes`` as ``window``."""
     starts = templated.withColumn("start", positions(F.size("template") - F.col("width") + 1))
-    template, run = F.slice("template", *extent), F.slice("tokens", *extent)
-    has_no_wording = (F.get("template", "start") < 0) & (F.array_max(template) < 0)
-    window = F.when(has_no_wording, F.xxhash64(run)).otherwise(F.xxhash64(template))
-    # Within one projection, Spark cuts out the tokens only of the few windows that need them.
-    return starts.withColumns({"window": window, "run": run})
+    return starts.withColumn("window", F.explode(hashes)).where("window IS NOT NULL")
 
 
 def _join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -172,50 +207,65 @@ def _join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def _items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """Every item as it is written, and once more in lower case, where it ``is_lowered`` and shows no names."""
+    """Every ``form`` of every item: token by token, folded, and folded in lower case, where it shows no names."""
     items = benchmark.select("item_id", whole_text()).distinct().withColumn("wording", F.xxhash64("text"))
     spellings = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("is_lowered", "text")
     spelled = items.select("item_id", "wording", spellings).withColumn("is_lowered", F.col("is_lowered") > 0)
-    sized = _templated(spelled).withColumn("item_length", F.size("tokens"))
-    return sized.where(F.col("item_length") >= rules.min_item_tokens)
+    forms = _templated(spelled).withColumn("is_folded", F.explode(F.lit([False, True])))
+    sized = forms.withColumns(
+        {
+            "form": F.xxhash64("wording", "is_folded", F.expr("is_folded AND is_lowered")),
+            "item_length": F.size("tokens"),
+            "extent": F.size(_codes()),
+        }
+    )
+    return sized.where(F.col("extent") >= rules.min_item_tokens)
+
+
+def _codes() -> Column:
+    return F.when(F.col("is_folded"), F.col("folded")).otherwise(F.col("template"))
 
 
 def _item_windows(items: DataFrame, rules: MatchRules) -> DataFrame:
     """The windows of every item. A copy in title case shows nothing but names, so they are also indexed by value."""
-    windows = _windows(items.withColumn("width", F.least("item_length", F.lit(rules.window))))
-    return windows.select(
-        F.explode(F.array("window", F.xxhash64("run"))).alias("window"),
-        "width",
-        "wording",
-        F.col("item_length").alias("extent"),
-        F.col("start").alias("item_start"),
-    ).distinct()
+    plain = F.array(_plain_window(), F.xxhash64(_in_window("tokens")))
+    hashes = F.when(F.col("is_folded"), F.array(_folded_window())).otherwise(plain)
+    windows = _windows(items.withColumn("width", F.least("extent", F.lit(rules.window))), hashes)
+    return windows.selectExpr("window", "width", "form", "is_folded", "extent", "start AS item_start").distinct()
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """For each text with a match, its ``alignments``: an item's ``wording``, its ``extent`` and its ``offset``."""
-    offset = (F.col("start") - F.col("item_start")).alias("offset")
-    return matches.groupBy("row_key").agg(F.collect_set(F.struct("wording", "extent", offset)).alias("alignments"))
+    """For each text with a match, its ``alignments``: the ``form`` of an item and its ``offset``, counted in codes."""
+    alignment = F.struct("form", "is_folded", "extent", (F.col("start") - F.col("item_start")).alias("offset"))
+    return matches.groupBy("row_key").agg(F.collect_set(alignment).alias("alignments"))
 
 
 def _passages(texts: DataFrame, alignments: DataFrame) -> DataFrame:
-    """For each alignment, the part of the text that lies opposite the item. Only aligned texts are split again."""
-    aligned = _templated(_join(texts, materialize(alignments), "row_key")).select("*", F.inline("alignments"))
-    extent = F.greatest("offset", F.lit(0)) + 1, F.col("extent")
-    parts = [F.slice(name, *extent).alias(name) for name in ("tokens", "template")]
-    return aligned.select("row_key", "wording", "offset", *parts)
+    """For each alignment, the ``codes`` of the text that lie opposite the item, their ``bounds`` and their ``tokens``.
+
+    Only aligned texts are split again.
+    """
+    aligned = _templated(_join(texts, materialize(alignments), "row_key")).withColumn("bounds", _run_bounds())
+    first, extent = F.greatest("offset", F.lit(0)), F.col("extent")
+    of_tokens = F.sequence(first, F.least(first + extent, F.size("tokens")))
+    bounds = F.when(F.col("is_folded"), F.slice("bounds", first + 1, extent + 1)).otherwise(of_tokens)
+    bounded = aligned.select("*", F.inline("alignments")).withColumn("bounds", bounds)
+    start, end = F.element_at("bounds", 1), F.element_at("bounds", -1)
+    parts = {"codes": F.slice(_codes(), first + 1, extent), "tokens": F.slice("tokens", start + 1, end - start)}
+    return bounded.withColumns(parts).select("row_key", "form", "offset", "bounds", *parts)
 
 
 def _originals(items: DataFrame) -> DataFrame:
     """What passages are compared with."""
-    return items.where("NOT is_lowered").selectExpr(
-        "item_id", "wording", "item_length", "tokens AS item_tokens", "template AS item_template"
-    )
+    bounds = F.when(F.col("is_folded"), _run_bounds()).otherwise(F.sequence(F.lit(0), "item_length"))
+    parts = {"item_codes": _codes(), "item_bounds": bounds, "item_tokens": F.col("tokens")}
+    forms = items.where("is_folded OR NOT is_lowered").withColumns(parts)
+    return forms.select("form", "item_id", "wording", "item_length", "is_folded", "is_lowered", *parts)
 
 
 def _covered(agrees: Callable[[Column], Column], window: int) -> Column:
-    """The places of the item's template that lie in a stretch of a window or more, all of which ``agrees``."""
-    length = F.size("item_template")
+    """The places of the item's codes that lie in a stretch of a window or more, all of which ``agrees``."""
+    length = F.size("item_codes")
     gaps = F.filter(F.sequence(F.lit(-1), length), lambda place: ~agrees(place).eqNullSafe(True))
 
     def between(gap: Column, next_gap: Column) -> Column:
@@ -226,24 +276,38 @@ def _covered(agrees: Callable[[Column], Column], window: int) -> Column:
 
 
 def _compared(passages: DataFrame, rules: MatchRules) -> DataFrame:
-    """The span and the ``pairs`` of tokens in which each passage agrees with its item."""
-    lead = F.least("offset", F.lit(0))
+    """The span and the ``pairs`` of tokens in which a passage agrees with its item, and its ``offset`` in tokens."""
+    lead, origin = F.least("offset", F.lit(0)), F.get("bounds", 0)
 
-    def same(name: str, place: Column) -> Column:
-        return F.get(f"item_{name}", place) == F.get(name, place + lead)
+    def asked(run: Column) -> Column:
+        start, end = F.get("item_bounds", run), F.get("item_bounds", run + 1)
+        return F.slice("item_tokens", start + 1, end - start)
 
-    verbatim = _covered(lambda place: same("tokens", place), rules.window)
-    covered = _covered(lambda place: same("template", place) | same("tokens", place), rules.window)
-    places = passages.withColumn("verbatim_tokens", F.size(verbatim)).withColumn("place", F.explode(covered))
+    def found(run: Column) -> Column:
+        start, end = F.get("bounds", run + lead), F.get("bounds", run + lead + 1)
+        return F.slice("tokens", start - origin + 1, end - start)
+
+    def is_same(run: Column) -> Column:
+        return asked(run) == found(run)
+
+    def is_alike(run: Column) -> Column:
+        return (F.get("item_codes", run) == F.get("codes", run + lead)) | is_same(run)
+
+    # A passage that shows names must answer for them, which it need not before an item in lower case.
+    comparable = passages.where(~(F.col("is_lowered") & F.array_contains("codes", _NAME_CODE)))
+    counted = comparable.withColumn("verbatim_tokens", F.size(_covered(is_same, rules.window)))
+    runs = counted.withColumn("run", F.explode(_covered(is_alike, rules.window)))
+    filled = runs.withColumns({"asked_run": asked(F.col("run")), "found_run": found(F.col("run"))})
+    words = filled.select("*", F.posexplode("asked_run").alias("rank", "asked")).withColumn("partner", _partner())
     pair = F.struct(
-        "place",
-        F.get("item_tokens", "place").alias("asked"),
-        F.get("tokens", F.col("place") + lead).alias("found"),
-        (F.get("item_template", "place") < 0).alias("is_slot"),
+        (F.get("item_bounds", "run") + F.col("rank")).alias("place"),
+        "asked",
+        F.get("found_run", "partner").alias("found"),
+        (F.get("item_codes", "run") < 0).alias("is_slot"),
     )
-    position = F.col("offset") + F.col("place")
-    paired = places.withColumns({"pair": pair, "position": position})
-    return paired.groupBy(*_TEXT_AND_ITEM, "offset").agg(
+    paired = words.withColumns({"pair": pair, "position": F.get("bounds", F.col("run") + lead) + F.col("partner")})
+    return paired.groupBy(*_TEXT_AND_ITEM, "form", "is_folded", F.col("offset").alias("code_offset")).agg(
+        F.min(F.col("position") - F.col("pair.place")).alias("offset"),
         F.min("position").alias("token_start"),
         (F.max("position") + 1).alias("token_end"),
         F.max("verbatim_tokens").alias("verbatim_tokens"),
@@ -251,20 +315,40 @@ def _compared(passages: DataFrame, rules: MatchRules) -> DataFrame:
     )
 
 
+def _partner() -> Column:
+    """Which token of ``found_run`` stands for ``asked``, the token at ``rank`` in ``asked_run``.
+
+    In runs of unequal length, a token that was kept stands for itself. The others share out the new tokens in order,
+    and each is paired with the last of its share.
+    """
+    asked, found_run = F.col("asked"), F.col("found_run")
+    gone, new = F.array_except("asked_run", found_run), F.array_except(found_run, "asked_run")
+    share = F.ceil(F.try_divide(F.array_position(gone, asked) * F.size(new), F.size(gone))).cast("int")
+    replacement = F.coalesce(F.get(new, share - 1), F.element_at(found_run, -1))
+    token = F.when(F.array_contains(found_run, asked), asked).otherwise(replacement)
+    in_step = F.when(F.size("asked_run") == F.size(found_run), F.col("rank"))
+    return in_step.otherwise(F.array_position(found_run, token).cast("int") - 1)
+
+
 def _chains(alignments: DataFrame, max_shift: int) -> DataFrame:
     """The span and the ``pairs`` of each run of alignments at nearby offsets, and whether any of them ``is_leak``.
 
     A token of the item that several alignments cover is paired with itself if possible, and else with the last word.
+    Folded alignments blur the ends of a copy, and describe only the leaks that no other alignment shows.
     """
     by_offset = Window.partitionBy(*_TEXT_AND_ITEM).orderBy("offset")
-    spaced = alignments.withColumn("is_apart", F.col("offset") - F.lag("offset").over(by_offset) > max_shift)
-    paired = spaced.withColumn("chain", F.count_if("is_apart").over(by_offset)).withColumn("pair", F.explode("pairs"))
+    links = alignments.where("is_leak OR NOT is_folded")
+    spaced = links.withColumn("is_apart", F.col("offset") - F.lag("offset").over(by_offset) > max_shift)
+    chained = spaced.withColumn("chain", F.count_if("is_apart").over(by_offset))
+    is_shown = F.bool_or(F.expr("is_leak AND NOT is_folded")).over(Window.partitionBy(*_TEXT_AND_ITEM, "chain"))
+    needed = chained.withColumn("is_shown", is_shown).where("NOT (is_folded AND is_shown)")
+    paired = needed.withColumn("pair", F.explode("pairs"))
     findings = [
         F.min("token_start").alias("token_start"),
         F.max("token_end").alias("token_end"),
         F.bool_or("is_leak").alias("is_leak"),
     ]
-    best = F.max_by("pair", F.struct(F.expr("pair.asked = pair.found"), "offset", "pair.is_slot")).alias("pair")
+    best = F.max_by("pair", F.struct(F.expr("pair.asked = pair.found"), "is_folded", "offset", "pair")).alias("pair")
     places = paired.groupBy(*_TEXT_AND_ITEM, "chain", "pair.place").agg(*findings, best)
     return places.groupBy(*_TEXT_AND_ITEM, "chain").agg(*findings, F.collect_list("pair").alias("pairs"))
 
@@ -300,9 +384,15 @@ def _is_recognisable(rules: MatchRules) -> Column:
     )
 
 
+def _is_faithful(rules: MatchRules) -> Column:
+    return _is_recognisable(rules) & (F.col("slot_consistency") >= rules.min_consistency)
+
+
 def _is_reworded(rules: MatchRules) -> Column:
-    return (
-        (F.col("matched_tokens") >= _enough_tokens(rules))
-        & _is_recognisable(rules)
-        & (F.col("slot_consistency") >= rules.min_consistency)
-    )
+    return (F.col("matched_tokens") >= _enough_tokens(rules)) & _is_faithful(rules)
+
+
+def _is_shortened(rules: MatchRules) -> Column:
+    """Whether all of an item is there, in fewer tokens than enough because its values have become shorter."""
+    is_long = F.col("matched_tokens") >= (1 - rules.max_changed_share) * _enough_tokens(rules)
+    return _is_whole() & is_long & _is_faithful(rules)

@@ -127,6 +127,21 @@ def test_a_question_is_known_by_its_wording_however_many_values_change(spark):
     assert leaks_of(spark, "What is the median of 3, 7, 9, 12, 15, 18, 21, 30?", texts, "changed_slots") == [(0, 8)]
 
 
+def test_values_of_another_length_do_not_hide_a_short_question(spark):
+    question = "{0} has {3} apples and gives {4} to {1}. How many apples does {2} have left?"
+    item = question.format("Mira", "Tom", "Mira", 12, 5)
+    texts = [
+        question.format("Mira", "Tom", "Mira", 12, "twenty-one"),
+        question.format("Mira", "Tom", "Mira", 12, "twenty-one").lower(),
+        question.format("Ines Marie", "Olek Brandt", "Ines Marie", "two thousand five hundred ten", "twenty-one"),
+        question.format("Ines Marie", "Olek Brandt", "Tomas Vik", 12, "twenty-one"),
+    ]
+    found = leaks_of(spark, item, texts, "matched_tokens", "changed_slots", "slot_consistency")
+    assert found == [(0, 16, 1, 1.0), (1, 16, 1, 1.0), (2, 16, 5, 1.0)]
+    texts = ["Tom buys 7 pears and eats 2 of them", "Tom buys 7 pears and eats 2 of those"]
+    assert leaks_of(spark, "Ana Sol buys forty two pears and eats twenty one of them", texts) == [(0,)]
+
+
 def test_rows_that_share_an_id_do_not_meet_in_one_task(spark, benchmark):
     assert splits_a_hot_id(spark, lambda docs: flag_contaminated(docs, benchmark), SHORT)
 
