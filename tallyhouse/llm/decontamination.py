@@ -9,6 +9,8 @@ A value of more or fewer words than the original shifts all that follows. Templa
 compared folded, with each run of placeholders of one type as one slot. Alignments at nearby offsets are judged together
 as well, which bridges a few other words that were put in or left out.
 
+A word that gains or loses a capital changes the template, so windows are also joined with their names spelled out.
+
 A window of nothing but placeholders has no wording to recognise, and is joined on its values instead. Otherwise every
 table of numbers in the corpus would meet every list of numbers in the benchmark, at every offset. Once any window has
 aligned the item, such a list is compared by its template like the rest.
@@ -41,7 +43,13 @@ UNITS = (
     *"mm cm m km ft yd mg g kg oz lb lbs ml l sec min hr hrs mph kph kw kwh usd eur gbp % ° $ € £ ¥ ₹".split(),
 )
 
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%°$€£¥₹]"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words. Ranges are faster than script names.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3005}-\x{312F}\x{31F0}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_WORD = r"[a-z[\p{L}\p{M}&&[^" + _UNSPACED + "]]]+"
+_TOKEN = _WORD + r"|\p{L}\p{M}*|[0-9]+(?:[.,][0-9]+){0,8}|[%°$€£¥₹]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
 _NUMBER_CODE, _UNIT_CODE, _NAME_CODE = -1, -2, -3
@@ -62,7 +70,7 @@ class MatchRules:
 
     Alignments whose offsets are up to ``max_shift`` tokens apart form a chain, which counts if it meets these rules as
     a whole or one of them does. Items of under ``min_item_tokens`` tokens would match innocent texts everywhere, and
-    match nothing.
+    match only a text that has the same tokens and no others.
     """
 
     window: int = 8
@@ -79,7 +87,10 @@ class MatchRules:
 
 
 def tokens(text: Column) -> Column:
-    """The words, numbers and unit signs of a text. Punctuation and spacing are dropped."""
+    """The words, numbers and unit signs of a text. Punctuation and spacing are dropped.
+
+    In scripts that are written without spaces, each character is a token.
+    """
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
@@ -99,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     index = materialize(_item_windows(items, rules))
     widths = sorted(row[0] for row in index.select("width").distinct().collect()) or [rules.window]
     texts = docs.select(row_key(), whole_text())
-    hashes = F.array(_plain_window(), _folded_window())
+    hashes = F.array(*_plain_windows(rules), _folded_window())
     windows = _windows(_templated(texts).withColumn("width", F.explode(F.lit(widths))), hashes)
     matches = _join(windows.select("row_key", "start", "window"), index, "window")
     passages = _join(_passages(texts, _alignments(matches)), _originals(items), "form")
@@ -158,11 +169,19 @@ def _word_code(lowered: Column) -> Column:
 
 
 def _templated(texts: DataFrame) -> DataFrame:
-    """Replaces ``text`` by its ``tokens`` in lower case, its ``template`` of a code for each, and that ``folded``."""
+    """Replaces ``text`` by its ``tokens`` in lower case and its ``template``, which has a code for each token.
+
+    The template also comes ``folded``, and ``caseless``: with names coded like any other word.
+    """
     split = texts.withColumn("written", tokens(F.col("text")))
     lowered = split.withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
     coded = lowered.withColumn("template", F.zip_with("written", "tokens", _code)).drop("text", "written")
-    return coded.withColumn("folded", F.filter("template", lambda code, place: ~_continues_a_run(code, place)))
+    folded = F.filter("template", lambda code, place: ~_continues_a_run(code, place))
+    return coded.withColumns({"folded": folded, "caseless": F.zip_with("template", "tokens", _caseless_code)})
+
+
+def _caseless_code(code: Column, lowered: Column) -> Column:
+    return F.when(code == _NAME_CODE, _word_code(lowered)).otherwise(code)
 
 
 def _continues_a_run(code: Column, place: Column) -> Column:
@@ -183,9 +202,19 @@ def _has_wording(name: str) -> Column:
     return (F.get(name, "start") >= 0) | (F.array_max(_in_window(name)) >= 0)
 
 
-def _plain_window() -> Column:
-    by_template = F.when(_has_wording("template"), F.xxhash64(_in_window("template")))
-    return by_template.otherwise(F.xxhash64(_in_window("tokens")))
+def _plain_windows(rules: MatchRules) -> list[Column]:
+    """The hash of a window whatever its case and, if it has both names and wording, that of its template.
+
+    A very short text is hashed whole instead, and so meets only its equals.
+    """
+    is_short = F.size("tokens") < rules.min_item_tokens
+    caseless = (
+        F.when(is_short, F.xxhash64(F.lit("whole text"), "tokens"))
+        .when(_has_wording("caseless"), F.xxhash64(_in_window("caseless")))
+        .otherwise(F.xxhash64(_in_window("tokens")))
+    )
+    has_both = F.array_contains(_in_window("template"), _NAME_CODE) & _has_wording("template")
+    return [caseless, F.when(~is_short & has_both, F.xxhash64(_in_window("template")))]
 
 
 def _folded_window() -> Column:
@@ -212,14 +241,14 @@ def _items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     spellings = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("is_lowered", "text")
     spelled = items.select("item_id", "wording", spellings).withColumn("is_lowered", F.col("is_lowered") > 0)
     forms = _templated(spelled).withColumn("is_folded", F.explode(F.lit([False, True])))
-    sized = forms.withColumns(
+    sized = forms.where("is_folded OR NOT is_lowered").withColumns(
         {
-            "form": F.xxhash64("wording", "is_folded", F.expr("is_folded AND is_lowered")),
+            "form": F.xxhash64("wording", "is_folded", "is_lowered"),
             "item_length": F.size("tokens"),
             "extent": F.size(_codes()),
         }
     )
-    return sized.where(F.col("extent") >= rules.min_item_tokens)
+    return sized.where(F.col("extent") >= F.when(F.col("is_folded"), rules.min_item_tokens).otherwise(1))
 
 
 def _codes() -> Column:
@@ -227,9 +256,8 @@ def _codes() -> Column:
 
 
 def _item_windows(items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of every item. A copy in title case shows nothing but names, so they are also indexed by value."""
-    plain = F.array(_plain_window(), F.xxhash64(_in_window("tokens")))
-    hashes = F.when(F.col("is_folded"), F.array(_folded_window())).otherwise(plain)
+    """The windows of every form of every item."""
+    hashes = F.when(F.col("is_folded"), F.array(_folded_window())).otherwise(F.array(*_plain_windows(rules)))
     windows = _windows(items.withColumn("width", F.least("extent", F.lit(rules.window))), hashes)
     return windows.selectExpr("window", "width", "form", "is_folded", "extent", "start AS item_start").distinct()
 
@@ -259,7 +287,7 @@ def _originals(items: DataFrame) -> DataFrame:
     """What passages are compared with."""
     bounds = F.when(F.col("is_folded"), _run_bounds()).otherwise(F.sequence(F.lit(0), "item_length"))
     parts = {"item_codes": _codes(), "item_bounds": bounds, "item_tokens": F.col("tokens")}
-    forms = items.where("is_folded OR NOT is_lowered").withColumns(parts)
+    forms = items.withColumns(parts)
     return forms.select("form", "item_id", "wording", "item_length", "is_folded", "is_lowered", *parts)
 
 

@@ -142,6 +142,22 @@ def test_values_of_another_length_do_not_hide_a_short_question(spark):
     assert leaks_of(spark, "Ana Sol buys forty two pears and eats twenty one of them", texts) == [(0,)]
 
 
+def test_a_capital_more_or_less_does_not_hide_a_short_question(spark):
+    assert leaks_of(spark, SHORT, ["Which gas do green plants absorb?", "Which gas do green Cars absorb?"]) == [(0,)]
+    assert leaks_of(spark, "how far does Mira walk in 5 days", ["How far does mira walk in 9 days?"]) == [(0,)]
+
+
+def test_a_question_in_a_script_without_spaces_is_caught_within_a_sentence(spark):
+    item = "小明有十二个苹果，给了小红五个，还剩几个？"
+    texts = [f"老师问道{item}", "小明有十二个朋友，他们都住在河边。"]
+    assert leaks_of(spark, item, texts, "matched_tokens") == [(0, 18)]
+
+
+def test_a_very_short_item_matches_only_a_text_that_says_nothing_else(spark, benchmark):
+    docs = documents(spark, ["Yes, it is.", "yes it is not", "yes it", f"yes it is {prose(1)}"])
+    assert rows_of(flag_contaminated(docs, benchmark).where("contaminated"), "doc_id", "item_id") == [(0, 3)]
+
+
 def test_rows_that_share_an_id_do_not_meet_in_one_task(spark, benchmark):
     assert splits_a_hot_id(spark, lambda docs: flag_contaminated(docs, benchmark), SHORT)
 
