@@ -7,7 +7,8 @@ result.
 """
 
 import argparse
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallyhouse.llm.compression_classifier import fit_quality_model, keep_good
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.language_id import fit_language_model, keep_identified
-from tallyhouse.llm.packing import cut_pieces, pack_pieces
+from tallyhouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tallyhouse.llm.queries import packing_encoder
 from tallyhouse.llm.tables import read_table
 from tallyhouse.scratch import materialize, staged
@@ -58,27 +59,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``.
+@contextmanager
+def _after_stages(spark: SparkSession, sf_dir: str, stages: list[tuple]) -> Iterator[DataFrame]:
+    """What ``stages`` make of ``documents``, readable inside the ``with`` block.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor never costs more than part
     of one stage. A stage's table is released as soon as the next one is complete.
     """
     docs = read_table(spark, sf_dir, "documents")
     with ExitStack() as latest:
-        for _, stage in STAGES:
+        for _, stage in stages:
             with latest.pop_all():
                 docs = latest.enter_context(staged(stage(spark, docs, sf_dir)))
-        return materialize(docs)
+        yield docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, which gives the packing plan of :func:`pack_sequences`."""
+    with _after_stages(spark, sf_dir, STAGES) as plan:
+        return materialize(plan)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Pack the kept documents with their token ids, and write the rows of ``assemble_sequences`` to a new folder."""
+    with _after_stages(spark, sf_dir, STAGES[:-1]) as kept:
+        assemble_sequences(pack_pieces(cut_pieces(kept, packing_encoder()))).write.parquet(output)
 
 
 def main() -> None:
-    """Run the pipeline over a folder of corpus tables, and write where each kept document goes."""
+    """Run the pipeline over a folder of corpus tables, and write the training sequences with their token ids."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
     parser.add_argument("output", help="a new Parquet folder")
     args = parser.parse_args()
-    run(build_session(), args.data_dir).write.parquet(args.output)
+    write_sequences(build_session(), args.data_dir, args.output)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,10 @@
+from itertools import pairwise
+
 import pytest
 
 import corpus_pipeline
+from tallyhouse.llm.packing import SEQUENCE_TOKENS, cut_pieces
+from tallyhouse.llm.queries import packing_encoder
 from tallyhouse.llm.tables import read_table
 from tallyhouse.scratch import materialize, shared_folder, small_frame
 from tallyhouse.sources import filesystem
@@ -62,5 +66,18 @@ def test_each_stage_drops_only_its_own_cases_and_copes_with_odd_rows(spark, tmp_
     assert pack(spark, docs, folder).where("piece = 0").count() == docs.count()
 
 
+def test_the_job_writes_sequences_that_hold_every_id_of_the_kept_documents(spark, tmp_path, planted, monkeypatch):
+    folder = write_corpus(spark, str(tmp_path), [(2, prose(2), "aa"), (4, prose(4), "aa"), *planted])
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{folder}/sequences"])
+    corpus_pipeline.main()
+    written = []
+    for sequence in spark.read.parquet(f"{folder}/sequences").collect():
+        assert len(sequence.ids) <= 4 * SEQUENCE_TOKENS
+        cuts = pairwise([*(4 * offset for offset in sequence.offsets), len(sequence.ids)])
+        written += zip(sequence.doc_ids, (sequence.ids[start:end] for start, end in cuts), strict=True)
+    kept = read_table(spark, folder, "documents").where(f"doc_id IN (2, 4, {LONG})")
+    assert sorted(written) == sorted(rows_of(cut_pieces(kept, packing_encoder()), "doc_id", "ids"))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, str(tmp_path), [])).count() == 0
