@@ -139,12 +139,16 @@ def _bands_and_scans(catalogue: DataFrame, banding: Banding) -> tuple[int, int]:
     sizes = catalogue.select(F.size(_shingles("words")).alias("shingles"), F.size("words").alias("words")).collect()
     if not all(size.shingles for size in sizes):
         raise ValueError("every template needs at least two words")
-    bands = max(banding.bands(size.shingles) for size in sizes)
+    bands = max((banding.bands(size.shingles) for size in sizes if size.shingles > 1), default=1)
     return bands, math.ceil(bands * sum(size.words for size in sizes) / INDEX_ROWS_PER_SCAN)
 
 
 def _banded_windows(texts: DataFrame, starts: Column, banding: Banding, bands: int) -> DataFrame:
-    """One row per window and band, with its ``start``, shingle hashes ``s0``, ``s1``, ..., ``band`` and ``bucket``."""
+    """One row per window and band, with its ``start``, shingle hashes ``s0``, ``s1``, ..., ``band`` and ``bucket``.
+
+    Each shingle before the next window is also a bucket, in a negative band. That finds every template of two words,
+    for which MinHash would need four times as many bands.
+    """
     words = F.col("words")
     # A window that runs past the end repeats the last shingle, which leaves its set as it is.
     places = [F.least(F.col("start") + shift, F.size(words) - 2) for shift in range(banding.window)]
@@ -152,14 +156,17 @@ def _banded_windows(texts: DataFrame, starts: Column, banding: Banding, bands: i
     windows = texts.withColumn("start", starts).withColumns(hashes)
     functions = [F.col("band") * banding.rows + row for row in range(banding.rows)]
     minima = [F.least(F.lit(2**63 - 1), *[F.xxhash64(name, function) for name in hashes]) for function in functions]
-    banded = windows.withColumn("band", F.explode(F.lit(list(range(bands)))))
-    return banded.withColumn("bucket", F.xxhash64(*minima))
+    banded = windows.withColumn("band", F.explode(F.lit(list(range(-banding.stride, bands)))))
+    singles = [F.when(F.col("band") == -1 - shift, F.col(f"s{shift}")) for shift in range(banding.stride)]
+    return banded.withColumn("bucket", F.coalesce(*singles, F.xxhash64(*minima)))
 
 
 def _index(catalogue: DataFrame, banding: Banding, bands: int) -> DataFrame:
     """The ``bucket`` of each band of the window at every word of every template, and its shingles ``t0``, ..."""
     every_start = positions(F.greatest(F.size("words") - banding.window, F.lit(1)))
-    return _banded_windows(catalogue, every_start, banding, bands).select(
+    is_used = F.when(F.size("words") == 2, F.col("band") == -1).otherwise(F.col("band") >= 0)
+    buckets = _banded_windows(catalogue, every_start, banding, bands).where(is_used)
+    return buckets.select(
         "bucket",
         "template",
         F.col("start").alias("template_start"),
@@ -177,7 +184,7 @@ def _retrieve(texts: DataFrame, index: DataFrame, banding: Banding, bands: int)
     shared = sum(shingle.isin(theirs).cast("int") for shingle in own)
     is_close = shared >= F.least(F.lit(banding.intact_run), F.col("template_words") - 1)
     # Equal windows collide in every band, and one of those collisions is enough.
-    is_new = (F.col("band") == 0) | (F.xxhash64(*own) != F.xxhash64(*theirs))
+    is_new = (F.col("band") <= 0) | (F.xxhash64(*own) != F.xxhash64(*theirs))
     slack = (F.col("template_words") / 4).cast("int") + 1
     origin = F.greatest(F.col("start") - F.col("template_start") - slack, F.lit(0))
     surroundings = F.slice("words", origin + 1, F.col("template_words") + 2 * slack)

@@ -28,6 +28,13 @@ def _gnu(short: str, name: str, version: str) -> list[Template]:
         "copyleft",
         f"GNU {name} Public License, version {version}",
         f"GNU {name} Public License as published by the Free Software Foundation, either version {version}",
+        f"GNU {name} Public License v{version}",
+        f"GNU {name} Public License {float(version)}",
+        f"{short} version {version}",
+        f"{short} v{version}",
+        f"{short}-{float(version)}",
+        f"{short}v{version} License",
+        *(f"{before} {short}v{version}" for before in ("GNU", "under", "the", "License:")),
     )
 
 
@@ -46,7 +53,7 @@ def _creative_commons(code: str, name: str, category: str) -> list[Template]:
     ]
 
 
-# The names of public licences and the opening words of their standard notices.
+# The names of public licences, their usual short forms, and the opening words of their standard notices.
 DEFAULT_TEMPLATES = (
     Template("All-Rights-Reserved", "reserved", "reserved", "All rights reserved"),
     *_wordings(
@@ -54,16 +61,37 @@ DEFAULT_TEMPLATES = (
         "MIT",
         "permissive",
         "under the MIT License",
+        "MIT License",
+        "MIT Licence",
+        "MIT-licensed",
+        "License: MIT",
+        "licensed under MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    *_wordings("Apache-2.0", "Apache", "permissive", "Apache License, Version 2.0", "apache.org/licenses/LICENSE-2.0"),
+    *_wordings(
+        "Apache-2.0",
+        "Apache",
+        "permissive",
+        "Apache License, Version 2.0",
+        "apache.org/licenses/LICENSE-2.0",
+        "Apache License 2.0",
+        "Apache License v2",
+        "Apache Software License 2.0",
+        "Apache Software License, Version 2.0",
+        "Apache 2.0 License",
+        "License: Apache-2.0",
+        "licensed under Apache 2.0",
+    ),
     *_wordings(
         "BSD-2-Clause",
         "BSD",
         "permissive",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        "BSD 2-Clause",
+        "2-Clause BSD",
+        "Simplified BSD License",
     ),
     *_wordings(
         "BSD-3-Clause",
@@ -71,6 +99,9 @@ DEFAULT_TEMPLATES = (
         "permissive",
         "nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission",
+        "BSD 3-Clause",
+        "3-Clause BSD",
+        "New BSD License",
     ),
     *_wordings(
         "ISC",
@@ -78,8 +109,19 @@ DEFAULT_TEMPLATES = (
         "permissive",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
+        "ISC License",
+        "License: ISC",
+    ),
+    *_wordings(
+        "MPL-2.0",
+        "MPL",
+        "copyleft",
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+        "Mozilla Public License 2.0",
+        "Mozilla Public License v2",
+        "MPL 2.0",
     ),
-    *_wordings("MPL-2.0", "MPL", "copyleft", "Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
     *_gnu("GPL", "General", "2"),
     *_gnu("GPL", "General", "3"),
     *_gnu("LGPL", "Lesser General", "2.1"),
@@ -97,5 +139,6 @@ DEFAULT_TEMPLATES = (
         "Unlicense",
         "public_domain",
         "This is free and unencumbered software released into the public domain",
+        "The Unlicense",
     ),
 )

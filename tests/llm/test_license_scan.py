@@ -28,6 +28,25 @@ def test_every_template_is_found_as_its_own_licence_wherever_it_stands(spark):
     assert found == [(number, template.license, 1.0) for number, (template, _) in enumerate(cases)]
 
 
+def test_usual_short_notices_are_found(spark):
+    # The projects and holders in these notices are made up for the test.
+    notices = [
+        ("Pearcart is available under Apache License 2.0", "Apache-2.0"),
+        ("The MIT License (MIT)", "MIT"),
+        ("MIT license, 2021 Mira Sol", "MIT"),
+        ("GNU General Public License v3.0", "GPL-3.0"),
+        ("GNU Lesser General Public License v2.1 only", "LGPL-2.1"),
+        ("GNU Affero General Public License v3.0", "AGPL-3.0"),
+        ("Pearcart is distributed under GPLv2", "GPL-2.0"),
+        ('BSD 3-Clause "New" or "Revised" License', "BSD-3-Clause"),
+        ("Mira went to MIT and has a license to fish", None),
+        ("an Apache 2.0 web server", None),
+    ]
+    cases = list(itertools.product(notices, [30, 31]))
+    docs = documents(spark, [f"{prose(1, before)} {text} {prose(2)}" for (text, _), before in cases])
+    assert rows_of(scan_licenses(docs), "doc_id", "licenses") == [(n, name) for n, ((_, name), _) in enumerate(cases)]
+
+
 def test_edited_notices_get_their_exact_containment(spark):
     notice = prose(5, 60, "bb")
     words = notice.split()
