@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import TRANSACTION_KEY
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators import joins
 from tallyhouse.scratch import materialize
 
 
@@ -84,7 +84,7 @@ def drop_repeats(records: DataFrame, repeats: DataFrame, key: Sequence[str] = TR
     """
     flags = [name for name in repeats.columns if name not in (*key, "first_seq", "copies")]
     return (
-        lookup_join(records, repeats, key, row_id="ingest_seq", how="left", rows_per_key="copies")
+        joins.sparse_lookup_join(records, repeats, key, row_id="ingest_seq", how="left", rows_per_key="copies")
         .where("first_seq IS NULL OR first_seq = ingest_seq")
         .fillna({"copies": 1, **dict.fromkeys(flags, False)})
         .drop("first_seq")

@@ -4,10 +4,13 @@ Keys compare as in a ``groupBy``: null equals null.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import materialize
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
 
@@ -16,6 +19,15 @@ _HASH_TABLE_BYTES = 64 * 1024 * 1024
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# A block of a key filter is a row of six 64-bit words. Six bits of a key's hash pick its bit in each word.
+_WORD_SHIFTS = {f"_word_{word}": 6 * word for word in range(6)}
+_BLOCK_SHIFT = 36
+_BLOCK_BYTES = 64
+_MIN_BLOCKS = 16_384
+# With so many keys in a block, about 0.5% of the absent keys pass; with the most, about a quarter.
+_KEYS_PER_BLOCK = 32
+_MAX_KEYS_PER_BLOCK = 100
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """About how much memory ``rows`` take, measured in one pass over them."""
@@ -44,6 +56,75 @@ def narrow_to_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     return with_keys_among(history, F.broadcast(keys), key) if is_small(keys) else history
 
 
+class KeyFilter:
+    """A Bloom filter of the rows of ``keys``, which sorts out other rows during their scan, without a shuffle.
+
+    At two bytes a key or less, it can be broadcast long after the keys themselves cannot. It never misses a key but
+    lets a few others pass, so an exact step must follow. It is built once, when it is first used.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+        self._hash = F.xxhash64(*keys.columns)
+
+    @property
+    def fits(self) -> bool:
+        """Whether the keys are few enough for a filter that can be broadcast. If not, every row passes."""
+        return self._block_count > 0
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """All ``rows`` that have one of the keys, and a few others."""
+        return self._probe(rows, "left_semi") if self.fits else rows
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that do not pass. None of them has one of the keys."""
+        return self._probe(rows, "left_anti") if self.fits else rows.limit(0)
+
+    @cached_property
+    def _block_count(self) -> int:
+        keys = self._keys.count()
+        blocks = min(max(keys // _KEYS_PER_BLOCK, _MIN_BLOCKS), BROADCAST_BYTES // _BLOCK_BYTES)
+        return blocks if keys <= blocks * _MAX_KEYS_PER_BLOCK else 0
+
+    @cached_property
+    def _block(self) -> Column:
+        return F.shiftrightunsigned(self._hash, _BLOCK_SHIFT) % self._block_count
+
+    @cached_property
+    def _bits(self) -> dict[str, Column]:
+        places = {word: F.shiftright(self._hash, by).bitwiseAND(63).cast("int") for word, by in _WORD_SHIFTS.items()}
+        return {word: F.call_function("shiftleft", F.lit(1).cast("long"), place) for word, place in places.items()}
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        words = [F.bit_or(bit).alias(word) for word, bit in self._bits.items()]
+        return materialize(self._keys.groupBy(self._block.alias("_block")).agg(*words))
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        _require_same_types(rows, self._keys, self._keys.columns)
+        passes = self._block == F.col("_block")
+        for word, bit in self._bits.items():
+            passes &= F.col(word).bitwiseAND(bit) != 0
+        return rows.join(F.broadcast(self._blocks), passes, how)
+
+
+def sparse_lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: Column | str,
+    how: str = "inner",
+    rows_per_key: str | None = None,
+) -> DataFrame:
+    """:func:`lookup_join` where few of the ``rows`` have a match. Hardly any of the others is shuffled."""
+    size = size_in_bytes(lookup)
+    if size <= BROADCAST_BYTES:
+        return lookup_join(rows, lookup, key, row_id, how, size)
+    wanted = KeyFilter(lookup.select(*key))
+    joined = lookup_join(wanted.passing(rows), lookup, key, row_id, how, size, rows_per_key)
+    return joined.unionByName(wanted.others(rows), allowMissingColumns=True) if how == "left" else joined
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -62,9 +143,7 @@ def lookup_join(
     caller that knows better may pass an upper bound in ``lookup_bytes``, and in ``rows_per_key`` the name of a lookup
     column that counts the rows of each key.
     """
-    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
-    if unlike := [name for name in key if row_types[name] != lookup_types[name]]:
-        raise TypeError(f"keys must have the same type on both sides to hash alike: {', '.join(unlike)}")
+    _require_same_types(rows, lookup, key)
     size = size_in_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(lookup), key, how)
@@ -82,6 +161,12 @@ def lookup_join(
     return _join(spread, repeated.hint(method), ["_salt", *key], how).drop("_salt")
 
 
+def _require_same_types(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> None:
+    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if unlike := [name for name in key if row_types[name] != lookup_types[name]]:
+        raise TypeError(f"keys must have the same type on both sides to hash alike: {', '.join(unlike)}")
+
+
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"{name} <=> {their_name}" for name, their_name in theirs.items()))

@@ -69,15 +69,17 @@ class Table:
     def keys_for(self, batch: DataFrame, key: Sequence[str], without: str = "") -> DataFrame:
         """At least those stored values of ``key`` that occur in ``batch``, found without shuffling the stored ones.
 
-        A small batch is broadcast over them. A large one is shuffled to meet a copy of them that is kept in buckets.
-        That copy cannot leave out a write, so the retry of a large batch that has been written gets all other keys.
+        A filter of the batch's keys is broadcast over them. A batch too large for that is shuffled to meet a copy of
+        them that is kept in buckets. That copy cannot leave out a write, so the retry of such a batch that has been
+        written gets all other keys.
         """
         writes = self._writes(without)
         stored = self._content(writes).select(*key)
         if stored.isEmpty():
             return stored
-        if joins.is_small(batch.select(*key)):
-            return joins.with_keys_among(stored, F.broadcast(batch.select(*key)), key)
+        wanted = joins.KeyFilter(batch.select(*[F.col(name).cast(self.spec.columns[name]) for name in key]))
+        if wanted.fits:
+            return wanted.passing(stored)
         if writes != self.folder.current():
             return stored
         self._update_buckets(key)
