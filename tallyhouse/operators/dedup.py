@@ -4,6 +4,7 @@ A result that is read once is best taken with one shuffle, by the ``first_`` fun
 outputs uses :func:`find_repeats` and :func:`drop_repeats` instead, which spare it a stored copy of the whole feed.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ from tallyhouse.domain import TRANSACTION_KEY
 from tallyhouse.operators import joins
 from tallyhouse.scratch import materialize
 
+ROWS_PER_TASK = 500_000
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Column | str | list[str] = "ingest_seq"
@@ -89,3 +92,34 @@ def drop_repeats(records: DataFrame, repeats: DataFrame, key: Sequence[str] = TR
         .fillna({"copies": 1, **dict.fromkeys(flags, False)})
         .drop("first_seq")
     )
+
+
+def later_copies(records: DataFrame) -> DataFrame:
+    """The records that deduplication drops, each with the other columns of the ``first`` record of its id.
+
+    Hardly any record is shuffled whole unless its id repeats. The copies of a very frequent id are dealt into slices,
+    each of which gets the first record too.
+    """
+    repeats = find_repeats(records)
+    (copies,) = repeats.selectExpr("coalesce(sum(copies), 0)").first()
+    # At most one row for every HOT_KEY_ROWS records.
+    hot = F.broadcast(repeats.where(F.col("copies") > joins.HOT_KEY_ROWS))
+    slices = F.coalesce(F.ceil(F.col("copies") / joins.HOT_KEY_ROWS), F.lit(1))
+    own_slice, every_slice = F.array(F.pmod(F.xxhash64("ingest_seq"), slices)), F.sequence(F.lit(0), slices - 1)
+    one_slice = Window.partitionBy(F.xxhash64("transaction_id"), "transaction_id", "_slice").orderBy("ingest_seq")
+    first = F.first(F.struct("ingest_seq", *_details(records)))
+    return (
+        joins.KeyFilter(repeats.select("transaction_id"))
+        .passing(records)
+        .join(hot, "transaction_id", "left")
+        .withColumn("_slice", F.explode(F.when(F.expr("ingest_seq = first_seq"), every_slice).otherwise(own_slice)))
+        .repartition(_tasks_for(copies, records), "transaction_id", "_slice")
+        .select(*records.columns, first.over(one_slice.rowsBetween(Window.unboundedPreceding, 0)).alias("first"))
+        .where("ingest_seq > first.ingest_seq")
+    )
+
+
+def _tasks_for(row_count: int, rows: DataFrame) -> int:
+    """Enough tasks for :data:`ROWS_PER_TASK` each, in whole waves over the cluster's cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(row_count / ROWS_PER_TASK / cores))

@@ -9,8 +9,8 @@ from tallyhouse.functions.numbers import exceeds_share, percent
 from tallyhouse.functions.text import differing_fields, upper_and_stripped
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import orphans
-from tallyhouse.operators.dedup import drop_repeats, find_repeats, first_positions
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.dedup import drop_repeats, find_repeats, first_positions, later_copies
+from tallyhouse.operators.joins import sparse_lookup_join
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.scratch import materialize
 
@@ -58,7 +58,7 @@ def reconcile_with_stored(records: DataFrame, stored: DataFrame, rules: Rules =
     """Compare each redelivered clean row with the stored one, which an insert-only load would leave as it is."""
     stored_values = stored.select("transaction_id", F.struct(*_COMPARED_FIELDS).alias("stored"))
     known = materialize(first_positions(records).join(stored_values, "transaction_id").drop("transaction_id"))
-    redelivered = cleaning.judge(lookup_join(records, known, ["ingest_seq"], row_id="ingest_seq"), rules)
+    redelivered = cleaning.judge(sparse_lookup_join(records, known, ["ingest_seq"], row_id="ingest_seq"), rules)
     pairs = cleaning.clean_rows(redelivered, "stored").withColumn("delivered", F.struct(*_COMPARED_FIELDS))
     differing = differing_fields(F.col("delivered"), F.col("stored"), _COMPARED_FIELDS)
     return pairs.withColumn("differing_columns", differing).selectExpr(
@@ -75,26 +75,22 @@ def _copies_of_repeated_ids(records: DataFrame) -> DataFrame:
     """All records of the non-null ids that occur more than once, each with the ``first_seq`` of its id."""
     identified = records.where("transaction_id IS NOT NULL")
     repeats = find_repeats(identified)
-    return lookup_join(identified, repeats, TRANSACTION_KEY, row_id="ingest_seq", rows_per_key="copies")
+    return sparse_lookup_join(identified, repeats, TRANSACTION_KEY, row_id="ingest_seq", rows_per_key="copies")
 
 
 def conflicting_duplicates(records: DataFrame) -> DataFrame:
     """The dropped repeats whose text differs from the record that was kept, and in which fields."""
     texts = records.select("transaction_id", "ingest_seq", "delivery_id", F.struct(*_COMPARED_FIELDS).alias("text"))
-    copies = materialize(_copies_of_repeated_ids(texts))
-    kept = copies.where("ingest_seq = first_seq").selectExpr(
-        "transaction_id", "ingest_seq AS kept_seq", "delivery_id AS kept_delivery", "text AS kept_text"
-    )
     return (
-        lookup_join(copies, kept, TRANSACTION_KEY, row_id="ingest_seq")
-        .where("text <> kept_text")
+        later_copies(texts.where("transaction_id IS NOT NULL"))
+        .where("text <> first.text")
         .select(
             "ingest_seq",
             "delivery_id",
             "transaction_id",
-            "kept_seq",
-            differing_fields(F.col("text"), F.col("kept_text"), _COMPARED_FIELDS).alias("differing_columns"),
-            F.expr("delivery_id = kept_delivery AS same_delivery"),
+            F.col("first.ingest_seq").alias("kept_seq"),
+            differing_fields(F.col("text"), F.col("first.text"), _COMPARED_FIELDS).alias("differing_columns"),
+            F.expr("delivery_id = first.delivery_id AS same_delivery"),
         )
     )
 

@@ -1,8 +1,9 @@
 """What a large feed costs: how many of its rows are shuffled, and how many one task holds. All records are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.operators import dedup, joins
+from tallyhouse.operators import dedup, feed_health, joins
 from tallyhouse.operators.constraints import TableSpec
 from tests.builders import frame, raw, rows_of, spark_settings
 
@@ -37,6 +38,11 @@ def shuffled_rows(result) -> int:
     return written(result._jdf.queryExecution().executedPlan())
 
 
+def largest_task(result) -> int:
+    """The most rows of ``result`` that one task returns."""
+    return max(count for _, count in result.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.mark.parametrize("key_count, most_passing", [(0, 0), (1000, 1100), (6400, 12_000), (6401, 20_000)])
 def test_a_key_filter_misses_no_key_however_full_it_is(spark, key_count, most_passing):
     rows = spark.range(20_000).selectExpr("id", "string(nullif(id, 7)) AS k")
@@ -59,3 +65,18 @@ def test_a_batch_whose_keys_are_too_many_to_broadcast_needs_no_copy_of_the_store
     assert 500 <= table.keys_for(batch, ["id"]).count() < 600
     assert rows_of(table.insert_new(batch)) == [(n,) for n in range(10_000, 10_500)]
     assert not list(tmp_path.rglob("numbers_by_id"))
+
+
+@pytest.mark.parametrize("report", [feed_health.conflicting_duplicates, feed_health.recoverable_rejects])
+def test_reports_on_repeats_shuffle_little_but_the_repeats(feed, report):
+    found = report(feed)
+    assert shuffled_rows(found) < RECORDS / 10
+    assert rows_of(found, "transaction_id") == sorted((f"T{n}",) for n in range(0, RECORDS, 50))
+
+
+def test_the_conflicts_of_one_endlessly_resent_id_are_found_by_many_tasks(feed, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 200)
+    conflicts = feed_health.conflicting_duplicates(feed.withColumn("transaction_id", F.col("account_id")))
+    expected = [(n, 1, "A", 0, "amount", True) for n in range(RECORDS) if n % 50]
+    assert rows_of(conflicts) == expected and largest_task(conflicts) < RECORDS / 5
