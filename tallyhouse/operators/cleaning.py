@@ -105,7 +105,7 @@ def first_copy_verdicts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
     Here the records are judged first, so that only a few numbers per id are shuffled and nothing is sorted.
     """
-    return first_values(judge(records, rules).withColumn("is_clean", F.isnull("rejection_reason")))
+    return first_values(judge(records, rules).withColumn("is_clean", F.isnull("rejection_reason")), records)
 
 
 def unloadable_rows(judged: DataFrame, *carried: str) -> DataFrame:
@@ -163,7 +163,7 @@ def reject_counts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     """The number of rejected first copies for each reason. The reasons cross the shuffle as numbers."""
     reasons = F.lit(list(REJECTION_REASONS))
     numbered = judge(records, rules).withColumn("reason_no", F.array_position(reasons, F.col("rejection_reason")))
-    counts = first_values(numbered).where("reason_no IS NOT NULL").groupBy("reason_no").count()
+    counts = first_values(numbered, records).where("reason_no IS NOT NULL").groupBy("reason_no").count()
     return counts.select(F.element_at(reasons, F.col("reason_no").cast("int")).alias("rejection_reason"), "count")
 
 
@@ -220,4 +220,4 @@ def compare_cleaning_rules(records: DataFrame, rule_sets: Mapping[int, Rules]) -
     layout = """array<struct<rule_set_id bigint, invalid_type bigint, bad_date bigint, bad_amount bigint,
                              clean_rows bigint, flagged_rows bigint, future_rows bigint>>"""
     outcomes = F.array(*[outcome(*rule_set) for rule_set in rule_sets.items()]).cast(layout)
-    return first_values(parsed).agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    return first_values(parsed, records).agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))

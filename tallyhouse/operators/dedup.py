@@ -5,7 +5,7 @@ outputs uses :func:`find_repeats` and :func:`drop_repeats` instead, which spare
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,20 +31,20 @@ def first_per_key(
 
 
 def first_with_copies(records: DataFrame) -> DataFrame:
-    """The first record of each transaction id and its number of ``copies``, combined before the shuffle."""
+    """The first record of each transaction id and its number of ``copies``."""
     packed = records.select("transaction_id", "ingest_seq", F.struct(*_details(records)).alias("details"))
     return first_values(packed).select("*", "details.*").select(*records.columns, "copies")
 
 
-def first_values(records: DataFrame) -> DataFrame:
+def first_values(records: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The same result as :func:`first_with_copies`, taken column by column.
 
     Spark then leaves out the columns that nothing uses afterwards, and needs no sort unless one of the rest is text.
+    If ``records`` are costly to compute, name the ``source`` that they come from, whose ids are then counted instead.
     """
     firsts = [F.expr(f"min_by({name}, ingest_seq) AS {name}") for name in _details(records)]
-    return records.groupBy("transaction_id").agg(
-        F.expr("min(ingest_seq) AS ingest_seq"), *firsts, F.expr("count(*) AS copies")
-    )
+    values = F.expr("min(ingest_seq) AS ingest_seq"), *firsts, F.expr("count(*) AS copies")
+    return _per_key(records, TRANSACTION_KEY, lambda part: part.groupBy(*TRANSACTION_KEY).agg(*values), source)
 
 
 def _details(records: DataFrame) -> list[str]:
@@ -71,12 +71,13 @@ def find_repeats(records: DataFrame, key: Sequence[str] = TRANSACTION_KEY, **kno
     sightings = records.select(*key, "ingest_seq")
     for flag, table in known.items():
         sightings = sightings.unionByName(table.select(*key, F.lit(True).alias(flag)), allowMissingColumns=True)
-    keys = sightings.groupBy(*key).agg(
+    counts = (
         F.expr("min(ingest_seq) AS first_seq"),
         F.expr("count(ingest_seq) AS copies"),
         F.expr("count(*) AS sightings"),
         *[F.expr(f"count({flag}) > 0 AS {flag}") for flag in known],
     )
+    keys = _per_key(sightings, key, lambda part: part.groupBy(*key).agg(*counts), records)
     return materialize(keys.where("copies > 0 AND sightings > 1").drop("sightings"))
 
 
@@ -119,6 +120,25 @@ def later_copies(records: DataFrame) -> DataFrame:
     )
 
 
+def _per_key(
+    rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], source: DataFrame | None
+) -> DataFrame:
+    """``combine(rows)``, which makes one row of each ``key``, in tasks of about :data:`ROWS_PER_TASK` rows at most.
+
+    Left to itself, Spark first combines each input file split, holding all of it in memory though nearly every key is
+    there once. So the rows are dealt out as they are read. Only the keys that a sample of ``source`` shows to be very
+    frequent are combined before their shuffle, as each of them would swamp one task.
+    """
+    keys = (rows if source is None else source).select(*key)
+    row_count = keys.count()
+    if row_count <= ROWS_PER_TASK:
+        return combine(rows)
+    hot = joins.hot_key_hashes(joins.sampled_weights(keys, key), key)
+    is_hot = F.xxhash64(*key).isin(hot)
+    ordinary = combine(rows.where(~is_hot).repartition(_tasks_for(row_count, rows), *key))
+    return ordinary.union(combine(rows.where(is_hot))) if hot else ordinary
+
+
 def _tasks_for(row_count: int, rows: DataFrame) -> int:
     """Enough tasks for :data:`ROWS_PER_TASK` each, in whole waves over the cluster's cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

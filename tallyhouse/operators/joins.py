@@ -149,9 +149,9 @@ def lookup_join(
         return _join(rows, F.broadcast(lookup), key, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weights = _sampled_weights(rows, key) if rows_per_key is None else lookup.withColumn("weight", F.col(rows_per_key))
+    weights = sampled_weights(rows, key) if rows_per_key is None else lookup.withColumn("weight", F.col(rows_per_key))
     # Salts land on partitions by hash, so several per partition even out the collisions.
-    salts = F.when(F.xxhash64(*key).isin(_hot_key_hashes(weights, key)), 4 * partitions).otherwise(1)
+    salts = F.when(F.xxhash64(*key).isin(hot_key_hashes(weights, key)), 4 * partitions).otherwise(1)
     # Joining on this number first also makes any sort quick, since the ids themselves share a long prefix.
     salted_key = F.xxhash64(*key, "_salt")
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts)).withColumn("_salt", salted_key)
@@ -173,12 +173,13 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> Da
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def _sampled_weights(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def sampled_weights(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """An estimate of the number of rows with each key. The sample steers the layout of a join, never its result."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     return rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg((F.count("*") / fraction).alias("weight"))
 
 
-def _hot_key_hashes(weights: DataFrame, key: Sequence[str]) -> list[int]:
+def hot_key_hashes(weights: DataFrame, key: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of the heaviest keys whose ``weight`` reaches :data:`HOT_KEY_ROWS`."""
     heavy = weights.where(F.col("weight") >= HOT_KEY_ROWS).select(F.xxhash64(*key).alias("key_hash"), "weight")
     return [row.key_hash for row in heavy.orderBy(F.desc("weight")).take(_MAX_HOT_KEYS)]

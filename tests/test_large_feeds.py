@@ -80,3 +80,24 @@ def test_the_conflicts_of_one_endlessly_resent_id_are_found_by_many_tasks(feed,
     conflicts = feed_health.conflicting_duplicates(feed.withColumn("transaction_id", F.col("account_id")))
     expected = [(n, 1, "A", 0, "amount", True) for n in range(RECORDS) if n % 50]
     assert rows_of(conflicts) == expected and largest_task(conflicts) < RECORDS / 5
+
+
+def test_deduplication_takes_more_tasks_for_more_records_and_sorts_no_input_split(feed, monkeypatch, capsys):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 200)
+    firsts = dedup.first_with_copies(feed)
+    firsts.explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_shuffle and largest_task(firsts) < 300
+    assert rows_of(firsts, "ingest_seq", "copies") == [(n, 1 if n % 50 else 2) for n in range(RECORDS) if n % 50 != 1]
+
+
+@pytest.mark.parametrize("hot_id", ["'resent'", "NULL"])
+def test_the_copies_of_a_very_frequent_id_are_combined_before_the_shuffle(feed, monkeypatch, hot_id):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 1000)
+    records = feed.withColumn("transaction_id", F.expr(f"if(ingest_seq < 100, string(ingest_seq), {hot_id})"))
+    firsts = dedup.first_with_copies(records)
+    assert shuffled_rows(firsts) == 101
+    assert rows_of(firsts, "ingest_seq", "copies") == [*((n, 1) for n in range(100)), (100, RECORDS - 100)]
+    repeats = dedup.find_repeats(records, is_known=records.where("ingest_seq IN (5, 500)"))
+    assert rows_of(repeats, "first_seq", "copies", "is_known") == [(5, 1, True), (100, RECORDS - 100, True)]
