@@ -66,18 +66,20 @@ class Table:
         later = [write for write in self.folder.current() if write.version > version]
         return self._load([write.path for write in later]) if all(write.extent == PART for write in later) else None
 
-    def keys_for(self, batch: DataFrame, key: Sequence[str], without: str = "") -> DataFrame:
+    def keys_for(
+        self, batch: DataFrame, key: Sequence[str], without: str = "", wanted: joins.KeyFilter | None = None
+    ) -> DataFrame:
         """At least those stored values of ``key`` that occur in ``batch``, found without shuffling the stored ones.
 
         A filter of the batch's keys is broadcast over them. A batch too large for that is shuffled to meet a copy of
         them that is kept in buckets. That copy cannot leave out a write, so the retry of such a batch that has been
-        written gets all other keys.
+        written gets all other keys. A caller that asks several tables may pass them the same filter in ``wanted``.
         """
         writes = self._writes(without)
         stored = self._content(writes).select(*key)
         if stored.isEmpty():
             return stored
-        wanted = joins.KeyFilter(batch.select(*[F.col(name).cast(self.spec.columns[name]) for name in key]))
+        wanted = wanted or joins.KeyFilter(batch.select(*[F.col(name).cast(self.spec.columns[name]) for name in key]))
         if wanted.fits:
             return wanted.passing(stored)
         if writes != self.folder.current():

@@ -17,7 +17,7 @@ from tallyhouse.domain import MONEY, TRANSACTION_KEY
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import TableSpec
 from tallyhouse.operators.dedup import at_positions
-from tallyhouse.operators.joins import lookup_join, narrow_to_keys
+from tallyhouse.operators.joins import KeyFilter, lookup_join, narrow_to_keys
 from tallyhouse.plans import backfill
 from tallyhouse.plans.account_totals import scores_from_totals
 from tallyhouse.plans.audit import AuditTrail
@@ -69,12 +69,12 @@ def _start_load(records: DataFrame, warehouse: Warehouse, interval: str | None,
 
 
 def _load_batch(batch: DataFrame, label: str, warehouse: Warehouse) -> dict[str, int]:
-    seen = warehouse.table(LOAD_SEEN)
+    seen, ids = warehouse.table(LOAD_SEEN), KeyFilter(batch.select(*TRANSACTION_KEY))
     load = insert_first_copies(
         batch,
         warehouse,
-        stored=warehouse.transactions.keys_for(batch, TRANSACTION_KEY, without=label),
-        seen=seen.keys_for(batch, TRANSACTION_KEY, without=label),
+        stored=warehouse.transactions.keys_for(batch, TRANSACTION_KEY, without=label, wanted=ids),
+        seen=seen.keys_for(batch, TRANSACTION_KEY, without=label, wanted=ids),
         label=label,
     )
     in_parallel(

@@ -15,6 +15,9 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream, stream_of
 
+# Tasks cannot share a Parquet row group, so a few large files would leave most cores idle for the whole batch.
+RECORDS_PER_FILE = 125_000
+
 
 def start_ordered_stream(
     records: DataFrame,
@@ -57,5 +60,6 @@ def replay(
     starts = [F.lit(True), *(position > cut for cut in cuts), F.lit(False)]
     with temporary_folder(spark, shared_folder(spark)) as landing:
         for has_begun, is_later in itertools.pairwise(starts):
-            records.where(has_begun & ~is_later).write.mode("append").parquet(landing)
+            arrival = records.where(has_begun & ~is_later)
+            arrival.write.option("maxRecordsPerFile", RECORDS_PER_FILE).mode("append").parquet(landing)
             start(spark.readStream.schema(records.schema).parquet(landing), warehouse).awaitTermination()

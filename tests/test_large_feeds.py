@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dedup, feed_health, joins
 from tallyhouse.operators.constraints import TableSpec
+from tallyhouse.streaming import ingest, ordering
 from tests.builders import frame, raw, rows_of, spark_settings
 
 RECORDS = 6000
@@ -101,3 +102,28 @@ def test_the_copies_of_a_very_frequent_id_are_combined_before_the_shuffle(feed,
     assert rows_of(firsts, "ingest_seq", "copies") == [*((n, 1) for n in range(100)), (100, RECORDS - 100)]
     repeats = dedup.find_repeats(records, is_known=records.where("ingest_seq IN (5, 500)"))
     assert rows_of(repeats, "first_seq", "copies", "is_known") == [(5, 1, True), (100, RECORDS - 100, True)]
+
+
+def test_a_stream_batch_finds_its_stored_and_its_seen_ids_with_one_filter(feed, warehouse, tmp_path, monkeypatch):
+    def counting(blocks):
+        filters.append(blocks)
+        return materialize(blocks)
+
+    filters, materialize = [], joins.materialize
+    monkeypatch.setattr(joins, "materialize", counting)
+    resent = feed.where("ingest_seq IN (1, 2)").withColumn("ingest_seq", F.col("ingest_seq") + RECORDS)
+    records = feed.where("ingest_seq < 1000").union(resent)
+    ordering.replay(records, ingest.start_transaction_load, warehouse, arrivals=2)
+    assert len(filters) == 1 and not list(tmp_path.rglob("*_by_transaction_id"))
+    assert rows_of(warehouse.transactions.read(), "ingest_seq") == [(n,) for n in range(1000) if n % 50 > 1]
+
+
+def test_a_replayed_batch_is_shared_among_tasks_even_if_it_lay_in_one_file(spark, feed, warehouse, monkeypatch):
+    def start(records, target):
+        return ordering.start_ordered_stream(records, "sized", target, lambda rows, _: sizes.append(largest_task(rows)))
+
+    sizes = []
+    monkeypatch.setattr(ordering, "RECORDS_PER_FILE", 500)
+    with spark_settings(spark, {"spark.sql.files.minPartitionNum": "12"}):
+        ordering.replay(feed, start, warehouse, arrivals=2)
+    assert sizes == [500, 500]
