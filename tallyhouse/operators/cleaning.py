@@ -14,7 +14,9 @@ from tallyhouse.functions.dates import day_first_date, month_first_date, parse_d
 from tallyhouse.functions.numbers import is_large, parse_amount
 from tallyhouse.functions.text import is_one_of, normalize_type
 from tallyhouse.operators.dedup import at_positions, first_per_key, first_positions, first_values
+from tallyhouse.operators.joins import KeyFilter
 from tallyhouse.rules import DEFAULT_RULES, Rules
+from tallyhouse.scratch import materialize
 
 # The column of a judged record that holds the cleaned value of a field.
 _PARSED = {"transaction_date": "parsed_date", "amount": "parsed_amount", "transaction_type": "parsed_type"}
@@ -96,8 +98,13 @@ def rejected_rows(judged: DataFrame, *carried: str) -> DataFrame:
 
 
 def first_copy_rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rejects of :func:`judge_first_copies` with their ``ingest_seq``, without shuffling any clean text."""
-    return at_positions(rejected_rows(judge(records, rules), "ingest_seq"), first_positions(records))
+    """The rejects of :func:`judge_first_copies` with their ``ingest_seq``, without shuffling any clean text.
+
+    The first record is looked for only among the ids that may have a reject.
+    """
+    rejects = materialize(rejected_rows(judge(records, rules), "ingest_seq"))
+    rivals = KeyFilter(rejects.select("transaction_id")).passing(records.select("transaction_id", "ingest_seq"))
+    return at_positions(rejects, first_positions(materialize(rivals)))
 
 
 def first_copy_verdicts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import dedup, feed_health, joins
+from tallyhouse.operators import cleaning, dedup, feed_health, joins
 from tallyhouse.operators.constraints import TableSpec
 from tallyhouse.streaming import ingest, ordering
 from tests.builders import frame, raw, rows_of, spark_settings
@@ -127,3 +127,10 @@ def test_a_replayed_batch_is_shared_among_tasks_even_if_it_lay_in_one_file(spark
     with spark_settings(spark, {"spark.sql.files.minPartitionNum": "12"}):
         ordering.replay(feed, start, warehouse, arrivals=2)
     assert sizes == [500, 500]
+
+
+def test_rejects_are_found_without_shuffling_the_ids_that_have_none(feed):
+    garbled = feed.where("ingest_seq = 2").withColumns({"ingest_seq": F.lit(RECORDS), "amount": F.lit("N/A")})
+    rejects = cleaning.first_copy_rejects(feed.union(garbled))
+    assert shuffled_rows(rejects) < RECORDS / 10
+    assert rows_of(rejects, "ingest_seq", "rejection_reason") == [(n, "null_amount") for n in range(0, RECORDS, 50)]
