@@ -18,16 +18,20 @@ ROWS_PER_TASK = 500_000
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Column | str | list[str] = "ingest_seq"
+    rows: DataFrame,
+    key: Sequence[str] = TRANSACTION_KEY,
+    order: Column | str | list[str] = "ingest_seq",
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """The first row of each key by ``order``.
+    """The first row of each key by ``order``. ``source`` works as in :func:`first_values`.
 
     Spark plans a filter on ``row_number`` as a group limit on both sides of the shuffle, so each input task sends at
-    most one row per key, however often the key is repeated.
+    most one row of a very frequent key, however often it is repeated.
     """
     # Ids share a long prefix, so sorting by their hash first settles nearly every comparison on one number.
     position = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    firsts = _per_key(rows, key, lambda part: part.withColumn("_position", position).where("_position = 1"), source)
+    return firsts.drop("_position")
 
 
 def first_with_copies(records: DataFrame) -> DataFrame:

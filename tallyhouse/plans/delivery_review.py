@@ -119,4 +119,5 @@ def _earliest_copies(loadable: DataFrame, notable: DataFrame, stored: DataFrame)
     cleaned = cleaning.clean_rows(usable.where("copies IS NULL"), "delivery_id", "ingest_seq")
     # A stored id has no delivery, which puts it before all its copies.
     contenders = cleaned.unionByName(stored, allowMissingColumns=True)
-    return first_per_key(contenders, order=["delivery_id", "ingest_seq"]).where("delivery_id IS NOT NULL")
+    earliest = first_per_key(contenders, order=["delivery_id", "ingest_seq"], source=loadable)
+    return earliest.where("delivery_id IS NOT NULL")

@@ -255,7 +255,8 @@ class ChangeLog:
     def read(self, without: str = "", pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The latest row of every key. ``pick_keys`` may drop whole keys from the log before it is shuffled."""
         log = self._log.read_or_empty(without)
-        return first_per_key(pick_keys(log) if pick_keys else log, self.spec.key, F.desc("revision")).drop("revision")
+        picked = pick_keys(log) if pick_keys else log
+        return first_per_key(picked, self.spec.key, F.desc("revision"), source=log).drop("revision")
 
     def keys_for(self, batch: DataFrame, without: str = "") -> DataFrame:
         """As :meth:`Table.keys_for`, with a key once for each of its revisions."""

@@ -77,7 +77,8 @@ def _waiting(pending: DataFrame, in_play: DataFrame, known_ids: DataFrame) -> Da
     """The unresolved settlements ``in_play``, and the ids that are ``pending`` for the first time, without outcome."""
     starts = pending.drop("status").withColumnsRenamed({"ingest_seq": "pending_seq", "received_at": "pending_at"})
     # A known id has no position, which puts it before all its records.
-    earliest = first_per_key(starts.unionByName(known_ids, allowMissingColumns=True), order="pending_seq")
+    contenders = starts.unionByName(known_ids, allowMissingColumns=True)
+    earliest = first_per_key(contenders, order="pending_seq", source=pending)
     unresolved = in_play.where("resolved_at IS NULL").drop("resolved_at")
     return unresolved.unionByName(earliest.where("pending_seq IS NOT NULL"), allowMissingColumns=True)
 
@@ -87,7 +88,7 @@ def _resolutions(finals: DataFrame, waiting: DataFrame, patience_micros: int) ->
     starts = waiting.select("transaction_id", "pending_seq", "pending_at")
     in_time = (F.unix_micros("received_at") - F.unix_micros("pending_at")).between(0, patience_micros)
     matches = lookup_join(finals, starts, ["transaction_id"], row_id="ingest_seq")
-    return first_per_key(matches.where(in_time & F.expr("ingest_seq > pending_seq"))).selectExpr(
+    return first_per_key(matches.where(in_time & F.expr("ingest_seq > pending_seq")), source=finals).selectExpr(
         "transaction_id", "status AS final_status", "received_at AS resolved_at"
     )
 

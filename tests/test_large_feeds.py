@@ -134,3 +134,20 @@ def test_rejects_are_found_without_shuffling_the_ids_that_have_none(feed):
     rejects = cleaning.first_copy_rejects(feed.union(garbled))
     assert shuffled_rows(rejects) < RECORDS / 10
     assert rows_of(rejects, "ingest_seq", "rejection_reason") == [(n, "null_amount") for n in range(0, RECORDS, 50)]
+
+
+def test_cleaning_takes_more_tasks_for_more_records_and_sorts_no_input_split(feed, monkeypatch, capsys):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 200)
+    clean = cleaning.clean_rows(cleaning.judge_first_copies(feed), "ingest_seq")
+    clean.explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_shuffle and largest_task(clean) < 300
+    assert rows_of(clean, "ingest_seq") == [(n,) for n in range(RECORDS) if n % 50 > 1]
+
+
+def test_cleaning_shuffles_only_the_first_of_very_many_null_ids(feed, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 1000)
+    records = feed.withColumn("transaction_id", F.expr("if(ingest_seq < 100, string(ingest_seq), NULL)"))
+    judged = cleaning.judge_first_copies(records)
+    assert shuffled_rows(judged) == 101 and rows_of(judged, "ingest_seq") == [(n,) for n in range(101)]
