@@ -2,12 +2,14 @@
 
 import itertools
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from tallyhouse.llm.word_memo import WordMemo
+from tallyhouse.llm.plain_words import PlainWords, keeps_letters_together
+from tallyhouse.llm.word_memo import WordEdges, WordMemo
 
 # Set between words so that many can be encoded in one call. No word holds it, as texts are cut before such a space.
 _SEPARATOR = "\x00 !"
@@ -36,9 +38,15 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self.largest_id = max(end_id, self._tokenizer.get_vocab_size() - 1)
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if keeps_letters_together(self._tokenizer):
+            self._plain = PlainWords(self._tokenizer)
+            marks = "".join(mark for mark in string.punctuation + "\t\n\r" if mark not in added)
+            self._memo = WordMemo(self._encode_by_kind, edges=WordEdges(self._plain.letters, marks, at_lines=True))
+        elif _splits_off_punctuation(self._tokenizer) and set(".,").isdisjoint(added):
+            self._memo = WordMemo(self._encode_words, edges=WordEdges(string.ascii_letters, ".,"))
+        else:
+            self._memo = WordMemo(self._encode_words)
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        at_punctuation = _splits_off_punctuation(self._tokenizer) and set(".,").isdisjoint(added)
-        self._memo = WordMemo(self._encode_words, at_punctuation=at_punctuation)
         if self.encode(pa.array([_PROBE + added]))[0][:-1].tolist() != self._ids(_PROBE + added):
             raise ValueError(f"the tokenizer in {path} does not treat each word on its own")
 
@@ -53,6 +61,13 @@ class DocumentEncoder:
         self._tokenizer.encode_special_tokens = self._special_as_text
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_by_kind(self, words: list[str]) -> pa.ListArray:
+        is_plain = self._plain.among(words)
+        plain = self._plain.encode(list(itertools.compress(words, is_plain.tolist())))
+        others = self._encode_words(list(itertools.compress(words, (~is_plain).tolist())))
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         calls = (self._ids(_SEPARATOR.join((*some, ""))) for some in itertools.batched(words, _WORDS_PER_CALL))
         ids = np.fromiter(itertools.chain.from_iterable(calls), np.uint32)

@@ -16,21 +16,45 @@ MEMO_BYTES = 32 * 1024 * 1024
 
 # The first bytes of all characters that are certainly not white space. The rest of Unicode's spaces start as listed.
 _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
-def cut_before_words(texts: pa.Array, at_punctuation: bool) -> tuple[pa.Array, np.ndarray]:
-    """The texts in pieces, cut before each space that a word follows, and the bounds of each text's pieces.
+class WordEdges:
+    """Further places to cut, which leave fewer distinct pieces.
 
-    ``at_punctuation`` also cuts between an ASCII letter and a full stop or comma, which leaves fewer distinct pieces.
+    They lie between one of the ``letters``, of one or two bytes each, and one of the ASCII ``marks``. With
+    ``at_lines``, they also lie on both sides of a line feed that a letter follows.
     """
+
+    def __init__(self, letters: str, marks: str, at_lines: bool = False):
+        self._at_lines = at_lines
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        self._starts_letter, self._ends_letter = np.zeros((2, 256, 256), bool)
+        for letter in map(str.encode, letters):
+            self._starts_letter[*letter, ...] = self._ends_letter[..., *letter] = True
+
+    def find(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Their positions in the bytes of several texts."""
+
+        def two_bytes(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return data.take(starts, mode="clip"), data.take(starts + 1, mode="clip")
+
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
+        marks = marks[self._ends_letter[two_bytes(marks - 2)]]
+        if not self._at_lines:
+            return marks
+        lines = np.flatnonzero(data == 0x0A) + 1
+        lines = lines[self._starts_letter[two_bytes(lines)] & (text_bounds[text_bounds.searchsorted(lines)] != lines)]
+        return np.concatenate([marks, lines - 1, lines])
+
+
+def cut_before_words(texts: pa.Array, edges: WordEdges | None) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces, cut before each space that a word follows and at the ``edges``, and each text's bounds."""
     data, text_bounds = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
-    if at_punctuation:
-        before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        is_cut[before_marks + 1] = _IS_LETTER[data[before_marks]]
+    if edges:
+        is_cut[edges.find(data, text_bounds)] = True
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return strings_between(data, cuts), cuts.searchsorted(text_bounds)
@@ -40,17 +64,17 @@ class WordMemo:
     """Remembers what ``compute`` gives for each word. Beyond ``max_bytes``, it keeps only the latest words."""
 
     def __init__(
-        self, compute: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES, at_punctuation: bool = False
+        self, compute: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES, edges: WordEdges | None = None
     ):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._at_punctuation = at_punctuation
+        self._edges = edges
         self._words = pa.array([], pa.large_string())
         self._values = compute([])
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The value of every word of ``texts`` in order, and the bounds of each text's words."""
-        words, bounds = cut_before_words(texts, self._at_punctuation)
+        words, bounds = cut_before_words(texts, self._edges)
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary
         found_at = pc.index_in(self._words, value_set=distinct)

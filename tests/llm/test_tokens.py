@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import sentencepiece
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.tables import read_table
@@ -32,6 +32,12 @@ def unigram_tokenizer(pieces: list[tuple[str, float]], byte_fallback: bool) -> T
     return tokenizer
 
 
+def assert_encodes_as_the_tokenizer(encoder: DocumentEncoder, path: str, texts: list[str]) -> None:
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [[*found.ids, 1] for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [ids[start:stop].tolist() for start, stop in itertools.pairwise(bounds)] == expected
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("special_as_text", [False, True])
 def test_encoding_word_by_word_equals_encoding_the_text(name, special_as_text):
@@ -45,6 +51,40 @@ def test_encoding_word_by_word_equals_encoding_the_text(name, special_as_text):
     assert [ids[start:stop].tolist() for start, stop in itertools.pairwise(bounds)] == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json"])
+def test_only_the_marks_around_new_words_take_all_steps_of_the_tokenizer(name, monkeypatch):
+    words = [word for language in SYLLABLES for word in prose(0, 300, language).replace(".", "").split()]
+    encoder, searched = DocumentEncoder(tokenizer_file(name), 1), []
+    all_steps = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: searched.append(text) or all_steps(text))
+    texts = [f"{word} {word};\n{word.title()} {word}!" for word in words]
+    assert_encodes_as_the_tokenizer(encoder, tokenizer_file(name), texts)
+    assert searched and not any(map(str.isalpha, "".join(searched)))
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json"])
+def test_every_character_keeps_its_ids_beside_marks_and_line_feeds(name):
+    characters = [f"{c}{c} a{c}. {c}a\n\n{c}'s {c}" for c in map(chr, range(0x800))]
+    mixed = jumbles([*"\n\n\n\r\t  aAsİΣßж×é\u0301\u0338=|<'.-5数", "'re", "<|endoftext|>"], 2_000)
+    encoder = DocumentEncoder(tokenizer_file(name), 1)
+    for texts in (characters, mixed, ["end\n\n", "Start", "", "."], ["."], ["\n"], [""]):
+        assert_encodes_as_the_tokenizer(encoder, tokenizer_file(name), texts)
+
+
+@pytest.mark.parametrize("step", ["added token", "normalizer", "pre-tokenizer"])
+def test_steps_that_act_inside_words_are_still_applied(tmp_path, step):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), str(tmp_path / "changed.json")
+    if step == "added token":
+        tokenizer.add_tokens(["kari"])
+    elif step == "normalizer":
+        tokenizer.normalizer = normalizers.Replace("kari", "q")
+    else:
+        steps = [pre_tokenizers.Whitespace(), pre_tokenizers.Split("kari", "isolated")]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    tokenizer.save(path)
+    assert_encodes_as_the_tokenizer(DocumentEncoder(path, 1), path, ["tokarimu kari.\nSenkari;", prose(0)])
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     Tokenizer(models.BPE({"w": 0, " ": 1, "w ": 2}, [("w", " ")])).save(str(tmp_path / "greedy.json"))
     with pytest.raises(ValueError, match="each word on its own"):
