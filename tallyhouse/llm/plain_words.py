@@ -22,7 +22,7 @@ _NORMALIZERS = [
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_PRE_TOKENIZERS = [[_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}]]
+_PRE_TOKENIZERS = [[_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}], [{**_BYTE_LEVEL, "use_regex": True}]]
 
 
 def keeps_letters_together(tokenizer: Tokenizer) -> bool:
